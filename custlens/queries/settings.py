@@ -1,0 +1,23 @@
+"""The settings of the standard analysis."""
+
+from datetime import datetime
+
+from custlens.models.purchases import PurchaseModel
+from custlens.models.spend import SpendModel
+
+# The sales history ends on 9 December 2011.
+AS_OF = datetime(2011, 12, 11)
+THREE_MONTHS_EARLIER = datetime(2011, 9, 11)
+HOLDOUT_CUT = datetime(2011, 9, 18)
+
+HOME_MARKET = "United Kingdom"
+TARGET_MARKET = "Germany"
+
+EARLIER_SHEET = "Year 2009-2010"
+LATER_SHEET = "Year 2010-2011"
+
+CAMPAIGN_SEGMENTS = ("loyal_customers", "at_risk", "cant_loose", "need_attention")
+
+# For scoring without a fit: the estimates that the models' authors published with them.
+STORED_PURCHASE_MODEL = PurchaseModel(r=0.243, alpha=4.414, a=0.793, b=2.426)
+STORED_SPEND_MODEL = SpendModel(p=6.25, q=3.74, v=15.44)
