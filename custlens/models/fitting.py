@@ -11,8 +11,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched
 from functools import reduce
+from itertools import batched
 from typing import Any
 
 import numpy as np
@@ -28,6 +28,7 @@ DEFAULT_PENALTY = 0.01
 _TOLERANCE = 1e-12
 _MAX_EVALUATIONS = 200
 _MAX_LOG_STEP = 2.0
+_MAX_LOG_PARAMETER = 70.0
 _GROUPS_AT_ONCE = 10_000
 
 log = logging.getLogger(__name__)
@@ -61,7 +62,9 @@ def fit_table(spark: SparkSession, likelihood: Likelihood, result: Fit | None) -
     return local_table(spark, [result.as_row()] if result else [], _fit_layout(likelihood))
 
 
-def fit(features: DataFrame, likelihood: Likelihood, penalty: float = DEFAULT_PENALTY) -> Fit | None:
+def fit(
+    features: DataFrame, likelihood: Likelihood, penalty: float = DEFAULT_PENALTY
+) -> Fit | None:
     """Fit one model to all rows, or nothing if there are none. Reads ``features`` several times."""
     keyed = _keyed(features, likelihood, "0")
     starts = _starting_points(keyed, likelihood, penalty).collect()
@@ -107,7 +110,9 @@ class _Search:
 
     @property
     def finished(self) -> bool:
-        return self.converged or self.evaluations >= _MAX_EVALUATIONS
+        """Whether the search has converged, or is chasing a likelihood that has no maximum."""
+        ran_away = np.abs(np.log(self.best)).max() > _MAX_LOG_PARAMETER and self.evaluations > 0
+        return self.converged or ran_away or self.evaluations >= _MAX_EVALUATIONS
 
     def observe(self, sums: Derivatives) -> None:
         """Take in the likelihood at ``trial``, and choose the next ``trial``."""
@@ -150,7 +155,7 @@ def _starting_points(keyed: DataFrame, likelihood: Likelihood, penalty: float) -
         for search in searches:
             while not search.finished:
                 search.observe(likelihood.derivatives(search.trial, weights * 1.0, *columns))
-        best = min(searches, key=lambda search: search.objective).best
+        best = min(searches, key=lambda search: (not search.converged, search.objective)).best
         return pa.table({"key": summary["key"][:1], "n": [n], "units": [units], "start": [best]})
 
     layout = f"key {keyed.dtypes[0][1]}, n bigint, units array<double>, start array<double>"

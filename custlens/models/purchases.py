@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from custlens.models.likelihood import Derivatives, Likelihood, log_gamma, symmetric
 
-_SERIES_TOLERANCE = 1e-17
+_SERIES_TOLERANCE = 1e-16
+_MAX_TERMS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -49,14 +50,17 @@ class PurchaseModel:
 
         @F.arrow_udf("array<double>")
         def purchases_if_alive(frequency: pa.Array, tenure: pa.Array) -> pa.Array:
-            x, age = (column.to_numpy(zero_copy_only=False) for column in (frequency, tenure))
-            table = np.column_stack([self._expected(horizon, x, age) for horizon in weeks])
-            offsets = np.arange(0, table.size + 1, len(weeks), dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, table.ravel())
+            expected = self._expected(
+                np.tile(weeks, len(frequency)),
+                np.repeat(frequency.to_numpy(zero_copy_only=False), len(weeks)),
+                np.repeat(tenure.to_numpy(zero_copy_only=False), len(weeks)),
+            )
+            offsets = np.arange(0, expected.size + 1, len(weeks), dtype=np.int32)
+            return pa.ListArray.from_arrays(offsets, expected)
 
         return purchases_if_alive(F.col("frequency").cast("double"), F.col("tenure_weeks"))
 
-    def _expected(self, horizon: float, x: np.ndarray, tenure: np.ndarray) -> np.ndarray:
+    def _expected(self, horizon: np.ndarray, x: np.ndarray, tenure: np.ndarray) -> np.ndarray:
         """``c / (a - 1) * (1 - (1 - z)**(a - 1) * 2F1(u, a - 1; c; z))``, for u and c as below.
 
         This is Euler's transformation of the published formula, whose terms would overflow for
@@ -69,22 +73,22 @@ class PurchaseModel:
         leading = growth if self.a == 1 else np.expm1(power) / (1 - self.a)
 
         series = u * z
-        rows, term, j = np.arange(x.size), series.copy(), 1
-        while rows.size:
-            rising = x[rows] + (j - 1) + (self.a + self.b)
+        rows, term = np.arange(x.size), series.copy()
+        for j in range(1, _MAX_TERMS):
+            rising = x[rows] + (j - 1 + self.a + self.b)
             term = term * z[rows] * ((u + j) * (j - 1 + self.a) / (j + 1)) / rising
-            series[rows] += term
-            unsettled = np.abs(term) > _SERIES_TOLERANCE * np.abs(series[rows])
-            rows, term, j = rows[unsettled], term[unsettled], j + 1
-        return c * leading - np.exp(power) * series
+            series[rows] = sums = series[rows] + term
+            unsettled = np.abs(term) > _SERIES_TOLERANCE * np.abs(sums)
+            rows, term = rows[unsettled], term[unsettled]
+            if not rows.size:
+                return c * leading - np.exp(power) * series
+        raise ArithmeticError(f"{self} has too small an alpha to forecast brand-new customers")
 
     def steady_count_chance(self, count: int) -> Column:
         """The chance of ``count`` purchases within a customer's tenure, had they never left."""
         ways = np.prod([(self.r + i) / (i + 1) for i in range(count)])
-        span = f"({self.alpha}D + tenure_weeks)"
-        return F.expr(
-            f"{ways}D * pow({self.alpha}D / {span}, {self.r}D) * pow(tenure_weeks / {span}, {count})"
-        )
+        observed = f"(tenure_weeks / ({self.alpha}D + tenure_weeks))"
+        return F.expr(f"{ways}D * pow(1 - {observed}, {self.r}D) * pow({observed}, {count})")
 
     def staying_chance(self, count: int) -> float:
         """The chance that a customer is still there after ``count`` purchases."""

@@ -37,7 +37,9 @@ def spend_model(spark: SparkSession, source: SpendModel | str) -> SpendModel:
     return _resolve(spark, source, SPEND_MODEL_TABLE, SpendModel)
 
 
-def _resolve[Model](spark: SparkSession, source: Model | str, name: str, kind: type[Model]) -> Model:
+def _resolve[Model](
+    spark: SparkSession, source: Model | str, name: str, kind: type[Model]
+) -> Model:
     if isinstance(source, kind):
         return source
     path = child(source, name)

@@ -178,51 +178,42 @@ def approximate_outlier_limits(
 def audit_recipes(lines: DataFrame, recipes: Mapping[str, Recipe] = RECIPES) -> DataFrame:
     """One row per recipe: the lines it drops and why, and the customers and revenue that remain.
 
-    All recipes share one scan, which reduces the lines to a row per customer and set of verdicts.
+    All recipes are judged side by side in the same scan, in columns that end in their position.
     """
-    lines = _without_nan(require_schema(lines, INVOICE_LINES))
-    verdicts, amounts = {}, {}
-    for index, recipe in enumerate(recipes.values()):
-        limits = dict.fromkeys(CAPPED_COLUMNS, Limits())
-        if recipe.cap:
-            limits = outlier_limits(lines.where(recipe.accepts()), CAPPED_COLUMNS)
-        lines = lines.withColumns({f"{c}_{index}": _capped(c, limits[c]) for c in CAPPED_COLUMNS})
-        verdicts[f"status_{index}"] = recipe.status()
-        verdicts[f"lowered_{index}"] = F.expr(
-            f"quantity_{index} < quantity OR price_{index} < price"
-        )
-        amounts[f"revenue_{index}"] = rounded_product(f"quantity_{index}", f"price_{index}")
-
-    condensed = (
-        lines.withColumns(verdicts | amounts)
-        .groupBy("customer_id", *verdicts)
-        .agg(F.count("*").alias("n"), *[total(name).alias(name) for name in amounts])
-    )
-    per_recipe = [
-        F.struct(
-            F.lit(name).alias("recipe"),
-            *[F.col(f"{part}_{index}").alias(part) for part in ("status", "lowered", "revenue")],
+    judged = _without_nan(require_schema(lines, INVOICE_LINES))
+    per_customer, per_recipe = [], []
+    for i, (name, recipe) in enumerate(recipes.items()):
+        judged = _judge(judged, recipe, i)
+        conditions = {
+            "n_missing": f"status_{i} = 'incomplete'",
+            "n_cancelled": f"status_{i} = 'cancelled'",
+            "n_nonpositive": f"status_{i} = 'nonpositive'",
+            "n_kept": f"status_{i} = 'ok'",
+            "n_capped": f"status_{i} = 'ok' AND lowered_{i}",
+        }
+        per_customer += [F.expr(f"count_if({test}) AS {n}_{i}") for n, test in conditions.items()]
+        per_customer.append(total(f"revenue_{i}").alias(f"revenue_{i}"))
+        per_recipe.append(
+            F.struct(
+                F.lit(name).alias("recipe"),
+                *[F.expr(f"coalesce(sum({n}_{i}), 0) AS {n}") for n in conditions],
+                F.expr(f"count_if(n_kept_{i} > 0 AND customer_id IS NOT NULL) AS n_customers"),
+                total(f"revenue_{i}").alias("revenue"),
+            )
         )
-        for index, name in enumerate(recipes)
-    ]
-    outcomes = condensed.select("customer_id", "n", F.inline(F.array(*per_recipe)))
-    # A recipe gets its row of zeros even when there are no lines at all.
-    names = lines.sparkSession.range(1).select(F.explode(F.lit(list(recipes))).alias("recipe"))
+    customers = judged.groupBy("customer_id").agg(*per_customer)
+    return customers.agg(F.array(*per_recipe).alias("rows")).select(F.inline("rows"))
 
-    def lines_where(condition: str, name: str) -> Column:
-        return F.expr(f"sum(IF({condition}, n, 0)) AS {name}")
 
-    return (
-        outcomes.unionByName(names, allowMissingColumns=True)
-        .withColumn("revenue", F.expr("IF(status = 'ok', revenue, NULL)"))
-        .groupBy("recipe")
-        .agg(
-            lines_where("status = 'incomplete'", "n_missing"),
-            lines_where("status = 'cancelled'", "n_cancelled"),
-            lines_where("status = 'nonpositive'", "n_nonpositive"),
-            lines_where("status = 'ok'", "n_kept"),
-            lines_where("status = 'ok' AND lowered", "n_capped"),
-            F.expr("count(DISTINCT IF(status = 'ok', customer_id, NULL)) AS n_customers"),
-            total("revenue").alias("revenue"),
-        )
-    )
+def _judge(lines: DataFrame, recipe: Recipe, suffix: int) -> DataFrame:
+    """Add each line's status under a recipe, whether caps lower it, and the revenue it keeps."""
+    limits = dict.fromkeys(CAPPED_COLUMNS, Limits())
+    if recipe.cap:
+        limits = outlier_limits(lines.where(recipe.accepts()), CAPPED_COLUMNS)
+    capped = {f"capped_{name}": _capped(name, limits[name]) for name in CAPPED_COLUMNS}
+    verdict = {
+        f"status_{suffix}": recipe.status(),
+        f"lowered_{suffix}": F.expr("capped_quantity < quantity OR capped_price < price"),
+        f"revenue_{suffix}": F.when(recipe.accepts(), rounded_product(*capped)),
+    }
+    return lines.withColumns(capped).withColumns(verdict).drop(*capped)

@@ -81,7 +81,8 @@ def with_expected_purchases(
         }
     )
     forecasts = {
-        name: _zero_if_negligible(f"_alive * _if_alive[{index}]") for index, name in enumerate(weeks)
+        name: _zero_if_negligible(f"_alive * _if_alive[{index}]")
+        for index, name in enumerate(weeks)
     }
     return scored.withColumns(forecasts).drop("_alive", "_if_alive")
 
@@ -179,7 +180,7 @@ def holdout_errors(
     weeks: float,
     top_count: int = TOP_COUNT,
 ) -> DataFrame:
-    """Compare forecasts for ``weeks`` with the invoices in ``later_lines``, by earlier frequency."""
+    """Compare forecasts for ``weeks`` with the invoices in ``later_lines``, by past frequency."""
     actual = later_lines.groupBy("customer_id").agg(F.count_distinct("invoice").alias("actual"))
     return (
         with_expected_purchases(features, model, {"predicted": weeks})

@@ -52,21 +52,22 @@ def frequent_itemsets(
         *(by or [F.lit(0).alias("_group")]), "invoice", "stock_code", "quantity"
     )
     eligible = _eligible_products(lines, group, min_support, min_baskets, baskets_per_shard)
-    shard = [*group, "total_baskets", "min_count", "n_shards", "shard"]
-    items = basket_items(lookup_join(lines, eligible, [*group, "stock_code"]), shard[:-1])
-    shards = items.withColumn("shard", F.expr("pmod(xxhash64(invoice), n_shards)")).groupBy(*shard)
+    labels = [*group, "total_baskets", "min_count", "n_shards"]
+    items = basket_items(lookup_join(lines, eligible, [*group, "stock_code"]), labels)
+    home_shard = F.expr("pmod(xxhash64(invoice), n_shards)")
+    shards = items.withColumn("shard", home_shard).groupBy("shard", *group)
 
-    layout = items.selectExpr(*shard[:-1], "array(stock_code) AS products")
+    layout = items.selectExpr(*labels, "array(stock_code) AS products")
     candidates = (
-        shards.applyInArrow(lambda rows: _mine_shard(rows, shard[:-1], max_size), layout.schema)
+        shards.applyInArrow(lambda rows: _mine_shard(rows, labels, max_size), layout.schema)
         .distinct()
         .withColumn("shard", F.expr("explode(sequence(0L, n_shards - 1))"))
     )
-    counts = shards.cogroup(candidates.groupBy(*shard)).applyInArrow(
+    counts = shards.cogroup(candidates.groupBy("shard", *group)).applyInArrow(
         _count_in_shard, layout.withColumn("n_baskets", F.expr("0L")).schema
     )
     return (
-        counts.groupBy(*group, "total_baskets", "min_count", "products")
+        counts.groupBy(*labels, "products")
         .agg(F.sum("n_baskets").alias("n_baskets"))
         .where("n_baskets >= min_count")
         .select(*by, "products", "n_baskets", "total_baskets")

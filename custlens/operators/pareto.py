@@ -117,7 +117,7 @@ def common_core(membership: DataFrame) -> DataFrame:
 
 
 def common_core_revenue(membership: DataFrame) -> DataFrame:
-    """One row: the sizes of the shared core, the overall core and their overlap, and its revenue."""
+    """One row: the sizes of the two cores and of their overlap, and that overlap's revenue."""
     in_both = F.col("in_shared_core") & F.col("in_overall_core")
     revenue, all_revenue = total("common_revenue"), total("overall_revenue")
     return membership.withColumn("common_revenue", F.when(in_both, F.col("overall_revenue"))).agg(

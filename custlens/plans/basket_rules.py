@@ -14,7 +14,7 @@ from custlens.operators.profiling import profile_table
 from custlens.operators.rules import RULE_COLUMNS, association_rules, top_rules
 from custlens.runtime import materialize
 from custlens.sources.inputs import Source, load
-from custlens.sources.outputs import SideOutputs
+from custlens.sources.outputs import SideOutputs, write_table
 
 # In a small market a share of the baskets means little, so a set must also be in this many.
 MIN_MARKET_BASKETS = 5
@@ -46,14 +46,14 @@ def run_rules(
     min_support: float = DEFAULT_SUPPORT,
     country: str | None = None,
 ) -> DataFrame:
-    """Return every rule of all baskets, or of one country's.
+    """Mine every rule of all baskets, or of one country's.
 
-    Reports: ``cleaned_profile`` of the lines that were mined, and the five ``top_rules`` by lift.
+    Table: ``rules``. Reports: ``cleaned_profile`` of the mined lines, and the five ``top_rules``.
     """
     cleaned = _market_lines(spark, lines, country)
     with SideOutputs(spark, output) as side:
         side.report("cleaned_profile", lambda: profile_table(cleaned))
-        rules = materialize(mine_rules(cleaned, min_support))
+        rules = write_table(mine_rules(cleaned, min_support), output, "rules")
         side.report("top_rules", lambda: top_rules(rules))
     return rules.select(*RULE_COLUMNS)
 
@@ -65,10 +65,10 @@ def run_market_study(
     country: str = "Germany",
     min_support: float = DEFAULT_SUPPORT,
 ) -> DataFrame:
-    """Return every rule of one country, and report on each step that leads to them.
+    """Mine every rule of one country, and report on each step that leads to them.
 
-    Reports: ``basket_sizes``, ``product_basket_counts``, ``frequent_itemsets`` by falling support,
-    and the five ``top_rules`` by lift.
+    Table: ``rules``. Reports: ``basket_sizes``, ``product_basket_counts``, ``frequent_itemsets``
+    by falling support, and the five ``top_rules`` by lift.
     """
     cleaned = _market_lines(spark, lines, country)
     with SideOutputs(spark, output) as side:
@@ -79,7 +79,7 @@ def run_market_study(
             "frequent_itemsets",
             lambda: with_support(itemsets).orderBy(F.desc("support"), "products"),
         )
-        rules = materialize(association_rules(itemsets))
+        rules = write_table(association_rules(itemsets), output, "rules")
         side.report("top_rules", lambda: top_rules(rules))
     return rules.select(*RULE_COLUMNS)
 

@@ -1,4 +1,4 @@
-"""Which products carry the revenue of each RFM segment, and which of them the key segments share."""
+"""Which products carry the revenue of each RFM segment, and which the key segments share."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from custlens.operators.cleaning import MINIMAL, clean_lines
 from custlens.plans.segmentation import customer_base, label_lines, segments_by_lines
 from custlens.runtime import materialize
 from custlens.sources.inputs import Source, load
-from custlens.sources.outputs import write_csv
+from custlens.sources.outputs import SideOutputs, write_table
 
 # The segments most worth keeping, and the column that reports a product's revenue in each.
 KEY_SEGMENTS = {
@@ -38,7 +38,7 @@ def rank_segment_products(
 def segment_products(lines: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """:func:`rank_segment_products` from raw lines, with returns netted and nothing capped."""
     cleaned = clean_lines(lines, MINIMAL)
-    base = customer_base(cleaned, as_of, count_invoices=False)
+    base = customer_base(cleaned, as_of, frequency="lines")
     return rank_segment_products(cleaned, segments_by_lines(base), base.as_of)
 
 
@@ -47,9 +47,10 @@ def run_shared_core(
 ) -> DataFrame:
     """Measure the revenue of products that are core both overall and in all key segments.
 
-    Their stock codes are exported as ``shared_core_products``.
+    Table: ``shared_core_revenue``. Export: their stock codes, as ``shared_core_products``.
     """
     ranked = segment_products(load(spark, lines), as_of)
     membership = materialize(pareto.core_membership(ranked, KEY_SEGMENTS))
-    write_csv(pareto.common_core(membership), output, "shared_core_products")
-    return pareto.common_core_revenue(membership)
+    with SideOutputs(spark, output) as side:
+        side.export("shared_core_products", lambda: pareto.common_core(membership))
+        return write_table(pareto.common_core_revenue(membership), output, "shared_core_revenue")

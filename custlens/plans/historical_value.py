@@ -23,9 +23,9 @@ from custlens.operators.value import (
     with_scaled,
 )
 from custlens.plans.segmentation import CustomerBase, segments_by_invoices
-from custlens.runtime import materialize
+from custlens.runtime import concurrently, materialize
 from custlens.sources.inputs import Source, load
-from custlens.sources.outputs import SideOutputs, write_csv, write_report
+from custlens.sources.outputs import SideOutputs, write_csv, write_table
 
 # The highest scaled value of tiers C and B. Value grows with the square of spend, so nearly all
 # customers sit just above 1, and these edges set the few very large accounts apart.
@@ -41,6 +41,11 @@ def purchase_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def valid_line_counts(lines: DataFrame) -> DataFrame:
+    """Each customer's valid lines, counted afresh from raw lines to check segmentations against."""
+    return materialize(customer_totals(clean_lines(lines, BASIC)).select("customer_id", "n_lines"))
+
+
 def valued_customers(lines: DataFrame, margin: float = DEFAULT_MARGIN) -> DataFrame:
     """:func:`purchase_totals` with historical value, counting each line as a transaction."""
     totals = materialize(purchase_totals(lines))
@@ -68,25 +73,27 @@ def tier_summary(tiered: DataFrame) -> DataFrame:
 def run_value_report(
     spark: SparkSession, lines: Source, output: str, margin: float = DEFAULT_MARGIN
 ) -> DataFrame:
-    """Return :func:`value_quartiles`, and export its ``tier_summary``.
+    """Work out what each customer has been worth, and put them in quartile tiers.
 
-    Reports: the five ``top_customers``, and a ``reconciliation`` of the tiers with all customers
-    and lines. The job fails if those do not add up.
+    Table: ``value_quartiles``. Export: ``tier_summary``. Reports: the five ``top_customers``, and
+    a ``reconciliation`` of the tiers with all customers and lines, which must add up.
     """
-    tiered = value_quartiles(load(spark, lines), margin)
-    totals = tiered.selectExpr("customer_id", "total_transaction AS n_lines")
+    raw = load(spark, lines)
+    tiered, totals = concurrently(
+        spark, lambda: value_quartiles(raw, margin), lambda: valid_line_counts(raw)
+    )
     labels = tiered.selectExpr("customer_id", "tier AS label")
     with SideOutputs(spark, output) as side:
         side.report("reconciliation", lambda: reconcile(totals, {"value_tier": labels}))
         side.report("top_customers", lambda: top_customers(tiered, "cltv", 5))
         side.export("tier_summary", lambda: tier_summary(tiered))
-    return tiered
+        return write_table(tiered, output, "value_quartiles")
 
 
 def run_tier_summary(
     spark: SparkSession, lines: Source, output: str, margin: float = DEFAULT_MARGIN
 ) -> DataFrame:
-    """Export just the ``tier_summary``, and return it as stored."""
+    """Export just the ``tier_summary`` of the value quartiles, and return it as stored."""
     summary = tier_summary(value_quartiles(load(spark, lines), margin))
     return write_csv(summary, output, "tier_summary")
 
@@ -100,10 +107,11 @@ def run_fixed_tiers(
 ) -> DataFrame:
     """Put customers in tiers C, B and A at fixed thresholds of their scaled historical value.
 
-    Report: ``tier_sizes``, with customers and mean scaled value per tier.
+    Table: ``fixed_tiers``. Report: ``tier_sizes``, with customers and mean scaled value per tier.
     """
     scaled = with_scaled(valued_customers(load(spark, lines), margin), "cltv", "scaled_cltv")
     tier = bin_label(F.col("scaled_cltv"), thresholds, TERTILES)
     tiered = scaled.select("customer_id", "total_price", "cltv", "scaled_cltv", tier.alias("tier"))
-    write_report(summarize_segments(tiered, "tier", ["scaled_cltv"]), output, "tier_sizes")
-    return tiered
+    with SideOutputs(spark, output) as side:
+        side.report("tier_sizes", lambda: summarize_segments(tiered, "tier", ["scaled_cltv"]))
+        return write_table(tiered, output, "fixed_tiers")

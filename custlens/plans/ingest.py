@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from custlens.operators.profiling import profile_table
-from custlens.runtime import materialize
+from custlens.runtime import materialize, spread
 from custlens.schemas import INVOICE_EXPORT, PURCHASES
 from custlens.sources import csv_files, invoice_export, workbooks
 from custlens.sources.inputs import Source, load
@@ -35,7 +35,7 @@ def run_export_ingest(spark: SparkSession, export: Source, output: str) -> DataF
     Every row is kept. Those with an unreadable value are also copied, as received, to
     ``quarantine``.
     """
-    received = load(spark, export, INVOICE_EXPORT)
+    received = spread(load(spark, export, INVOICE_EXPORT))
     with SideOutputs(spark, output) as side:
         side.table("quarantine", lambda: invoice_export.unreadable_rows(received))
         return write_table(invoice_export.conform(received), output, LINES_TABLE)

@@ -1,4 +1,4 @@
-"""Fitting the purchase and spend models, overall and per country, and testing the purchase model."""
+"""Fitting the purchase and spend models, overall and per country, and testing the forecasts."""
 
 from __future__ import annotations
 
@@ -147,7 +147,9 @@ def holdout_check(lines: DataFrame, cut: datetime, weeks: int = 12) -> DataFrame
     return forecast.holdout_errors(features, fit_purchase_model(features), unseen, weeks)
 
 
-def forecast_everyone(lines: DataFrame, as_of: datetime | None = None, weeks: int = 12) -> DataFrame:
+def forecast_everyone(
+    lines: DataFrame, as_of: datetime | None = None, weeks: int = 12
+) -> DataFrame:
     """Give every paying customer a chance of being active, and their expected purchases.
 
     This is the purchase model as it was published: fitted on repeat purchases, with the customers

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,11 @@ from custlens.operators.customers import top_customers
 from custlens.operators.ranking import flag_top_fraction
 from custlens.operators.value import with_quantile_tiers
 from custlens.plans.historical_value import segments_with_value
-from custlens.plans.model_fits import fit_both_models
+from custlens.plans.model_fits import FittedModels, fit_both_models, repeat_customers
 from custlens.plans.segmentation import CustomerBase, customer_base
 from custlens.runtime import materialize
 from custlens.sources.inputs import Source, load
-from custlens.sources.outputs import SideOutputs
+from custlens.sources.outputs import SideOutputs, write_table
 
 # Within one country the purchase model is held back less than in the company-wide fit.
 COUNTRY_PURCHASE_PENALTY = 0.001
@@ -53,13 +55,30 @@ def predicted_tiers(base: CustomerBase, recency: str = "span") -> DataFrame:
     )
 
 
-def tiers_from_models(features: DataFrame, purchases: PurchaseModel, spend: SpendModel) -> DataFrame:
+def tiers_from_models(
+    features: DataFrame, purchases: PurchaseModel, spend: SpendModel
+) -> DataFrame:
     """Each repeat customer's six-month value and its tertile ``tier``, under the given models."""
     valued = forecast.with_lifetime_value(features, purchases, spend, months=[6])
     values = materialize(valued.select("customer_id", "clv_6"))
     return with_quantile_tiers(values, "clv_6", TERTILES)
 
 
+def run_scoring(
+    spark: SparkSession, lines: Source, models: str, output: str, as_of: datetime | None = None
+) -> DataFrame:
+    """Forecast and value every repeat customer with the two fits saved in the folder ``models``.
+
+    Writes and returns the table ``customer_scores``.
+    """
+    purchases, spend = store.purchase_model(spark, models), store.spend_model(spark, models)
+    features = repeat_customers(load(spark, lines), as_of)
+    horizons = {f"weeks_{weeks}": weeks for weeks in forecast.FORECAST_WEEKS}
+    expected = forecast.with_expected_purchases(features, purchases, horizons)
+    scores = forecast.with_lifetime_value(expected, purchases, spend)
+    return write_table(scores, output, "customer_scores")
+
+
 def future_value_by_segment(
     base: CustomerBase, purchases: PurchaseModel, spend: SpendModel
 ) -> DataFrame:
@@ -97,9 +116,10 @@ def run_country_forecast(
     country: str = "United Kingdom",
     recency: str = "idle",
 ) -> DataFrame:
-    """Return :func:`country_forecast`, and save its ``purchase_model`` and ``spend_model``.
+    """Forecast the purchases and value of one country's repeat customers, and tier them.
 
-    Reports: ``purchase_forecast`` per customer, ``total_purchases`` in four weeks,
+    Tables: ``country_forecast``, ``purchase_model`` and ``spend_model``. Reports:
+    ``purchase_forecast`` per customer, ``total_purchases`` in four weeks,
     ``frequency_calibration``, and the twenty ``top_customers`` by twelve-month value.
     """
     features, models = _fit_market(load(spark, lines), country, recency)
@@ -116,7 +136,7 @@ def run_country_forecast(
         )
         customers = _tier_market(features, models)
         side.report("top_customers", lambda: top_customers(customers, "clv_12", 20))
-    return customers
+        return write_table(customers, output, "country_forecast")
 
 
 def _fit_market(lines: DataFrame, country: str, recency: str) -> tuple[DataFrame, FittedModels]:

@@ -8,24 +8,25 @@ from pyspark.sql import functions as F
 from custlens.operators import cohorts
 from custlens.operators.customers import repeat_rates
 from custlens.operators.sales import distinct_counts
-from custlens.runtime import materialize
+from custlens.runtime import spread
 from custlens.schemas import INVOICE_EXPORT
 from custlens.sources.inputs import Source, load
 from custlens.sources.invoice_export import conform
-from custlens.sources.outputs import SideOutputs
+from custlens.sources.outputs import SideOutputs, write_table
 
 
 def run_cohort_retention(spark: SparkSession, export: Source, output: str) -> DataFrame:
-    """Return the share of each month's new customers who were active in each later month.
+    """Measure the share of each month's new customers who were active in each later month.
 
-    Lines are typed but not cleaned, so a cancellation counts as activity. Exports the
-    ``retention_matrix`` with a column per period. Reports: ``distinct_counts`` and ``repeat_rate``.
+    Lines are typed but not cleaned, so a cancellation counts as activity. Table: ``retention``.
+    Export: ``retention_matrix``, with a column per period. Reports: ``distinct_counts`` and
+    ``repeat_rate``.
     """
-    lines = conform(load(spark, export, INVOICE_EXPORT))
+    lines = conform(spread(load(spark, export, INVOICE_EXPORT)))
     with SideOutputs(spark, output) as side:
         side.report("distinct_counts", lambda: distinct_counts(lines))
         side.report("repeat_rate", lambda: _repeat_rate(lines))
-        cells = materialize(cohorts.retention(cohorts.cohort_activity(lines)))
+        cells = write_table(cohorts.retention(cohorts.cohort_activity(lines)), output, "retention")
         side.export("retention_matrix", lambda: cohorts.retention_pivot(cells).orderBy("cohort"))
     return cells
 

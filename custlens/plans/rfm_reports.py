@@ -14,27 +14,27 @@ from custlens.plans.concentration import KEY_SEGMENTS, rank_segment_products
 from custlens.plans.segmentation import customer_base, segments_by_lines
 from custlens.runtime import local_table
 from custlens.sources.inputs import Source, load
-from custlens.sources.outputs import SideOutputs, write_csv, write_report
+from custlens.sources.outputs import SideOutputs, write_csv, write_table
 
 
 def scored_customers(lines: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Every customer's three scores, code and segment, with returns netted and nothing capped."""
-    return segments_by_lines(customer_base(clean_lines(lines, MINIMAL), as_of, False))
+    return segments_by_lines(customer_base(clean_lines(lines, MINIMAL), as_of, frequency="lines"))
 
 
 def run_rfm_report(
     spark: SparkSession, lines: Source, output: str, as_of: datetime | None = None
 ) -> DataFrame:
-    """Return :func:`scored_customers`, and export what marketing works from.
+    """Score and segment every customer, and export the lists that marketing works from.
 
-    Exports: ``loyal_customers``, ``segment_summary`` and ``shared_core_products``.
-    Report: ``null_counts`` of the input.
+    Table: ``rfm_scores``. Exports: ``loyal_customers``, ``segment_summary`` and
+    ``shared_core_products``. Report: ``null_counts`` of the input.
     """
     raw = load(spark, lines)
     cleaned = clean_lines(raw, MINIMAL)
     with SideOutputs(spark, output) as side:
         side.report("null_counts", lambda: null_counts(raw))
-        base = customer_base(cleaned, as_of, count_invoices=False)
+        base = customer_base(cleaned, as_of, frequency="lines")
         customers = segments_by_lines(base)
 
         def shared_core_products() -> DataFrame:
@@ -49,15 +49,15 @@ def run_rfm_report(
         side.export(
             "segment_summary", lambda: summarize_segments(customers, "rfm_segment", rfm.MEASURES)
         )
-    return customers
+        return write_table(customers, output, "rfm_scores")
 
 
 def run_segment_profile(spark: SparkSession, lines: Source, output: str) -> DataFrame:
     """Segment paying customers as of two days after the last sale, and profile each segment.
 
-    A line needs a customer but may lack anything else. Reports: ``null_counts`` after cleaning,
-    ``country_sales``, ``daily_sales``, ``monthly_sales``, and the ``best_customers`` (code 555)
-    and ``worst_customers`` (code 111).
+    A line needs a customer but may lack anything else. Table: ``segment_profile``. Reports:
+    ``null_counts`` after cleaning, ``country_sales``, ``daily_sales``, ``monthly_sales``, and the
+    ``best_customers`` (code 555) and ``worst_customers`` (code 111).
     """
     cleaned = clean_lines(load(spark, lines), KEYED)
     with SideOutputs(spark, output) as side:
@@ -65,10 +65,10 @@ def run_segment_profile(spark: SparkSession, lines: Source, output: str) -> Data
         side.report("country_sales", lambda: sales.country_summary(cleaned))
         side.report("daily_sales", lambda: sales.daily_sales(cleaned))
         side.report("monthly_sales", lambda: sales.monthly_sales(cleaned))
-        customers = segments_by_lines(customer_base(cleaned, count_invoices=False).paying())
+        customers = segments_by_lines(customer_base(cleaned, frequency="lines").paying())
         side.report("best_customers", lambda: rfm.segment_members(customers, code="555"))
         side.report("worst_customers", lambda: rfm.segment_members(customers, code="111"))
-    return rfm.segment_profile(customers)
+        return write_table(rfm.segment_profile(customers), output, "segment_profile")
 
 
 def run_member_export(
@@ -95,10 +95,15 @@ def run_estimated_scoring(
     as_of: datetime | None = None,
     rank_error: float = 0.001,
 ) -> DataFrame:
-    """Like :func:`scored_customers`, from estimated edges that are reported as ``score_edges``."""
-    base = customer_base(clean_lines(load(spark, lines), MINIMAL), as_of, count_invoices=False)
+    """Score and segment every customer from quintile edges that are estimated in a single pass.
+
+    Table: ``estimated_rfm_scores``. Report: the ``score_edges`` that were used.
+    """
+    base = customer_base(clean_lines(load(spark, lines), MINIMAL), as_of, frequency="lines")
     metrics = rfm.rfm_metrics(base.totals, base.as_of, "lines")
     edges = rfm.estimated_quintile_edges(metrics, rank_error)
     used = local_table(spark, edges.items(), "measure string, edges array<double>")
-    write_report(used, output, "score_edges")
-    return rfm.name_segments(rfm.score_by_value(metrics, edges))
+    with SideOutputs(spark, output) as side:
+        side.report("score_edges", lambda: used)
+        customers = rfm.name_segments(rfm.score_by_value(metrics, edges))
+        return write_table(customers, output, "estimated_rfm_scores")

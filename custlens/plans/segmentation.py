@@ -9,7 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from custlens.operators import rfm
-from custlens.operators.customers import customer_totals, default_as_of, lines_until
+from custlens.operators.customers import (
+    FREQUENCY_COLUMNS,
+    customer_totals,
+    default_as_of,
+    lines_until,
+)
 from custlens.operators.joins import lookup_join
 from custlens.runtime import materialize
 
@@ -28,15 +33,15 @@ class CustomerBase(NamedTuple):
 def customer_base(
     cleaned: DataFrame,
     as_of: datetime | None = None,
-    count_invoices: bool = True,
+    frequency: str = "invoices",
     by: Sequence[str] = (),
 ) -> CustomerBase:
     """Total the lines up to ``as_of``, which defaults to two days after the last of them.
 
-    Without ``count_invoices`` there is no ``n_invoices``, and the larger of two shuffles is saved.
+    ``frequency`` says whether to count ``invoices`` or ``lines``. Lines take one shuffle less.
     """
-    totals = customer_totals(lines_until(cleaned, as_of), by)
-    totals = materialize(totals if count_invoices else totals.drop("n_invoices"))
+    needed = [*by, "customer_id", "first_ts", "last_ts", FREQUENCY_COLUMNS[frequency], "spend"]
+    totals = materialize(customer_totals(lines_until(cleaned, as_of), by).select(*needed))
     return CustomerBase(totals, as_of or default_as_of(totals))
 
 
@@ -52,7 +57,9 @@ def segments_by_lines(base: CustomerBase) -> DataFrame:
     return rfm.name_segments(rfm.score_by_value(metrics, rfm.quintile_edges(metrics)))
 
 
-def label_lines(lines: DataFrame, customers: DataFrame, label: str, how: str = "inner") -> DataFrame:
+def label_lines(
+    lines: DataFrame, customers: DataFrame, label: str, how: str = "inner"
+) -> DataFrame:
     """Give each line its customer's ``label``. With ``how="left"``, unlabelled lines stay."""
     labels = customers.select("customer_id", label).dropna()
     return lookup_join(lines, labels, ["customer_id"], how).select(*lines.columns, label)

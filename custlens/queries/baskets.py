@@ -12,7 +12,7 @@ from custlens.plans.predicted_value import tiers_from_models
 from custlens.queries import sql
 from custlens.queries.sales import PRODUCT_DESCRIPTION_SQL
 from custlens.queries.scoring import CLTV_PREDICTED_SQL, lifetime_features
-from custlens.queries.settings import (
+from custlens.queries.standard import (
     AS_OF,
     STORED_PURCHASE_MODEL,
     STORED_SPEND_MODEL,
@@ -78,6 +78,17 @@ FROM {sql.VALID_LINES} GROUP BY invoice
 """
 
 
+def basket_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many baskets there are of each number of distinct products."""
+    sizes = basket_operators.basket_sizes(_valid_lines(spark, data_dir))
+    return sizes.groupBy("n_products").count().withColumnRenamed("count", "n_baskets")
+
+
+BASKET_SIZES_SQL = f"""
+SELECT n_products::BIGINT AS n_products, count(*) AS n_baskets FROM ({BASKETS_SQL}) GROUP BY ALL
+"""
+
+
 def product_basket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baskets that hold each product, with a closing row of totals."""
     return basket_operators.product_basket_counts(_valid_lines(spark, data_dir))
@@ -104,7 +115,9 @@ FROM {_itemsets_sql("0", sql.VALID_LINES)}
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule within those sets, with its measures."""
-    return basket_rules.run_rules(spark, read_lines(spark, data_dir), scratch_folder(spark, "rules"))
+    return basket_rules.run_rules(
+        spark, read_lines(spark, data_dir), scratch_folder(spark, "rules")
+    )
 
 
 ASSOCIATION_RULES_SQL = f"SELECT * EXCLUDE (scope) FROM {_rules_sql('0', sql.VALID_LINES)}"

@@ -9,7 +9,8 @@ from custlens.plans.retention import run_cohort_retention
 from custlens.plans.segmentation import segments_by_invoices
 from custlens.queries import sql
 from custlens.queries.ingest import CONFORM_TRANSACTIONS_SQL
-from custlens.queries.rfm import RFM_SEGMENTS_SQL, capped_customers
+from custlens.queries.rfm import RFM_SEGMENTS_SQL
+from custlens.queries.standard import capped_customers
 from custlens.runtime import materialize, scratch_folder
 from custlens.sources.tables import read_lines, read_table
 
@@ -46,6 +47,14 @@ def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 COHORT_ACTIVITY_SQL = _retention_sql("invoice_lines")
 
 
+def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many new customers each month brought."""
+    return cohorts.cohort_sizes(read_lines(spark, data_dir))
+
+
+COHORT_SIZES_SQL = f"SELECT DISTINCT cohort, cohort_size FROM ({COHORT_ACTIVITY_SQL})"
+
+
 def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's size, and its active customers and retention as lists by period."""
     return cohorts.retention_matrix(materialize(cohort_activity(spark, data_dir)))

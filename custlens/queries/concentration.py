@@ -13,7 +13,7 @@ from custlens.plans.segmentation import label_lines
 from custlens.queries import sql
 from custlens.queries.historical_value import CLTV_HISTORICAL_REPORT_SQL
 from custlens.queries.rfm import RFM_REPORT_SQL
-from custlens.queries.settings import AS_OF
+from custlens.queries.standard import AS_OF
 from custlens.runtime import scratch_folder
 from custlens.sources.tables import read_lines
 

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custlens.operators.cleaning import BASIC, clean_lines
-from custlens.operators.customers import customer_totals, reconcile
+from custlens.operators import profiling
+from custlens.operators.customers import reconcile
 from custlens.plans import historical_value as plans
 from custlens.queries import sql
-from custlens.queries.rfm import RFM_SEGMENTS_SQL, capped_customers, rfm_segments
-from custlens.runtime import concurrently, materialize, scratch_folder
+from custlens.queries.rfm import RFM_SEGMENTS_SQL, rfm_segments
+from custlens.queries.standard import capped_customers
+from custlens.runtime import concurrently, scratch_folder
 from custlens.sources.tables import read_lines
 
+_TOTALS = ("total_transaction", "total_unit", "total_price")
+
 
 def cltv_historical_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's historical lifetime value, its components, its scale and its quartile."""
@@ -69,6 +72,25 @@ FROM ({CLTV_HISTORICAL_REPORT_SQL}) WHERE tier IS NOT NULL GROUP BY tier
 """
 
 
+def value_tier_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outliers of lines, units and spend in each value quartile."""
+    tiered = plans.value_quartiles(read_lines(spark, data_dir))
+    return profiling.box_stats(tiered, ["tier"], _TOTALS)
+
+
+_TIER_TOTALS = sql.stacked(CLTV_HISTORICAL_REPORT_SQL, "tier", *_TOTALS)
+VALUE_TIER_BOX_STATS_SQL = sql.box_stats(_TIER_TOTALS, "tier, measure")
+
+
+def value_tier_mean_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean lines, units and spend in each value quartile, with 95% intervals."""
+    tiered = plans.value_quartiles(read_lines(spark, data_dir))
+    return profiling.mean_intervals(tiered, ["tier"], _TOTALS)
+
+
+VALUE_TIER_MEAN_INTERVAL_SQL = sql.mean_intervals(_TIER_TOTALS, "tier")
+
+
 def cltv_historical_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The RFM customer table with historical value by invoices, its scale and its tertile."""
     return plans.segments_with_value(capped_customers(spark, data_dir))
@@ -89,9 +111,7 @@ def reconcile_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_lines(spark, data_dir)
     totals, tiers, segments = concurrently(
         spark,
-        lambda: materialize(
-            customer_totals(clean_lines(lines, BASIC)).select("customer_id", "n_lines")
-        ),
+        lambda: plans.valid_line_counts(lines),
         lambda: plans.value_quartiles(lines).selectExpr("customer_id", "tier AS label"),
         lambda: rfm_segments(spark, data_dir).selectExpr("customer_id", "rfm_segment AS label"),
     )

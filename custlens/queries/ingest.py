@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from custlens.plans import ingest, workbook_flows
-from custlens.queries.settings import AS_OF, EARLIER_SHEET, LATER_SHEET
+from custlens.queries.standard import AS_OF, EARLIER_SHEET, LATER_SHEET
 from custlens.runtime import scratch_folder
 from custlens.sources.tables import read_table
 
@@ -42,6 +42,7 @@ def _unreadable(text: str, value: str) -> str:
     return f"({value} IS NULL AND coalesce(lower({text}), '') NOT IN ('', 'nan'))::INT"
 
 
+_ISO_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 CONFORM_TRANSACTIONS_SQL = rf"""
 WITH trimmed AS (
     SELECT invoiceno, stockcode, description, country, trim(quantity, ' ') AS q,
@@ -51,7 +52,7 @@ WITH trimmed AS (
 SELECT invoiceno AS invoice, stockcode AS stock_code, description,
        {_if_like("q", r"-?\d+(\.\d+)?", "try_cast(q AS DOUBLE)")} AS quantity,
        coalesce(
-           {_if_like("t", r"\d{4}(-\d\d){2} \d\d(:\d\d){2}", "try_strptime(t, '%Y-%m-%d %H:%M:%S')")},
+           {_if_like("t", _ISO_TIME, "try_strptime(t, '%Y-%m-%d %H:%M:%S')")},
            {_if_like("t", r"\d\d?/\d\d?/\d{4} \d\d?:\d\d", "try_strptime(t, '%m/%d/%Y %H:%M')")}
        ) AS invoice_ts,
        {_if_like("p", r"-?\d+(\.\d+)?", "try_cast(p AS DOUBLE)")} AS price,
@@ -71,7 +72,8 @@ def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCAN_CSV_SQL = rf"""
 WITH lines AS (
-    SELECT file_name, regexp_replace(unnest(string_split(file_text, chr(10))[2:]), '\r$', '') AS line
+    SELECT file_name,
+           regexp_replace(unnest(string_split(file_text, chr(10))[2:]), '\r$', '') AS line
     FROM purchase_files
 ),
 split AS (

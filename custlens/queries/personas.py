@@ -63,7 +63,9 @@ def persona_price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each persona's mean purchase price, and its tier at fixed prices."""
     purchases, users = _purchases_and_users(spark, data_dir)
     output = scratch_folder(spark, "persona-prices")
-    return persona_tiers.run_persona_price_tiers(spark, users, purchases, output, ADULT_ANDROID_USER)
+    return persona_tiers.run_persona_price_tiers(
+        spark, users, purchases, output, ADULT_ANDROID_USER
+    )
 
 
 PERSONA_PRICE_TIERS_SQL = f"""
@@ -127,13 +129,12 @@ def purchase_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return personas.purchase_box_stats(*_purchases_and_users(spark, data_dir))
 
 
-_PURCHASE_MEASURES = f"""(
-    SELECT attribute, value, unnest(['price', 'age']) AS measure,
-           unnest([price, age])::DECIMAL(28, 8) AS x
-    FROM (
-        SELECT price, age, unnest(['all', 'country', 'device', 'gender', 'age_band']) AS attribute,
-               unnest(['all', country, device, gender, age_band]) AS value
-        FROM {PURCHASES_WITH_PERSONA_SQL}
-    )
-)"""
-PURCHASE_BOX_STATS_SQL = sql.box_stats(_PURCHASE_MEASURES, "attribute, value, measure")
+_LABELLED_PURCHASES = f"""
+SELECT price, age, unnest(['all', 'country', 'device', 'gender', 'age_band']) AS attribute,
+       unnest(['all', country, device, gender, age_band]) AS value
+FROM {PURCHASES_WITH_PERSONA_SQL}
+"""
+PURCHASE_BOX_STATS_SQL = sql.box_stats(
+    sql.stacked(_LABELLED_PURCHASES, "attribute, value", "price", "age"),
+    "attribute, value, measure",
+)

@@ -11,9 +11,8 @@ from custlens.operators import forecast
 from custlens.plans import model_fits
 from custlens.plans import predicted_value as plans
 from custlens.plans.customer_table import run_customer_360
-from custlens.queries.rfm import capped_customers
 from custlens.queries.scoring import lifetime_features
-from custlens.queries.settings import AS_OF, HOLDOUT_CUT, HOME_MARKET
+from custlens.queries.standard import AS_OF, HOLDOUT_CUT, HOME_MARKET, capped_customers
 from custlens.runtime import scratch_folder
 from custlens.sources.tables import read_lines
 

@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 
 from custlens.operators import profiling, rfm
 from custlens.operators.cleaning import MINIMAL, clean_lines
-from custlens.operators.customers import lines_until
+from custlens.operators.customers import lines_until, summarize_segments
 from custlens.operators.rfm_history import segment_migration
 from custlens.plans import rfm_reports, segmentation
 from custlens.plans.snapshots import run_snapshot_backfill
 from custlens.queries import sql
-from custlens.queries.settings import AS_OF, CAMPAIGN_SEGMENTS, THREE_MONTHS_EARLIER
+from custlens.queries.standard import (
+    AS_OF,
+    CAMPAIGN_SEGMENTS,
+    THREE_MONTHS_EARLIER,
+    capped_customers,
+)
 from custlens.runtime import scratch_folder
 from custlens.sources.tables import read_lines, read_table
 
@@ -61,11 +66,6 @@ SELECT *, concat(r_score, f_score, m_score) AS rfm_code, {_SEGMENT} FROM (
 )"""
 
 
-def capped_customers(spark: SparkSession, data_dir: str) -> segmentation.CustomerBase:
-    """Customer totals from cleaned and capped lines, at the standard as-of time."""
-    return segmentation.customer_base(clean_lines(read_lines(spark, data_dir)), AS_OF)
-
-
 def _scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm_reports.scored_customers(read_lines(spark, data_dir), AS_OF)
 
@@ -171,6 +171,34 @@ FROM ({_value_scored_sql(_LATEST_METRICS)}) GROUP BY rfm_segment
 """
 
 
+def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, and the sum and mean of each measure, per segment of :func:`rfm_report`."""
+    customers = _scored_customers(spark, data_dir)
+    return summarize_segments(customers, "rfm_segment", rfm.MEASURES, sums=True)
+
+
+SEGMENT_SUMMARY_SQL = f"""
+SELECT rfm_segment, count(*) AS n_customers,
+       sum(recency)::BIGINT AS sum_recency, avg(recency) AS mean_recency,
+       sum(frequency)::BIGINT AS sum_frequency, avg(frequency) AS mean_frequency,
+       sum(monetary) AS sum_monetary, avg(monetary) AS mean_monetary
+FROM ({RFM_REPORT_SQL}) GROUP BY rfm_segment
+"""
+
+
+def segment_members(
+    spark: SparkSession, data_dir: str, segment: str = "loyal_customers"
+) -> DataFrame:
+    """The customers of one segment, by default the loyal ones, with their RFM codes."""
+    members = rfm.segment_members(_scored_customers(spark, data_dir), segment)
+    return members.select("customer_id", "rfm_code")
+
+
+SEGMENT_MEMBERS_SQL = f"""
+SELECT customer_id, rfm_code FROM ({RFM_REPORT_SQL}) WHERE rfm_segment = 'loyal_customers'
+"""
+
+
 def export_segment_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's members, exported to a folder of their own and read back."""
     output = scratch_folder(spark, "members")
@@ -230,19 +258,19 @@ def segment_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.box_stats(_scored_customers(spark, data_dir), ["rfm_segment"], rfm.MEASURES)
 
 
-_SEGMENT_MEASURES = f"""(
-    SELECT rfm_segment, unnest(['recency', 'frequency', 'monetary']) AS measure,
-           unnest([recency, frequency, monetary])::DECIMAL(28, 8) AS x
-    FROM ({RFM_REPORT_SQL})
-)"""
-SEGMENT_BOX_STATS_SQL = sql.box_stats(_SEGMENT_MEASURES, "rfm_segment, measure")
+SEGMENT_BOX_STATS_SQL = sql.box_stats(
+    sql.stacked(RFM_REPORT_SQL, "rfm_segment", "recency", "frequency", "monetary"),
+    "rfm_segment, measure",
+)
 
 
 def segment_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines of the customers in the campaign segments, labelled with the segment."""
     lines = lines_until(clean_lines(read_lines(spark, data_dir), MINIMAL), AS_OF)
-    base = segmentation.customer_base(lines, AS_OF, count_invoices=False)
-    chosen = segmentation.segments_by_lines(base).where(F.col("rfm_segment").isin(*CAMPAIGN_SEGMENTS))
+    base = segmentation.customer_base(lines, AS_OF, frequency="lines")
+    chosen = segmentation.segments_by_lines(base).where(
+        F.col("rfm_segment").isin(*CAMPAIGN_SEGMENTS)
+    )
     return segmentation.label_lines(lines, chosen, "rfm_segment")
 
 

@@ -105,15 +105,10 @@ def country_mean_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.mean_intervals(_keyed_lines(spark, data_dir), ["country"], measures)
 
 
-COUNTRY_MEAN_INTERVAL_SQL = f"""
-SELECT country, measure, count(*) AS n, avg(x) AS mean, stddev_samp(x) AS std,
-       mean - 1.96 * std / sqrt(n) AS ci_low, mean + 1.96 * std / sqrt(n) AS ci_high
-FROM (
-    SELECT country, 'quantity' AS measure, quantity AS x FROM {sql.KEYED_LINES}
-    UNION ALL SELECT country, 'line_total', quantity * price FROM {sql.KEYED_LINES}
+_LINE_VALUES = f"SELECT *, quantity * price AS line_total FROM {sql.KEYED_LINES}"
+COUNTRY_MEAN_INTERVAL_SQL = sql.mean_intervals(
+    sql.stacked(_LINE_VALUES, "country", "quantity", "line_total"), "country"
 )
-WHERE country IS NOT NULL AND x IS NOT NULL GROUP BY country, measure
-"""
 
 
 def repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,26 +143,14 @@ def order_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = clean_lines(read_lines(spark, data_dir), BASIC)
     order_value = exact_mean(exact_sum("line_total"), F.count("*")).alias("order_value")
     values = materialize(valid.groupBy("customer_id").agg(order_value).select("order_value"))
-    return profiling.histogram(values, "order_value", [10, 50]).withColumnRenamed("n", "n_customers")
-
-
-ORDER_VALUE_HISTOGRAM_SQL = f"""
-WITH customers AS (
-    SELECT sum(amount)::DOUBLE / count(*) AS x FROM {sql.VALID_LINES} GROUP BY customer_id
-),
-span AS (
-    SELECT IF(min(x) = max(x), 0.5, 0) AS pad, min(x) - pad AS low, max(x) + pad AS high,
-           unnest([10, 50]) AS n_bins
-    FROM customers HAVING count(*) > 0
-),
-bins AS (
-    SELECT n_bins, bin::INT AS bin, low + (high - low) * (bin - 1) / n_bins AS bin_low,
-           low + (high - low) * bin / n_bins AS bin_high
-    FROM (SELECT *, unnest(range(1, n_bins + 1)) AS bin FROM span)
+    counts = profiling.histogram(values, "order_value", [10, 50])
+    return counts.withColumnRenamed("n", "n_customers")
+
+
+ORDER_VALUE_HISTOGRAM_SQL = sql.histogram(
+    f"(SELECT sum(amount)::DOUBLE / count(*) AS x FROM {sql.VALID_LINES} GROUP BY customer_id)",
+    "[10, 50]",
 )
-SELECT bins.*, count(x) AS n_customers
-FROM bins LEFT JOIN customers ON x >= bin_low AND (x < bin_high OR bin = n_bins) GROUP BY ALL
-"""
 
 
 def product_description(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,14 @@ from custlens.models import store
 from custlens.models.purchases import PurchaseModel
 from custlens.models.spend import SpendModel
 from custlens.operators import forecast
+from custlens.operators.cleaning import cap_outliers
 from custlens.operators.customers import top_customers
+from custlens.operators.profiling import histogram
 from custlens.plans.predicted_value import future_value_by_segment
 from custlens.queries import sql
 from custlens.queries.historical_value import CLTV_HISTORICAL_TIERS_SQL
-from custlens.queries.rfm import capped_customers
-from custlens.queries.settings import STORED_PURCHASE_MODEL, STORED_SPEND_MODEL
+from custlens.queries.standard import STORED_PURCHASE_MODEL, STORED_SPEND_MODEL, capped_customers
+from custlens.runtime import materialize
 
 LEADERBOARD_SIZE = 50
 
@@ -146,7 +148,9 @@ def cltv_leaderboard(
 ) -> DataFrame:
     """The fifty customers of highest predicted twelve-month value."""
     valued = _valued_customers(spark, data_dir, purchases, spend)
-    return top_customers(valued.select("customer_id", *_VALUES, *_SPEND), "clv_12", LEADERBOARD_SIZE)
+    return top_customers(
+        valued.select("customer_id", *_VALUES, *_SPEND), "clv_12", LEADERBOARD_SIZE
+    )
 
 
 CLTV_LEADERBOARD_SQL = f"""
@@ -156,6 +160,26 @@ QUALIFY place <= 50
 """
 
 
+def predicted_value_histogram(
+    spark: SparkSession,
+    data_dir: str,
+    purchases: PurchaseModel | str = STORED_PURCHASE_MODEL,
+    spend: SpendModel | str = STORED_SPEND_MODEL,
+) -> DataFrame:
+    """Repeat customers in 50 equal bins of their six-month value, after capping its outliers."""
+    values = materialize(_valued_customers(spark, data_dir, purchases, spend).select("clv_6"))
+    counts = histogram(cap_outliers(values, ["clv_6"]), "clv_6", [50])
+    return counts.withColumnRenamed("n", "n_customers")
+
+
+PREDICTED_VALUE_HISTOGRAM_SQL = sql.histogram(
+    f"""(SELECT least(clv_6, round(2.5 * quantile_cont(clv_6, 0.99) OVER ()
+                                   - 1.5 * quantile_cont(clv_6, 0.01) OVER (), 8)) AS x
+         FROM ({CLTV_PREDICTED_SQL}))""",
+    "[50]",
+)
+
+
 def segment_future_value(
     spark: SparkSession,
     data_dir: str,

@@ -60,6 +60,43 @@ def scaled(value: str) -> str:
                     ELSE 1 + 99 * ({value} - {lowest}) / ({highest} - {lowest}) END"""
 
 
+def histogram(values: str, bin_counts: str) -> str:
+    """Customers in equal bins of the column ``x`` of a subquery, for a list of bin counts."""
+    return f"""
+WITH customers AS {values},
+span AS (
+    SELECT IF(min(x) = max(x), 0.5, 0) AS pad, min(x) - pad AS low, max(x) + pad AS high,
+           unnest({bin_counts}) AS n_bins
+    FROM customers HAVING count(*) > 0
+),
+bins AS (
+    SELECT n_bins, bin::INT AS bin, low + (high - low) * (bin - 1) / n_bins AS bin_low,
+           low + (high - low) * bin / n_bins AS bin_high
+    FROM (SELECT *, unnest(range(1, n_bins + 1)) AS bin FROM span)
+)
+SELECT bins.*, count(x) AS n_customers
+FROM bins LEFT JOIN customers ON x >= bin_low AND (x < bin_high OR bin = n_bins) GROUP BY ALL
+"""
+
+
+def mean_intervals(measurements: str, key: str) -> str:
+    """Means with 95% intervals of the column ``x`` of a subquery, per ``key`` and ``measure``."""
+    return f"""
+SELECT {key}, measure, count(*) AS n, avg(x) AS mean, stddev_samp(x) AS std,
+       mean - 1.96 * std / sqrt(n) AS ci_low, mean + 1.96 * std / sqrt(n) AS ci_high
+FROM {measurements} WHERE {key} IS NOT NULL AND x IS NOT NULL GROUP BY {key}, measure
+"""
+
+
+def stacked(rows: str, keys: str, *measures: str) -> str:
+    """A subquery of ``keys``, ``measure`` and its value ``x`` to eight decimals."""
+    return f"""(
+    SELECT {keys}, unnest({list(measures)}) AS measure,
+           unnest([{", ".join(measures)}])::DECIMAL(28, 8) AS x
+    FROM ({rows})
+)"""
+
+
 def box_stats(measurements: str, keys: str) -> str:
     """Box-plot figures of the decimal column ``x`` of a subquery, per ``keys``."""
     return f"""

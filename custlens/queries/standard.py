@@ -1,9 +1,14 @@
-"""The settings of the standard analysis."""
+"""The settings of the standard analysis, and the customers that most of its queries start from."""
 
 from datetime import datetime
 
+from pyspark.sql import SparkSession
+
 from custlens.models.purchases import PurchaseModel
 from custlens.models.spend import SpendModel
+from custlens.operators.cleaning import clean_lines
+from custlens.plans.segmentation import CustomerBase, customer_base
+from custlens.sources.tables import read_lines
 
 # The sales history ends on 9 December 2011.
 AS_OF = datetime(2011, 12, 11)
@@ -21,3 +26,8 @@ CAMPAIGN_SEGMENTS = ("loyal_customers", "at_risk", "cant_loose", "need_attention
 # For scoring without a fit: the estimates that the models' authors published with them.
 STORED_PURCHASE_MODEL = PurchaseModel(r=0.243, alpha=4.414, a=0.793, b=2.426)
 STORED_SPEND_MODEL = SpendModel(p=6.25, q=3.74, v=15.44)
+
+
+def capped_customers(spark: SparkSession, data_dir: str) -> CustomerBase:
+    """Customer totals from cleaned and capped lines, at the standard as-of time."""
+    return customer_base(clean_lines(read_lines(spark, data_dir)), AS_OF)

@@ -63,7 +63,7 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) ->
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Repartition by ``keys`` ahead of costly row work, but only if cores would sit idle."""
+    """Deal rows out, evenly or by ``keys``, ahead of costly work that would leave cores idle."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, *keys)
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -16,6 +15,13 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With the default of 4 MB, a well-compressed table of a million lines is read by two tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Streams remember every invoice they have seen, which belongs on disk rather than the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A whole job generates more than the 100 classes that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -31,8 +37,7 @@ def build_session(
     The library works in any session; this one is merely quicker and tidier. Leave ``master`` out
     under ``spark-submit``.
     """
-    conf = SparkConf().setAppName(name)
-    conf.setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    if master is not None:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(
+        map={**DEFAULT_SETTINGS, **(settings or {})}
+    )
+    return (builder if master is None else builder.master(master)).getOrCreate()

@@ -31,21 +31,27 @@ def _replacing(df: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     return writer.partitionBy(*partition_by) if partition_by else writer
 
 
+def _quoted_columns(df: DataFrame) -> list[str]:
+    """For restoring the order of columns, as reading puts partition columns last."""
+    return [f"`{name}`" for name in df.columns]
+
+
 def write_table(
     df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Replace the Parquet table ``name``, and return it as stored."""
     path = child(folder, name)
     _replacing(df, partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*_quoted_columns(df))
 
 
 def write_csv(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the export ``name``, a folder of headed CSV files, and return it as stored."""
     path = child(folder, name)
     _replacing(df, partition_by).options(**_CSV_OPTIONS).csv(path)
-    reader = df.sparkSession.read.schema(df.schema).options(**_CSV_OPTIONS)
-    return reader.csv(path).select(*df.columns)
+    # Under the default marker for null, a quoted empty text would come back as null too.
+    reader = df.sparkSession.read.schema(df.schema).options(**_CSV_OPTIONS, nullValue="\0")
+    return reader.csv(path).select(*_quoted_columns(df))
 
 
 def write_report(df: DataFrame, folder: str, name: str) -> DataFrame:

@@ -57,28 +57,30 @@ class Workbook:
         """Rows that have values. A row or cell without an address follows the one before it."""
         number = 0
         for row in self._elements(member, "row"):
+            namespace = row.tag.removesuffix("row")
             number, column, cells = int(row.get("r", number + 1)), 0, {}
-            for element in row.iterfind("{*}c"):
+            for element in row.findall(f"{namespace}c"):
                 column = _column_number(element.get("r", "")) or column + 1
-                if (cell := self._cell(element)) is not None:
+                if (cell := self._cell(element, namespace)) is not None:
                     cells[column] = cell
             if cells:
                 yield number, cells
 
-    def _cell(self, element: Element) -> Cell | None:
+    def _cell(self, element: Element, namespace: str) -> Cell | None:
         kind = element.get("t", "n")
         if kind == "inlineStr":
-            inline = element.find("{*}is")
+            inline = element.find(f"{namespace}is")
             return None if inline is None else Cell(_rich_text(inline), False)
-        value = element.findtext("{*}v")
+        value = element.findtext(f"{namespace}v")
         if value is None or (not value and kind != "str"):
             return None
         return Cell(self._shared_texts[int(value)] if kind == "s" else value, kind == "n")
 
     def _elements(self, member: str, name: str) -> Iterator[Element]:
+        qualified = "}" + name
         with self._archive.open(member) as stream:
             for _, element in iterparse(stream):
-                if _local_name(element.tag) == name:
+                if element.tag.endswith(qualified) or element.tag == name:
                     yield element
                     element.clear()
 
@@ -87,9 +89,14 @@ def _local_name(name: str) -> str:
     return name.rpartition("}")[2]
 
 
-def _rich_text(item: Element) -> str:
-    """A text that is stored whole or in formatted runs."""
-    return "".join(part.text or "" for part in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+def _rich_text(element: Element) -> str:
+    """A text that is stored whole or in formatted runs, without any pronunciation guide."""
+    match _local_name(element.tag):
+        case "t":
+            return element.text or ""
+        case "si" | "is" | "r":
+            return "".join(map(_rich_text, element))
+    return ""
 
 
 def _column_number(address: str) -> int:
