@@ -7,5 +7,6 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # The few functions that run inside Python workers travel with their tasks, so executors need
-# only NumPy and PyArrow and never an installed copy of this package.
+# only NumPy and PyArrow and never an installed copy of this package. Such a function must refer to
+# its helpers by name; going through one of our modules would send that whole module along.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -24,25 +24,34 @@ def rounded_product(left: str, right: str) -> Column:
     return F.expr(f"IF(abs({product}) < 9e7, {ticks} / 1e8, {product})")
 
 
-def exact_sum(amount: str) -> Column:
-    """Aggregate a double column into an exact decimal total; null if there is nothing to add.
+def _summed_parts(amount: str) -> tuple[str, str]:
+    """SQL for a column's exact sum, as whole units and a remainder in hundred-millionths.
 
-    Each amount is split into whole units, ten-thousandths and the rest. These are whole numbers,
-    which add without error and far more cheaply than decimals, and are put together once per
-    group. The total is exact up to 9e15 units and 1e15 rows.
+    Each amount is split into units, ten-thousandths and the rest. These are whole numbers, which
+    add without error, and twice as fast as decimals, up to 9e15 units and 1e15 rows.
     """
     units = f"rint(`{amount}`)"
-    ticks = f"CAST(rint((`{amount}` - {units}) * 1e8) AS BIGINT)"
-    return F.expr(
-        f"""CAST(CAST(sum({units}) AS DECIMAL(20, 0))
-                 + sum({ticks} DIV 10000) * 0.0001
-                 + sum({ticks} % 10000) * 0.00000001 AS {MONEY})"""
+    ticks = f"bigint(rint((`{amount}` - {units}) * 1e8))"
+    coarse, fine = f"sum({ticks} DIV 10000)", f"sum({ticks} % 10000)"
+    return (
+        f"(sum({units}) + {coarse} DIV 10000 + {fine} DIV 100000000)",
+        f"({coarse} % 10000 * 10000 + {fine} % 100000000)",
     )
 
 
+def exact_sum(amount: str) -> Column:
+    """Aggregate a double column into an exact decimal total; null if there is nothing to add."""
+    units, ticks = _summed_parts(amount)
+    return F.expr(f"CAST(CAST({units} AS DECIMAL(20, 0)) + {ticks} * 0.00000001 AS {MONEY})")
+
+
 def total(amount: str) -> Column:
     """Aggregate a double column into the double nearest its exact total; 0 if nothing is added."""
-    return F.coalesce(exact_sum(amount).cast("double"), F.lit(0.0))
+    units, ticks = _summed_parts(amount)
+    return F.expr(
+        f"""IF(abs({units}) < 9e7, ({units} * 1e8 + {ticks}) / 1e8,
+               coalesce({units} + {ticks} / 1e8, 0))"""
+    )
 
 
 def exact_mean(exact_total: Column, count: Column) -> Column:

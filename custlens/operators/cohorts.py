@@ -77,17 +77,13 @@ def cohort_sizes(lines: DataFrame) -> DataFrame:
     )
 
 
-def _last_period(cells: DataFrame) -> int:
-    (last,) = cells.select(F.max("period_number")).first()
-    return last or 0
-
-
 def retention_matrix(cells: DataFrame) -> DataFrame:
     """One row per cohort of :func:`retention`, with lists of counts and rates indexed by period.
 
     A period without customers is null rather than 0. Reads ``cells`` twice.
     """
-    periods = f"sequence(0, {_last_period(cells)})"
+    (last_period,) = cells.select(F.max("period_number")).first()
+    periods = f"sequence(0, {last_period or 0})"
     return (
         cells.groupBy("cohort", "cohort_size")
         .agg(F.expr("map_from_entries(collect_list(struct(period_number, n_customers))) AS counts"))
@@ -98,8 +94,9 @@ def retention_matrix(cells: DataFrame) -> DataFrame:
 
 
 def retention_pivot(cells: DataFrame, measure: str = "retention") -> DataFrame:
-    """The same layout with a ``period_<n>`` column per period, for spreadsheets. Reads twice."""
-    periods = list(range(_last_period(cells) + 1))
+    """The same for spreadsheets, with a column ``period_<n>`` for each period in use."""
+    (in_use,) = cells.select(F.collect_set("period_number")).first()
+    periods = sorted({0, *in_use})
     wide = cells.groupBy("cohort", "cohort_size").pivot("period_number", periods).max(measure)
     return wide.toDF("cohort", "cohort_size", *[f"period_{period}" for period in periods])
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,10 @@ from custlens.operators.joins import lookup_join
 from custlens.runtime import materialize
 
 DEFAULT_SUPPORT = 0.01
+BASKETS_PER_SHARD = 50_000
+
+_GROUP_FIGURES = ("total_baskets", "min_count", "n_shards")
+_BATCH_ROWS = 10_000
 
 # Shards are kept large enough for a local threshold of at least this many baskets. At a lower
 # one, chance coincidences would flood the second pass with candidates.
@@ -36,7 +41,7 @@ def frequent_itemsets(
     by: Sequence[str] = (),
     min_baskets: int = 1,
     max_size: int | None = None,
-    baskets_per_shard: int = 50_000,
+    baskets_per_shard: int = BASKETS_PER_SHARD,
 ) -> DataFrame:
     """Every set of ``products`` in at least ``min_support`` of its group's baskets, exactly.
 
@@ -45,6 +50,21 @@ def frequent_itemsets(
     every basket is frequent; ``min_baskets`` and ``max_size`` narrow the question for such groups.
     Reads ``lines`` twice.
     """
+    items = shard_baskets(lines, min_support, by, min_baskets, baskets_per_shard)
+    return mine_shards(items, by, max_size)
+
+
+def shard_baskets(
+    lines: DataFrame,
+    min_support: float,
+    by: Sequence[str],
+    min_baskets: int,
+    baskets_per_shard: int,
+) -> DataFrame:
+    """One row per basket and possibly frequent product, with the basket's ``shard``.
+
+    Each row also carries its group's ``total_baskets``, ``min_count`` and ``n_shards``.
+    """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}")
     group = list(by) or ["_group"]
@@ -52,18 +72,26 @@ def frequent_itemsets(
         *(by or [F.lit(0).alias("_group")]), "invoice", "stock_code", "quantity"
     )
     eligible = _eligible_products(lines, group, min_support, min_baskets, baskets_per_shard)
-    labels = [*group, "total_baskets", "min_count", "n_shards"]
-    items = basket_items(lookup_join(lines, eligible, [*group, "stock_code"]), labels)
+    relevant = lookup_join(lines, eligible.drop("_group"), [*by, "stock_code"])
     home_shard = F.expr("pmod(xxhash64(invoice), n_shards)")
-    shards = items.withColumn("shard", home_shard).groupBy("shard", *group)
+    return basket_items(relevant, [*by, *_GROUP_FIGURES]).withColumn("shard", home_shard)
+
+
+def mine_shards(items: DataFrame, by: Sequence[str], max_size: int | None = None) -> DataFrame:
+    """The two passes of :func:`frequent_itemsets` over the result of :func:`shard_baskets`."""
+    labels = [*by, *_GROUP_FIGURES]
+    shards = items.groupBy("shard", *by)
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _candidates_in_shard(pa.Table.from_batches(batches), labels, max_size)
 
     layout = items.selectExpr(*labels, "array(stock_code) AS products")
     candidates = (
-        shards.applyInArrow(lambda rows: _mine_shard(rows, labels, max_size), layout.schema)
+        shards.applyInArrow(propose, layout.schema)
         .distinct()
         .withColumn("shard", F.expr("explode(sequence(0L, n_shards - 1))"))
     )
-    counts = shards.cogroup(candidates.groupBy("shard", *group)).applyInArrow(
+    counts = shards.cogroup(candidates.groupBy("shard", *by)).applyInArrow(
         _count_in_shard, layout.withColumn("n_baskets", F.expr("0L")).schema
     )
     return (
@@ -109,7 +137,7 @@ def _eligible_products(
     return materialize(eligible.drop("n_lines"))
 
 
-def _basket_bitmaps(rows: pa.Table) -> dict[str, np.ndarray]:
+def basket_bitmaps(rows: pa.Table) -> dict[str, np.ndarray]:
     """For each product of a shard, a bitmap with one bit per basket."""
     products = rows["stock_code"].combine_chunks().dictionary_encode()
     invoices = rows["invoice"].combine_chunks().dictionary_encode()
@@ -119,7 +147,9 @@ def _basket_bitmaps(rows: pa.Table) -> dict[str, np.ndarray]:
     return dict(zip(products.dictionary.to_pylist(), bitmaps))
 
 
-def _mine_shard(rows: pa.Table, labels: Sequence[str], max_size: int | None) -> pa.Table:
+def _candidates_in_shard(
+    rows: pa.Table, labels: Sequence[str], max_size: int | None
+) -> Iterator[pa.RecordBatch]:
     """The sets that reach one shard's part of the threshold, beside its ``labels`` columns."""
     threshold = -(-rows["min_count"][0].as_py() // rows["n_shards"][0].as_py())
 
@@ -133,16 +163,18 @@ def _mine_shard(rows: pa.Table, labels: Sequence[str], max_size: int | None) ->
                 later = slice(index + 1, None)
                 yield from extend(itemset, codes[later], bitmaps[later] & bitmaps[index])
 
-    by_product = _basket_bitmaps(rows)
+    by_product = basket_bitmaps(rows)
     ordered = sorted(by_product)
-    found = list(extend([], np.array(ordered, object), np.stack([by_product[c] for c in ordered])))
-    repeated = rows.select(labels).take(np.zeros(len(found), np.int64))
-    return repeated.append_column("products", pa.array(found, pa.list_(pa.string())))
+    found = extend([], np.array(ordered, object), np.stack([by_product[code] for code in ordered]))
+    for itemsets in batched(found, _BATCH_ROWS):
+        repeated = rows.select(labels).take(np.zeros(len(itemsets), np.int64))
+        products = pa.array(itemsets, pa.list_(pa.string()))
+        yield from repeated.append_column("products", products).to_batches()
 
 
 def _count_in_shard(rows: pa.Table, candidates: pa.Table) -> pa.Table:
     """The number of one shard's baskets that hold each candidate."""
-    by_product = _basket_bitmaps(rows) if rows.num_rows else {}
+    by_product = basket_bitmaps(rows) if rows.num_rows else {}
 
     def count(codes: list[str]) -> int:
         if not by_product.keys() >= set(codes):

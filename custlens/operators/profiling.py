@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ DESCRIBE_PERCENTILES = (5, 10, 25, 50, 75, 90, 95, 99)
 WHISKER_REACH = 1.5
 NORMAL_95 = 1.96
 
+_FLAGS_PER_MASK = 16
+
 
 def numeric_columns(df: DataFrame) -> list[str]:
     """The names of the columns that hold numbers."""
@@ -47,49 +50,70 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 
 def profile_table(df: DataFrame) -> DataFrame:
-    """:func:`null_counts`, with six exact percentiles for each numeric column."""
+    """Like :func:`null_counts`, with six exact percentiles of each numeric column, in one scan.
+
+    To share the scan, each row's null flags are packed into the bits of a few extra numbers, and
+    the frequencies of those are counted along with the real ones.
+    """
     columns = numeric_columns(df)
-    if not columns:
-        no_value = F.lit(None).cast("double")
-        return null_counts(df).withColumns(dict.fromkeys(PROFILE_PERCENTILES, no_value))
-    frequencies = materialize(value_frequencies(df, columns))
-    percentiles = _percentile_table(frequencies, columns, PROFILE_PERCENTILES)
-    return null_counts(df).join(percentiles, "column_name", "left")
+    masks, nulls = {}, []
+    for index, names in enumerate(batched(df.columns, _FLAGS_PER_MASK)):
+        flags = (f"shiftleft(int(`{name}` IS NULL), {bit})" for bit, name in enumerate(names))
+        masks[f"_nulls_{index}"] = F.expr(" + ".join(flags))
+        nulls += [
+            f"sum(IF(measure = '_nulls_{index}', weight * getbit(int(value), {bit}), 0))"
+            for bit in range(len(names))
+        ]
+    frequencies = materialize(value_frequencies(df.withColumns(masks), [*columns, *masks]))
+    counts = frequencies.selectExpr("sum(IF(measure = '_nulls_0', weight, 0))", *nulls).first()
+    n_rows, *n_nulls = (count or 0 for count in counts)
+
+    shares = [percent(number) for number in PROFILE_PERCENTILES.values()]
+    numbers = frequencies.where(F.col("measure").isin(columns))
+    found = weighted_order_statistics(numbers, df.columns, shares)
+    return local_table(
+        df.sparkSession,
+        [
+            (name, data_type, n_rows, n_null, *map(found[name].percentile, shares))
+            for (name, data_type), n_null in zip(df.dtypes, n_nulls)
+        ],
+        f"""column_name string, data_type string, n_rows bigint, n_null bigint,
+            {_doubles(PROFILE_PERCENTILES)}""",
+    )
 
 
 def describe_numeric(df: DataFrame, percentiles: Sequence[int] = DESCRIBE_PERCENTILES) -> DataFrame:
     """One row per numeric column: count, mean, sample deviation, extremes and exact percentiles."""
     columns = numeric_columns(df)
     wanted = {"min_value": 0, **{f"p{p:02}": p for p in percentiles}, "max_value": 100}
+    shares = [percent(number) for number in (50, *wanted.values())]
     frequencies = materialize(value_frequencies(df, columns))
-    table = _percentile_table(frequencies, columns, {**wanted, "centre": 50})
+    found = weighted_order_statistics(frequencies, columns, shares)
+    table = local_table(
+        df.sparkSession,
+        [(name, found[name].n, *map(found[name].percentile, shares)) for name in columns],
+        f"measure string, n bigint, centre double, {_doubles(wanted)}",
+    )
     # Moments are taken around the median, which keeps large, close values from cancelling out.
-    n, offset = "sum(weight)", "(value - centre)"
-    first, second = f"sum(weight * {offset})", f"sum(weight * {offset} * {offset})"
     moments = (
-        frequencies.withColumnRenamed("measure", "column_name")
-        .join(table.select("column_name", "centre"), "column_name")
-        .groupBy("column_name")
+        frequencies.join(table, "measure")
+        .groupBy("measure")
         .agg(
-            F.expr(f"{n} AS n"),
-            F.expr(f"max(centre) + {first} / {n} AS mean"),
-            F.expr(f"sqrt(try_divide({second} - {first} * {first} / {n}, {n} - 1)) AS std"),
+            F.expr("sum(weight * (value - centre)) AS offsets"),
+            F.expr("sum(weight * pow(value - centre, 2)) AS squares"),
         )
     )
-    described = table.join(moments, "column_name", "left").fillna({"n": 0})
-    return described.select("column_name", "n", "mean", "std", *wanted)
+    return table.join(moments, "measure", "left").selectExpr(
+        "measure AS column_name",
+        "n",
+        "centre + try_divide(offsets, n) AS mean",
+        "sqrt(try_divide(squares - try_divide(offsets * offsets, n), n - 1)) AS std",
+        *wanted,
+    )
 
 
-def _percentile_table(
-    frequencies: DataFrame, columns: Sequence[str], percentiles: Mapping[str, int]
-) -> DataFrame:
-    shares = [percent(number) for number in percentiles.values()]
-    found = weighted_order_statistics(frequencies, columns, shares)
-    return local_table(
-        frequencies.sparkSession,
-        [(name, *map(statistics.percentile, shares)) for name, statistics in found.items()],
-        ", ".join(["column_name string", *[f"{name} double" for name in percentiles]]),
-    )
+def _doubles(names: Iterable[str]) -> str:
+    return ", ".join(f"{name} double" for name in names)
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:

@@ -67,16 +67,10 @@ def stack_values(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """One row of ``by``, ``weight``, ``measure`` and ``value`` per number in the given columns."""
-    numbers = df.selectExpr(
-        *by,
-        f"CAST({weight or 1} AS BIGINT) AS _weight",
-        *[f"CAST(`{name}` AS DOUBLE) AS `{name}`" for name in columns],
-    )
-    return (
-        numbers.unpivot([*by, "_weight"], [f"`{name}`" for name in columns], "measure", "value")
-        .withColumnRenamed("_weight", "weight")
-        .where("abs(value) < double('Infinity')")
-    )
+    pairs = [part for name in columns for part in (F.lit(name), F.expr(f"double(`{name}`)"))]
+    stacked = F.stack(F.lit(len(columns)), *pairs).alias("measure", "value")
+    rows = df.select(*by, F.expr(f"bigint({weight or 1}) AS weight"), stacked)
+    return rows.where("abs(value) < double('Infinity')")
 
 
 def value_frequencies(

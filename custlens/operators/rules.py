@@ -45,28 +45,30 @@ def association_rules(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             "filter(products, (code, i) -> getbit(mask, i) = 1) AS antecedent",
             "filter(products, (code, i) -> getbit(mask, i) = 0) AS consequent",
             "n_baskets",
-            "double(total_baskets) AS total",
+            "total_baskets",
         )
     )
-    return (
-        splits.join(counts_of("antecedent"), [*by, "antecedent"])
-        .join(counts_of("consequent"), [*by, "consequent"])
-        .selectExpr(
-            *by,
-            "antecedent",
-            "consequent",
-            "n_baskets",
-            "n_antecedent / total AS antecedent_support",
-            "n_consequent / total AS consequent_support",
-            "n_baskets / total AS support",
-            "n_baskets / n_antecedent AS confidence",
-            "n_baskets * total / (double(n_antecedent) * n_consequent) AS lift",
-            "(n_baskets * total - double(n_antecedent) * n_consequent) / total / total AS leverage",
-            """try_divide((total - n_consequent) * n_antecedent, total * (n_antecedent - n_baskets))
-               AS conviction""",
-            "n_antecedent",
-            "n_consequent",
-        )
+    counted = splits.join(counts_of("antecedent"), [*by, "antecedent"])
+    return with_measures(counted.join(counts_of("consequent"), [*by, "consequent"]), by)
+
+
+def with_measures(counted: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Derive a rule's measures from the baskets that hold it, each side, and anything at all."""
+    return counted.withColumn("total", F.col("total_baskets").cast("double")).selectExpr(
+        *by,
+        "antecedent",
+        "consequent",
+        "n_baskets",
+        "n_antecedent / total AS antecedent_support",
+        "n_consequent / total AS consequent_support",
+        "n_baskets / total AS support",
+        "n_baskets / n_antecedent AS confidence",
+        "n_baskets * total / (double(n_antecedent) * n_consequent) AS lift",
+        "(n_baskets * total - double(n_antecedent) * n_consequent) / total / total AS leverage",
+        """try_divide((total - n_consequent) * n_antecedent, total * (n_antecedent - n_baskets))
+           AS conviction""",
+        "n_antecedent",
+        "n_consequent",
     )
 
 

@@ -45,15 +45,24 @@ def with_scaled(df: DataFrame, value: str, name: str) -> DataFrame:
 
 
 def with_quantile_tiers(
-    df: DataFrame, value: str, labels: Sequence[str], name: str = "tier", scaled: str | None = None
+    df: DataFrame,
+    value: str,
+    labels: Sequence[str],
+    name: str = "tier",
+    scaled: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Add a tier by exact quantiles of ``value``, with ``labels`` from lowest to highest.
 
-    Equal values share a tier. If ``scaled`` is given, a column of that name gets the value scaled
-    from 1 to 100 at no further cost. Reads ``df`` several times.
+    Equal values share a tier, so a very common one can leave a tier empty; ``strict`` makes that an
+    error. If ``scaled`` is given, a column of that name gets the value scaled from 1 to 100 at no
+    further cost. Reads ``df`` several times.
     """
     statistics = order_statistics(df, [value], even_shares(len(labels)))[value]
+    edges = statistics.edges(len(labels))
+    if strict and len(set(edges)) < len(edges):
+        raise ValueError(f"{value} has too few different values for {len(labels)} tiers: {edges}")
     if scaled is not None:
         extremes = statistics.lower(Fraction(0)), statistics.lower(Fraction(1))
         df = df.withColumn(scaled, rescale(F.col(value), *extremes))
-    return df.withColumn(name, bin_label(F.col(value), statistics.edges(len(labels)), labels))
+    return df.withColumn(name, bin_label(F.col(value), edges, labels))

@@ -12,6 +12,7 @@ from custlens.operators.cleaning import BASIC, clean_lines
 from custlens.operators.itemsets import DEFAULT_SUPPORT, frequent_itemsets, with_support
 from custlens.operators.profiling import profile_table
 from custlens.operators.rules import RULE_COLUMNS, association_rules, top_rules
+from custlens.operators.strongest_rules import strongest_rules
 from custlens.runtime import materialize
 from custlens.sources.inputs import Source, load
 from custlens.sources.outputs import SideOutputs, write_table
@@ -21,22 +22,18 @@ MIN_MARKET_BASKETS = 5
 
 
 def mine_rules(
-    cleaned: DataFrame,
-    min_support: float = DEFAULT_SUPPORT,
-    by: Sequence[str] = (),
-    min_baskets: int = 1,
+    cleaned: DataFrame, min_support: float = DEFAULT_SUPPORT, by: Sequence[str] = ()
 ) -> DataFrame:
     """All rules of each group, with support measured against that group's own baskets."""
-    itemsets = materialize(frequent_itemsets(cleaned, min_support, by, min_baskets))
-    return association_rules(itemsets, by)
+    return association_rules(materialize(frequent_itemsets(cleaned, min_support, by)), by)
 
 
 def top_rules_per_country(
     lines: DataFrame, count: int = 5, min_support: float = DEFAULT_SUPPORT
 ) -> DataFrame:
     """Each country's rules of highest lift, from raw lines. All countries are mined together."""
-    rules = mine_rules(clean_lines(lines, BASIC), min_support, ["country"], MIN_MARKET_BASKETS)
-    return top_rules(rules, count, ["country"])
+    valid = clean_lines(lines, BASIC)
+    return strongest_rules(valid, count, ["country"], min_support, MIN_MARKET_BASKETS)
 
 
 def run_rules(

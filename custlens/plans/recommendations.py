@@ -11,9 +11,9 @@ from custlens.operators.cleaning import clean_lines
 from custlens.operators.customers import summarize_segments
 from custlens.operators.joins import lookup_join
 from custlens.operators.profiling import numeric_columns, profile_table
-from custlens.operators.rules import best_products, top_rules
+from custlens.operators.rules import best_products
 from custlens.operators.sales import product_descriptions
-from custlens.plans.basket_rules import mine_rules
+from custlens.operators.strongest_rules import strongest_rules
 from custlens.plans.predicted_value import predicted_tiers
 from custlens.plans.segmentation import customer_base, label_lines
 from custlens.runtime import materialize
@@ -21,11 +21,6 @@ from custlens.sources.inputs import Source, load
 from custlens.sources.outputs import SideOutputs, write_table
 
 
-def tier_rules(cleaned: DataFrame, tiered: DataFrame, tier: str = "tier") -> DataFrame:
-    """The rules of each tier's baskets. Lines of customers without a tier are left out."""
-    return mine_rules(label_lines(cleaned, tiered, tier), by=[tier])
-
-
 def describe_picks(picks: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Add the description of each picked ``stock_code``. Reads ``picks`` several times."""
     picked_lines = lookup_join(cleaned, picks.select("stock_code"), ["stock_code"], "left_semi")
@@ -53,7 +48,7 @@ def run_recommendations(
         measures = numeric_columns(tiered.drop("customer_id"))
         side.report("tier_summary", lambda: summarize_segments(tiered, tier, measures))
 
-        strongest = materialize(top_rules(tier_rules(cleaned, tiered, tier), by=[tier]))
+        strongest = materialize(strongest_rules(label_lines(cleaned, tiered, tier), by=[tier]))
         picks = best_products(strongest).select(tier, "stock_code")
         side.report("top_rules", lambda: strongest)
         side.report("chosen_products", lambda: describe_picks(picks, cleaned))

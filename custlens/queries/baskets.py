@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from custlens.operators import baskets as basket_operators
 from custlens.operators import itemsets, rules
 from custlens.operators.cleaning import BASIC, clean_lines
+from custlens.operators.strongest_rules import strongest_rules
 from custlens.plans import basket_rules, recommendations
 from custlens.plans.predicted_value import tiers_from_models
+from custlens.plans.segmentation import label_lines
 from custlens.queries import sql
 from custlens.queries.sales import PRODUCT_DESCRIPTION_SQL
 from custlens.queries.scoring import CLTV_PREDICTED_SQL, lifetime_features
@@ -147,10 +149,10 @@ FROM {_rules_sql("country", sql.VALID_LINES, min_baskets=5)} QUALIFY place <= 5
 """
 
 
-def _tier_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def _tiered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     features = lifetime_features(spark, data_dir)
     tiered = tiers_from_models(features, STORED_PURCHASE_MODEL, STORED_SPEND_MODEL)
-    return recommendations.tier_rules(_valid_lines(spark, data_dir), tiered)
+    return label_lines(_valid_lines(spark, data_dir), tiered, "tier")
 
 
 _TIER_RULES = _rules_sql(
@@ -163,7 +165,8 @@ _TIER_RULES = _rules_sql(
 
 def segment_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules of each predicted-value tier under the stored models."""
-    return _tier_rules(spark, data_dir).select("tier", *rules.RULE_COLUMNS)
+    mined = basket_rules.mine_rules(_tiered_lines(spark, data_dir), by=["tier"])
+    return mined.select("tier", *rules.RULE_COLUMNS)
 
 
 SEGMENT_RULES_SQL = f"SELECT scope AS tier, * EXCLUDE (scope) FROM {_TIER_RULES}"
@@ -171,7 +174,7 @@ SEGMENT_RULES_SQL = f"SELECT scope AS tier, * EXCLUDE (scope) FROM {_TIER_RULES}
 
 def segment_best_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one product to promote in each of those tiers, with the rule that speaks for it."""
-    strongest = rules.top_rules(_tier_rules(spark, data_dir), 1, ["tier"])
+    strongest = strongest_rules(_tiered_lines(spark, data_dir), count=1, by=["tier"])
     picks = materialize(rules.best_products(strongest))
     return recommendations.describe_picks(picks, _valid_lines(spark, data_dir)).select(
         "tier", "stock_code", "description", "antecedent", "consequent", "support", "lift"

@@ -12,7 +12,7 @@ from custlens.plans.historical_value import value_quartiles
 from custlens.plans.segmentation import label_lines
 from custlens.queries import sql
 from custlens.queries.historical_value import CLTV_HISTORICAL_REPORT_SQL
-from custlens.queries.rfm import RFM_REPORT_SQL
+from custlens.queries.rfm import RFM_SCORES_SQL
 from custlens.queries.standard import AS_OF
 from custlens.runtime import scratch_folder
 from custlens.sources.tables import read_lines
@@ -37,7 +37,7 @@ FROM (
 _OVERALL = _ranked_sql("'all'", sql.MINIMAL_LINES)
 _BY_SEGMENT = _ranked_sql(
     "rfm_segment",
-    f"""{sql.MINIMAL_LINES} JOIN ({RFM_REPORT_SQL}) USING (customer_id)
+    f"""{sql.MINIMAL_LINES} JOIN ({RFM_SCORES_SQL}) USING (customer_id)
         WHERE invoice_ts <= {sql.AS_OF}""",
 )
 _BY_TIER = _ranked_sql(

@@ -16,27 +16,41 @@ from custlens.sources.tables import read_lines
 _TOTALS = ("total_transaction", "total_unit", "total_price")
 
 
+def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's valid lines, units and uncapped spend."""
+    return plans.purchase_totals(read_lines(spark, data_dir))
+
+
+CUSTOMER_TOTALS_SQL = f"""
+SELECT customer_id, count(*) AS total_transaction, sum(quantity) AS total_unit,
+       sum(amount)::DOUBLE AS total_price
+FROM {sql.VALID_LINES} GROUP BY customer_id
+"""
+
+
+def cltv_historical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's historical lifetime value, and the measures it is built from."""
+    return plans.valued_customers(read_lines(spark, data_dir))
+
+
+CLTV_HISTORICAL_SQL = f"""
+SELECT *, total_price / total_transaction AS avg_order_value,
+       total_transaction / count(*) OVER () AS purchase_frequency,
+       0.05 * total_price AS profit_margin, total_price / count(*) OVER () AS customer_value,
+       customer_value * profit_margin / nullif(avg((total_transaction = 1)::INT) OVER (), 0) AS cltv
+FROM ({CUSTOMER_TOTALS_SQL})
+"""
+
+
 def cltv_historical_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's historical lifetime value, its components, its scale and its quartile."""
+    """The same with the value's scale and quartile, from the job that also reports on the tiers."""
     output = scratch_folder(spark, "value-report")
     return plans.run_value_report(spark, read_lines(spark, data_dir), output)
 
 
 CLTV_HISTORICAL_REPORT_SQL = f"""
-WITH totals AS (
-    SELECT customer_id, count(*) AS total_transaction, sum(quantity) AS total_unit,
-           sum(amount)::DOUBLE AS total_price
-    FROM {sql.VALID_LINES} GROUP BY customer_id
-),
-valued AS (
-    SELECT *, total_price / total_transaction AS avg_order_value,
-           total_transaction / count(*) OVER () AS purchase_frequency,
-           0.05 * total_price AS profit_margin, total_price / count(*) OVER () AS customer_value,
-           customer_value * profit_margin
-               / nullif(avg((total_transaction = 1)::INT) OVER (), 0) AS cltv
-    FROM totals
-)
-SELECT *, {sql.scaled("cltv")} AS scaled_cltv, {sql.tier("cltv", "DCBA")} AS tier FROM valued
+SELECT *, {sql.scaled("cltv")} AS scaled_cltv, {sql.tier("cltv", "DCBA")} AS tier
+FROM ({CLTV_HISTORICAL_SQL})
 """
 
 

@@ -41,6 +41,19 @@ def persona_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 PERSONA_KEYS_SQL = f"SELECT uid, age_band, persona FROM {_with_persona_sql('app_users')}"
 
 
+def age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered users, buyers and the share who bought, in each age band."""
+    return personas.conversion(*_purchases_and_users(spark, data_dir), by="age_band")
+
+
+AGE_BANDS_SQL = f"""
+SELECT age_band, count(*) AS n_users,
+       count(*) FILTER (uid IN (SELECT uid FROM app_purchases)) AS n_buyers,
+       n_buyers / n_users AS buyer_share
+FROM {_with_persona_sql("app_users")} WHERE age_band IS NOT NULL GROUP BY age_band
+"""
+
+
 def persona_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each persona's mean revenue per year of age, and its quartile."""
     purchases, users = _purchases_and_users(spark, data_dir)

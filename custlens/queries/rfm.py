@@ -1,7 +1,7 @@
 """Queries about RFM segments.
 
 Those built on :func:`rfm_segments` count invoices on capped lines and score frequency by rank.
-Those built on :func:`rfm_report` count uncapped lines and score all three measures by value.
+Those built on :func:`rfm_scores` count uncapped lines and score all three measures by value.
 """
 
 from __future__ import annotations
@@ -66,10 +66,6 @@ SELECT *, concat(r_score, f_score, m_score) AS rfm_code, {_SEGMENT} FROM (
 )"""
 
 
-def _scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm_reports.scored_customers(read_lines(spark, data_dir), AS_OF)
-
-
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paying customer's days since last purchase, distinct invoices and capped spend."""
     return rfm.rfm_metrics(*capped_customers(spark, data_dir).paying())
@@ -137,19 +133,27 @@ FROM ({_rank_scored_sql(_MONTH_END_METRICS, "PARTITION BY as_of")}) GROUP BY as_
 """
 
 
-def rfm_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's three scores, code and segment, with the marketing exports written."""
-    output = scratch_folder(spark, "rfm-report")
-    return rfm_reports.run_rfm_report(spark, read_lines(spark, data_dir), output, AS_OF)
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's scores for recency, number of lines and spend, their code and segment."""
+    return rfm_reports.scored_customers(read_lines(spark, data_dir), AS_OF)
 
 
-RFM_REPORT_SQL = _value_scored_sql(f"""
+RFM_SCORES_SQL = _value_scored_sql(f"""
 SELECT customer_id, {sql.days("max(invoice_ts)", sql.AS_OF)} AS recency, count(*) AS frequency,
        sum(amount)::DOUBLE AS monetary
 FROM {sql.MINIMAL_LINES} WHERE invoice_ts <= {sql.AS_OF} GROUP BY customer_id
 """)
 
 
+def rfm_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same table from the whole job, which also exports the lists for marketing."""
+    output = scratch_folder(spark, "rfm-report")
+    return rfm_reports.run_rfm_report(spark, read_lines(spark, data_dir), output, AS_OF)
+
+
+RFM_REPORT_SQL = RFM_SCORES_SQL
+
+
 def rfm_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's size, mean scores and mean measures, two days after the last sale."""
     output = scratch_folder(spark, "segment-profile")
@@ -172,8 +176,8 @@ FROM ({_value_scored_sql(_LATEST_METRICS)}) GROUP BY rfm_segment
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers, and the sum and mean of each measure, per segment of :func:`rfm_report`."""
-    customers = _scored_customers(spark, data_dir)
+    """Customers, and the sum and mean of each measure, per segment of :func:`rfm_scores`."""
+    customers = rfm_scores(spark, data_dir)
     return summarize_segments(customers, "rfm_segment", rfm.MEASURES, sums=True)
 
 
@@ -182,7 +186,7 @@ SELECT rfm_segment, count(*) AS n_customers,
        sum(recency)::BIGINT AS sum_recency, avg(recency) AS mean_recency,
        sum(frequency)::BIGINT AS sum_frequency, avg(frequency) AS mean_frequency,
        sum(monetary) AS sum_monetary, avg(monetary) AS mean_monetary
-FROM ({RFM_REPORT_SQL}) GROUP BY rfm_segment
+FROM ({RFM_SCORES_SQL}) GROUP BY rfm_segment
 """
 
 
@@ -190,12 +194,12 @@ def segment_members(
     spark: SparkSession, data_dir: str, segment: str = "loyal_customers"
 ) -> DataFrame:
     """The customers of one segment, by default the loyal ones, with their RFM codes."""
-    members = rfm.segment_members(_scored_customers(spark, data_dir), segment)
+    members = rfm.segment_members(rfm_scores(spark, data_dir), segment)
     return members.select("customer_id", "rfm_code")
 
 
 SEGMENT_MEMBERS_SQL = f"""
-SELECT customer_id, rfm_code FROM ({RFM_REPORT_SQL}) WHERE rfm_segment = 'loyal_customers'
+SELECT customer_id, rfm_code FROM ({RFM_SCORES_SQL}) WHERE rfm_segment = 'loyal_customers'
 """
 
 
@@ -206,7 +210,7 @@ def export_segment_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXPORT_SEGMENT_MEMBERS_SQL = f"""
-SELECT customer_id, rfm_segment, rfm_code, recency, frequency, monetary FROM ({RFM_REPORT_SQL})
+SELECT customer_id, rfm_segment, rfm_code, recency, frequency, monetary FROM ({RFM_SCORES_SQL})
 """
 
 
@@ -218,21 +222,21 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_score_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean spend for every pair of scores."""
-    return rfm.score_grids(_scored_customers(spark, data_dir))
+    return rfm.score_grids(rfm_scores(spark, data_dir))
 
 
 RFM_SCORE_GRID_SQL = " UNION ALL ".join(
     f"""
 SELECT '{first}{second}' AS grid, {first}_score AS first_score, {second}_score AS second_score,
        count(*) AS n_customers, avg(monetary) AS mean_monetary
-FROM ({RFM_REPORT_SQL}) GROUP BY ALL"""
+FROM ({RFM_SCORES_SQL}) GROUP BY ALL"""
     for first, second in ("RF", "RM", "FM")
 )
 
 
 def rfm_custom_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's segment under a team's own table of code patterns."""
-    codes = _scored_customers(spark, data_dir).select("customer_id", "rfm_code")
+    codes = rfm_scores(spark, data_dir).select("customer_id", "rfm_code")
     return rfm.apply_code_patterns(codes, read_table(spark, data_dir, "segment_patterns"))
 
 
@@ -246,7 +250,7 @@ ranges AS (
     FROM patterns
 )
 SELECT customer_id, rfm_code, min(rule_id) AS rule_id, arg_min(segment_name, rule_id) segment_name
-FROM ({RFM_REPORT_SQL})
+FROM ({RFM_SCORES_SQL})
 LEFT JOIN ranges ON rfm_code[1] BETWEEN low[1] AND high[1]
     AND rfm_code[2] BETWEEN low[2] AND high[2] AND rfm_code[3] BETWEEN low[3] AND high[3]
 GROUP BY customer_id, rfm_code
@@ -255,11 +259,11 @@ GROUP BY customer_id, rfm_code
 
 def segment_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outliers of the three measures in each segment."""
-    return profiling.box_stats(_scored_customers(spark, data_dir), ["rfm_segment"], rfm.MEASURES)
+    return profiling.box_stats(rfm_scores(spark, data_dir), ["rfm_segment"], rfm.MEASURES)
 
 
 SEGMENT_BOX_STATS_SQL = sql.box_stats(
-    sql.stacked(RFM_REPORT_SQL, "rfm_segment", "recency", "frequency", "monetary"),
+    sql.stacked(RFM_SCORES_SQL, "rfm_segment", "recency", "frequency", "monetary"),
     "rfm_segment, measure",
 )
 
@@ -276,7 +280,7 @@ def segment_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SEGMENT_TRANSACTIONS_SQL = f"""
 SELECT lines.* EXCLUDE (amount), amount::DOUBLE AS line_total, rfm_segment
-FROM {sql.MINIMAL_LINES} AS lines JOIN ({RFM_REPORT_SQL}) USING (customer_id)
+FROM {sql.MINIMAL_LINES} AS lines JOIN ({RFM_SCORES_SQL}) USING (customer_id)
 WHERE invoice_ts <= {sql.AS_OF}
   AND rfm_segment IN ('loyal_customers', 'at_risk', 'cant_loose', 'need_attention')
 """

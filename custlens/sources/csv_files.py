@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from custlens.functions import parsing
-from custlens.runtime import spread
 from custlens.schemas import TEXT_FILES, require_schema
 
 _FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
@@ -41,7 +40,8 @@ def lines_in_texts(files: DataFrame) -> DataFrame:
     lines = require_schema(files, TEXT_FILES).select(
         "file_name", F.posexplode(F.split("file_text", "\n")).alias("position", "line")
     )
-    return spread(lines.where("position > 0"), "file_name", "position").drop("position")
+    # Parsing costs far more than this shuffle, which shares a huge file's lines among all tasks.
+    return lines.where("position > 0").repartition("file_name", "position").drop("position")
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:

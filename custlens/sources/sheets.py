@@ -42,7 +42,9 @@ class Workbook:
         items = self._elements(shared, "si") if shared in self._archive.namelist() else ()
         self._shared_texts = [_rich_text(item) for item in items]
 
-    def records(self, sheet: str, headers: Sequence[str]) -> list[tuple[int, list[Cell | None]]]:
+    def records(
+        self, sheet: str, headers: Sequence[str]
+    ) -> Iterator[tuple[int, list[Cell | None]]]:
         """The number and the cells under ``headers`` of each row, after row 1, that has a value."""
         if sheet not in self._members:
             raise SheetError("missing sheet")
@@ -51,7 +53,8 @@ class Workbook:
         columns = {cell.text: column for column, cell in sorted(titles.items(), reverse=True)}
         if missing := [header for header in headers if number != 1 or header not in columns]:
             raise SheetError(f"missing header: {', '.join(missing)}")
-        return [(row, [cells.get(columns[header]) for header in headers]) for row, cells in rows]
+        for number, cells in rows:
+            yield number, [cells.get(columns[header]) for header in headers]
 
     def _rows(self, member: str) -> Iterator[tuple[int, dict[int, Cell]]]:
         """Rows that have values. A row or cell without an address follows the one before it."""

@@ -74,14 +74,9 @@ def read_sheets(files: DataFrame, sheet_names: Sequence[str]) -> DataFrame:
     names = list(sheet_names)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            row
-            for batch in batches
-            for name, content in zip(*batch.columns)
-            for row in _raw_rows(name.as_py(), content.as_py(), names)
-        )
-        for chunk in batched(rows, _BATCH_ROWS):
-            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=_RAW_ROWS)
+        for batch in batches:
+            for file_name, content in zip(batch["file_name"], batch["file_bytes"]):
+                yield from _raw_rows(file_name.as_py(), content.as_py(), names)
 
     raw = spread(files, "file_name").mapInArrow(unpack, from_arrow_schema(_RAW_ROWS))
     typed = [
@@ -102,18 +97,25 @@ def rejected_sheets(sheets: DataFrame) -> DataFrame:
     return rejected.selectExpr("file_name", "sheet_name", "problem AS reason")
 
 
-def _raw_rows(file_name: str, content: bytes, sheet_names: Sequence[str]) -> Iterator[tuple]:
+def _raw_rows(file_name: str, content: bytes, sheets: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """A sheet is held back, in compact batches, until all of it has proved readable."""
     workbook = None
-    for sheet in sheet_names:
+    for sheet in sheets:
         try:
             workbook = workbook or Workbook(content)
-            records = workbook.records(sheet, HEADERS)
+            rows = (
+                (file_name, sheet, *record, None) for record in workbook.records(sheet, HEADERS)
+            )
+            batches = [_as_batch(chunk) for chunk in batched(rows, _BATCH_ROWS)]
         except SheetError as error:
-            yield file_name, sheet, None, None, str(error)
+            batches = [_as_batch([(file_name, sheet, None, None, str(error))])]
         except _DAMAGE as error:
-            yield file_name, sheet, None, None, f"unreadable: {error}"
-        else:
-            yield from ((file_name, sheet, row, cells, None) for row, cells in records)
+            batches = [_as_batch([(file_name, sheet, None, None, f"unreadable: {error}")])]
+        yield from batches
+
+
+def _as_batch(rows: Sequence[tuple]) -> pa.RecordBatch:
+    return pa.record_batch([list(column) for column in zip(*rows)], schema=_RAW_ROWS)
 
 
 def _typed_cell(cell: str, type_name: str) -> str:

@@ -185,15 +185,21 @@ def frequent_sets(baskets: Sequence[Iterable[str]], support: Fraction) -> dict[t
     return {codes: n for codes, n in counts.items() if n >= support * len(baskets)}
 
 
-def best_product(lines: Iterable[Line]) -> str:
-    baskets = defaultdict(set)
-    for line in lines:
-        baskets[line.invoice].add(line.stock_code)
-    counts = frequent_sets(list(baskets.values()), Fraction(1, 100))
+def ranked_rules(baskets: Sequence[Iterable[str]], support: Fraction) -> list[tuple]:
+    """Antecedent, consequent and baskets of every rule, strongest first."""
+    counts = frequent_sets(baskets, support)
     rules = [
         (-Fraction(n, counts[antecedent] * counts[consequent]), -n, antecedent, consequent)
         for codes, n in counts.items()
         for antecedent in subsets(codes)
         if (consequent := tuple(code for code in codes if code not in antecedent))
     ]
-    return min(rules)[-1][0] if rules else ""
+    return [(list(left), list(right), -n) for _, n, left, right in sorted(rules)]
+
+
+def best_product(lines: Iterable[Line]) -> str:
+    baskets = defaultdict(set)
+    for line in lines:
+        baskets[line.invoice].add(line.stock_code)
+    _, consequent, _ = ranked_rules(list(baskets.values()), Fraction(1, 100))[0]
+    return consequent[0]

@@ -9,6 +9,7 @@ from custlens.operators import baskets, rules
 from custlens.operators.cleaning import BASIC, clean_lines
 from custlens.operators.itemsets import frequent_itemsets
 from custlens.operators.joins import BROADCAST_SETTING
+from custlens.operators.strongest_rules import strongest_rules
 from custlens.plans.basket_rules import mine_rules
 from tests import brute_force
 from tests.support import line, make_lines, rows
@@ -103,6 +104,30 @@ def test_the_smaller_antecedent_decides_between_a_rule_and_its_reverse(shop_rule
     assert rows(rules.best_products(strongest), "stock_code") == [("B",)]
 
 
+def test_the_strongest_rules_are_the_first_of_all_rules_in_markets_of_any_size(spark):
+    chance = random.Random(1)
+    markets = {
+        str(index): [chance.sample("abcdefghi", chance.randint(1, 7)) for _ in range(size)]
+        for index, size in enumerate([*range(1, 30), 200, 1500])
+    }
+    lines = [each for name in markets for each in basket_lines(markets[name], country=name)]
+    found = strongest_rules(make_lines(spark, lines), 7, ["country"], 0.1, baskets_per_shard=500)
+    assert rows(found, "country", "place", "antecedent", "consequent", "n_baskets") == sorted(
+        (name, place, *rule)
+        for name, contents in markets.items()
+        for place, rule in enumerate(brute_force.ranked_rules(contents, Fraction(1, 10))[:7], 1)
+    )
+
+
+def test_a_long_standing_order_does_not_swamp_a_small_market(spark):
+    order = [f"P{number:02}" for number in range(60)]
+    lines = make_lines(spark, basket_lines([order] * 5 + [order[:-1]] * 5 + [["other"]] * 10))
+    assert rows(strongest_rules(lines, 2, min_baskets=5), "antecedent", "consequent", "lift") == [
+        (["P00"], ["P01"], 2.0),
+        (["P00"], ["P01", "P02"], 2.0),
+    ]
+
+
 def test_offers_combine_a_customers_invoices_and_skip_what_they_own(spark, shop_rules):
     owned = {1: "ABD", 2: "AD", 3: "B", 4: "X"}
     lines = [each for key in owned for each in basket_lines(owned[key], customer_id=key)]

@@ -27,9 +27,19 @@ def test_sums_are_exact_however_rows_are_partitioned(spark, n_partitions):
     assert table.repartition(n_partitions).agg(money.exact_sum("x")).first()[0] == sum(amounts)
 
 
+@pytest.mark.parametrize("digits", [3, 10, 14, 15])
+def test_totals_are_the_doubles_nearest_the_exact_sums(spark, digits):
+    chance, largest = random.Random(digits), 10**digits
+    amounts = [Decimal(chance.randint(-largest // 2, largest)).scaleb(-8) for _ in range(8000)]
+    records = [(index % 200, float(amount)) for index, amount in enumerate(amounts)]
+    totals = local_table(spark, records, "g int, x double").groupBy("g").agg(money.total("x"))
+    assert dict(totals.collect()) == {g: float(sum(amounts[g::200])) for g in range(200)}
+
+
 def test_small_amounts_survive_beside_huge_ones(spark):
     assert evaluate(spark, money.total("x"), [1e15, 0.1, 0.2, 1e-8, -1e15]) == [0.30000001]
     assert evaluate(spark, money.total("x"), [0.1, 0.2, -0.3]) == [0.0]
+    assert evaluate(spark, money.total("x"), [1e300, 0.5]) == [1e300]
     assert evaluate(spark, money.total("x"), [None]) == [0.0]
     assert evaluate(spark, money.exact_sum("x"), [None]) == [None]
 

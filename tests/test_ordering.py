@@ -83,6 +83,11 @@ def test_quantile_tiers_keep_equal_values_together(spark, values, labels, expect
     assert rows(with_quantile_tiers(table, "x", labels)) == list(zip(values, expected))
 
 
+def test_strict_tiers_refuse_equal_edges(spark):
+    with pytest.raises(ValueError, match="too few different values"):
+        with_quantile_tiers(spark.range(9).selectExpr("id DIV 8 AS x"), "x", "abc", strict=True)
+
+
 def test_quantile_tiers_agree_with_pandas(spark):
     values = pd.Series(COLUMNS["spread"][:998].round(), name="x")
     tiered = with_quantile_tiers(spark.createDataFrame(values.to_frame()), "x", "abcde")

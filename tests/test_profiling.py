@@ -30,6 +30,13 @@ def test_any_table_can_be_profiled(spark, output):
     assert rows(profiling.profile_table(table.select("the name")), "n_null", "p50") == [(1, None)]
 
 
+def test_a_wide_profile_counts_the_nulls_of_every_column(spark):
+    table = spark.range(50).selectExpr(*[f"IF(id >= {i}, 'x', NULL) AS c{i}" for i in range(40)])
+    expected = sorted((f"c{i}", "string", 50, i) for i in range(40))
+    assert [record[:4] for record in rows(profiling.profile_table(table))] == expected
+    assert rows(profiling.null_counts(table)) == expected
+
+
 def test_description_agrees_with_pandas_for_large_close_values(spark):
     offsets = pd.Series([0.0, 1, 1, 2, 5, 9, 9, 9, 30])
     described = profiling.describe_numeric(numbers(spark, offsets + 1e12), [25]).first()
