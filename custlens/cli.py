@@ -193,6 +193,9 @@ def build_parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(documented).replace(":func:", "").replace("`", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(run=run)
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+        )
         for parameter in inspect.signature(run).parameters.values():
             if parameter.name in OPTIONS:
                 command.add_argument(
@@ -208,4 +211,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and print the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
     run = options.pop("run")
-    run(build_session(), **options).show(truncate=40)
+    settings = dict(setting.partition("=")[::2] for setting in options.pop("conf"))
+    try:
+        run(build_session(settings=settings), **options).show(truncate=40)
+    except schemas.SchemaError as error:
+        raise SystemExit(f"custlens: {error}") from error

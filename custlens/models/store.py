@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import fields
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ from custlens.sources.outputs import write_table
 PURCHASE_MODEL_TABLE = "purchase_model"
 SPEND_MODEL_TABLE = "spend_model"
 
+Model = TypeVar("Model", PurchaseModel, SpendModel)
+
 
 def save_purchase_fit(spark: SparkSession, result: Fit | None, folder: str) -> DataFrame:
     """Store a fit of the purchase model, with its measures and convergence, and return its row."""
@@ -37,9 +40,7 @@ def spend_model(spark: SparkSession, source: SpendModel | str) -> SpendModel:
     return _resolve(spark, source, SPEND_MODEL_TABLE, SpendModel)
 
 
-def _resolve[Model](
-    spark: SparkSession, source: Model | str, name: str, kind: type[Model]
-) -> Model:
+def _resolve(spark: SparkSession, source: Model | str, name: str, kind: type[Model]) -> Model:
     if isinstance(source, kind):
         return source
     path = child(source, name)

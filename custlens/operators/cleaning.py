@@ -105,14 +105,11 @@ def outlier_limits(df: DataFrame, columns: Sequence[str]) -> dict[str, Limits]:
 
 def _limits(frequencies: DataFrame, columns: Sequence[str]) -> dict[str, Limits]:
     limits = dict.fromkeys(columns, Limits())
-    found = weighted_order_statistics(frequencies, columns, [LOW_SHARE, HIGH_SHARE])
-    for name, statistics in found.items():
-        if statistics.n:
-            low, high = statistics.percentile(LOW_SHARE), statistics.percentile(HIGH_SHARE)
-            reach = LIMIT_REACH * (high - low)
-            limits[name] = Limits(
-                low, high, round(low - reach, DECIMALS), round(high + reach, DECIMALS)
-            )
+    for name, statistics in weighted_order_statistics(frequencies, [LOW_SHARE, HIGH_SHARE]).items():
+        low, high = statistics.percentile(LOW_SHARE), statistics.percentile(HIGH_SHARE)
+        reach = LIMIT_REACH * (high - low)
+        ends = round(low - reach, DECIMALS), round(high + reach, DECIMALS)
+        limits[name] = Limits(low, high, *ends)
     return limits
 
 

@@ -25,7 +25,7 @@ from custlens.operators.joins import lookup_join
 from custlens.runtime import materialize
 
 DEFAULT_SUPPORT = 0.01
-BASKETS_PER_SHARD = 50_000
+BASKETS_PER_SHARD = 20_000
 
 _GROUP_FIGURES = ("total_baskets", "min_count", "n_shards")
 _BATCH_ROWS = 10_000

@@ -70,7 +70,7 @@ def profile_table(df: DataFrame) -> DataFrame:
 
     shares = [percent(number) for number in PROFILE_PERCENTILES.values()]
     numbers = frequencies.where(F.col("measure").isin(columns))
-    found = weighted_order_statistics(numbers, df.columns, shares)
+    found = weighted_order_statistics(numbers, shares)
     return local_table(
         df.sparkSession,
         [
@@ -88,22 +88,22 @@ def describe_numeric(df: DataFrame, percentiles: Sequence[int] = DESCRIBE_PERCEN
     wanted = {"min_value": 0, **{f"p{p:02}": p for p in percentiles}, "max_value": 100}
     shares = [percent(number) for number in (50, *wanted.values())]
     frequencies = materialize(value_frequencies(df, columns))
-    found = weighted_order_statistics(frequencies, columns, shares)
-    table = local_table(
+    found = weighted_order_statistics(frequencies, shares)
+    row_per_column = local_table(
         df.sparkSession,
         [(name, found[name].n, *map(found[name].percentile, shares)) for name in columns],
         f"measure string, n bigint, centre double, {_doubles(wanted)}",
     )
     # Moments are taken around the median, which keeps large, close values from cancelling out.
     moments = (
-        frequencies.join(table, "measure")
+        frequencies.join(F.broadcast(row_per_column), "measure")
         .groupBy("measure")
         .agg(
             F.expr("sum(weight * (value - centre)) AS offsets"),
             F.expr("sum(weight * pow(value - centre, 2)) AS squares"),
         )
     )
-    return table.join(moments, "measure", "left").selectExpr(
+    return row_per_column.join(moments, "measure", "left").selectExpr(
         "measure AS column_name",
         "n",
         "centre + try_divide(offsets, n) AS mean",

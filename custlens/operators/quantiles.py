@@ -10,6 +10,7 @@ values, and heavily repeated values cost nothing extra. Quantiles per group use
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
@@ -21,12 +22,10 @@ from pyspark.sql import functions as F
 from custlens.operators.ranking import running_totals
 from custlens.runtime import local_table
 
-_BINS = 4096
-
-# The first pass knows nothing about the values, so its bins have a fixed relative width. The
-# offset keeps the logarithm of the smallest double positive.
-_LOGARITHMIC_BIN = f"IF(value = 0, 0, floor(signum(value) * {_BINS} * (ln(abs(value)) + 746)))"
-_LINEAR_BIN = f"floor((value - low) / (high - low) * {_BINS})"
+# The first pass knows nothing about the values, so each of its bins is 0.1% wider than the last.
+# The offset keeps the logarithm of the smallest double positive. Later passes split evenly.
+_LOGARITHMIC_BIN = "IF(value = 0, 0, floor(signum(value) * 1000 * (ln(abs(value)) + 746)))"
+_LINEAR_BIN = "floor((value - low) / (high - low) * 4096)"
 
 
 @dataclass
@@ -85,7 +84,7 @@ def order_statistics(
     df: DataFrame, columns: Sequence[str], shares: Sequence[Fraction]
 ) -> dict[str, OrderStatistics]:
     """Find each column's values around the given shares. Reads ``df`` several times."""
-    return weighted_order_statistics(stack_values(df, columns), columns, shares)
+    return weighted_order_statistics(stack_values(df, columns), shares)
 
 
 class _Search(NamedTuple):
@@ -100,10 +99,13 @@ class _Search(NamedTuple):
 
 
 def weighted_order_statistics(
-    values: DataFrame, measures: Sequence[str], shares: Sequence[Fraction]
+    values: DataFrame, shares: Sequence[Fraction]
 ) -> dict[str, OrderStatistics]:
-    """Like :func:`order_statistics`, for values that are already stacked or merged."""
-    found = {measure: OrderStatistics() for measure in measures}
+    """Like :func:`order_statistics`, for the stacked or merged values of a few measures.
+
+    Looking up a measure that has no values gives empty statistics.
+    """
+    found = defaultdict(OrderStatistics)
     binned = values.selectExpr("measure AS series", f"{_LOGARITHMIC_BIN} AS bin", "value", "weight")
     searches = []
     for row in _bins_near(binned, _sql_array(shares)):

@@ -15,14 +15,9 @@ from custlens.functions.dates import elapsed_days, time_literal
 from custlens.functions.money import total
 from custlens.functions.parsing import anchored
 from custlens.operators.customers import FREQUENCY_COLUMNS
-from custlens.operators.quantiles import (
-    even_shares,
-    grouped_quantiles,
-    order_statistics,
-    value_frequencies,
-)
+from custlens.operators.quantiles import even_shares, order_statistics, weighted_order_statistics
 from custlens.operators.ranking import with_rank
-from custlens.runtime import concurrently
+from custlens.runtime import concurrently, local_table
 
 SCORES = (1, 2, 3, 4, 5)
 MEASURES = ("recency", "frequency", "monetary")
@@ -170,19 +165,27 @@ def segment_profile(segmented: DataFrame) -> DataFrame:
 
 
 def segment_spend(segmented: DataFrame) -> DataFrame:
-    """Customers, mean measures, and exact median and total spend per segment. Reads twice."""
-    by = ["rfm_segment"]
-    medians = grouped_quantiles(
-        value_frequencies(segmented, ["monetary"], by), by, {"median_monetary": Fraction(1, 2)}
+    """Customers, mean measures, and exact median and total spend per segment.
+
+    A grid has at most 25 segments, so their medians are found together like those of so many
+    columns, without shuffling any customers. Reads ``segmented`` several times.
+    """
+    named, half = segmented.dropna(subset="rfm_segment"), Fraction(1, 2)
+    spend = named.selectExpr("rfm_segment AS measure", "monetary AS value", "1L AS weight")
+    found = weighted_order_statistics(spend, [half])
+    medians = local_table(
+        segmented.sparkSession,
+        [(segment, statistics.percentile(half)) for segment, statistics in found.items()],
+        "rfm_segment string, median_monetary double",
     )
     means = [f"mean_{measure}" for measure in MEASURES]
-    summary = segmented.groupBy(*by).agg(
+    summary = named.groupBy("rfm_segment").agg(
         F.count("*").alias("n_customers"),
         *[F.avg(measure).alias(mean) for measure, mean in zip(MEASURES, means)],
         total("monetary").alias("total_monetary"),
     )
-    return summary.join(medians, by).select(
-        *by, "n_customers", *means, "median_monetary", "total_monetary"
+    return summary.join(medians, "rfm_segment").select(
+        "rfm_segment", "n_customers", *means, "median_monetary", "total_monetary"
     )
 
 

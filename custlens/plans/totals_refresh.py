@@ -28,9 +28,9 @@ def apply_delivery(spark: SparkSession, lines: Source, output: str, delivery: st
     Earlier deliveries are not read again, and only this one's customers are written. The update
     carries the delivery's name, so applying and recording it are one step that a stop cannot split.
     """
-    if delivery in applied_deliveries(spark, output):
-        return False
     table = _table(spark, output)
+    if table.includes(delivery):
+        return False
     changes = materialize(_delivery_totals(clean_lines(load(spark, lines), BASIC)))
     if (known := table.read(only=changes)) is not None:
         changes = _combine(known.unionByName(changes))

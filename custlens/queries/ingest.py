@@ -34,32 +34,24 @@ def conform_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.run_export_ingest(spark, export, scratch_folder(spark, "conformed"))
 
 
-def _if_like(text: str, pattern: str, value: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN {value} END"
-
-
-def _unreadable(text: str, value: str) -> str:
-    return f"({value} IS NULL AND coalesce(lower({text}), '') NOT IN ('', 'nan'))::INT"
-
-
-_ISO_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
-CONFORM_TRANSACTIONS_SQL = rf"""
+CONFORM_TRANSACTIONS_SQL = r"""
 WITH trimmed AS (
     SELECT invoiceno, stockcode, description, country, trim(quantity, ' ') AS q,
            trim(invoicedate, ' ') AS t, trim(unitprice, ' ') AS p, trim(customerid, ' ') AS c
     FROM invoice_export
 )
 SELECT invoiceno AS invoice, stockcode AS stock_code, description,
-       {_if_like("q", r"-?\d+(\.\d+)?", "try_cast(q AS DOUBLE)")} AS quantity,
-       coalesce(
-           {_if_like("t", _ISO_TIME, "try_strptime(t, '%Y-%m-%d %H:%M:%S')")},
-           {_if_like("t", r"\d\d?/\d\d?/\d{4} \d\d?:\d\d", "try_strptime(t, '%m/%d/%Y %H:%M')")}
-       ) AS invoice_ts,
-       {_if_like("p", r"-?\d+(\.\d+)?", "try_cast(p AS DOUBLE)")} AS price,
-       {_if_like("c", r"\d+(\.0+)?", "try_cast(split_part(c, '.', 1) AS BIGINT)")} AS customer_id,
+       IF(regexp_full_match(q, '-?\d+(\.\d+)?'), try_cast(q AS DOUBLE), NULL) AS quantity,
+       CASE WHEN regexp_full_match(t, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
+            THEN try_strptime(t, '%Y-%m-%d %H:%M:%S')
+            WHEN regexp_full_match(t, '\d\d?/\d\d?/\d{4} \d\d?:\d\d')
+            THEN try_strptime(t, '%m/%d/%Y %H:%M') END AS invoice_ts,
+       IF(regexp_full_match(p, '-?\d+(\.\d+)?'), try_cast(p AS DOUBLE), NULL) AS price,
+       IF(regexp_full_match(c, '\d+(\.0+)?'), try_cast(split_part(c, '.', 1) AS BIGINT), NULL)
+           AS customer_id,
        country,
-       {_unreadable("q", "quantity")} + {_unreadable("t", "invoice_ts")}
-           + {_unreadable("p", "price")} + {_unreadable("c", "customer_id")} AS n_unreadable
+       (len([text FOR text IN [q, t, p, c] IF lower(text) NOT IN ('', 'nan')])
+        - list_count([quantity, epoch(invoice_ts), price, customer_id]))::INT AS n_unreadable
 FROM trimmed
 """
 
@@ -70,7 +62,7 @@ def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.run_csv_ingest(spark, files, scratch_folder(spark, "purchases"))
 
 
-SCAN_CSV_SQL = rf"""
+SCAN_CSV_SQL = r"""
 WITH lines AS (
     SELECT file_name,
            regexp_replace(unnest(string_split(file_text, chr(10))[2:]), '\r$', '') AS line
@@ -81,9 +73,9 @@ split AS (
     FROM lines WHERE line != ''
 ),
 typed AS (
-    SELECT *, {_if_like("f[1]", r"\d{4}-\d\d-\d\d", "try_cast(f[1] AS DATE)")} AS d,
-           {_if_like("f[2]", r"[+-]?\d+", "try_cast(f[2] AS BIGINT)")} AS u,
-           {_if_like("f[3]", r"[+-]?(\d+\.?\d*|\.\d+)", "try_cast(f[3] AS DOUBLE)")} AS p,
+    SELECT *, IF(regexp_full_match(f[1], '\d{4}-\d\d-\d\d'), try_cast(f[1] AS DATE), NULL) AS d,
+           IF(regexp_full_match(f[2], '[+-]?\d+'), try_cast(f[2] AS BIGINT), NULL) AS u,
+           IF(regexp_full_match(f[3], '[+-]?[\d.]+'), try_cast(f[3] AS DOUBLE), NULL) AS p,
            len(f) = 3 AND (f[1] = '' OR d NOT NULL) AND (f[2] = '' OR u NOT NULL)
                AND (f[3] = '' OR p NOT NULL) AS good
     FROM split

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -37,7 +39,10 @@ def build_session(
     The library works in any session; this one is merely quicker and tidier. Leave ``master`` out
     under ``spark-submit``.
     """
-    builder = SparkSession.builder.appName(name).config(
-        map={**DEFAULT_SETTINGS, **(settings or {})}
-    )
-    return (builder if master is None else builder.master(master)).getOrCreate()
+    builder = SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    spark = (builder if master is None else builder.master(master)).appName(name).getOrCreate()
+    context = spark.sparkContext
+    # Streams keep a state store per shuffle partition, and 200 of them crawl on one machine.
+    if context.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, str(context.defaultParallelism))
+    return spark

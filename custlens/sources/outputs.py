@@ -6,6 +6,7 @@ overwrite mode. The folder itself, and anything else in it, is never touched.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Self
@@ -25,6 +26,13 @@ _CSV_OPTIONS = {
 }
 
 
+def _output_path(folder: str, name: str) -> str:
+    """Refuse any name that would make the folder itself, or a path outside it, be replaced."""
+    if not folder or not re.fullmatch(r"\w[\w.-]*", name):
+        raise ValueError(f"Cannot write an output named {name!r} to the folder {folder!r}")
+    return child(folder, name)
+
+
 def _replacing(df: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     # Were the session in dynamic mode, partitions that have since emptied would stay behind.
     writer = df.write.mode("overwrite").options(partitionOverwriteMode="static", **MARK_SUCCESS)
@@ -40,14 +48,14 @@ def write_table(
     df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Replace the Parquet table ``name``, and return it as stored."""
-    path = child(folder, name)
+    path = _output_path(folder, name)
     _replacing(df, partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*_quoted_columns(df))
 
 
 def write_csv(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the export ``name``, a folder of headed CSV files, and return it as stored."""
-    path = child(folder, name)
+    path = _output_path(folder, name)
     _replacing(df, partition_by).options(**_CSV_OPTIONS).csv(path)
     # Under the default marker for null, a quoted empty text would come back as null too.
     reader = df.sparkSession.read.schema(df.schema).options(**_CSV_OPTIONS, nullValue="\0")

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from custlens.sources.filesystem import child, is_complete, list_names
 from custlens.sources.outputs import write_table
 
-_LABEL = r"[A-Za-z0-9_.-]*"
-_FOLDER_NAME = re.compile(rf"(\d{{10}})-(full|changes)-?({_LABEL})")
+_FOLDER_NAME = re.compile(r"(\d{10})-(full|changes)-?(.*)")
 
 
 class Version(NamedTuple):
@@ -50,6 +49,10 @@ class VersionedTable:
         """All complete updates, oldest first."""
         return [version for version in self._attempts() if self._is_complete(version)]
 
+    def includes(self, label: str) -> bool:
+        """Whether an update with this label is complete."""
+        return any(self._is_complete(v) for v in self._attempts() if v.label == label)
+
     def next_number(self) -> int:
         """The number after that of the last complete update."""
         current = self._current(before=None)
@@ -60,12 +63,13 @@ class VersionedTable:
 
         ``only`` narrows it to the keys in that table, before versions of a row are compared.
         """
+        if not (current := self._current(before)):
+            return None
+        reader = self.spark.read.schema(self.spark.read.parquet(self._folder(current[0])).schema)
         parts = [
-            self.spark.read.parquet(self._folder(v)).withColumn("_version", F.lit(v.number))
-            for v in self._current(before)
+            reader.parquet(self._folder(version)).withColumn("_version", F.lit(version.number))
+            for version in current
         ]
-        if not parts:
-            return None
         rows = reduce(DataFrame.unionByName, parts)
         if only is not None:
             rows = rows.join(only, list(self.keys), "left_semi").select(*rows.columns)
@@ -90,8 +94,6 @@ class VersionedTable:
         self._write(changes, Version(number, not 0 < depth < self.compact_every, label))
 
     def _write(self, rows: DataFrame, version: Version) -> None:
-        if not re.fullmatch(_LABEL, version.label):
-            raise ValueError(f"Use only letters, digits, '_', '.' and '-' in {version.label!r}")
         if self._is_complete(version):
             # A replayed micro-batch must still be computed, for its stream to save its state.
             rows.write.format("noop").mode("append").save()

@@ -11,7 +11,7 @@ from tests.support import rows
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
 
 
 def test_every_required_argument_of_every_command_has_an_option():
@@ -47,6 +47,11 @@ def test_a_job_takes_its_options(spark, shop, tmp_path, output, capsys):
     assert rows(members, "customer_id", "recency") == [("1", "9")]
 
 
+def test_the_wrong_table_ends_with_a_plain_message(awkward_dir, output):
+    with pytest.raises(SystemExit, match="custlens: Unexpected input: column invoice is missing"):
+        cli.main(["rules", "--lines", f"{awkward_dir}/app_users.parquet", "--output", output])
+
+
 def test_a_query_and_a_stream_run_by_name(spark, shop, tmp_path, output):
     shop.write.parquet(lines := str(tmp_path / "invoice_lines.parquet"))
     cli.main(["query", "--name", "cohort_sizes", "--data", str(tmp_path), "--output", output])

@@ -1,12 +1,18 @@
 from __future__ import annotations
 
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from custlens import runtime
+from custlens.models.purchases import PURCHASE_LIKELIHOOD, PurchaseModel
+from custlens.operators.itemsets import basket_bitmaps
 from custlens.schemas import INVOICE_LINES, SchemaError, require_schema
+from custlens.sources.sheets import Workbook
 from tests.support import rows
 
 
@@ -39,6 +45,14 @@ def test_concurrent_actions_inherit_job_properties_and_raise_their_errors(spark)
         runtime.concurrently(spark, int, lambda: 1 / 0)
 
 
+def test_code_for_workers_runs_where_the_package_is_not_installed(tmp_path):
+    program = (
+        "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'custlens' not in sys.modules"
+    )
+    payload = cloudpickle.dumps([Workbook, basket_bitmaps, PURCHASE_LIKELIHOOD, PurchaseModel])
+    subprocess.run([sys.executable, "-c", program], input=payload, cwd=tmp_path, check=True)
+
+
 def test_the_schema_check_names_every_problem(shop):
     broken = shop.drop("country").withColumn("price", F.col("price").cast("string"))
     with pytest.raises(SchemaError, match="price is string, not double; column country is missing"):

@@ -34,6 +34,12 @@ def test_csv_exports_keep_text_and_doubles_exactly(spark, output):
     assert rows(write_csv(table, output, "export")) == in_order(records)
 
 
+@pytest.mark.parametrize("name", ["", ".", "..", "a/../.."])
+def test_an_output_never_replaces_its_folder(spark, output, name):
+    with pytest.raises(ValueError):
+        write_csv(pairs(spark, a=1), output, name)
+
+
 def test_a_failed_report_fails_the_job(spark, output):
     with pytest.raises(ZeroDivisionError), SideOutputs(spark, output) as side:
         side.report("broken", lambda: 1 / 0)
