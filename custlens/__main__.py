@@ -1,3 +1,6 @@
+"""Lets the package be run with ``python -m custlens`` or handed to ``spark-submit``."""
+
 from custlens.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

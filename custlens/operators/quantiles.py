@@ -84,7 +84,8 @@ def order_statistics(
     df: DataFrame, columns: Sequence[str], shares: Sequence[Fraction]
 ) -> dict[str, OrderStatistics]:
     """Find each column's values around the given shares. Reads ``df`` several times."""
-    return weighted_order_statistics(stack_values(df, columns), shares)
+    found = weighted_order_statistics(stack_values(df, columns), shares)
+    return {column: found[column] for column in columns}
 
 
 class _Search(NamedTuple):

@@ -36,9 +36,9 @@ def run_export_ingest(spark: SparkSession, export: Source, output: str) -> DataF
     ``quarantine``.
     """
     received = spread(load(spark, export, INVOICE_EXPORT))
-    with SideOutputs(spark, output) as side:
-        side.table("quarantine", lambda: invoice_export.unreadable_rows(received))
-        return write_table(invoice_export.conform(received), output, LINES_TABLE)
+    conformed = write_table(invoice_export.conform(received), output, LINES_TABLE)
+    write_table(invoice_export.unreadable_rows(conformed), output, "quarantine")
+    return conformed.drop("received")
 
 
 def run_csv_ingest(

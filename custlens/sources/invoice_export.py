@@ -29,8 +29,12 @@ _PARSERS = {
 }
 
 
-def _read_values(export: DataFrame) -> DataFrame:
-    """The rows as received, with each ``parsed_<column>`` and the number that failed."""
+def conform(export: DataFrame) -> DataFrame:
+    """Convert every row to the standard names and types, and count its unreadable values.
+
+    Null, empty and ``NaN`` are missing values. Those and anything unreadable become null. A row
+    with an unreadable value also keeps all its original text, in the struct ``received``.
+    """
     parsed = require_schema(export, INVOICE_EXPORT).withColumns(
         {f"parsed_{name}": parse(F.trim(name)) for name, parse in _PARSERS.items()}
     )
@@ -39,21 +43,16 @@ def _read_values(export: DataFrame) -> DataFrame:
         F.when(F.col(f"parsed_{name}").isNull() & ~F.col(name).rlike(missing), 1).otherwise(0)
         for name in _PARSERS
     ]
-    return parsed.withColumn("n_unreadable", sum(failures))
-
-
-def conform(export: DataFrame) -> DataFrame:
-    """Convert every row to the standard names and types, and count its unreadable values.
-
-    Null, empty and ``NaN`` are missing values. Those and anything unreadable become null.
-    """
-    columns = [
-        F.col(f"parsed_{source}" if source in _PARSERS else source).alias(target)
-        for source, target in zip(INVOICE_EXPORT.names, INVOICE_LINES.names)
-    ]
-    return _read_values(export).select(*columns, "n_unreadable")
+    return parsed.withColumn("n_unreadable", sum(failures)).select(
+        *[
+            F.col(f"parsed_{source}" if source in _PARSERS else source).alias(target)
+            for source, target in zip(INVOICE_EXPORT.names, INVOICE_LINES.names)
+        ],
+        "n_unreadable",
+        F.when(F.col("n_unreadable") > 0, F.struct(*INVOICE_EXPORT.names)).alias("received"),
+    )
 
 
-def unreadable_rows(export: DataFrame) -> DataFrame:
-    """The rows that have an unreadable value, exactly as received."""
-    return _read_values(export).where("n_unreadable > 0").select(*INVOICE_EXPORT.names)
+def unreadable_rows(conformed: DataFrame) -> DataFrame:
+    """The rows of :func:`conform` that have an unreadable value, exactly as they were received."""
+    return conformed.where("n_unreadable > 0").select("received.*")

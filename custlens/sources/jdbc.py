@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from decimal import Decimal
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from custlens.schemas import INVOICE_LINES, require_schema
 
+Bound = int | float | Decimal | date | datetime
+
 
 @dataclass(frozen=True)
 class Database:
@@ -28,9 +31,9 @@ class Database:
     ) -> DataFrame:
         """Run ``query`` in the database and read its result in parallel portions.
 
-        ``divide_by`` is a number, date or time column of the result, spelled as that database's
-        SQL spells it. Portions are equal ranges of it, so choose one without a dominant value.
-        Together they hold every row once, including rows where the column is null.
+        ``divide_by`` is a number, date or time column of the result, or an expression over its
+        columns, in that database's SQL. Portions are equal ranges of it, so where one value
+        dominates, prefer a row id or a hash. Together they hold every row once, nulls included.
         """
         selected = f"({query}) selected"
         low, high = self.read_row(
@@ -94,7 +97,9 @@ class DatabaseTable:
         raise RuntimeError(f"Table {self.name} holds {stored} rows instead of {expected}")
 
 
-def _portion_predicates(column: str, low, high, portions: int) -> list[str]:
+def _portion_predicates(
+    column: str, low: Bound | None, high: Bound | None, portions: int
+) -> list[str]:
     """Conditions of which each row meets one. The outer ranges are open, for rows added since."""
     if low is None or low == high or portions < 2:
         return ["1 = 1"]
@@ -108,7 +113,7 @@ def _portion_predicates(column: str, low, high, portions: int) -> list[str]:
     ]
 
 
-def _sql_literal(value) -> str:
+def _sql_literal(value: Bound) -> str:
     """Dates and times use JDBC's escape syntax, which every database understands."""
     if isinstance(value, datetime):
         return f"{{ts '{value.isoformat(' ', 'seconds')}'}}"
