@@ -31,7 +31,7 @@ from custlens.plans import (
     totals_refresh,
     workbook_flows,
 )
-from custlens.queries.catalog import all_queries
+from custlens.queries.catalog import all_queries, describe_queries
 from custlens.session import build_session
 from custlens.sources.inputs import CsvFiles, DatabaseQuery, Source, WorkbookSheet, load
 from custlens.sources.jdbc import Database, DatabaseTable
@@ -162,7 +162,7 @@ OPTIONS = {
     "price_tiers": {"help": "table written by persona-prices"},
     "output": {"help": "folder for tables, exports and reports"},
     "target": {"type": parse_target, "help": "publish to db:CONNECTION#TABLE"},
-    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of those below"},
     "sheet": {"help": "name of the sheet to read"},
     "sheets": {"nargs": "+", "help": "names of the sheets to merge, oldest first"},
     "delivery": {"help": "unique name of this delivery"},
@@ -191,7 +191,13 @@ def build_parser() -> argparse.ArgumentParser:
     described = {name: (job, job) for name, job in JOBS.items()} | STREAMS
     for name, (documented, run) in described.items():
         text = inspect.getdoc(documented).replace(":func:", "").replace("`", "")
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command = commands.add_parser(
+            name,
+            help=text.splitlines()[0],
+            description=text,
+            epilog=describe_queries() if run is _run_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(run=run)
         command.add_argument(
             "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"

@@ -25,7 +25,9 @@ from custlens.runtime import local_table, materialize
 
 DEFAULT_PENALTY = 0.01
 
+# A search has converged when its next step promises to lower the objective by less than this.
 _TOLERANCE = 1e-12
+_NOISE = 1e-6
 _MAX_EVALUATIONS = 200
 _MAX_LOG_STEP = 2.0
 _MAX_LOG_PARAMETER = 70.0
@@ -121,7 +123,7 @@ class _Search:
         shrinkage = self.penalties * self.trial**2
         objective = shrinkage.sum() - mean
         # Close to the optimum a true gain can be smaller than the sums' own floating-point noise.
-        if objective <= self.objective + _TOLERANCE * (1 + abs(self.objective)):
+        if objective <= self.objective + _NOISE + _TOLERANCE * abs(self.objective):
             self.best, self.objective, self.mean_log_likelihood = self.trial, objective, mean
             gradient = 2 * shrinkage - self.best * slope
             hessian = np.diag(gradient + 2 * shrinkage) - np.outer(self.best, self.best) * curvature

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from custlens.functions.dates import elapsed_days, time_literal
 from custlens.functions.money import exact_sum
 from custlens.operators.joins import lookup_join
-from custlens.operators.ranking import running_totals
+from custlens.operators.ranking import with_rank
 from custlens.operators.rfm import SCORES, name_segments, rank_quintile
-from custlens.runtime import concurrently, materialize
+from custlens.runtime import materialize
 
 NO_SEGMENT = "none"
 
@@ -71,35 +71,33 @@ def metrics_history(
 def segment_history(history: DataFrame) -> DataFrame:
     """Score and name the paying customers of each moment among themselves, frequency by rank.
 
-    Reads ``history`` twice.
+    All moments are ranked as one table, and each then counts from its own first rank.
     """
-    paying = history.where("monetary > 0")
-    ranked, recency_scores = concurrently(
-        history.sparkSession,
-        lambda: running_totals(
-            paying, ["as_of"], ["frequency", "customer_id"], rows=F.lit(1).cast("long")
-        ),
-        lambda: materialize(_recency_scores(paying)),
-    )
-    scored = lookup_join(ranked, recency_scores, ["as_of", "recency"]).select(
-        *history.columns, "r_score", rank_quintile("running_rows", "total_rows").alias("f_score")
-    )
-    return name_segments(scored)
+    ranked = with_rank(history.where("monetary > 0"), ["as_of", "frequency", "customer_id"])
+    scored = lookup_join(ranked, materialize(_recency_scores(ranked)), ["as_of", "recency"])
+    f_score = rank_quintile("rank - moment_start + 1", "moment_size").alias("f_score")
+    return name_segments(scored.select(*history.columns, "r_score", f_score))
+
 
+def _recency_scores(ranked: DataFrame) -> DataFrame:
+    """The score of each recency at each moment, with the moment's first rank and size.
 
-def _recency_scores(history: DataFrame) -> DataFrame:
-    """The score of each recency at each moment. A moment has at most one row per calendar day."""
+    The windows are small, since a moment has at most one row for each day of the history.
+    """
     moment = Window.partitionBy("as_of")
-    days = history.groupBy("as_of", "recency").agg(F.count("*").alias("tied"))
-    # Equal values share the quintile of the first of their ranks.
+    days = ranked.groupBy("as_of", "recency").agg(
+        F.count("*").alias("tied"), F.min("rank").alias("lowest_rank")
+    )
     counted = days.withColumns(
         {
-            "first_rank": F.sum("tied").over(moment.orderBy("recency")) - F.col("tied") + 1,
-            "n": F.sum("tied").over(moment),
+            "more_recent": F.sum("tied").over(moment.orderBy("recency")) - F.col("tied"),
+            "moment_start": F.min("lowest_rank").over(moment),
+            "moment_size": F.sum("tied").over(moment),
         }
     )
-    r_score = len(SCORES) + 1 - rank_quintile("first_rank", "n")
-    return counted.select("as_of", "recency", r_score.alias("r_score"))
+    # Equal recencies share the quintile of the first among them.
+    r_score = (len(SCORES) + 1 - rank_quintile("more_recent + 1", "moment_size")).alias("r_score")
+    return counted.select("as_of", "recency", r_score, "moment_start", "moment_size")
 
 
 def segment_migration(lines: DataFrame, earlier: datetime, later: datetime) -> DataFrame:

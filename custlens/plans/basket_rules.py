@@ -67,7 +67,9 @@ def run_market_study(
     Table: ``rules``. Reports: ``basket_sizes``, ``product_basket_counts``, ``frequent_itemsets``
     by falling support, and the five ``top_rules`` by lift.
     """
-    cleaned = _market_lines(spark, lines, country)
+    market = _market_lines(spark, lines, country)
+    # Three columns of one market are much less to reread four times than all of every market.
+    cleaned = materialize(market.select("invoice", "stock_code", "quantity"))
     with SideOutputs(spark, output) as side:
         side.report("basket_sizes", lambda: baskets.basket_sizes(cleaned))
         side.report("product_basket_counts", lambda: baskets.product_basket_counts(cleaned))

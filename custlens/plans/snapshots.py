@@ -13,7 +13,7 @@ from custlens.functions.dates import month_start
 from custlens.functions.money import total
 from custlens.operators.cleaning import BASIC, CAPPED, clean_lines
 from custlens.operators.rfm_history import metrics_history, segment_history
-from custlens.runtime import concurrently, local_table, materialize
+from custlens.runtime import concurrently, local_table
 from custlens.sources import filesystem
 from custlens.sources.inputs import Source, load
 
@@ -68,7 +68,7 @@ def _snapshot_dates(raw: DataFrame) -> set[date]:
 
 def _write_snapshots(cleaned: DataFrame, days: Sequence[date], table: str) -> None:
     midnights = [datetime.combine(day, time()) for day in days]
-    history = materialize(metrics_history(cleaned, midnights, inclusive=False).drop("new_spend"))
+    history = metrics_history(cleaned, midnights, inclusive=False).drop("new_spend")
     (
         segment_history(history)
         .withColumn("as_of", F.to_date("as_of"))

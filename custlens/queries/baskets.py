@@ -116,7 +116,7 @@ FROM {_itemsets_sql("0", sql.VALID_LINES)}
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rule within those sets, with its measures."""
+    """Every rule within the product sets that 1% of baskets hold, with its measures."""
     return basket_rules.run_rules(
         spark, read_lines(spark, data_dir), scratch_folder(spark, "rules")
     )
@@ -173,7 +173,7 @@ SEGMENT_RULES_SQL = f"SELECT scope AS tier, * EXCLUDE (scope) FROM {_TIER_RULES}
 
 
 def segment_best_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one product to promote in each of those tiers, with the rule that speaks for it."""
+    """The one product to promote in each predicted-value tier, with the rule that speaks for it."""
     strongest = strongest_rules(_tiered_lines(spark, data_dir), count=1, by=["tier"])
     picks = materialize(rules.best_products(strongest))
     return recommendations.describe_picks(picks, _valid_lines(spark, data_dir)).select(

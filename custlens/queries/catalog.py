@@ -48,3 +48,10 @@ def all_queries() -> dict[str, Query]:
         and inspect.getmodule(member) is module
         and not name.startswith("_")
     }
+
+
+def describe_queries() -> str:
+    """Each query's name, and beneath it what the query returns."""
+    return "\n".join(
+        f"{name}\n    {inspect.getdoc(query)}" for name, query in all_queries().items()
+    )

@@ -40,7 +40,7 @@ COHORT_RETENTION_SQL = _retention_sql(f"({CONFORM_TRANSACTIONS_SQL})")
 
 
 def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same table for the full sales history."""
+    """Active customers and retention per cohort and month, over the full sales history."""
     return cohorts.retention(cohorts.cohort_activity(read_lines(spark, data_dir)))
 
 

@@ -57,7 +57,7 @@ PRODUCT_PARETO_SQL = f"SELECT * EXCLUDE (scope, in_core) FROM ({_OVERALL})"
 
 
 def segment_product_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same ranking within each RFM segment."""
+    """Products by revenue within each RFM segment, with their share and running share of it."""
     ranked = segment_products(read_lines(spark, data_dir), AS_OF)
     segments = ranked.where(F.col("scope") != pareto.ALL_SALES)
     return segments.withColumnRenamed("scope", "rfm_segment").drop("in_core")
@@ -69,7 +69,7 @@ SELECT scope AS rfm_segment, * EXCLUDE (scope, in_core) FROM ({_BY_SEGMENT})
 
 
 def value_tier_product_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same ranking within each historical value quartile."""
+    """Products by revenue within each historical value quartile, with share and running share."""
     lines = read_lines(spark, data_dir)
     labelled = label_lines(clean_lines(lines, BASIC), value_quartiles(lines), "tier")
     ranked = pareto.pareto(pareto.product_revenue(labelled, F.col("tier")))
@@ -112,7 +112,7 @@ WHERE a.scope = 'loyal_customers' AND b.scope = 'need_attention' AND c.scope = '
 
 
 def shared_core_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of all revenue made by products that are core overall and in those segments."""
+    """The share of all revenue made by products that are core overall and in the key segments."""
     output = scratch_folder(spark, "shared-core")
     return run_shared_core(spark, read_lines(spark, data_dir), output, AS_OF)
 

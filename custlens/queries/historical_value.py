@@ -43,7 +43,7 @@ FROM ({CUSTOMER_TOTALS_SQL})
 
 
 def cltv_historical_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same with the value's scale and quartile, from the job that also reports on the tiers."""
+    """Each customer's historical value, scale and quartile, from the job that reports on tiers."""
     output = scratch_folder(spark, "value-report")
     return plans.run_value_report(spark, read_lines(spark, data_dir), output)
 

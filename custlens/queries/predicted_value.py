@@ -26,7 +26,7 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_360_no_dropout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same table, forecast as if no customer had left."""
+    """The published customer table, forecast as if no customer had left."""
     output = scratch_folder(spark, "customer-360-no-dropout")
     return run_customer_360(spark, read_lines(spark, data_dir), output, AS_OF, recency="tenure")
 

@@ -146,7 +146,7 @@ FROM {sql.MINIMAL_LINES} WHERE invoice_ts <= {sql.AS_OF} GROUP BY customer_id
 
 
 def rfm_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same table from the whole job, which also exports the lists for marketing."""
+    """Every customer's scores and segment, from the job that also exports lists for marketing."""
     output = scratch_folder(spark, "rfm-report")
     return rfm_reports.run_rfm_report(spark, read_lines(spark, data_dir), output, AS_OF)
 
@@ -176,7 +176,7 @@ FROM ({_value_scored_sql(_LATEST_METRICS)}) GROUP BY rfm_segment
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers, and the sum and mean of each measure, per segment of :func:`rfm_scores`."""
+    """Customers, and the sum and mean of each measure, per segment by line count."""
     customers = rfm_scores(spark, data_dir)
     return summarize_segments(customers, "rfm_segment", rfm.MEASURES, sums=True)
 

@@ -173,6 +173,15 @@ def test_a_fit_without_an_optimum_ends_soon_and_says_so(spark, customers):
     assert all(0 < value < math.inf for value in result.parameters.values())
 
 
+def test_the_noise_of_an_enormous_customer_does_not_stall_the_search(spark):
+    ordinary = [c for c in simulate(150, STORED_PURCHASE_MODEL, STORED_SPEND_MODEL, 0) if c.x]
+    markets = [[*ordinary, Customer(size * 10**8, 99, 99, 0, 40)] for size in range(1, 21)]
+    names = [str(index) for index, market in enumerate(markets) for _ in market]
+    table = features(spark, [customer for market in markets for customer in market], names)
+    fits = fitting.fit_by_group(table, SPEND_LIKELIHOOD, "country").collect()
+    assert len(fits) == 20 and all(row.converged and row.n_passes <= 4 for row in fits)
+
+
 def test_groups_are_fitted_as_if_each_were_alone(spark, monkeypatch):
     monkeypatch.setattr(fitting, "_GROUPS_AT_ONCE", 2)
     markets = {
