@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from custlens.functions.dates import time_literal
 from custlens.functions.money import total
+from custlens.operators.ranking import first_rows
 from custlens.runtime import materialize
 
 # Unless told otherwise, an analysis looks back from two days after the last sale.
@@ -97,10 +98,7 @@ def summarize_segments(
 
 def top_customers(customers: DataFrame, value: str, count: int) -> DataFrame:
     """The ``count`` customers of highest ``value``, numbered in ``place``; smaller ids win ties."""
-    best = customers.orderBy(F.desc(value), "customer_id").limit(count)
-    return best.selectExpr(
-        f"row_number() OVER (ORDER BY `{value}` DESC, customer_id) AS place", "*"
-    )
+    return first_rows(customers, [F.desc(value), "customer_id"], count)
 
 
 def reconcile(totals: DataFrame, schemes: Mapping[str, DataFrame]) -> DataFrame:

@@ -39,6 +39,12 @@ def with_rank(df: DataFrame, order: Sequence[Column | str], name: str = "rank")
     return sliced.withColumn(name, F.expr(f"{first_rank} + _row")).drop("_slice", "_row")
 
 
+def first_rows(df: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first ``count`` rows, numbered in ``place``. Each task passes on only its own best."""
+    best = df.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return best.selectExpr("int(monotonically_increasing_id() + 1) AS place", "*")
+
+
 def flag_top_fraction(
     df: DataFrame, value: str, key: str, fraction: float = 0.2, name: str = "top_flag"
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from custlens.functions.fractions import fraction_sort_key
 from custlens.operators.joins import lookup_join
-from custlens.operators.ranking import with_rank
+from custlens.operators.ranking import first_rows, with_rank
 from custlens.runtime import materialize
 
 # What a reader sees of a rule. The basket counts of its two sides are only kept for ordering.
@@ -83,9 +83,10 @@ def top_rules(rules: DataFrame, count: int = 5, by: Sequence[str] = ()) -> DataF
     Rules are ordered by lift as an exact fraction, then by support, then by their products.
     """
     order = [_highest_lift_first(), F.desc("n_baskets"), "antecedent", "consequent"]
-    contenders = rules if by else rules.orderBy(*order).limit(count)
+    if not by:
+        return first_rows(rules, order, count).select("place", *RULE_COLUMNS)
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return contenders.select(*by, place.alias("place"), *RULE_COLUMNS).where(f"place <= {count}")
+    return rules.select(*by, place.alias("place"), *RULE_COLUMNS).where(f"place <= {count}")
 
 
 def best_products(ranked_rules: DataFrame) -> DataFrame:

@@ -100,13 +100,13 @@ def future_value_by_segment(
 
 
 def country_forecast(lines: DataFrame, country: str, recency: str = "idle") -> DataFrame:
-    """Fit both models in one country, and value its repeat customers over 1, 6 and 12 months.
+    """Fit both models in one country, and put its repeat customers in :func:`capped_quartiles`.
 
     Lines are capped over all countries first, and the clock stops two days after the country's
-    last sale. The six-month value is capped in turn, then gives the quartile ``tier`` and the
-    ``top_flag`` of the best fifth.
+    last sale.
     """
-    return _tier_market(*_fit_market(lines, country, recency))
+    features, models = _fit_market(lines, country, recency)
+    return capped_quartiles(features, models.purchases, models.spend)
 
 
 def run_country_forecast(
@@ -134,7 +134,7 @@ def run_country_forecast(
         side.report(
             "frequency_calibration", lambda: forecast.frequency_calibration(features, purchases)
         )
-        customers = _tier_market(features, models)
+        customers = capped_quartiles(features, purchases, models.spend)
         side.report("top_customers", lambda: top_customers(customers, "clv_12", 20))
         return write_table(customers, output, "country_forecast")
 
@@ -145,9 +145,13 @@ def _fit_market(lines: DataFrame, country: str, recency: str) -> tuple[DataFrame
     return features, fit_both_models(features, purchase_penalty=COUNTRY_PURCHASE_PENALTY)
 
 
-def _tier_market(features: DataFrame, models: FittedModels) -> DataFrame:
+def capped_quartiles(features: DataFrame, purchases: PurchaseModel, spend: SpendModel) -> DataFrame:
+    """Value customers over 1, 6 and 12 months, and cap the outliers of the six-month value.
+
+    The capped value gives the quartile ``tier``, and the ``top_flag`` of the best fifth.
+    """
     valued = materialize(
-        forecast.with_lifetime_value(features, models.purchases, models.spend).select(
+        forecast.with_lifetime_value(features, purchases, spend).select(
             "customer_id",
             "frequency",
             "idle_days",

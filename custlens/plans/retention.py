@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 from custlens.operators import cohorts
 from custlens.operators.customers import repeat_rates
 from custlens.operators.sales import distinct_counts
-from custlens.runtime import spread
-from custlens.schemas import INVOICE_EXPORT
-from custlens.sources.inputs import Source, load
-from custlens.sources.invoice_export import conform
+from custlens.sources.inputs import Source, load_export
 from custlens.sources.outputs import SideOutputs, write_table
 
 
@@ -22,7 +19,7 @@ def run_cohort_retention(spark: SparkSession, export: Source, output: str) -> Da
     Export: ``retention_matrix``, with a column per period. Reports: ``distinct_counts`` and
     ``repeat_rate``.
     """
-    lines = conform(spread(load(spark, export, INVOICE_EXPORT)))
+    lines = load_export(spark, export)
     with SideOutputs(spark, output) as side:
         side.report("distinct_counts", lambda: distinct_counts(lines))
         side.report("repeat_rate", lambda: _repeat_rate(lines))

@@ -14,7 +14,7 @@ from custlens.operators import forecast
 from custlens.operators.cleaning import cap_outliers
 from custlens.operators.customers import top_customers
 from custlens.operators.profiling import histogram
-from custlens.plans.predicted_value import future_value_by_segment
+from custlens.plans.predicted_value import capped_quartiles, future_value_by_segment
 from custlens.queries import sql
 from custlens.queries.historical_value import CLTV_HISTORICAL_TIERS_SQL
 from custlens.queries.standard import STORED_PURCHASE_MODEL, STORED_SPEND_MODEL, capped_customers
@@ -172,14 +172,33 @@ def predicted_value_histogram(
     return counts.withColumnRenamed("n", "n_customers")
 
 
+_CAPPED_VALUE = """least(clv_6, round(2.5 * quantile_cont(clv_6, 0.99) OVER ()
+                                    - 1.5 * quantile_cont(clv_6, 0.01) OVER (), 8))"""
 PREDICTED_VALUE_HISTOGRAM_SQL = sql.histogram(
-    f"""(SELECT least(clv_6, round(2.5 * quantile_cont(clv_6, 0.99) OVER ()
-                                   - 1.5 * quantile_cont(clv_6, 0.01) OVER (), 8)) AS x
-         FROM ({CLTV_PREDICTED_SQL}))""",
-    "[50]",
+    f"(SELECT {_CAPPED_VALUE} AS x FROM ({CLTV_PREDICTED_SQL}))", "[50]"
 )
 
 
+def cltv_capped_quartiles(
+    spark: SparkSession,
+    data_dir: str,
+    purchases: PurchaseModel | str = STORED_PURCHASE_MODEL,
+    spend: SpendModel | str = STORED_SPEND_MODEL,
+) -> DataFrame:
+    """Each repeat customer's capped six-month value, its quartile, and a flag for the top fifth."""
+    models = store.purchase_model(spark, purchases), store.spend_model(spark, spend)
+    tiered = capped_quartiles(lifetime_features(spark, data_dir), *models)
+    return tiered.select("customer_id", "clv_6", "clv_6_capped", "tier", "top_flag")
+
+
+CLTV_CAPPED_QUARTILES_SQL = f"""
+SELECT *, {sql.tier("clv_6_capped", "DCBA")} AS tier,
+       (5 * row_number() OVER (ORDER BY clv_6_capped DESC, customer_id) <= count(*) OVER ())::INT
+       AS top_flag
+FROM (SELECT customer_id, clv_6, {_CAPPED_VALUE} AS clv_6_capped FROM ({CLTV_PREDICTED_SQL}))
+"""
+
+
 def segment_future_value(
     spark: SparkSession,
     data_dir: str,

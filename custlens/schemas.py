@@ -69,6 +69,8 @@ class SchemaError(ValueError):
 
 def require_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Return exactly the declared columns of ``df``, or raise an error naming every mismatch."""
+    if df.schema.simpleString() == schema.simpleString():
+        return df
     found = {field.name.lower(): field.dataType for field in df.schema}
     problems = []
     for field in schema:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from custlens.runtime import materialize
-from custlens.schemas import INVOICE_LINES, require_schema
+from custlens.runtime import materialize, spread
+from custlens.schemas import INVOICE_EXPORT, INVOICE_LINES, require_schema
 from custlens.sources import csv_files, workbooks
+from custlens.sources.invoice_export import conform
 from custlens.sources.jdbc import Database
 from custlens.sources.tables import read_parquet
 
@@ -23,6 +24,7 @@ class WorkbookSheet:
 
     path: str
     sheet: str
+    headers: tuple[str, ...] = workbooks.HEADERS
 
 
 @dataclass(frozen=True)
@@ -52,9 +54,9 @@ def load(spark: SparkSession, source: Source, schema: StructType = INVOICE_LINES
     first. Unusable files and lines are counted in a warning; the ingest jobs list them in full.
     """
     match source:
-        case WorkbookSheet(path, sheet):
+        case WorkbookSheet(path, sheet, headers):
             files = workbooks.workbook_files(spark, path)
-            sheets = materialize(workbooks.read_sheets(files, [sheet]))
+            sheets = materialize(workbooks.read_sheets(files, [sheet], headers))
             _warn_about(workbooks.rejected_sheets(sheets), "workbooks", path)
             rows = workbooks.sheet_lines(sheets)
         case CsvFiles(path):
@@ -71,6 +73,13 @@ def load(spark: SparkSession, source: Source, schema: StructType = INVOICE_LINES
     return require_schema(rows, schema)
 
 
+def load_export(spark: SparkSession, source: Source) -> DataFrame:
+    """Read invoice lines that come in the second layout, and give them the standard one."""
+    if isinstance(source, WorkbookSheet):
+        return load(spark, replace(source, headers=workbooks.EXPORT_HEADERS))
+    return conform(spread(load(spark, source, INVOICE_EXPORT))).select(*INVOICE_LINES.names)
+
+
 def _warn_about(unusable: DataFrame, kind: str, path: str) -> None:
     if count := unusable.count():
         log.warning("Left out %d unusable %s in %s", count, kind, path)

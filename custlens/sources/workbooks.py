@@ -16,7 +16,7 @@ from custlens.runtime import spread
 from custlens.schemas import BINARY_FILES, INVOICE_LINES, require_schema
 from custlens.sources.sheets import SheetError, Workbook
 
-# A sheet's headers, in the order of the invoice line's columns.
+# A sheet's headers in the shop's two layouts, in the order of the invoice line's columns.
 HEADERS = (
     "Invoice",
     "StockCode",
@@ -27,6 +27,16 @@ HEADERS = (
     "Customer ID",
     "Country",
 )
+EXPORT_HEADERS = (
+    "InvoiceNo",
+    "StockCode",
+    "Description",
+    "Quantity",
+    "InvoiceDate",
+    "UnitPrice",
+    "CustomerID",
+    "Country",
+)
 
 # Spreadsheets count days from 1899-12-30. These counts span the years 1 to 9999.
 _EPOCH, _FIRST_DAY, _LAST_DAY = "1899-12-30", -693_593, 2_958_465
@@ -65,18 +75,19 @@ def workbook_files(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content AS file_bytes")
 
 
-def read_sheets(files: DataFrame, sheet_names: Sequence[str]) -> DataFrame:
+def read_sheets(
+    files: DataFrame, sheet_names: Sequence[str], headers: Sequence[str] = HEADERS
+) -> DataFrame:
     """Read the named sheets of every file. Split the result with the two functions below.
 
     A sheet gives either all its lines or a single row that states its ``problem``; a bad file
     never stops the job. One file is unpacked by one task, as a zip archive cannot be split.
     """
-    names = list(sheet_names)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file_name, content in zip(batch["file_name"], batch["file_bytes"]):
-                yield from _raw_rows(file_name.as_py(), content.as_py(), names)
+                yield from _raw_rows(file_name.as_py(), content.as_py(), sheet_names, headers)
 
     raw = spread(files, "file_name").mapInArrow(unpack, from_arrow_schema(_RAW_ROWS))
     typed = [
@@ -97,14 +108,16 @@ def rejected_sheets(sheets: DataFrame) -> DataFrame:
     return rejected.selectExpr("file_name", "sheet_name", "problem AS reason")
 
 
-def _raw_rows(file_name: str, content: bytes, sheets: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _raw_rows(
+    file_name: str, content: bytes, sheets: Sequence[str], headers: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """A sheet is held back, in compact batches, until all of it has proved readable."""
     workbook = None
     for sheet in sheets:
         try:
             workbook = workbook or Workbook(content)
             rows = (
-                (file_name, sheet, *record, None) for record in workbook.records(sheet, HEADERS)
+                (file_name, sheet, *record, None) for record in workbook.records(sheet, headers)
             )
             batches = [_as_batch(chunk) for chunk in batched(rows, _BATCH_ROWS)]
         except SheetError as error:

@@ -26,9 +26,10 @@ from custlens.queries.historical_value import CLTV_HISTORICAL_TIERS_SQL
 from custlens.queries.standard import AS_OF, LATER_SHEET
 from custlens.runtime import local_table
 from custlens.schemas import BINARY_FILES, INVOICE_EXPORT
+from custlens.sources.inputs import WorkbookSheet
 from custlens.sources.outputs import read_report
 from custlens.sources.tables import read_table
-from custlens.sources.workbooks import HEADERS
+from custlens.sources.workbooks import EXPORT_HEADERS, HEADERS
 from tests import sample_data
 from tests.support import assert_same_table, by_key, line, make_lines, rows, run_sql
 
@@ -111,9 +112,16 @@ def test_the_value_jobs_take_their_margin_and_thresholds(spark, shop, output):
     assert sizes == {"C": 1, "B": 3, "A": 1}
 
 
-def test_the_retention_job_reports_counts_and_a_matrix(spark, shop, output):
-    export = shop.selectExpr(*[f"string({name})" for name in shop.columns])
-    retention.run_cohort_retention(spark, export.toDF(*INVOICE_EXPORT.names), output)
+@pytest.mark.parametrize("form", ["table", "workbook"])
+def test_the_retention_job_reports_counts_and_a_matrix(spark, shop, tmp_path, output, form):
+    if form == "table":
+        texts = shop.selectExpr(*[f"string({name})" for name in shop.columns])
+        export = texts.toDF(*INVOICE_EXPORT.names)
+    else:
+        path = tmp_path / "export.xlsx"
+        path.write_bytes(sample_data.workbook({"Sales": [EXPORT_HEADERS, *shop.collect()]}))
+        export = WorkbookSheet(str(path), "Sales")
+    retention.run_cohort_retention(spark, export, output)
     assert rows(read_report(spark, output, "distinct_counts")) == [(5, 12, 4)]
     assert rows(read_report(spark, output, "repeat_rate"), "repeat_rate") == [(1.0,)]
     assert rows(spark.read.csv(f"{output}/retention_matrix", header=True)) == [

@@ -102,6 +102,12 @@ def test_ranks_run_through_all_partitions_even_within_a_tie(spark):
     assert by_key(ranked, "id", "rank") == {row.id: i for i, row in enumerate(expected, start=1)}
 
 
+@pytest.mark.parametrize("n", [20, 3000])
+def test_first_rows_are_placed_in_order_even_if_there_are_too_few(spark, n):
+    placed = ranking.first_rows(spark.range(n), [F.desc("id")], 50)
+    assert rows(placed) == [(place, n - place) for place in range(1, min(n, 50) + 1)]
+
+
 def test_running_totals_are_exact_in_a_group_that_spans_partitions(spark):
     records = [
         ("hot" if i % 4 else f"g{i % 28}", i, Decimal(i * 37 % 101 - 20).scaleb(-8))
