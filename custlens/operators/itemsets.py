@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlens.operators.baskets import basket_items
 from custlens.operators.joins import lookup_join
 from custlens.runtime import materialize
 
@@ -29,6 +28,7 @@ BASKETS_PER_SHARD = 20_000
 
 _GROUP_FIGURES = ("total_baskets", "min_count", "n_shards")
 _BATCH_ROWS = 10_000
+_LONG_INVOICE_LINES = 20_000
 
 # Shards are kept large enough for a local threshold of at least this many baskets. At a lower
 # one, chance coincidences would flood the second pass with candidates.
@@ -61,9 +61,10 @@ def shard_baskets(
     min_baskets: int,
     baskets_per_shard: int,
 ) -> DataFrame:
-    """One row per basket and possibly frequent product, with the basket's ``shard``.
+    """The lines of possibly frequent products, each with the ``shard`` of its basket.
 
-    Each row also carries its group's ``total_baskets``, ``min_count`` and ``n_shards``.
+    A row also carries its group's ``total_baskets``, ``min_count`` and ``n_shards``. If some
+    invoice is long enough to swamp its shard, lines are first merged by invoice and product.
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}")
@@ -71,10 +72,13 @@ def shard_baskets(
     lines = lines.dropna(subset=[*by, "invoice", "stock_code"]).select(
         *(by or [F.lit(0).alias("_group")]), "invoice", "stock_code", "quantity"
     )
-    eligible = _eligible_products(lines, group, min_support, min_baskets, baskets_per_shard)
+    tallies = materialize(_tallies(lines, group))
+    eligible = _eligible_products(tallies, group, min_support, min_baskets, baskets_per_shard)
     relevant = lookup_join(lines, eligible.drop("_group"), [*by, "stock_code"])
-    home_shard = F.expr("pmod(xxhash64(invoice), n_shards)")
-    return basket_items(relevant, [*by, *_GROUP_FIGURES]).withColumn("shard", home_shard)
+    if not tallies.where(F.col("longest_invoice") > _LONG_INVOICE_LINES).isEmpty():
+        same_item = relevant.groupBy(*by, *_GROUP_FIGURES, "invoice", "stock_code")
+        relevant = same_item.agg(F.sum("quantity").alias("quantity"))
+    return relevant.withColumn("shard", F.expr("pmod(xxhash64(invoice), n_shards)"))
 
 
 def mine_shards(items: DataFrame, by: Sequence[str], max_size: int | None = None) -> DataFrame:
@@ -102,8 +106,19 @@ def mine_shards(items: DataFrame, by: Sequence[str], max_size: int | None = None
     )
 
 
+def _tallies(lines: DataFrame, group: Sequence[str]) -> DataFrame:
+    """From one scan, a row of lines per product, and a row about each group's invoices."""
+    by_invoice, by_product = [*group, "invoice"], [*group, "stock_code"]
+    counts = lines.groupingSets([by_invoice, by_product], *group, "invoice", "stock_code").count()
+    return counts.groupBy(*by_product).agg(
+        F.sum("count").alias("n_lines"),
+        F.count("invoice").alias("total_baskets"),
+        F.expr("max(count) FILTER (WHERE invoice IS NOT NULL) AS longest_invoice"),
+    )
+
+
 def _eligible_products(
-    lines: DataFrame,
+    tallies: DataFrame,
     group: Sequence[str],
     min_support: float,
     min_baskets: int,
@@ -113,14 +128,6 @@ def _eligible_products(
 
     Lines are far cheaper to count than baskets and never fewer, so nothing frequent is lost.
     """
-    tallies = materialize(
-        lines.groupingSets(
-            [[*group, "invoice"], [*group, "stock_code"]], *group, "invoice", "stock_code"
-        )
-        .count()
-        .groupBy(*group, "stock_code")
-        .agg(F.count("invoice").alias("total_baskets"), F.sum("count").alias("n_lines"))
-    )
     support = Fraction(min_support).limit_denominator(10**9)
     supported = f"CAST(total_baskets AS DECIMAL(20, 0)) * {support.numerator}"
     rounded_up = f"({supported} + {support.denominator - 1}) DIV {support.denominator}"
@@ -138,12 +145,14 @@ def _eligible_products(
 
 
 def basket_bitmaps(rows: pa.Table) -> dict[str, np.ndarray]:
-    """For each product of a shard, a bitmap with one bit per basket."""
+    """For each product of a shard, one bit per basket: whether its net quantity is positive."""
     products = rows["stock_code"].combine_chunks().dictionary_encode()
     invoices = rows["invoice"].combine_chunks().dictionary_encode()
-    word, bit = np.divmod(invoices.indices.to_numpy(), 64)
     bitmaps = np.zeros((len(products.dictionary), len(invoices.dictionary) // 64 + 1), np.uint64)
-    np.bitwise_or.at(bitmaps, (products.indices.to_numpy(), word), 1 << bit.astype(np.uint64))
+    first_bits = products.indices.to_numpy().astype(np.int64) * bitmaps.shape[1] * 64
+    bits, line_bits = np.unique(first_bits + invoices.indices.to_numpy(), return_inverse=True)
+    held = bits[np.bincount(line_bits, rows["quantity"].fill_null(0).to_numpy()) > 0]
+    np.bitwise_or.at(bitmaps.ravel(), held // 64, 1 << (held % 64).astype(np.uint64))
     return dict(zip(products.dictionary.to_pylist(), bitmaps))
 
 

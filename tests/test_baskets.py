@@ -7,7 +7,7 @@ import pytest
 
 from custlens.operators import baskets, rules
 from custlens.operators.cleaning import BASIC, clean_lines
-from custlens.operators.itemsets import frequent_itemsets
+from custlens.operators.itemsets import frequent_itemsets, shard_baskets
 from custlens.operators.joins import BROADCAST_SETTING
 from custlens.operators.strongest_rules import strongest_rules
 from custlens.plans.basket_rules import mine_rules
@@ -49,6 +49,14 @@ def test_a_set_in_exactly_the_minimum_share_of_baskets_is_frequent(spark):
     }
 
 
+@pytest.mark.parametrize("n_copies", [1, 30_000], ids=["short invoices", "a very long invoice"])
+def test_mining_nets_returns_and_merges_a_long_invoice_before_sharding(spark, n_copies):
+    returns = [line(stock_code="B", quantity=-1.0), line(stock_code="C", quantity=None)]
+    lines = make_lines(spark, basket_lines(["AB", "AB"]) + returns + [line()] * n_copies)
+    assert counts(frequent_itemsets(lines)) == {("A",): 2, ("B",): 1, ("A", "B"): 1}
+    assert shard_baskets(lines, 0.01, (), 1, 1000).count() < 10
+
+
 def test_repeated_lines_do_not_make_a_product_frequent(spark):
     lines = make_lines(spark, basket_lines(["A" * 50, "B", "C", "D"]))
     assert counts(frequent_itemsets(lines, 0.5)) == {}
