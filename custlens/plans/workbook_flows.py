@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.operators.cleaning import clean_lines
+from custlens.operators.joins import lookup_join
 from custlens.plans.historical_value import segments_with_value
 from custlens.plans.ingest import LINES_TABLE, run_workbook_ingest
 from custlens.plans.segmentation import customer_base
@@ -33,13 +34,9 @@ def merge_by_invoice(stored: DataFrame, later: DataFrame) -> DataFrame:
     Stored lines of the very same sheet go too. That keeps a repeated merge from doubling the
     lines without an invoice number, which match nothing.
     """
-    sheets = later.select("file_name", "sheet_name").distinct()
-    return (
-        stored.join(sheets, sheets.columns, "left_anti")
-        .join(later.select(*_INVOICE).distinct(), _INVOICE, "left_anti")
-        .select(*later.columns)
-        .unionByName(later)
-    )
+    for keys in (["file_name", "sheet_name"], _INVOICE):
+        stored = lookup_join(stored, later.select(*keys).distinct(), keys, "left_anti")
+    return later.unionByName(stored)
 
 
 def merge_summary(stored: DataFrame, later: DataFrame) -> DataFrame:
@@ -70,7 +67,7 @@ def run_history_merge(
                 side.report(f"merge_{position}", partial(merge_summary, stored, lines))
                 lines = merge_by_invoice(stored, lines)
             history.replace(lines, history.next_number())
-    return history.read()
+    return history.require()
 
 
 def run_workbook_segments(

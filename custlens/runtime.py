@@ -62,10 +62,10 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out, evenly or by ``keys``, ahead of costly work that would leave cores idle."""
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows out evenly ahead of costly work, if it would otherwise leave cores idle."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, *keys)
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

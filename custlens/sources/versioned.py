@@ -86,7 +86,7 @@ class VersionedTable:
         self._write(rows, Version(number, True, label))
 
     def upsert(self, changes: DataFrame, number: int, label: str = "") -> None:
-        """Insert or replace rows by key, as update ``number``. Repeating an update is harmless."""
+        """Insert or replace rows by key, as update ``number``. Repeating the last is harmless."""
         depth = len(self._current(before=number))
         if depth >= self.compact_every:
             stored = self.read(before=number).withColumn("_version", F.lit(0))
@@ -94,6 +94,8 @@ class VersionedTable:
         self._write(changes, Version(number, not 0 < depth < self.compact_every, label))
 
     def _write(self, rows: DataFrame, version: Version) -> None:
+        if version.number < self.next_number() - 1:
+            raise ValueError(f"{self.path} already has updates after number {version.number}")
         if self._is_complete(version):
             # A replayed micro-batch must still be computed, for its stream to save its state.
             rows.write.format("noop").mode("append").save()

@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from custlens.runtime import spread
 from custlens.schemas import BINARY_FILES, INVOICE_LINES, require_schema
 from custlens.sources.sheets import SheetError, Workbook
 
@@ -89,7 +88,9 @@ def read_sheets(
             for file_name, content in zip(batch["file_name"], batch["file_bytes"]):
                 yield from _raw_rows(file_name.as_py(), content.as_py(), sheet_names, headers)
 
-    raw = spread(files, "file_name").mapInArrow(unpack, from_arrow_schema(_RAW_ROWS))
+    # Unpacking costs far more than this shuffle, and one row group may hold all the files.
+    n_tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+    raw = files.repartition(n_tasks, "file_name").mapInArrow(unpack, from_arrow_schema(_RAW_ROWS))
     typed = [
         f"{_typed_cell(f'cells[{index}]', field.dataType.typeName())} AS {field.name}"
         for index, field in enumerate(INVOICE_LINES)

@@ -68,6 +68,14 @@ def test_an_unfinished_update_is_invisible_and_a_repeated_one_harmless(spark, ou
     assert rows(table.require()) == [("a", 3)]
 
 
+def test_a_writer_that_starts_counting_afresh_is_refused(spark, output):
+    table = VersionedTable(spark, output, ["key"])
+    for number in (0, 1):
+        table.upsert(pairs(spark, a=number), number)
+    with pytest.raises(ValueError, match="already has updates after number 0"):
+        table.upsert(pairs(spark, a=9), 0)
+
+
 def test_a_label_cannot_lead_out_of_the_table(spark, output):
     with pytest.raises(ValueError):
         VersionedTable(spark, output, ["key"]).upsert(pairs(spark, a=1), 0, "x/../../elsewhere")
