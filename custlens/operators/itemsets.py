@@ -1,38 +1,30 @@
 """Frequent product sets of any size, for any number of markets or tiers at once.
 
-Each group's baskets are dealt by invoice into shards of bounded size and read twice, after
-Savasere, Omiecinski and Navathe (VLDB 1995). A set held by ``m`` baskets in ``s`` shards is held
-by at least ``m / s`` baskets in one of them, so mining every shard at that threshold misses
-nothing. A second pass then counts these candidates exactly.
+Sets grow by one product per pass. A row stands for equal baskets that hold a frequent set, and
+lists the products that follow the set in them. Exploding that list gives the next sets, a partial
+aggregation counts them, and only the rows of frequent ones go on. The rows stay where they are:
+just counts are shuffled, and the frequent sets are broadcast if they are measured to be small.
 
 MLlib's FP-growth would take one run per group, and builds each product's whole conditional tree
-in a single task. Here no task grows with the data, and a dominant market just gets more shards.
+in a single task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
-from itertools import batched
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custlens.operators.baskets import basket_items
 from custlens.operators.joins import lookup_join
-from custlens.runtime import materialize
+from custlens.runtime import materialize, spread
 
 DEFAULT_SUPPORT = 0.01
-BASKETS_PER_SHARD = 20_000
 
-_GROUP_FIGURES = ("total_baskets", "min_count", "n_shards")
-_BATCH_ROWS = 10_000
-_LONG_INVOICE_LINES = 20_000
-
-# Shards are kept large enough for a local threshold of at least this many baskets. At a lower
-# one, chance coincidences would flood the second pass with candidates.
-_MIN_LOCAL_COUNT = 25
+GROUP_FIGURES = ("total_baskets", "min_count")
 
 
 def frequent_itemsets(
@@ -41,7 +33,6 @@ def frequent_itemsets(
     by: Sequence[str] = (),
     min_baskets: int = 1,
     max_size: int | None = None,
-    baskets_per_shard: int = BASKETS_PER_SHARD,
 ) -> DataFrame:
     """Every set of ``products`` in at least ``min_support`` of its group's baskets, exactly.
 
@@ -50,22 +41,13 @@ def frequent_itemsets(
     every basket is frequent; ``min_baskets`` and ``max_size`` narrow the question for such groups.
     Reads ``lines`` twice.
     """
-    items = shard_baskets(lines, min_support, by, min_baskets, baskets_per_shard)
-    return mine_shards(items, by, max_size)
+    return mine_items(eligible_items(lines, min_support, by, min_baskets), by, max_size)
 
 
-def shard_baskets(
-    lines: DataFrame,
-    min_support: float,
-    by: Sequence[str],
-    min_baskets: int,
-    baskets_per_shard: int,
+def eligible_items(
+    lines: DataFrame, min_support: float, by: Sequence[str], min_baskets: int
 ) -> DataFrame:
-    """The lines of possibly frequent products, each with the ``shard`` of its basket.
-
-    A row also carries its group's ``total_baskets``, ``min_count`` and ``n_shards``. If some
-    invoice is long enough to swamp its shard, lines are first merged by invoice and product.
-    """
+    """The basket items of possibly frequent products, each with its ``GROUP_FIGURES``."""
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}")
     group = list(by) or ["_group"]
@@ -73,127 +55,100 @@ def shard_baskets(
         *(by or [F.lit(0).alias("_group")]), "invoice", "stock_code", "quantity"
     )
     tallies = materialize(_tallies(lines, group))
-    eligible = _eligible_products(tallies, group, min_support, min_baskets, baskets_per_shard)
+    eligible = _eligible_products(tallies, group, min_support, min_baskets)
     relevant = lookup_join(lines, eligible.drop("_group"), [*by, "stock_code"])
-    if not tallies.where(F.col("longest_invoice") > _LONG_INVOICE_LINES).isEmpty():
-        same_item = relevant.groupBy(*by, *_GROUP_FIGURES, "invoice", "stock_code")
-        relevant = same_item.agg(F.sum("quantity").alias("quantity"))
-    return relevant.withColumn("shard", F.expr("pmod(xxhash64(invoice), n_shards)"))
+    return basket_items(relevant, [*by, *GROUP_FIGURES])
 
 
-def mine_shards(items: DataFrame, by: Sequence[str], max_size: int | None = None) -> DataFrame:
-    """The two passes of :func:`frequent_itemsets` over the result of :func:`shard_baskets`."""
-    labels = [*by, *_GROUP_FIGURES]
-    shards = items.groupBy("shard", *by)
+def mine_items(items: DataFrame, by: Sequence[str], max_size: int | None = None) -> DataFrame:
+    """:func:`frequent_itemsets` of :func:`eligible_items`, whose codes may be of any type."""
+    labels = [*by, *GROUP_FIGURES]
 
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _candidates_in_shard(pa.Table.from_batches(batches), labels, max_size)
+    def frequent(holders: DataFrame) -> DataFrame:
+        counts = holders.groupBy(*labels, "products").agg(F.sum("copies").alias("n_baskets"))
+        kept = counts.where("n_baskets >= min_count")
+        return kept.select(*by, "products", "n_baskets", "total_baskets")
 
-    layout = items.selectExpr(*labels, "array(stock_code) AS products")
-    candidates = (
-        shards.applyInArrow(propose, layout.schema)
-        .distinct()
-        .withColumn("shard", F.expr("explode(sequence(0L, n_shards - 1))"))
-    )
-    counts = shards.cogroup(candidates.groupBy("shard", *by)).applyInArrow(
-        _count_in_shard, layout.withColumn("n_baskets", F.expr("0L")).schema
-    )
-    return (
-        counts.groupBy(*labels, "products")
-        .agg(F.sum("n_baskets").alias("n_baskets"))
-        .where("n_baskets >= min_count")
-        .select(*by, "products", "n_baskets", "total_baskets")
-    )
+    holders = _grow(_distinct_baskets(items, labels))
+    levels = [frequent(holders)]
+    while len(levels) != max_size:
+        holders = _grow(holders)
+        levels.append(found := materialize(frequent(holders)))
+        # A frequent set of k + 1 products has k + 1 frequent subsets of k.
+        if len(found.take(len(levels) + 1)) <= len(levels):
+            break
+        extensible = holders.where("taken < size(rest)")
+        holders = _stored(lookup_join(extensible, found, [*by, "products"], "left_semi"))
+    return reduce(DataFrame.union, levels)
+
+
+def count_itemsets(lines: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """The ``n_baskets`` in ``lines`` that hold each of some other baskets' frequent ``products``.
+
+    Reads ``lines`` once and ``itemsets`` several times.
+    """
+    wanted = itemsets.select("products")
+    codes = wanted.where("size(products) = 1").selectExpr("products[0] AS stock_code")
+    items = basket_items(lookup_join(lines, codes, ["stock_code"], "left_semi"))
+    holders, counts = _distinct_baskets(items, []), wanted.withColumn("copies", F.lit(0))
+    (longest,) = wanted.selectExpr("coalesce(max(size(products)), 0)").first()
+    for _ in range(longest):
+        holders = _stored(lookup_join(_grow(holders), wanted, ["products"], "left_semi"))
+        counts = counts.union(holders.select("products", "copies"))
+    return counts.groupBy("products").agg(F.sum("copies").alias("n_baskets"))
+
+
+def _distinct_baskets(items: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """The holders of the empty set: each distinct basket, and how many ``copies`` of it there are.
+
+    A holder has the set ``products``, and a list ``rest`` whose first ``taken`` are used up.
+    """
+    contents = F.sort_array(F.collect_list("stock_code")).alias("rest")
+    baskets = items.groupBy(*labels, "invoice").agg(contents)
+    distinct = baskets.groupBy(*labels, "rest").agg(F.count("*").alias("copies"))
+    return spread(materialize(distinct)).selectExpr("*", "slice(rest, 1, 0) products", "0 taken")
+
+
+def _grow(holders: DataFrame) -> DataFrame:
+    """Extend each holder's set by each of the products that follow it in the basket."""
+    following = holders.selectExpr("*", "posexplode(slice(rest, taken + 1, size(rest)))")
+    grown = {"products": F.expr("concat(products, array(col))"), "taken": F.expr("taken + pos + 1")}
+    return following.withColumns(grown).drop("pos", "col")
+
+
+def _stored(holders: DataFrame) -> DataFrame:
+    trimmed = {"rest": F.expr("slice(rest, taken + 1, size(rest))"), "taken": F.lit(0)}
+    return materialize(holders.withColumns(trimmed))
 
 
 def _tallies(lines: DataFrame, group: Sequence[str]) -> DataFrame:
-    """From one scan, a row of lines per product, and a row about each group's invoices."""
+    """From one scan, a row of lines per product, and a row of baskets per group."""
     by_invoice, by_product = [*group, "invoice"], [*group, "stock_code"]
     counts = lines.groupingSets([by_invoice, by_product], *group, "invoice", "stock_code").count()
     return counts.groupBy(*by_product).agg(
-        F.sum("count").alias("n_lines"),
-        F.count("invoice").alias("total_baskets"),
-        F.expr("max(count) FILTER (WHERE invoice IS NOT NULL) AS longest_invoice"),
+        F.sum("count").alias("n_lines"), F.count("invoice").alias("total_baskets")
     )
 
 
 def _eligible_products(
-    tallies: DataFrame,
-    group: Sequence[str],
-    min_support: float,
-    min_baskets: int,
-    baskets_per_shard: int,
+    tallies: DataFrame, group: Sequence[str], min_support: float, min_baskets: int
 ) -> DataFrame:
-    """The products with enough lines to be frequent, with their group's size, threshold and shards.
+    """The products with enough lines to be frequent, with their group's size and threshold.
 
-    Lines are far cheaper to count than baskets and never fewer, so nothing frequent is lost.
+    Lines are far cheaper to count than baskets and never fewer, so nothing frequent is lost. It
+    also bounds a basket's list, by the mean lines per basket divided by ``min_support``.
     """
     support = Fraction(min_support).limit_denominator(10**9)
     supported = f"CAST(total_baskets AS DECIMAL(20, 0)) * {support.numerator}"
     rounded_up = f"({supported} + {support.denominator - 1}) DIV {support.denominator}"
-    by_size = f"ceil(total_baskets / {baskets_per_shard})"
-    groups = (
-        tallies.where("stock_code IS NULL")
-        .selectExpr(*group, "total_baskets", f"greatest({rounded_up}, {min_baskets}) AS min_count")
-        .selectExpr(
-            "*", f"greatest(1, least({by_size}, min_count DIV {_MIN_LOCAL_COUNT})) AS n_shards"
-        )
+    groups = tallies.where("stock_code IS NULL").selectExpr(
+        *group, "total_baskets", f"greatest({rounded_up}, {min_baskets}) AS min_count"
     )
     products = tallies.where("stock_code IS NOT NULL").drop("total_baskets")
     eligible = lookup_join(products, groups, group).where("n_lines >= min_count")
     return materialize(eligible.drop("n_lines"))
 
 
-def basket_bitmaps(rows: pa.Table) -> dict[str, np.ndarray]:
-    """For each product of a shard, one bit per basket: whether its net quantity is positive."""
-    products = rows["stock_code"].combine_chunks().dictionary_encode()
-    invoices = rows["invoice"].combine_chunks().dictionary_encode()
-    bitmaps = np.zeros((len(products.dictionary), len(invoices.dictionary) // 64 + 1), np.uint64)
-    first_bits = products.indices.to_numpy().astype(np.int64) * bitmaps.shape[1] * 64
-    bits, line_bits = np.unique(first_bits + invoices.indices.to_numpy(), return_inverse=True)
-    held = bits[np.bincount(line_bits, rows["quantity"].fill_null(0).to_numpy()) > 0]
-    np.bitwise_or.at(bitmaps.ravel(), held // 64, 1 << (held % 64).astype(np.uint64))
-    return dict(zip(products.dictionary.to_pylist(), bitmaps))
-
-
-def _candidates_in_shard(
-    rows: pa.Table, labels: Sequence[str], max_size: int | None
-) -> Iterator[pa.RecordBatch]:
-    """The sets that reach one shard's part of the threshold, beside its ``labels`` columns."""
-    threshold = -(-rows["min_count"][0].as_py() // rows["n_shards"][0].as_py())
-
-    def extend(prefix: list[str], codes: np.ndarray, bitmaps: np.ndarray) -> Iterator[list[str]]:
-        frequent = np.bitwise_count(bitmaps).sum(axis=1) >= threshold
-        codes, bitmaps = codes[frequent], bitmaps[frequent]
-        for index, code in enumerate(codes):
-            itemset = [*prefix, code]
-            yield itemset
-            if len(itemset) != max_size:
-                later = slice(index + 1, None)
-                yield from extend(itemset, codes[later], bitmaps[later] & bitmaps[index])
-
-    by_product = basket_bitmaps(rows)
-    ordered = sorted(by_product)
-    found = extend([], np.array(ordered, object), np.stack([by_product[code] for code in ordered]))
-    for itemsets in batched(found, _BATCH_ROWS):
-        repeated = rows.select(labels).take(np.zeros(len(itemsets), np.int64))
-        products = pa.array(itemsets, pa.list_(pa.string()))
-        yield from repeated.append_column("products", products).to_batches()
-
-
-def _count_in_shard(rows: pa.Table, candidates: pa.Table) -> pa.Table:
-    """The number of one shard's baskets that hold each candidate."""
-    by_product = basket_bitmaps(rows) if rows.num_rows else {}
-
-    def count(codes: list[str]) -> int:
-        if not by_product.keys() >= set(codes):
-            return 0
-        return int(np.bitwise_count(np.bitwise_and.reduce([by_product[c] for c in codes])).sum())
-
-    counts = pa.array(map(count, candidates["products"].to_pylist()), pa.int64())
-    return candidates.drop_columns("shard").append_column("n_baskets", counts)
-
-
 def with_support(itemsets: DataFrame) -> DataFrame:
     """Present :func:`frequent_itemsets` with each set's size and its share of the baskets."""
     by = [c for c in itemsets.columns if c not in ("products", "n_baskets", "total_baskets")]

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custlens.functions.fractions import fraction_sort_key
+from custlens.operators.baskets import basket_items
 from custlens.operators.joins import lookup_join
 from custlens.operators.ranking import first_rows, with_rank
 from custlens.runtime import materialize
@@ -26,6 +27,8 @@ RULE_COLUMNS = (
     "conviction",
 )
 
+_MASKS_PER_BLOCK = 1024
+
 
 def association_rules(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every split of every frequent set into an antecedent and a consequent, with its measures.
@@ -33,27 +36,35 @@ def association_rules(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     A set of ``k`` products gives ``2**k - 2`` rules; there is no floor on confidence. Conviction
     is null for a rule without exceptions. Reads ``itemsets`` three times.
     """
+    return measure_splits(splits(itemsets), itemsets, by)
+
 
-    def counts_of(side: str) -> DataFrame:
-        return itemsets.selectExpr(*by, f"products AS {side}", f"n_baskets AS n_{side}")
+def splits(itemsets: DataFrame) -> DataFrame:
+    """A row for each ``mask`` that divides a set's ``products`` into two non-empty sides.
 
-    splits = (
+    Masks are dealt out in blocks, so that all tasks share the work on a long set.
+    """
+    last_mask, block = "shiftleft(1L, size(products)) - 2", _MASKS_PER_BLOCK
+    n_tasks = int(itemsets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
         itemsets.where("size(products) > 1")
-        .selectExpr("*", "explode(sequence(1L, shiftleft(1L, size(products)) - 2)) AS mask")
+        .selectExpr("*", f"explode(sequence(1L, {last_mask}, {block})) AS start")
+        .repartition(n_tasks, "products", "start")
+        .selectExpr("*", f"explode(sequence(start, least(start + {block - 1}, {last_mask}))) mask")
         .selectExpr(
-            *by,
+            "*",
             "filter(products, (code, i) -> getbit(mask, i) = 1) AS antecedent",
             "filter(products, (code, i) -> getbit(mask, i) = 0) AS consequent",
-            "n_baskets",
-            "total_baskets",
         )
     )
-    counted = splits.join(counts_of("antecedent"), [*by, "antecedent"])
-    return with_measures(counted.join(counts_of("consequent"), [*by, "consequent"]), by)
 
 
-def with_measures(counted: DataFrame, by: Sequence[str]) -> DataFrame:
+def measure_splits(sides: DataFrame, itemsets: DataFrame, by: Sequence[str]) -> DataFrame:
     """Derive a rule's measures from the baskets that hold it, each side, and anything at all."""
+    counted = sides
+    for side in ("antecedent", "consequent"):
+        counts = itemsets.selectExpr(*by, f"products AS {side}", f"n_baskets AS n_{side}")
+        counted = counted.join(counts, [*by, side])
     return counted.withColumn("total", F.col("total_baskets").cast("double")).selectExpr(
         *by,
         "antecedent",
@@ -77,12 +88,17 @@ def _highest_lift_first() -> Column:
     return fraction_sort_key("n_baskets", "n_antecedent", "n_consequent").desc()
 
 
+def strongest_first() -> list[Column]:
+    """The order of a group's rules by lift and then support, in which many may tie."""
+    return [_highest_lift_first(), F.desc("n_baskets")]
+
+
 def top_rules(rules: DataFrame, count: int = 5, by: Sequence[str] = ()) -> DataFrame:
     """Each group's strongest rules, numbered in ``place``.
 
     Rules are ordered by lift as an exact fraction, then by support, then by their products.
     """
-    order = [_highest_lift_first(), F.desc("n_baskets"), "antecedent", "consequent"]
+    order = [*strongest_first(), "antecedent", "consequent"]
     if not by:
         return first_rows(rules, order, count).select("place", *RULE_COLUMNS)
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
@@ -123,3 +139,23 @@ def next_products(lines: DataFrame, rules: DataFrame, count: int = 3) -> DataFra
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy("strength"))
     placed = candidates.select("customer_id", place.alias("place"), "stock_code", "lift")
     return placed.where(F.col("place") <= count)
+
+
+def next_bestsellers(lines: DataFrame, count: int = 3) -> DataFrame:
+    """Suggest to each customer the ``count`` products in most baskets that they never bought.
+
+    In the list of best sellers, those lie within ``count`` places of its top or of something that
+    the customer owns. So only these are tried, and nobody is paired with the whole range.
+    """
+    sales = basket_items(lines).groupBy("stock_code").count()
+    ranks = with_rank(sales, [F.desc("count"), "stock_code"]).select("stock_code", "rank")
+    purchases = lines.where("customer_id IS NOT NULL").select("customer_id", "stock_code")
+    owned = materialize(
+        lookup_join(purchases, ranks, ["stock_code"])
+        .selectExpr("customer_id", "explode(array(0L, rank)) AS rank")
+        .distinct()
+    )
+    nearby = owned.selectExpr("customer_id", f"explode(sequence(rank + 1, rank + {count})) AS rank")
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("rank"))
+    best = nearby.subtract(owned).withColumn("place", place).where(F.col("place") <= count)
+    return lookup_join(best, ranks, ["rank"]).select("customer_id", "place", "stock_code")

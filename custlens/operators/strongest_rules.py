@@ -1,47 +1,29 @@
-"""The few strongest rules of each group, without listing all the rules of the small groups.
+"""The few strongest rules of each group, without listing the rules within standing orders.
 
-In a small market one standing order is enough to make a long basket frequent, and a frequent set
-of 30 products has 2e14 rules within it. Nearly all of those tie, because a rule's measures depend
-only on which baskets hold each side. A group that fits in one shard is therefore searched by such
-classes of rules, of which only the members that would win the tie are kept. The result is exact.
+One standing order is enough to make a long basket frequent, and a frequent set of 30 products has
+2e14 rules within it. Nearly all of those tie, because a rule's measures depend only on which
+baskets hold each side. So products held by the very same baskets are merged into a bundle, Spark
+mines and ranks the rules between bundles, and only the winners are spelled out in products again.
+The result is exact, and the method is the same for groups of every size.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
-
-from custlens.operators.itemsets import (
-    BASKETS_PER_SHARD,
-    DEFAULT_SUPPORT,
-    basket_bitmaps,
-    mine_shards,
-    shard_baskets,
-)
-from custlens.operators.rules import association_rules, top_rules, with_measures
-from custlens.runtime import materialize
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-Rule = tuple[tuple[str, ...], tuple[str, ...]]
+from custlens.operators.itemsets import DEFAULT_SUPPORT, eligible_items, mine_items
+from custlens.operators.joins import lookup_join
+from custlens.operators.rules import measure_splits, splits, strongest_first, top_rules
+from custlens.runtime import materialize
 
-# Sets of baskets are the bits of an integer. A side without products yet has all bits set.
-_ANY_BASKET = -1
+Bundle = list[str]
 
-_FOUND = pa.schema(
-    {
-        "antecedent": pa.list_(pa.string()),
-        "consequent": pa.list_(pa.string()),
-        "n_baskets": pa.int64(),
-        "n_antecedent": pa.int64(),
-        "n_consequent": pa.int64(),
-    }
-)
+_SIDES = pa.struct({"antecedent": pa.list_(pa.string()), "consequent": pa.list_(pa.string())})
 
 
 def strongest_rules(
@@ -50,65 +32,88 @@ def strongest_rules(
     by: Sequence[str] = (),
     min_support: float = DEFAULT_SUPPORT,
     min_baskets: int = 1,
-    baskets_per_shard: int = BASKETS_PER_SHARD,
 ) -> DataFrame:
-    """What :func:`custlens.operators.rules.top_rules` would pick from all rules of ``lines``."""
-    items = shard_baskets(lines, min_support, by, min_baskets, baskets_per_shard)
-    labels = [*by, "total_baskets"]
-
-    def search(rows: pa.Table) -> pa.Table:
-        bitmaps = basket_bitmaps(rows)
-        holders = {code: int.from_bytes(bitmap.tobytes()) for code, bitmap in bitmaps.items()}
-        (group,) = rows.select(labels).slice(0, 1).to_pylist()
-        best = _best_rules(holders, rows["min_count"][0].as_py(), count)
-        records = [group | dict(zip(_FOUND.names, rule)) for rule in best]
-        return pa.Table.from_pylist(records, pa.schema([*rows.select(labels).schema, *_FOUND]))
-
-    layout = StructType([*items.select(labels).schema, *from_arrow_schema(_FOUND)])
-    small = items.where("n_shards = 1").groupBy("shard", *by).applyInArrow(search, layout)
-    large = materialize(mine_shards(items.where("n_shards > 1"), by))
-    contenders = with_measures(small, by).unionByName(association_rules(large, by))
-    return top_rules(contenders, count, by)
-
-
-def _best_rules(holders: Mapping[str, int], min_count: int, count: int) -> list[tuple]:
-    """One shard's best rules, given the baskets that hold each product."""
-    found = (
-        (*rule, (left & right).bit_count(), left.bit_count(), right.bit_count())
-        for (left, right), members in _rule_classes(holders, min_count, count).items()
-        if _ANY_BASKET not in (left, right)
-        for rule in members
-    )
+    """What :func:`custlens.operators.rules.top_rules` would pick from all rules of ``lines``.
+
+    Reads ``lines`` twice.
+    """
+    items = materialize(eligible_items(lines, min_support, by, min_baskets))
+    bundle_sets = materialize(mine_items(_bundled(items, by), by))
+    rules = measure_splits(_bundle_splits(bundle_sets), bundle_sets, by)
+    # Each rule between bundles stands for at least one between products, and products break ties.
+    standing = F.rank().over(Window.partitionBy(*by).orderBy(*strongest_first()))
+    winners = rules.withColumn("standing", standing).where(F.col("standing") <= count)
+    spelled = winners.withColumn("sides", F.explode_outer(_first_product_rules(count)))
+    return top_rules(spelled.withColumns({s: F.col("sides")[s] for s in _SIDES.names}), count, by)
+
 
-    def weakness(rule: tuple) -> tuple:
-        antecedent, consequent, n_baskets, n_antecedent, n_consequent = rule
-        return Fraction(n_antecedent * n_consequent, n_baskets), -n_baskets, antecedent, consequent
+def _bundled(items: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Basket items whose ``stock_code`` is the list of all products with the same baskets.
 
-    return heapq.nsmallest(count, found, key=weakness)
+    Sets of baskets are compared by their size and a 128-bit signature.
+    """
+    halves = ["first_half", "second_half"]
+    signature = [F.bit_xor(F.xxhash64(F.lit(half), "invoice")).alias(half) for half in halves]
+    bundles = materialize(
+        items.groupBy(*by, "min_count", "stock_code")
+        .agg(F.count("*").alias("n_baskets"), *signature)
+        .where("n_baskets >= min_count")
+        .groupBy(*by, "n_baskets", *halves)
+        .agg(F.sort_array(F.collect_list("stock_code")).alias("bundle"))
+        .selectExpr(*by, "bundle[0] AS stock_code", "bundle")
+    )
+    firsts = lookup_join(items, bundles, [*by, "stock_code"])
+    return firsts.drop("stock_code").withColumnRenamed("bundle", "stock_code")
 
 
-def _rule_classes(
-    holders: Mapping[str, int], min_count: int, count: int
-) -> dict[tuple[int, int], list[Rule]]:
-    """The first ``count`` frequent rules, in order of products, for each pair of basket sets.
+def _bundle_splits(bundle_sets: DataFrame) -> DataFrame:
+    """All splits in which a bundle of several products may also stand on both sides.
 
-    Products are taken from last to first, and each is put in front of either side or left out.
-    That never changes the order of two rules in one class, so the later ones can be forgotten.
+    Such a bundle is listed twice. Of the two ways to put it on both sides, one is left out.
     """
-    by_overlap = defaultdict(dict, {_ANY_BASKET: {(_ANY_BASKET, _ANY_BASKET): [((), ())]}})
-    for code in sorted(holders, reverse=True):
-        held = holders[code]
-        extensible = [
-            rule_class
-            for overlap, classes in by_overlap.items()
-            if (overlap & held).bit_count() >= min_count
-            for rule_class in classes.items()
-        ]
-        for (left, right), members in extensible:
-            classes = by_overlap[left & right & held]
-            for sides, extended in [
-                ((left & held, right), [((code, *a), c) for a, c in members]),
-                ((left, right & held), [(a, (code, *c)) for a, c in members]),
-            ]:
-                classes[sides] = sorted(classes.get(sides, []) + extended)[:count]
-    return {sides: members for classes in by_overlap.values() for sides, members in classes.items()}
+    twice = "flatten(transform(products, bundle -> array_repeat(bundle, least(size(bundle), 2))))"
+    twins = """aggregate(
+        transform(products, (bundle, i) -> IF(bundle = get(products, i + 1), shiftleft(1L, i), 0)),
+        0L, (bits, bit) -> bits | bit)"""
+    doubled = bundle_sets.withColumn("products", F.expr(twice)).withColumn("twins", F.expr(twins))
+    once = splits(doubled).where("twins & ~mask & shiftright(mask, 1) = 0")
+    return once.withColumns({side: F.array_distinct(side) for side in _SIDES.names})
+
+
+def _first_product_rules(count: int) -> Column:
+    """The first ``count`` rules, in order of products, for which a rule between bundles stands."""
+
+    def spell_out(antecedents: pa.Array, consequents: pa.Array) -> pa.Array:
+        rules = map(_product_rules, antecedents.to_pylist(), consequents.to_pylist())
+        return pa.array([list(islice(found, count)) for found in rules], pa.list_(_SIDES))
+
+    returns = "array<struct<antecedent:array<string>,consequent:array<string>>>"
+    return F.arrow_udf(spell_out, returns)("antecedent", "consequent")
+
+
+def _product_rules(left: list[Bundle], right: list[Bundle]) -> Iterator[tuple[list, list]]:
+    for antecedent in _selections(left, [len(bundle) - (bundle in right) for bundle in left]):
+        unused = [sorted(set(bundle).difference(antecedent)) for bundle in right]
+        for consequent in _selections(unused, [len(bundle) for bundle in unused]):
+            yield antecedent, consequent
+
+
+def _selections(bundles: list[Bundle], most: list[int]) -> Iterator[list[str]]:
+    """In ascending order, the sorted lists with from one to ``most`` products of each bundle."""
+    codes = sorted((code, number) for number, bundle in enumerate(bundles) for code in bundle)
+    last_place = {number: place for place, (_, number) in enumerate(codes)}
+    chosen, taken, place = [], [0] * len(bundles), 0
+    while True:
+        # Going past the last product of a bundle that is still missing would lead nowhere.
+        missing = (last_place[number] for number, n in enumerate(taken) if n == 0)
+        if place > min(missing, default=len(codes) - 1):
+            if not chosen:
+                return
+            place = chosen.pop()
+            taken[codes[place][1]] -= 1
+        elif taken[number := codes[place][1]] < most[number]:
+            chosen.append(place)
+            taken[number] += 1
+            if all(taken):
+                yield [codes[each][0] for each in chosen]
+        place += 1

@@ -2,12 +2,14 @@ from __future__ import annotations
 
 import random
 from fractions import Fraction
+from itertools import product
 
+import numpy as np
 import pytest
 
 from custlens.operators import baskets, rules
 from custlens.operators.cleaning import BASIC, clean_lines
-from custlens.operators.itemsets import frequent_itemsets, shard_baskets
+from custlens.operators.itemsets import count_itemsets, eligible_items, frequent_itemsets
 from custlens.operators.joins import BROADCAST_SETTING
 from custlens.operators.strongest_rules import strongest_rules
 from custlens.plans.basket_rules import mine_rules
@@ -50,11 +52,11 @@ def test_a_set_in_exactly_the_minimum_share_of_baskets_is_frequent(spark):
 
 
 @pytest.mark.parametrize("n_copies", [1, 30_000], ids=["short invoices", "a very long invoice"])
-def test_mining_nets_returns_and_merges_a_long_invoice_before_sharding(spark, n_copies):
+def test_mining_nets_returns_and_merges_the_lines_of_a_long_invoice(spark, n_copies):
     returns = [line(stock_code="B", quantity=-1.0), line(stock_code="C", quantity=None)]
     lines = make_lines(spark, basket_lines(["AB", "AB"]) + returns + [line()] * n_copies)
     assert counts(frequent_itemsets(lines)) == {("A",): 2, ("B",): 1, ("A", "B"): 1}
-    assert shard_baskets(lines, 0.01, (), 1, 1000).count() < 10
+    assert eligible_items(lines, 0.01, (), 1).count() < 10
 
 
 def test_repeated_lines_do_not_make_a_product_frequent(spark):
@@ -63,7 +65,7 @@ def test_repeated_lines_do_not_make_a_product_frequent(spark):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
-def test_sharded_mining_finds_exactly_what_enumeration_finds(spark, configure, broadcast_bytes):
+def test_mining_finds_exactly_what_enumeration_finds(spark, configure, broadcast_bytes):
     configure(BROADCAST_SETTING, broadcast_bytes)
     chance = random.Random(0)
     markets = {
@@ -73,7 +75,7 @@ def test_sharded_mining_finds_exactly_what_enumeration_finds(spark, configure, b
         for country, n in [("large", 6000), ("medium", 1800), ("tiny", 3)]
     }
     lines = [each for name in markets for each in basket_lines(markets[name], country=name)]
-    found = frequent_itemsets(make_lines(spark, lines), 0.03, ["country"], baskets_per_shard=500)
+    found = frequent_itemsets(make_lines(spark, lines), 0.03, ["country"])
     assert {(r.country, tuple(r.products)): r[2:] for r in found.collect()} == {
         (country, codes): (n, len(contents))
         for country, contents in markets.items()
@@ -119,7 +121,7 @@ def test_the_strongest_rules_are_the_first_of_all_rules_in_markets_of_any_size(s
         for index, size in enumerate([*range(1, 30), 200, 1500])
     }
     lines = [each for name in markets for each in basket_lines(markets[name], country=name)]
-    found = strongest_rules(make_lines(spark, lines), 7, ["country"], 0.1, baskets_per_shard=500)
+    found = strongest_rules(make_lines(spark, lines), 7, ["country"], 0.1)
     assert rows(found, "country", "place", "antecedent", "consequent", "n_baskets") == sorted(
         (name, place, *rule)
         for name, contents in markets.items()
@@ -136,6 +138,82 @@ def test_a_long_standing_order_does_not_swamp_a_small_market(spark):
     ]
 
 
+@pytest.mark.parametrize("n_baskets", [20_000, 20_001, 30_000])
+def test_a_standing_order_is_no_harder_in_a_large_market(spark, n_baskets):
+    order = "transform(sequence(10, 27), n -> 'P' || n)"
+    lines = spark.range(n_baskets).selectExpr(
+        "string(id) AS invoice",
+        f"explode(IF(id < 300, {order}, array(hex(id)))) AS stock_code",
+        "1D AS quantity",
+    )
+    assert rows(strongest_rules(lines, 2), "antecedent", "consequent", "lift") == [
+        (["P10"], ["P11"], n_baskets / 300),
+        (["P10"], ["P11", "P12"], n_baskets / 300),
+    ]
+
+
+def test_rules_within_and_between_interleaved_bundles_keep_their_order(spark):
+    chance, markets = random.Random(2), {}
+    for name in map(str, range(40)):
+        codes = chance.sample("abcdefg", 7)
+        bundles = [codes[:3], codes[3:5], codes[5:6], codes[6:]]
+        markets[name] = [sum(chance.sample(bundles, chance.randint(1, 4)), []) for _ in range(5)]
+    lines = [each for name in markets for each in basket_lines(markets[name], country=name)]
+    found = strongest_rules(make_lines(spark, lines), 60, ["country"], 0.2)
+    assert rows(found, "country", "place", "antecedent", "consequent", "n_baskets") == sorted(
+        (name, place, *rule)
+        for name, contents in markets.items()
+        for place, rule in enumerate(brute_force.ranked_rules(contents, Fraction(1, 5))[:60], 1)
+    )
+
+
+def test_half_a_million_rules_of_a_loose_bundle_are_ranked_by_spark(spark):
+    held, codes = np.random.default_rng(0).random((2000, 12)) < 0.9, np.array(list("abcdefghijkl"))
+    contents = [codes[row].tolist() for row in held] + [[f"x{n}"] for n in range(18_000)]
+    holders = {
+        subset: int(held[:, np.isin(codes, subset)].all(axis=1).sum())
+        for subset in brute_force.subsets(codes.tolist())
+    }
+
+    def weakness(sides):
+        left, right = (tuple(c for c, s in zip("abcdefghijkl", sides) if s == n) for n in (1, 2))
+        if not left or not right:
+            return (2000,)
+        both = holders[tuple(sorted(left + right))]
+        return holders[left] * holders[right] / both, -both, list(left), list(right)
+
+    found = strongest_rules(make_lines(spark, basket_lines(contents)), 1)
+    best = min(map(weakness, product(range(3), repeat=12)))
+    assert rows(found, "antecedent", "consequent") == [best[2:]]
+
+
+def test_codes_that_cannot_be_null_are_mined_too(spark):
+    lines = spark.range(6).selectExpr(
+        "string(id DIV 2) AS invoice", "string(id & 1) AS stock_code", "1D AS quantity"
+    )
+    assert not lines.schema["stock_code"].nullable
+    assert counts(frequent_itemsets(lines)) == {("0",): 3, ("1",): 3, ("0", "1"): 3}
+    assert rows(strongest_rules(lines, 1), "antecedent", "consequent") == [(["0"], ["1"])]
+
+
+def test_sets_found_in_some_baskets_are_counted_in_others(spark):
+    found = frequent_itemsets(make_lines(spark, basket_lines(["ABC"])))
+    recounted = counts(count_itemsets(make_lines(spark, basket_lines(["ABB", "ABX", "BC"])), found))
+    by_name = {"".join(codes): n for codes, n in recounted.items()}
+    assert by_name == {"A": 2, "B": 3, "C": 1, "AB": 2, "AC": 0, "BC": 1, "ABC": 0}
+
+
+def test_best_sellers_are_offered_around_what_a_customer_owns(spark):
+    owned = {1: "ABCDEF", 2: "ABD", 3: "AC", 4: "F"}
+    lines = [line(invoice=str(k), stock_code=c, customer_id=k) for k in owned for c in owned[k]]
+    offers = rows(rules.next_bestsellers(make_lines(spark, lines)))
+    assert offers == [
+        (key, place, code)
+        for key, codes in {2: "CFE", 3: "BDF", 4: "ABC"}.items()
+        for place, code in enumerate(codes, 1)
+    ]
+
+
 def test_offers_combine_a_customers_invoices_and_skip_what_they_own(spark, shop_rules):
     owned = {1: "ABD", 2: "AD", 3: "B", 4: "X"}
     lines = [each for key in owned for each in basket_lines(owned[key], customer_id=key)]
