@@ -4,12 +4,15 @@ Plain Parquet has no merge, and rewriting a table in place loses it if the job s
 every update goes to a numbered folder of its own, and counts only once Spark has marked that
 folder complete. Most folders hold just the changed rows, which makes an update as cheap as it is
 small. Now and then one holds the whole table, and from then on the folders before it are not read.
+
+Folders are shelved by the leading digits of their numbers, and a label has a small index of its
+own, so finding the current state or a label never lists the whole history.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -17,10 +20,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from custlens.sources.filesystem import child, is_complete, list_names
+from custlens.sources.filesystem import child, create_marker, is_complete, list_names
 from custlens.sources.outputs import write_table
 
 _FOLDER_NAME = re.compile(r"(\d{10})-(full|changes)-?(.*)")
+_LABEL = re.compile(r"\w[\w.-]*")
 
 
 class Version(NamedTuple):
@@ -35,6 +39,17 @@ class Version(NamedTuple):
         kind = "full" if self.is_full else "changes"
         return "-".join(filter(None, [f"{self.number:010}", kind, self.label]))
 
+    @property
+    def shelf(self) -> str:
+        """The folder that this update shares with up to 99 others."""
+        return f"{self.folder_name[:5]}/{self.folder_name[5:8]}"
+
+    @classmethod
+    def named(cls, folder_names: Sequence[str]) -> list[Version]:
+        """The updates among some folder names."""
+        matches = map(_FOLDER_NAME.fullmatch, folder_names)
+        return [cls(int(m[1]), m[2] == "full", m[3]) for m in matches if m]
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -47,11 +62,12 @@ class VersionedTable:
 
     def versions(self) -> list[Version]:
         """All complete updates, oldest first."""
-        return [version for version in self._attempts() if self._is_complete(version)]
+        return sorted(filter(self._is_complete, self._newest_first(self.path)))
 
     def includes(self, label: str) -> bool:
         """Whether an update with this label is complete."""
-        return any(self._is_complete(v) for v in self._attempts() if v.label == label)
+        attempts = Version.named(list_names(self.spark, self._label_index(label)))
+        return any(map(self._is_complete, attempts))
 
     def next_number(self) -> int:
         """The number after that of the last complete update."""
@@ -99,8 +115,10 @@ class VersionedTable:
         if self._is_complete(version):
             # A replayed micro-batch must still be computed, for its stream to save its state.
             rows.write.format("noop").mode("append").save()
-        else:
-            write_table(rows, self.path, version.folder_name)
+            return
+        if version.label:
+            create_marker(self.spark, child(self._label_index(version.label), version.folder_name))
+        write_table(rows, child(self.path, version.shelf), version.folder_name)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
@@ -109,19 +127,27 @@ class VersionedTable:
     def _current(self, before: int | None) -> list[Version]:
         """The complete updates that make up the table, from the newest back to a full one."""
         current = []
-        for version in reversed(self._attempts()):
+        for version in self._newest_first(self.path):
             if (before is None or version.number < before) and self._is_complete(version):
                 current.append(version)
                 if version.is_full:
                     break
         return current
 
-    def _attempts(self) -> list[Version]:
-        matches = map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.path))
-        return [Version(int(m[1]), m[2] == "full", m[3]) for m in matches if m]
+    def _newest_first(self, folder: str) -> Iterator[Version]:
+        """All updates, complete or not. An older shelf is listed only when it is reached."""
+        names = list_names(self.spark, folder)[::-1]
+        yield from Version.named(names)
+        for shelf in filter(str.isdigit, names):
+            yield from self._newest_first(child(folder, shelf))
+
+    def _label_index(self, label: str) -> str:
+        if not _LABEL.fullmatch(label):
+            raise ValueError(f"An update cannot be called {label!r}")
+        return child(self.path, "_labels", label)
 
     def _is_complete(self, version: Version) -> bool:
         return is_complete(self.spark, self._folder(version))
 
     def _folder(self, version: Version) -> str:
-        return child(self.path, version.folder_name)
+        return child(self.path, version.shelf, version.folder_name)
