@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date, datetime
-from decimal import Decimal
-from itertools import pairwise
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import DateType, FractionalType, IntegralType, StructType, TimestampNTZType
 
 from custlens.schemas import INVOICE_LINES, require_schema
+from custlens.sources.portions import even_portions
 
-Bound = int | float | Decimal | date | datetime
+# The types of column by which a result can be divided, in order of preference.
+_KEY_TYPES = (TimestampNTZType, DateType, IntegralType, FractionalType)
 
 
 @dataclass(frozen=True)
@@ -27,37 +28,44 @@ class Database:
     max_connections: int = 8
 
     def read_query(
-        self, spark: SparkSession, query: str, divide_by: str, portions: int | None = None
+        self,
+        spark: SparkSession,
+        query: str,
+        divide_by: str | Sequence[str] = (),
+        portions: int | None = None,
+        schema: StructType | None = None,
     ) -> DataFrame:
-        """Run ``query`` in the database and read its result in parallel portions.
+        """Run ``query`` in the database and read its result in parallel portions of even size.
 
-        ``divide_by`` is a number, date or time column of the result, or an expression over its
-        columns, in that database's SQL. Portions are equal ranges of it, so where one value
-        dominates, prefer a row id or a hash. Together they hold every row once, nulls included.
+        ``divide_by`` names number, date or time columns of the result, or expressions over its
+        columns, in that database's SQL. Later ones divide the rows that tie in earlier ones. By
+        default all such columns serve, times first; an indexed unique one spares the database most
+        work. Every row is read once, nulls included. A given ``schema`` is checked beforehand.
         """
-        selected = f"({query}) selected"
-        low, high = self.read_row(
-            spark, f"SELECT MIN({divide_by}) AS lo, MAX({divide_by}) AS hi FROM {selected}"
-        )
-        predicates = _portion_predicates(divide_by, low, high, portions or self.max_connections)
-        return spark.read.jdbc(
-            self.url, selected, predicates=predicates, properties=self._settings()
-        ).coalesce(self.max_connections)
+        selected, settings = f"({query}) selected", self._settings()
+        layout = spark.read.jdbc(self.url, selected, properties=settings)
+        if schema is not None:
+            require_schema(layout, schema)
+        keys = [divide_by] if isinstance(divide_by, str) else divide_by or self._keys(layout)
+        fetch = partial(self.read_rows, spark)
+        predicates = even_portions(fetch, selected, keys, portions or self.max_connections)
+        rows = spark.read.jdbc(self.url, selected, predicates=predicates, properties=settings)
+        rows = rows.coalesce(self.max_connections)
+        return rows if schema is None else require_schema(rows, schema)
 
     def read_lines(
         self,
         spark: SparkSession,
         query: str,
-        divide_by: str = "invoice_ts",
+        divide_by: str | Sequence[str] = (),
         portions: int | None = None,
     ) -> DataFrame:
         """Like :meth:`read_query`, checking that the result is a table of invoice lines."""
-        return require_schema(self.read_query(spark, query, divide_by, portions), INVOICE_LINES)
+        return self.read_query(spark, query, divide_by, portions, INVOICE_LINES)
 
-    def read_row(self, spark: SparkSession, query: str) -> Row:
-        """Run a query that returns exactly one row."""
-        (row,) = spark.read.jdbc(self.url, f"({query}) one", properties=self._settings()).collect()
-        return row
+    def read_rows(self, spark: SparkSession, query: str) -> list[Row]:
+        """Run a query that returns only a few rows."""
+        return spark.read.jdbc(self.url, f"({query}) few", properties=self._settings()).collect()
 
     def overwrite(self, rows: DataFrame, name: str) -> None:
         """Drop any table ``name``, whatever its columns, and create it again from ``rows``."""
@@ -69,6 +77,10 @@ class Database:
         mark = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
         return f"{mark}{column}{mark}"
 
+    def _keys(self, layout: DataFrame) -> list[str]:
+        usable = [f for kind in _KEY_TYPES for f in layout.schema if isinstance(f.dataType, kind)]
+        return [self.quoted(column.name) for column in usable]
+
     def _settings(self) -> dict[str, str]:
         defaults = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
         return {**defaults, **self.options}
@@ -90,33 +102,8 @@ class DatabaseTable:
         spark, expected = rows.sparkSession, rows.count()
         for _ in range(attempts):
             self.database.overwrite(rows, self.name)
-            (stored,) = self.database.read_row(spark, f"SELECT COUNT(*) AS n FROM {self.name}")
+            ((stored,),) = self.database.read_rows(spark, f"SELECT COUNT(*) AS n FROM {self.name}")
             if stored == expected:
                 query = f"SELECT * FROM {self.name}"
                 return self.database.read_query(spark, query, self.database.quoted(key))
         raise RuntimeError(f"Table {self.name} holds {stored} rows instead of {expected}")
-
-
-def _portion_predicates(
-    column: str, low: Bound | None, high: Bound | None, portions: int
-) -> list[str]:
-    """Conditions of which each row meets one. The outer ranges are open, for rows added since."""
-    if low is None or low == high or portions < 2:
-        return ["1 = 1"]
-    cuts = sorted({low + (high - low) * step // portions for step in range(1, portions)})
-    bounds = [_sql_literal(cut) for cut in cuts]
-    return [
-        f"{column} IS NULL",
-        f"{column} < {bounds[0]}",
-        *[f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(bounds)],
-        f"{column} >= {bounds[-1]}",
-    ]
-
-
-def _sql_literal(value: Bound) -> str:
-    """Dates and times use JDBC's escape syntax, which every database understands."""
-    if isinstance(value, datetime):
-        return f"{{ts '{value.isoformat(' ', 'seconds')}'}}"
-    if isinstance(value, date):
-        return f"{{d '{value.isoformat()}'}}"
-    return str(value)
