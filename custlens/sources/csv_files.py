@@ -1,8 +1,9 @@
-"""Headed CSV files read against a declared schema, with malformed lines kept apart.
+"""CSV files of one record per line, in a fixed column order, with malformed lines kept apart.
 
 Spark's CSV reader fills in what it can of a malformed line, judges a line by the columns a query
 happens to use, and drops blank-looking lines silently. Here a line is either wholly good or
-reported as it was written. Fields may be quoted but do not span lines.
+reported as it was written. Fields may be quoted but do not span lines, so that many tasks can
+share a large file. :mod:`custlens.sources.headed_csv` reads files that need more freedom.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from pyspark.sql.types import DataType, StructType
 
 from custlens.functions import parsing
 from custlens.schemas import TEXT_FILES, require_schema
+from custlens.sources.filesystem import decoded_path, relative_name
 
-_FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
+FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def lines_in_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,12 +28,11 @@ def lines_in_folder(spark: SparkSession, folder: str) -> DataFrame:
         "monotonically_increasing_id() AS position",
     )
     first_in_split = F.min("position").over(Window.partitionBy("path", "split_start"))
-    # Paths are percent-encoded, but unlike in a form, a plus in them is no space.
-    file_name = "url_decode(replace(substring_index(path, '/', -1), '+', '%2B'))"
+    file_name = relative_name(spark, folder, decoded_path("path"))
     return (
         lines.withColumn("first_position", first_in_split)
         .where("split_start > 0 OR position > first_position")
-        .selectExpr(f"{file_name} AS file_name", "line")
+        .select(file_name.alias("file_name"), "line")
     )
 
 
@@ -49,13 +50,13 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
     An empty field is null and still good.
     """
-    shape = parsing.anchored(",".join([_FIELD] * len(schema)))
+    shape = parsing.anchored(",".join([FIELD] * len(schema)))
     texts = {
-        f"_text_{index}": _unquote(F.regexp_extract("line", shape, index + 1))
+        f"_text_{index}": unquote(F.regexp_extract("line", shape, index + 1))
         for index in range(len(schema))
     }
     values = {
-        f"_value_{index}": _parse(F.col(text), field.dataType)
+        f"_value_{index}": parse_field(F.col(text), field.dataType)
         for index, (text, field) in enumerate(zip(texts, schema))
     }
     readable = " AND ".join(f"({t} = '' OR {v} IS NOT NULL)" for t, v in zip(texts, values))
@@ -83,11 +84,13 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("bad_line IS NOT NULL").select("file_name", "bad_line")
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The text of a ``FIELD``."""
     return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
 
 
-def _parse(text: Column, data_type: DataType) -> Column:
+def parse_field(text: Column, data_type: DataType) -> Column:
+    """Read a field strictly as the given type; null if it is empty or has another form."""
     match name := data_type.simpleString():
         case "string":
             return F.nullif(text, F.lit(""))

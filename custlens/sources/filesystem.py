@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -39,6 +42,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in store.listStatus(location))
 
 
+def decoded_path(column: str) -> Column:
+    """Read a path in ``_metadata``. It is percent-encoded, but a plus in it is no space."""
+    return F.url_decode(F.replace(column, F.lit("+"), F.lit("%2B")))
+
+
+def relative_name(spark: SparkSession, source: str, path: Column) -> Column:
+    """Name a file by its ``path`` below the folder, or the fixed start of the pattern, ``source``.
+
+    Files of one name in different folders thus stay apart.
+    """
+    store, location = _locate(spark, source)
+    fixed = re.sub(r"[^/]*[*?\[{].*", "", store.makeQualified(location).toString())
+    depth = len(re.findall("[^/]+", fixed))
+    return F.regexp_replace(path, f"^(?:[^/]+/+){{0,{depth}}}", "")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it is already there."""
     store, location = _locate(spark, path)

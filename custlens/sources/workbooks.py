@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from custlens.schemas import BINARY_FILES, INVOICE_LINES, require_schema
+from custlens.sources.filesystem import relative_name
 from custlens.sources.sheets import SheetError, Workbook
 
 # A sheet's headers in the shop's two layouts, in the order of the invoice line's columns.
@@ -71,7 +72,8 @@ def workbook_files(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     if isinstance(source, DataFrame):
         return require_schema(source, BINARY_FILES)
     files = spark.read.format("binaryFile").option("pathGlobFilter", _EXTENSION).load(source)
-    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content AS file_bytes")
+    file_name = relative_name(spark, source, files.path)
+    return files.select(file_name, "content").toDF(*BINARY_FILES.names)
 
 
 def read_sheets(
