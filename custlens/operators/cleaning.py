@@ -75,16 +75,23 @@ class Limits(NamedTuple):
     up_limit: float | None = None
 
 
-def clean_lines(lines: DataFrame, recipe: Recipe = CAPPED) -> DataFrame:
+def clean_lines(
+    lines: DataFrame, recipe: Recipe = CAPPED, limits: Mapping[str, Limits] | None = None
+) -> DataFrame:
     """Keep the lines that ``recipe`` accepts, cap them if it says so, and add ``line_total``.
 
-    Repeated lines stay, prices of any sign stay, and NaN counts as missing. Caps are measured on
-    the accepted lines, which costs one extra scan.
+    Repeated lines stay, prices of any sign stay, and NaN counts as missing. Unless their ``limits``
+    are given, caps are measured on the accepted lines, which costs one extra scan.
     """
     kept = _without_nan(require_schema(lines, INVOICE_LINES).where(recipe.accepts()))
     if recipe.cap:
-        kept = cap_outliers(kept, CAPPED_COLUMNS)
-    return kept.withColumn("line_total", rounded_product("quantity", "price"))
+        kept = with_caps(kept, limits or outlier_limits(kept, CAPPED_COLUMNS))
+    return with_line_total(kept)
+
+
+def with_line_total(lines: DataFrame) -> DataFrame:
+    """Add quantity times price."""
+    return lines.withColumn("line_total", rounded_product("quantity", "price"))
 
 
 def with_status(lines: DataFrame, recipe: Recipe = BASIC) -> DataFrame:
@@ -100,10 +107,11 @@ def _without_nan(lines: DataFrame) -> DataFrame:
 
 def outlier_limits(df: DataFrame, columns: Sequence[str]) -> dict[str, Limits]:
     """Measure the exact outlier limits of several columns in one scan."""
-    return _limits(materialize(value_frequencies(df, columns)), columns)
+    return limits_from_frequencies(materialize(value_frequencies(df, columns)), columns)
 
 
-def _limits(frequencies: DataFrame, columns: Sequence[str]) -> dict[str, Limits]:
+def limits_from_frequencies(frequencies: DataFrame, columns: Sequence[str]) -> dict[str, Limits]:
+    """The same from values that are already counted. Reads ``frequencies`` several times."""
     limits = dict.fromkeys(columns, Limits())
     for name, statistics in weighted_order_statistics(frequencies, [LOW_SHARE, HIGH_SHARE]).items():
         low, high = statistics.percentile(LOW_SHARE), statistics.percentile(HIGH_SHARE)
@@ -115,8 +123,12 @@ def _limits(frequencies: DataFrame, columns: Sequence[str]) -> dict[str, Limits]
 
 def cap_outliers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Lower values above their column's upper limit to it. Low values and nulls are left alone."""
-    limits = outlier_limits(df, columns)
-    return df.withColumns({name: _capped(name, limits[name]) for name in columns})
+    return with_caps(df, outlier_limits(df, columns))
+
+
+def with_caps(df: DataFrame, limits: Mapping[str, Limits]) -> DataFrame:
+    """Like :func:`cap_outliers`, with limits that are already known."""
+    return df.withColumns({name: _capped(name, limits[name]) for name in limits})
 
 
 def _capped(column: str, limits: Limits) -> Column:
@@ -141,7 +153,7 @@ def outlier_report(df: DataFrame, columns: Sequence[str] = CAPPED_COLUMNS) -> Da
             count(F.col("value") > F.lit(limits.up_limit)).alias("n_above"),
         )
 
-    rows = [row(name, limits) for name, limits in _limits(frequencies, columns).items()]
+    rows = [row(*entry) for entry in limits_from_frequencies(frequencies, columns).items()]
     return frequencies.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 

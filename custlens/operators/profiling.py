@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from fractions import Fraction
 from itertools import batched
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from custlens.functions.money import DECIMALS
 from custlens.operators.joins import lookup_join
 from custlens.operators.quantiles import (
     grouped_quantiles,
@@ -26,6 +27,9 @@ DESCRIBE_PERCENTILES = (5, 10, 25, 50, 75, 90, 95, 99)
 WHISKER_REACH = 1.5
 NORMAL_95 = 1.96
 
+QUARTILE_COLUMNS = ("q1", "median", "q3")
+WHISKER_COLUMNS = ("whisker_low", "whisker_high", "n_outliers")
+
 _FLAGS_PER_MASK = 16
 
 
@@ -50,26 +54,33 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 
 def profile_table(df: DataFrame) -> DataFrame:
-    """Like :func:`null_counts`, with six exact percentiles of each numeric column, in one scan.
+    """Like :func:`null_counts`, with six exact percentiles of each numeric column, in one scan."""
+    masks = null_masks(df)
+    frequencies = value_frequencies(df.withColumns(masks), [*numeric_columns(df), *masks])
+    return profile_from_frequencies(df, materialize(frequencies))
 
-    To share the scan, each row's null flags are packed into the bits of a few extra numbers, and
-    the frequencies of those are counted along with the real ones.
-    """
-    columns = numeric_columns(df)
-    masks, nulls = {}, []
-    for index, names in enumerate(batched(df.columns, _FLAGS_PER_MASK)):
-        flags = (f"shiftleft(int(`{name}` IS NULL), {bit})" for bit, name in enumerate(names))
-        masks[f"_nulls_{index}"] = F.expr(" + ".join(flags))
-        nulls += [
-            f"sum(IF(measure = '_nulls_{index}', weight * getbit(int(value), {bit}), 0))"
-            for bit in range(len(names))
-        ]
-    frequencies = materialize(value_frequencies(df.withColumns(masks), [*columns, *masks]))
+
+def null_masks(df: DataFrame) -> dict[str, Column]:
+    """Each row's null flags as the bits of a few numbers, to be counted along with real ones."""
+    return {
+        f"_nulls_{index}": F.expr(
+            " + ".join(f"shiftleft(int(`{name}` IS NULL), {bit})" for bit, name in enumerate(names))
+        )
+        for index, names in enumerate(batched(df.columns, _FLAGS_PER_MASK))
+    }
+
+
+def profile_from_frequencies(df: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Profile ``df`` from the counted values of its numbers and :func:`null_masks`, unread."""
+    nulls = [
+        f"sum(IF(measure = '_nulls_{index}', weight * getbit(int(value), {bit}), 0))"
+        for index, bit in (divmod(place, _FLAGS_PER_MASK) for place in range(len(df.columns)))
+    ]
     counts = frequencies.selectExpr("sum(IF(measure = '_nulls_0', weight, 0))", *nulls).first()
     n_rows, *n_nulls = (count or 0 for count in counts)
 
     shares = [percent(number) for number in PROFILE_PERCENTILES.values()]
-    numbers = frequencies.where(F.col("measure").isin(columns))
+    numbers = frequencies.where(F.col("measure").isin(numeric_columns(df)))
     found = weighted_order_statistics(numbers, shares)
     return local_table(
         df.sparkSession,
@@ -131,11 +142,14 @@ def value_counts(df: DataFrame, columns: Sequence[str], weight: str | None = Non
     return with_group_rank(counts, ["attribute"], [F.desc("n"), F.asc("value")], "place")
 
 
-def histogram(df: DataFrame, column: str, bin_counts: Sequence[int] = (10,)) -> DataFrame:
+def histogram(
+    df: DataFrame, column: str, bin_counts: Sequence[int] = (10,), decimals: int | None = None
+) -> DataFrame:
     """Rows (``n``) in equal-width bins between the column's extremes, for each number of bins.
 
     A bin holds its lower edge, and the last one its upper edge too. Empty bins are listed. If all
-    values are equal, the range reaches 0.5 to either side. Reads ``df`` twice.
+    values are equal, the range reaches 0.5 to either side. With ``decimals``, values and edges are
+    rounded to so many before they are compared. Reads ``df`` twice.
     """
     values = stack_values(df, [column]).select("value")
     low, high = values.select(F.min("value"), F.max("value")).first()
@@ -153,13 +167,19 @@ def histogram(df: DataFrame, column: str, bin_counts: Sequence[int] = (10,)) ->
         [(n, step + 1, edge(step, n), edge(step + 1, n)) for n in bin_counts for step in range(n)],
         layout,
     )
-    value, n_bins = F.col("value"), F.col("n_bins")
-    # Comparing with the nearest edge, computed as above, keeps counts true to the listed edges.
-    nearest = F.rint((value - low) / (high - low) * n_bins)
-    reached = (value >= nearest * (high - low) / n_bins + low).cast("int")
+
+    def compared(number: Column) -> Column:
+        return number if decimals is None else F.round(number, decimals)
+
+    def bin_among(n_bins: int) -> Column:
+        edges = F.array(*[compared(F.lit(edge(step, n_bins))) for step in range(n_bins)])
+        reached = F.size(F.filter(edges, lambda lower_edge: lower_edge <= F.col("value")))
+        return F.struct(F.lit(n_bins).alias("n_bins"), reached.alias("bin"))
+
     counts = (
-        values.withColumn("n_bins", F.explode(F.lit(list(bin_counts))))
-        .groupBy("n_bins", F.least(nearest.cast("int") + reached, n_bins).alias("bin"))
+        values.select(compared(F.col("value")).alias("value"))
+        .select(F.inline(F.array(*map(bin_among, bin_counts))))
+        .groupBy("n_bins", "bin")
         .agg(F.count("*").alias("n"))
     )
     return bins.join(counts, ["n_bins", "bin"], "left").fillna({"n": 0})
@@ -167,8 +187,7 @@ def histogram(df: DataFrame, column: str, bin_counts: Sequence[int] = (10,)) ->
 
 def mean_intervals(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Each group's mean of each ``measure``, with a 95% interval by the normal approximation."""
-    margin = F.col("std") * NORMAL_95 / F.sqrt("n")
-    return (
+    return _with_interval(
         stack_values(df.dropna(subset=list(by)), columns, by)
         .groupBy(*by, "measure")
         .agg(
@@ -176,35 +195,77 @@ def mean_intervals(df: DataFrame, by: Sequence[str], columns: Sequence[str]) ->
             F.avg("value").alias("mean"),
             F.stddev_samp("value").alias("std"),
         )
-        .withColumns({"ci_low": F.col("mean") - margin, "ci_high": F.col("mean") + margin})
     )
 
 
+def _with_interval(means: DataFrame) -> DataFrame:
+    margin = F.col("std") * NORMAL_95 / F.sqrt("n")
+    return means.withColumns({"ci_low": F.col("mean") - margin, "ci_high": F.col("mean") + margin})
+
+
+def exact_fences(q1: Column, q3: Column) -> tuple[Column, Column]:
+    """The bounds 1.5 interquartile ranges beyond the quartiles."""
+    reach = (q3 - q1) * WHISKER_REACH
+    return q1 - reach, q3 + reach
+
+
+def tolerant_fences(q1: Column, q3: Column) -> tuple[Column, Column]:
+    """The same, widened by floating-point error so that an amount on a fence stays inside."""
+    (low, high), slack = exact_fences(q1, q3), (F.abs(q1) + F.abs(q3)) * 1e-14
+    return low - slack, high + slack
+
+
+def rounded_fences(q1: Column, q3: Column) -> tuple[Column, Column]:
+    """The same, rounded like money and like the outlier limits."""
+    low, high = exact_fences(q1, q3)
+    return F.round(low, DECIMALS), F.round(high, DECIMALS)
+
+
 def box_stats(
     df: DataFrame, by: Sequence[str], columns: Sequence[str], weight: str | None = None
 ) -> DataFrame:
-    """Exact quartiles, whiskers and the number of outliers for each group and ``measure``.
+    """The figures of :func:`spread_stats` that a box plot shows."""
+    figures = spread_stats(df, by, columns, weight)
+    return figures.select(*by, "measure", "n", *QUARTILE_COLUMNS, *WHISKER_COLUMNS)
+
+
+def spread_stats(
+    df: DataFrame,
+    by: Sequence[str],
+    columns: Sequence[str],
+    weight: str | None = None,
+    fences: Callable[[Column, Column], tuple[Column, Column]] = tolerant_fences,
+) -> DataFrame:
+    """For each group and ``measure``: mean and interval, extremes, exact quartiles and whiskers.
 
-    Whiskers are the furthest values within 1.5 interquartile ranges of the quartiles. A row counts
-    ``weight`` times, if that column is named.
+    Whiskers are the furthest values within the ``fences``, and values beyond those are outliers. A
+    row counts ``weight`` times, if that column is named.
     """
     keys = [*by, "measure"]
     frequencies = materialize(value_frequencies(df.dropna(subset=list(by)), columns, by, weight))
-    shares = {"q1": Fraction(1, 4), "median": Fraction(1, 2), "q3": Fraction(3, 4)}
-    quartiles = materialize(grouped_quantiles(frequencies, keys, shares))
-    inside = _within_fences(F.col("value"), F.col("q1"), F.col("q3"))
-    return (
+    shares = {name: Fraction(step, 4) for step, name in enumerate(QUARTILE_COLUMNS, start=1)}
+    bounds = dict(zip(["_low", "_high"], fences(F.col("q1"), F.col("q3"))))
+    quartiles = materialize(grouped_quantiles(frequencies, keys, shares).withColumns(bounds))
+    inside = F.expr("value BETWEEN _low AND _high")
+    # Moments are taken around the median, which keeps large, close values from cancelling out.
+    offsets, squares = "sum(weight * (value - median))", "sum(weight * pow(value - median, 2))"
+    return _with_interval(
         lookup_join(frequencies, quartiles, keys)
-        .groupBy(*quartiles.columns)
+        .groupBy(*keys, "n", *QUARTILE_COLUMNS)
         .agg(
             F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
             F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
             F.sum(F.when(inside, 0).otherwise(F.col("weight"))).alias("n_outliers"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.expr(f"median + {offsets} / n AS mean"),
+            F.expr(f"sqrt(try_divide({squares} - {offsets} * {offsets} / n, n - 1)) AS std"),
         )
     )
 
 
-def _within_fences(value: Column, q1: Column, q3: Column) -> Column:
-    # The slack covers floating-point error, so that an amount exactly on a fence stays inside.
-    reach = (q3 - q1) * WHISKER_REACH + (F.abs(q1) + F.abs(q3)) * 1e-14
-    return value.between(q1 - reach, q3 + reach)
+def with_overall(df: DataFrame, *labels: str) -> DataFrame:
+    """Count each row also under ``all`` in place of each label, and of every set of them."""
+    for label in labels:
+        df = df.withColumn(label, F.expr(f"explode(array(string({label}), 'all'))"))
+    return df
