@@ -14,6 +14,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from custlens import schemas
+from custlens.models.fitting import ConvergenceError
 from custlens.operators.forecast import RECENCY_READINGS
 from custlens.plans import (
     basket_rules,
@@ -27,8 +28,10 @@ from custlens.plans import (
     recommendations,
     retention,
     rfm_reports,
+    rule_backtests,
     snapshots,
     totals_refresh,
+    value_backtests,
     workbook_flows,
 )
 from custlens.queries.catalog import all_queries, describe_queries
@@ -42,13 +45,17 @@ from custlens.streaming import (
     customer_rfm,
     daily_sales,
     persona_value,
+    product_baskets,
     signups,
 )
 from custlens.streaming.common import arrivals, wait_for
 
 
 def parse_source(text: str) -> Source:
-    """Read ``PATH`` (Parquet), ``csv:PATH``, ``xlsx:PATH#SHEET`` or ``db:CONNECTION#QUERY``."""
+    """Read ``PATH`` (Parquet), ``csv:PATH``, ``xlsx:PATH#SHEET`` or ``db:CONNECTION#QUERY``.
+
+    ``db:CONNECTION?divide_by=A,B#QUERY`` names the columns by which to read a query in portions.
+    """
     kind, _, rest = text.partition(":")
     path, _, detail = rest.partition("#")
     if kind in ("xlsx", "db") and not detail:
@@ -59,7 +66,8 @@ def parse_source(text: str) -> Source:
         case "xlsx":
             return WorkbookSheet(path, detail)
         case "db":
-            return DatabaseQuery(_connection(path), detail)
+            path, _, keys = path.partition("?divide_by=")
+            return DatabaseQuery(_connection(path), detail, tuple(filter(None, keys.split(","))))
     return text
 
 
@@ -88,7 +96,7 @@ def _follow_purchases(
     spark: SparkSession, folder: str, users: Source, output: str, interval: str | None = None
 ) -> DataFrame:
     feed = arrivals(spark, folder, schemas.PURCHASES)
-    wait_for(persona_value.start(feed, load(spark, users, schemas.USERS), output, interval))
+    wait_for(persona_value.start(feed, load(spark, users, output, "app_users"), output, interval))
     return persona_value.read(spark, output)
 
 
@@ -110,6 +118,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "ingest-workbooks": ingest.run_workbook_ingest,
     "ingest-export": ingest.run_export_ingest,
     "ingest-csv": ingest.run_csv_ingest,
+    "ingest-csv-lines": ingest.run_headed_csv_ingest,
     "merge-workbooks": workbook_flows.run_history_merge,
     "workbook-segments": workbook_flows.run_workbook_segments,
     "profile": ingest.run_profile,
@@ -124,17 +133,25 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "value-report": historical_value.run_value_report,
     "tier-summary": historical_value.run_tier_summary,
     "fixed-tiers": historical_value.run_fixed_tiers,
+    "scaled-spread": historical_value.run_scaled_spread,
     "fit-purchases": model_fits.run_purchase_fit,
     "fit-spend": model_fits.run_spend_fit,
     "fit-countries": model_fits.run_country_fits,
     "score": predicted_value.run_scoring,
     "country-forecast": predicted_value.run_country_forecast,
+    "predicted-spread": predicted_value.run_predicted_spread,
+    "top-buyers": predicted_value.run_top_buyers,
+    "backtest-value": value_backtests.run_value_backtest,
+    "backtest-spend": value_backtests.run_spend_holdout,
     "cohort-retention": retention.run_cohort_retention,
     "rules": basket_rules.run_rules,
     "market-study": basket_rules.run_market_study,
     "recommend": recommendations.run_recommendations,
+    "backtest-rules": rule_backtests.run_rule_holdout,
+    "backtest-offers": rule_backtests.run_offer_backtest,
     "persona-quartiles": persona_tiers.run_persona_quartiles,
     "persona-prices": persona_tiers.run_persona_price_tiers,
+    "user-values": persona_tiers.run_user_values,
     "query": _run_query,
 }
 STREAMS: dict[str, tuple[ModuleType, Callable[..., DataFrame]]] = {
@@ -142,6 +159,7 @@ STREAMS: dict[str, tuple[ModuleType, Callable[..., DataFrame]]] = {
     "stream-daily-sales": (daily_sales, partial(_follow_lines, daily_sales)),
     "stream-customer-rfm": (customer_rfm, partial(_follow_lines, customer_rfm)),
     "stream-cohorts": (cohort_activity, partial(_follow_lines, cohort_activity)),
+    "stream-product-baskets": (product_baskets, partial(_follow_lines, product_baskets)),
     "stream-personas": (persona_value, _follow_purchases),
     "stream-signups": (signups, _follow_signups),
 }
@@ -167,6 +185,9 @@ OPTIONS = {
     "sheets": {"nargs": "+", "help": "names of the sheets to merge, oldest first"},
     "delivery": {"help": "unique name of this delivery"},
     "as_of": {"type": datetime.fromisoformat, "help": "default: two days after the last sale"},
+    "cut": {"type": datetime.fromisoformat, "help": "last moment that may be learned from"},
+    "weeks": {"type": int, "help": "length of the period to look ahead"},
+    "count": {"type": int, "help": "number of customers to list"},
     "redo": {"type": date.fromisoformat, "nargs": "+", "help": "finished snapshots to rebuild"},
     "recency": {"choices": list(RECENCY_READINGS), "help": "what the model takes as recency"},
     "country": {"help": "market, spelled exactly as in the data"},
@@ -220,5 +241,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     settings = dict(setting.partition("=")[::2] for setting in options.pop("conf"))
     try:
         run(build_session(settings=settings), **options).show(truncate=40)
-    except schemas.SchemaError as error:
+    except (schemas.SchemaError, ConvergenceError) as error:
         raise SystemExit(f"custlens: {error}") from error

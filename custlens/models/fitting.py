@@ -24,6 +24,7 @@ from custlens.models.likelihood import Derivatives, Likelihood
 from custlens.runtime import local_table, materialize
 
 DEFAULT_PENALTY = 0.01
+ALLOW_UNCONVERGED_SETTING = "spark.custlens.allowUnconverged"
 
 # A search has converged when its next step promises to lower the objective by less than this.
 _TOLERANCE = 1e-12
@@ -36,6 +37,19 @@ _GROUPS_AT_ONCE = 10_000
 log = logging.getLogger(__name__)
 
 
+class ConvergenceError(RuntimeError):
+    """A fit found no optimum, so its parameters must not be used to score customers."""
+
+
+def require_converged(spark: SparkSession, converged: bool, name: str) -> None:
+    """Refuse an unfinished fit, unless the session has asked for such fits to be used."""
+    if not converged and spark.conf.get(ALLOW_UNCONVERGED_SETTING, "false").lower() != "true":
+        raise ConvergenceError(
+            f"The {name} did not converge, so nobody was scored with it. "
+            f"To use it all the same, set {ALLOW_UNCONVERGED_SETTING}=true."
+        )
+
+
 @dataclass(frozen=True)
 class Fit:
     """Fitted parameters, how well they explain the customers, and how the search ended."""

@@ -7,7 +7,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custlens.models.fitting import Fit, fit_table
+from custlens.models.fitting import Fit, fit_table, require_converged
 from custlens.models.purchases import PURCHASE_LIKELIHOOD, PurchaseModel
 from custlens.models.spend import SPEND_LIKELIHOOD, SpendModel
 from custlens.sources.filesystem import child
@@ -44,7 +44,8 @@ def _resolve(spark: SparkSession, source: Model | str, name: str, kind: type[Mod
     if isinstance(source, kind):
         return source
     path = child(source, name)
-    saved = spark.read.parquet(path).select(*[field.name for field in fields(kind)]).first()
+    saved = spark.read.parquet(path).first()
     if saved is None:
         raise ValueError(f"The fit saved in {path} had no customers")
-    return kind(*saved)
+    require_converged(spark, saved.converged, f"fit saved in {path}")
+    return kind(*[saved[field.name] for field in fields(kind)])

@@ -30,6 +30,11 @@ def lines_until(lines: DataFrame, as_of: datetime | None) -> DataFrame:
     return lines if as_of is None else lines.where(F.col("invoice_ts") <= time_literal(as_of))
 
 
+def lines_between(lines: DataFrame, after: datetime, until: datetime) -> DataFrame:
+    """The lines of a period that includes its end but not its start."""
+    return lines_until(lines, until).where(F.col("invoice_ts") > time_literal(after))
+
+
 def customer_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """First and last purchase, distinct invoices, lines, units and exact spend per customer.
 

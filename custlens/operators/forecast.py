@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custlens.functions.dates import elapsed_days, time_literal
+from custlens.functions.money import total
 from custlens.models.purchases import PurchaseModel
 from custlens.models.spend import SpendModel
+from custlens.operators.customers import lines_between
 
 DAYS_PER_WEEK = 7
 WEEKS_PER_MONTH = 4.345
@@ -194,3 +196,47 @@ def holdout_errors(
             F.expr("avg(abs(predicted - actual)) AS mean_abs_error"),
         )
     )
+
+
+def spend_errors(
+    features: DataFrame, model: SpendModel, later_lines: DataFrame, top_count: int = TOP_COUNT
+) -> DataFrame:
+    """Compare expected order values with those in ``later_lines``, by past frequency.
+
+    The baseline predicts each customer's own past mean. Means are over the customers compared.
+    """
+    per_invoice = total("line_total") / F.count_distinct("invoice")
+    actual = later_lines.groupBy("customer_id").agg(per_invoice.alias("actual"))
+    means = {
+        "mean_actual": "actual",
+        "mean_predicted": "predicted",
+        "mean_abs_error": "abs(predicted - actual)",
+        "baseline_abs_error": "abs(monetary_avg - actual)",
+    }
+    return (
+        features.withColumn("predicted", model.expected_order_value())
+        .join(actual, "customer_id", "left")
+        .withColumn("compared", F.expr("predicted IS NOT NULL AND actual IS NOT NULL"))
+        .groupBy(F.expr(f"int(least(frequency, {top_count})) AS frequency_group"))
+        .agg(
+            F.count("*").alias("n_customers"),
+            F.count_if("compared").alias("n_compared"),
+            *[F.expr(f"avg({x}) FILTER (WHERE compared) AS {name}") for name, x in means.items()],
+        )
+    )
+
+
+def realised_value(lines: DataFrame, start: datetime, months: int) -> DataFrame:
+    """Each customer's invoices in the months after ``start``, and the outcome of ``clv_<k>``."""
+    month = timedelta(weeks=WEEKS_PER_MONTH)
+    elapsed = F.timestamp_diff("MICROSECOND", time_literal(start), "invoice_ts")
+    number = F.ceil(elapsed / (month // timedelta(microseconds=1)))
+    discounted = F.col("line_total") / F.pow(F.lit(1 + MONTHLY_DISCOUNT), number)
+    return (
+        lines_between(lines, start, start + months * month)
+        .groupBy("customer_id")
+        .agg(
+            F.count_distinct("invoice").alias("later_invoices"),
+            F.sum(discounted).alias(f"realised_{months}"),
+        )
+    )

@@ -8,9 +8,7 @@ finding the offsets and applying them.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from fractions import Fraction
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,15 +43,6 @@ def first_rows(df: DataFrame, order: Sequence[Column | str], count: int) -> Data
     return best.selectExpr("int(monotonically_increasing_id() + 1) AS place", "*")
 
 
-def flag_top_fraction(
-    df: DataFrame, value: str, key: str, fraction: float = 0.2, name: str = "top_flag"
-) -> DataFrame:
-    """Mark with 1 exactly the ``floor(fraction * n)`` highest rows; smaller keys win ties."""
-    ranked = with_rank(df, [F.desc(value), F.asc(key)], "_rank")
-    n_top = math.floor(Fraction(str(fraction)) * ranked.count())
-    return ranked.withColumn(name, (F.col("_rank") <= n_top).cast("int")).drop("_rank")
-
-
 def running_totals(
     df: DataFrame, by: Sequence[str], order: Sequence[Column | str], **amounts: Column
 ) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from fractions import Fraction
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from custlens.functions.dates import elapsed_days, time_literal
 from custlens.functions.money import total
 from custlens.functions.parsing import anchored
 from custlens.operators.customers import FREQUENCY_COLUMNS
+from custlens.operators.cut_points import CutPoint, cut_points
 from custlens.operators.quantiles import even_shares, order_statistics, weighted_order_statistics
 from custlens.operators.ranking import with_rank
 from custlens.runtime import concurrently, local_table
@@ -22,6 +24,7 @@ from custlens.runtime import concurrently, local_table
 SCORES = (1, 2, 3, 4, 5)
 MEASURES = ("recency", "frequency", "monetary")
 SCORE_COLUMNS = ("r_score", "f_score", "m_score")
+CUTS_TYPE = "array<struct<frequency:bigint,customer_id:bigint>>"
 
 # The ten standard segments, by pattern over the recency score followed by the frequency score.
 SEGMENT_GRID = {
@@ -85,24 +88,41 @@ def score_by_value(metrics: DataFrame, edges: Edges) -> DataFrame:
     return scored.withColumn("rfm_code", F.expr("string(r_score * 100 + f_score * 10 + m_score)"))
 
 
-def score_by_rank(metrics: DataFrame) -> DataFrame:
-    """Add ``frequency_rank``, ``r_score`` and ``f_score``. Reads ``metrics`` several times.
+def score_by_rank(metrics: DataFrame, show_rank: bool = False) -> DataFrame:
+    """Add ``r_score`` and ``f_score``. Reads ``metrics`` several times.
 
     So many customers have one or two invoices that quintiles of the count itself would be empty.
-    Frequency is therefore scored by rank, with ties in order of customer id.
+    Frequency is therefore scored by rank, with ties in order of customer id. Four cut points
+    settle that; customers are sorted only to ``show_rank`` in a column ``frequency_rank``.
     """
-    found, ranked = concurrently(
+
+    def with_frequency_score() -> DataFrame:
+        if show_rank:
+            ranked = with_rank(metrics, ["frequency", "customer_id"], "frequency_rank")
+            f_score = rank_quintile("frequency_rank", f"{ranked.count()}L")
+            return ranked.withColumn("f_score", f_score)
+        cuts = [F.struct(*map(F.lit, cut)) for cut in frequency_cuts(metrics)[0]]
+        return metrics.withColumn("f_score", score_by_cuts(F.array(*cuts).cast(CUTS_TYPE)))
+
+    found, scored = concurrently(
         metrics.sparkSession,
         lambda: order_statistics(metrics, ["recency"], even_shares(len(SCORES))),
-        lambda: with_rank(metrics, ["frequency", "customer_id"], "frequency_rank"),
-    )
-    recency = found["recency"]
-    return ranked.withColumns(
-        {
-            "r_score": bin_label(F.col("recency"), recency.edges(len(SCORES)), SCORES[::-1]),
-            "f_score": rank_quintile("frequency_rank", f"{recency.n}L"),
-        }
+        with_frequency_score,
     )
+    r_score = bin_label(F.col("recency"), found["recency"].edges(len(SCORES)), SCORES[::-1])
+    return scored.select(*scored.drop("f_score").columns, r_score.alias("r_score"), "f_score")
+
+
+def frequency_cuts(metrics: DataFrame, by: str | None = None) -> dict[Any, list[CutPoint]]:
+    """The frequency and id of the last customer in each of the four lower quintiles by rank."""
+    ranks = [f"{step} * (n - 1) DIV {len(SCORES)} + 1" for step in range(1, len(SCORES))]
+    return cut_points(metrics, "frequency", "customer_id", ranks, by)
+
+
+def score_by_cuts(cuts: Column) -> Column:
+    """A customer's frequency score, given :func:`frequency_cuts` as an array of ``CUTS_TYPE``."""
+    own = F.struct("frequency", "customer_id")
+    return 1 + sum((own > F.get(cuts, step)).cast("int") for step in range(len(SCORES) - 1))
 
 
 def rank_quintile(rank: str, n: str) -> Column:

@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 from custlens.functions.dates import elapsed_days, time_literal
 from custlens.functions.money import exact_sum
 from custlens.operators.joins import lookup_join
-from custlens.operators.ranking import with_rank
-from custlens.operators.rfm import SCORES, name_segments, rank_quintile
-from custlens.runtime import materialize
+from custlens.operators.rfm import (
+    CUTS_TYPE,
+    SCORES,
+    frequency_cuts,
+    name_segments,
+    rank_quintile,
+    score_by_cuts,
+)
+from custlens.runtime import concurrently, local_table, materialize
 
 NO_SEGMENT = "none"
 
@@ -25,7 +31,7 @@ def metrics_history(
 
     ``inclusive`` says whether a line stamped exactly at a moment counts towards it. ``new_spend``
     is the exact spend since the moment before. Lines are reduced to a row per customer and period
-    between moments before anything is repeated per moment.
+    between moments, and only those rows are stored, not their repeats for each moment.
     """
     times = [f"TIMESTAMP_NTZ '{moment.isoformat()}'" for moment in sorted(set(moments))]
     reaches = "<=" if inclusive else "<"
@@ -55,7 +61,8 @@ def metrics_history(
         }
     )
     return (
-        standing.withColumn("moment", F.expr("explode(sequence(period, next_period - 1))"))
+        materialize(standing)
+        .withColumn("moment", F.expr("explode(sequence(period, next_period - 1))"))
         .withColumn("as_of", F.expr(f"array({', '.join(times)})[moment]"))
         .select(
             "as_of",
@@ -71,33 +78,35 @@ def metrics_history(
 def segment_history(history: DataFrame) -> DataFrame:
     """Score and name the paying customers of each moment among themselves, frequency by rank.
 
-    All moments are ranked as one table, and each then counts from its own first rank.
+    Both scores come from counts, so customers are not sorted. Reads ``history`` several times.
     """
-    ranked = with_rank(history.where("monetary > 0"), ["as_of", "frequency", "customer_id"])
-    scored = lookup_join(ranked, materialize(_recency_scores(ranked)), ["as_of", "recency"])
-    f_score = rank_quintile("rank - moment_start + 1", "moment_size").alias("f_score")
+    spark, paying = history.sparkSession, history.where("monetary > 0")
+    r_scores, cuts = concurrently(
+        spark, lambda: materialize(_recency_scores(paying)), lambda: frequency_cuts(paying, "as_of")
+    )
+    per_moment = local_table(spark, cuts.items(), f"as_of timestamp_ntz, cuts {CUTS_TYPE}")
+    with_cuts = paying.join(F.broadcast(per_moment), "as_of")
+    scored = lookup_join(with_cuts, r_scores, ["as_of", "recency"])
+    f_score = score_by_cuts(F.col("cuts")).alias("f_score")
     return name_segments(scored.select(*history.columns, "r_score", f_score))
 
 
-def _recency_scores(ranked: DataFrame) -> DataFrame:
-    """The score of each recency at each moment, with the moment's first rank and size.
+def _recency_scores(paying: DataFrame) -> DataFrame:
+    """The score of each recency at each moment.
 
     The windows are small, since a moment has at most one row for each day of the history.
     """
     moment = Window.partitionBy("as_of")
-    days = ranked.groupBy("as_of", "recency").agg(
-        F.count("*").alias("tied"), F.min("rank").alias("lowest_rank")
-    )
+    days = paying.groupBy("as_of", "recency").agg(F.count("*").alias("tied"))
     counted = days.withColumns(
         {
             "more_recent": F.sum("tied").over(moment.orderBy("recency")) - F.col("tied"),
-            "moment_start": F.min("lowest_rank").over(moment),
             "moment_size": F.sum("tied").over(moment),
         }
     )
     # Equal recencies share the quintile of the first among them.
     r_score = (len(SCORES) + 1 - rank_quintile("more_recent + 1", "moment_size")).alias("r_score")
-    return counted.select("as_of", "recency", r_score, "moment_start", "moment_size")
+    return counted.select("as_of", "recency", r_score)
 
 
 def segment_migration(lines: DataFrame, earlier: datetime, later: datetime) -> DataFrame:
@@ -107,7 +116,7 @@ def segment_migration(lines: DataFrame, earlier: datetime, later: datetime) -> D
     """
     if earlier >= later:
         raise ValueError(f"{earlier} is not before {later}")
-    history = materialize(metrics_history(lines, [earlier, later]))
+    history = metrics_history(lines, [earlier, later])
     segments = segment_history(history).select("as_of", "customer_id", "rfm_segment")
     spend = history.select("as_of", "customer_id", "new_spend")
     is_later = F.col("as_of") == time_literal(later)

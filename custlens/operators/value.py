@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custlens.functions.binning import bin_label, rescale
+from custlens.operators.cut_points import cut_points
 from custlens.operators.quantiles import even_shares, order_statistics
 
 # The share of spend that counts as profit.
@@ -66,3 +68,24 @@ def with_quantile_tiers(
         extremes = statistics.lower(Fraction(0)), statistics.lower(Fraction(1))
         df = df.withColumn(scaled, rescale(F.col(value), *extremes))
     return df.withColumn(name, bin_label(F.col(value), edges, labels))
+
+
+def flag_top_fraction(
+    df: DataFrame, value: str, key: str, fraction: float = 0.2, name: str = "top_flag"
+) -> DataFrame:
+    """Mark with 1 exactly the ``floor(fraction * n)`` highest rows; smaller keys win ties.
+
+    Only the last row to be marked is looked for, so nothing is sorted. ``key`` is a unique whole
+    number, and rows without a value are neither counted nor marked. Reads ``df`` several times.
+    """
+    n = df.dropna(subset=value).count()
+    if not (n_top := math.floor(Fraction(str(fraction)) * n)):
+        return df.withColumn(name, F.lit(0))
+    share = Fraction(n - n_top, max(n - 1, 1))
+    lowest = order_statistics(df, [value], [share])[value].lower(share)
+    is_above, is_tied = F.col(value) > lowest, F.col(value) == lowest
+    n_above, n_tied = df.select(F.count_if(is_above), F.count_if(is_tied)).first()
+    if n_above + n_tied > n_top:
+        ((_, last_key),) = cut_points(df.where(is_tied), value, key, [f"{n_top - n_above}L"])[0]
+        is_tied &= F.col(key) <= last_key
+    return df.withColumn(name, F.when(is_above | is_tied, 1).otherwise(0))

@@ -47,7 +47,7 @@ def run_rules(
 
     Table: ``rules``. Reports: ``cleaned_profile`` of the mined lines, and the five ``top_rules``.
     """
-    cleaned = _market_lines(spark, lines, country)
+    cleaned = _market_lines(load(spark, lines, output), country)
     with SideOutputs(spark, output) as side:
         side.report("cleaned_profile", lambda: profile_table(cleaned))
         rules = write_table(mine_rules(cleaned, min_support), output, "rules")
@@ -67,7 +67,7 @@ def run_market_study(
     Table: ``rules``. Reports: ``basket_sizes``, ``product_basket_counts``, ``frequent_itemsets``
     by falling support, and the five ``top_rules`` by lift.
     """
-    market = _market_lines(spark, lines, country)
+    market = _market_lines(load(spark, lines, output), country)
     # Three columns of one market are much less to reread four times than all of every market.
     cleaned = materialize(market.select("invoice", "stock_code", "quantity"))
     with SideOutputs(spark, output) as side:
@@ -83,6 +83,6 @@ def run_market_study(
     return rules.select(*RULE_COLUMNS)
 
 
-def _market_lines(spark: SparkSession, lines: Source, country: str | None) -> DataFrame:
-    cleaned = clean_lines(load(spark, lines), BASIC)
+def _market_lines(lines: DataFrame, country: str | None) -> DataFrame:
+    cleaned = clean_lines(lines, BASIC)
     return cleaned if country is None else cleaned.where(F.col("country") == country)

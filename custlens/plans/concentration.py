@@ -49,7 +49,7 @@ def run_shared_core(
 
     Table: ``shared_core_revenue``. Export: their stock codes, as ``shared_core_products``.
     """
-    ranked = segment_products(load(spark, lines), as_of)
+    ranked = segment_products(load(spark, lines, output), as_of)
     membership = materialize(pareto.core_membership(ranked, KEY_SEGMENTS))
     with SideOutputs(spark, output) as side:
         side.export("shared_core_products", lambda: pareto.common_core(membership))

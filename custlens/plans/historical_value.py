@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.functions.binning import QUARTILES, TERTILES, bin_label
+from custlens.operators import profiling
 from custlens.operators.cleaning import BASIC, clean_lines
 from custlens.operators.customers import (
     customer_totals,
@@ -58,6 +59,15 @@ def value_quartiles(lines: DataFrame, margin: float = DEFAULT_MARGIN) -> DataFra
     return with_quantile_tiers(valued, "cltv", QUARTILES, scaled="scaled_cltv")
 
 
+def fixed_tiers(
+    lines: DataFrame, margin: float = DEFAULT_MARGIN, thresholds: Sequence[float] = FIXED_THRESHOLDS
+) -> DataFrame:
+    """Each customer's value scaled from 1 to 100, and tier C, B or A at fixed thresholds of it."""
+    scaled = with_scaled(valued_customers(lines, margin), "cltv", "scaled_cltv")
+    tier = bin_label(F.col("scaled_cltv"), thresholds, TERTILES)
+    return scaled.select("customer_id", "total_price", "cltv", "scaled_cltv", tier.alias("tier"))
+
+
 def segments_with_value(base: CustomerBase, margin: float = DEFAULT_MARGIN) -> DataFrame:
     """Paying customers with RFM segment, historical value by invoices, its scale and tertile."""
     valued = historical_value(segments_by_invoices(base), "monetary", "frequency", margin)
@@ -78,7 +88,7 @@ def run_value_report(
     Table: ``value_quartiles``. Export: ``tier_summary``. Reports: the five ``top_customers``, and
     a ``reconciliation`` of the tiers with all customers and lines, which must add up.
     """
-    raw = load(spark, lines)
+    raw = load(spark, lines, output)
     tiered, totals = concurrently(
         spark, lambda: value_quartiles(raw, margin), lambda: valid_line_counts(raw)
     )
@@ -94,7 +104,7 @@ def run_tier_summary(
     spark: SparkSession, lines: Source, output: str, margin: float = DEFAULT_MARGIN
 ) -> DataFrame:
     """Export just the ``tier_summary`` of the value quartiles, and return it as stored."""
-    summary = tier_summary(value_quartiles(load(spark, lines), margin))
+    summary = tier_summary(value_quartiles(load(spark, lines, output), margin))
     return write_csv(summary, output, "tier_summary")
 
 
@@ -109,9 +119,29 @@ def run_fixed_tiers(
 
     Table: ``fixed_tiers``. Report: ``tier_sizes``, with customers and mean scaled value per tier.
     """
-    scaled = with_scaled(valued_customers(load(spark, lines), margin), "cltv", "scaled_cltv")
-    tier = bin_label(F.col("scaled_cltv"), thresholds, TERTILES)
-    tiered = scaled.select("customer_id", "total_price", "cltv", "scaled_cltv", tier.alias("tier"))
+    tiered = fixed_tiers(load(spark, lines, output), margin, thresholds)
     with SideOutputs(spark, output) as side:
         side.report("tier_sizes", lambda: summarize_segments(tiered, "tier", ["scaled_cltv"]))
         return write_table(tiered, output, "fixed_tiers")
+
+
+def run_scaled_spread(
+    spark: SparkSession, lines: Source, output: str, thresholds: Sequence[float] = FIXED_THRESHOLDS
+) -> DataFrame:
+    """Describe scaled historical value overall and in each fixed tier, to judge the thresholds.
+
+    Table: ``scaled_value_spread``. Report: customers in the ten bins of ``value_histogram``.
+    """
+    tiered = fixed_tiers(load(spark, lines, output), thresholds=thresholds)
+    with SideOutputs(spark, output) as side:
+        side.report("value_histogram", lambda: profiling.histogram(tiered, "scaled_cltv"))
+        # Values crowd just above 1, where any slack in the fences would hide outliers.
+        figures = profiling.spread_stats(
+            profiling.with_overall(tiered, "tier"),
+            ["tier"],
+            ["scaled_cltv"],
+            fences=profiling.exact_fences,
+        )
+        box = ["min_value", *profiling.QUARTILE_COLUMNS, "max_value", *profiling.WHISKER_COLUMNS]
+        shown = figures.select("tier", "n", "mean", "std", "ci_low", "ci_high", *box)
+        return write_table(shown, output, "scaled_value_spread")

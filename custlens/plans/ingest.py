@@ -7,8 +7,8 @@ from pyspark.sql.types import StructType
 
 from custlens.operators.profiling import profile_table
 from custlens.runtime import materialize, spread
-from custlens.schemas import INVOICE_EXPORT, PURCHASES
-from custlens.sources import csv_files, invoice_export, workbooks
+from custlens.schemas import INVOICE_LINES, PURCHASES
+from custlens.sources import csv_files, headed_csv, invoice_export, workbooks
 from custlens.sources.inputs import Source, load
 from custlens.sources.outputs import SideOutputs, write_table
 
@@ -35,7 +35,7 @@ def run_export_ingest(spark: SparkSession, export: Source, output: str) -> DataF
     Every row is kept. Those with an unreadable value are also copied, as received, to
     ``quarantine``.
     """
-    received = spread(load(spark, export, INVOICE_EXPORT))
+    received = spread(load(spark, export, output, "invoice_export"))
     conformed = write_table(invoice_export.conform(received), output, LINES_TABLE)
     write_table(invoice_export.unreadable_rows(conformed), output, "quarantine")
     return conformed.drop("received")
@@ -64,6 +64,23 @@ def run_csv_ingest(
     return parsed
 
 
+def run_headed_csv_ingest(
+    spark: SparkSession,
+    files: str,
+    output: str,
+    schema: StructType = INVOICE_LINES,
+    table: str = LINES_TABLE,
+) -> DataFrame:
+    """Land CSV exports as ``table``, matching each file's columns by name. Fields may span lines.
+
+    Files that lack a column, and malformed records, go to ``quarantine`` with their reasons.
+    """
+    records = materialize(headed_csv.read_records(spark, files, schema))
+    with SideOutputs(spark, output) as side:
+        side.table("quarantine", lambda: headed_csv.rejected_records(records))
+        return write_table(headed_csv.good_records(records), output, table)
+
+
 def run_profile(spark: SparkSession, table: DataFrame | str, output: str) -> DataFrame:
     """Write and return the ``profile`` of any table, and report three ``sample_rows`` of it."""
     rows = table if isinstance(table, DataFrame) else spark.read.parquet(table)

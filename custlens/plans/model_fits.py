@@ -8,22 +8,30 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.functions.dates import time_literal
 from custlens.models import store
-from custlens.models.fitting import DEFAULT_PENALTY, Fit, fit, fit_by_group
+from custlens.models.fitting import (
+    DEFAULT_PENALTY,
+    Fit,
+    fit,
+    fit_by_group,
+    fit_table,
+    require_converged,
+)
 from custlens.models.purchases import PURCHASE_LIKELIHOOD, PurchaseModel
 from custlens.models.spend import SPEND_LIKELIHOOD, SpendModel
 from custlens.operators import forecast
 from custlens.operators.cleaning import clean_lines
-from custlens.operators.customers import lines_until
+from custlens.operators.customers import lines_between
 from custlens.operators.joins import lookup_join
 from custlens.plans.segmentation import customer_base
 from custlens.runtime import concurrently, materialize
 from custlens.sources.inputs import Source, load
-from custlens.sources.outputs import SideOutputs, write_table
+from custlens.sources.outputs import SideOutputs, write_report, write_table
 
 MIN_COUNTRY_CUSTOMERS = 50
 
+_LIKELIHOODS = {"purchase": PURCHASE_LIKELIHOOD, "spend": SPEND_LIKELIHOOD}
+
 
 class FittedModels(NamedTuple):
     """Fits of either or both models.
@@ -51,25 +59,47 @@ def repeat_customers(lines: DataFrame, as_of: datetime | None = None) -> DataFra
     return forecast.lifetime_features(*customer_base(clean_lines(lines), as_of))
 
 
-def fit_purchase_model(features: DataFrame, penalty: float = DEFAULT_PENALTY) -> PurchaseModel:
-    """Fit the purchase model alone."""
-    return FittedModels(fit(features, PURCHASE_LIKELIHOOD, penalty)).purchases
+def fit_purchase_model(
+    features: DataFrame, penalty: float = DEFAULT_PENALTY, output: str | None = None
+) -> PurchaseModel:
+    """Like :func:`fit_both_models`, for the purchase model alone."""
+    return FittedModels(purchase_fit=_usable_fit(features, "purchase", penalty, output)).purchases
+
+
+def fit_spend_model(
+    features: DataFrame, penalty: float = DEFAULT_PENALTY, output: str | None = None
+) -> SpendModel:
+    """Like :func:`fit_both_models`, for the spend model alone."""
+    return FittedModels(spend_fit=_usable_fit(features, "spend", penalty, output)).spend
 
 
 def fit_both_models(
     features: DataFrame,
     purchase_penalty: float = DEFAULT_PENALTY,
     spend_penalty: float = DEFAULT_PENALTY,
+    output: str | None = None,
 ) -> FittedModels:
-    """Fit the two models side by side."""
+    """Fit the two models side by side, and raise ``ConvergenceError`` if either finds no optimum.
+
+    An ``output`` folder gets the reports ``purchase_fit`` and ``spend_fit`` in either case.
+    """
     fits = concurrently(
         features.sparkSession,
-        lambda: fit(features, PURCHASE_LIKELIHOOD, purchase_penalty),
-        lambda: fit(features, SPEND_LIKELIHOOD, spend_penalty),
+        lambda: _usable_fit(features, "purchase", purchase_penalty, output),
+        lambda: _usable_fit(features, "spend", spend_penalty, output),
     )
     return FittedModels(*fits)
 
 
+def _usable_fit(features: DataFrame, model: str, penalty: float, output: str | None) -> Fit | None:
+    spark, likelihood = features.sparkSession, _LIKELIHOODS[model]
+    result = fit(features, likelihood, penalty)
+    if output is not None:
+        write_report(fit_table(spark, likelihood, result), output, f"{model}_fit")
+    require_converged(spark, result is None or result.converged, f"{model} model")
+    return result
+
+
 def run_purchase_fit(
     spark: SparkSession,
     lines: Source,
@@ -78,7 +108,7 @@ def run_purchase_fit(
     penalty: float = DEFAULT_PENALTY,
 ) -> DataFrame:
     """Fit the purchase model to all repeat customers, and save it as ``purchase_model``."""
-    features = repeat_customers(load(spark, lines), as_of)
+    features = repeat_customers(load(spark, lines, output), as_of)
     return store.save_purchase_fit(spark, fit(features, PURCHASE_LIKELIHOOD, penalty), output)
 
 
@@ -90,7 +120,7 @@ def run_spend_fit(
     penalty: float = DEFAULT_PENALTY,
 ) -> DataFrame:
     """Fit the spend model to all repeat customers, and save it as ``spend_model``."""
-    features = repeat_customers(load(spark, lines), as_of)
+    features = repeat_customers(load(spark, lines, output), as_of)
     return store.save_spend_fit(spark, fit(features, SPEND_LIKELIHOOD, penalty), output)
 
 
@@ -106,7 +136,7 @@ def run_country_fits(
     A customer counts in every country where they bought, with the lines bought there. The table
     ``country_models`` also tells whether each fit converged. Report: ``countries_left_out``.
     """
-    cleaned = clean_lines(load(spark, lines))
+    cleaned = clean_lines(load(spark, lines, output))
     base = customer_base(cleaned, as_of, by=["country"])
     features = forecast.lifetime_features(*base, keep=["country"])
     sizes = materialize(
@@ -142,8 +172,7 @@ def holdout_check(lines: DataFrame, cut: datetime, weeks: int = 12) -> DataFrame
     """Fit on the history up to ``cut``, and compare the forecast with the ``weeks`` after it."""
     cleaned = clean_lines(lines)
     features = forecast.lifetime_features(*customer_base(cleaned, cut))
-    later = lines_until(cleaned, cut + timedelta(weeks=weeks))
-    unseen = later.where(F.col("invoice_ts") > time_literal(cut))
+    unseen = lines_between(cleaned, cut, cut + timedelta(weeks=weeks))
     return forecast.holdout_errors(features, fit_purchase_model(features), unseen, weeks)
 
 

@@ -12,13 +12,12 @@ from custlens.functions.money import total
 from custlens.models import store
 from custlens.models.purchases import PurchaseModel
 from custlens.models.spend import SpendModel
-from custlens.operators import forecast
+from custlens.operators import forecast, profiling
 from custlens.operators.cleaning import cap_outliers, clean_lines
 from custlens.operators.customers import top_customers
-from custlens.operators.ranking import flag_top_fraction
-from custlens.operators.value import with_quantile_tiers
+from custlens.operators.value import flag_top_fraction, with_quantile_tiers
 from custlens.plans.historical_value import segments_with_value
-from custlens.plans.model_fits import FittedModels, fit_both_models, repeat_customers
+from custlens.plans.model_fits import fit_both_models, fit_purchase_model, repeat_customers
 from custlens.plans.segmentation import CustomerBase, customer_base
 from custlens.runtime import materialize
 from custlens.sources.inputs import Source, load
@@ -28,14 +27,17 @@ from custlens.sources.outputs import SideOutputs, write_table
 COUNTRY_PURCHASE_PENALTY = 0.001
 
 
-def predicted_tiers(base: CustomerBase, recency: str = "span") -> DataFrame:
+def predicted_tiers(
+    base: CustomerBase, recency: str = "span", output: str | None = None
+) -> DataFrame:
     """Fit both models, then forecast, value and tier every repeat customer.
 
     ``clv_6`` is the discounted value of the next six months, ``cltv_p`` the same scaled from 1 to
     100, and ``cltv_p_segment`` its tertile. The purchase forecasts count a month as four weeks.
+    The fits are reported to ``output``, if that is given.
     """
     features = forecast.lifetime_features(*base, recency)
-    models = fit_both_models(features)
+    models = fit_both_models(features, output=output)
     horizons = {"exp_sales_1_month": 4, "exp_sales_3_month": 12}
     expected = forecast.with_expected_purchases(features, models.purchases, horizons)
     valued = forecast.with_lifetime_value(expected, models.purchases, models.spend, months=[6])
@@ -72,7 +74,7 @@ def run_scoring(
     Writes and returns the table ``customer_scores``.
     """
     purchases, spend = store.purchase_model(spark, models), store.spend_model(spark, models)
-    features = repeat_customers(load(spark, lines), as_of)
+    features = repeat_customers(load(spark, lines, output), as_of)
     horizons = {f"weeks_{weeks}": weeks for weeks in forecast.FORECAST_WEEKS}
     expected = forecast.with_expected_purchases(features, purchases, horizons)
     scores = forecast.with_lifetime_value(expected, purchases, spend)
@@ -99,13 +101,16 @@ def future_value_by_segment(
     )
 
 
-def country_forecast(lines: DataFrame, country: str, recency: str = "idle") -> DataFrame:
+def country_forecast(
+    lines: DataFrame, country: str, recency: str = "idle", output: str | None = None
+) -> DataFrame:
     """Fit both models in one country, and put its repeat customers in :func:`capped_quartiles`.
 
     Lines are capped over all countries first, and the clock stops two days after the country's
-    last sale.
+    last sale. The fits are reported to ``output``, if that is given.
     """
-    features, models = _fit_market(lines, country, recency)
+    features = _market_features(lines, country, recency)
+    models = fit_both_models(features, COUNTRY_PURCHASE_PENALTY, output=output)
     return capped_quartiles(features, models.purchases, models.spend)
 
 
@@ -118,11 +123,12 @@ def run_country_forecast(
 ) -> DataFrame:
     """Forecast the purchases and value of one country's repeat customers, and tier them.
 
-    Tables: ``country_forecast``, ``purchase_model`` and ``spend_model``. Reports:
-    ``purchase_forecast`` per customer, ``total_purchases`` in four weeks,
+    Tables: ``country_forecast``, ``purchase_model`` and ``spend_model``. Reports: ``purchase_fit``,
+    ``spend_fit``, ``purchase_forecast`` per customer, ``total_purchases`` in four weeks,
     ``frequency_calibration``, and the twenty ``top_customers`` by twelve-month value.
     """
-    features, models = _fit_market(load(spark, lines), country, recency)
+    features = _market_features(load(spark, lines, output), country, recency)
+    models = fit_both_models(features, COUNTRY_PURCHASE_PENALTY, output=output)
     purchases = models.purchases
     with SideOutputs(spark, output) as side:
         side.run(lambda: store.save_purchase_fit(spark, models.purchase_fit, output))
@@ -139,10 +145,48 @@ def run_country_forecast(
         return write_table(customers, output, "country_forecast")
 
 
-def _fit_market(lines: DataFrame, country: str, recency: str) -> tuple[DataFrame, FittedModels]:
+def run_predicted_spread(
+    spark: SparkSession, lines: Source, output: str, country: str = "United Kingdom"
+) -> DataFrame:
+    """Show how a country's capped six-month value spreads within its tiers and its top fifth.
+
+    Table: ``predicted_value_spread``. Reports: ``purchase_fit`` and ``spend_fit``.
+    """
+    customers = country_forecast(load(spark, lines, output), country, output=output)
+    labels = ["tier", "top_flag"]
+    labelled = profiling.with_overall(customers, *labels)
+    figures = profiling.spread_stats(
+        labelled, labels, ["clv_6_capped"], fences=profiling.exact_fences
+    )
+    box = [*profiling.QUARTILE_COLUMNS, *profiling.WHISKER_COLUMNS]
+    shown = figures.select(*labels, "n", "mean", "std", "ci_low", "ci_high", *box)
+    return write_table(shown, output, "predicted_value_spread")
+
+
+def run_top_buyers(
+    spark: SparkSession,
+    lines: Source,
+    output: str,
+    country: str = "United Kingdom",
+    weeks: int = 1,
+    count: int = 10,
+) -> DataFrame:
+    """List the customers of a country who are expected to buy most often in the coming weeks.
+
+    Table: ``top_buyers``. Report: ``purchase_fit``.
+    """
+    features = _market_features(load(spark, lines, output), country, "idle")
+    model = fit_purchase_model(features, COUNTRY_PURCHASE_PENALTY, output)
+    scored = forecast.with_expected_purchases(features, model, {"expected_purchases": weeks})
+    shown = scored.select(
+        "customer_id", "frequency", "idle_days", "tenure_days", "expected_purchases"
+    )
+    return write_table(top_customers(shown, "expected_purchases", count), output, "top_buyers")
+
+
+def _market_features(lines: DataFrame, country: str, recency: str) -> DataFrame:
     market = clean_lines(lines).where(F.col("country") == country)
-    features = forecast.lifetime_features(*customer_base(market), recency)
-    return features, fit_both_models(features, purchase_penalty=COUNTRY_PURCHASE_PENALTY)
+    return forecast.lifetime_features(*customer_base(market), recency)
 
 
 def capped_quartiles(features: DataFrame, purchases: PurchaseModel, spend: SpendModel) -> DataFrame:

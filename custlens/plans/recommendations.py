@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.operators.cleaning import clean_lines
+from custlens.operators.census import LineCensus
 from custlens.operators.customers import summarize_segments
 from custlens.operators.joins import lookup_join
-from custlens.operators.profiling import numeric_columns, profile_table
+from custlens.operators.profiling import numeric_columns
 from custlens.operators.rules import best_products
 from custlens.operators.sales import product_descriptions
 from custlens.operators.strongest_rules import strongest_rules
@@ -39,31 +39,36 @@ def run_recommendations(
 
     Rules are mined from all countries, but only customers who have bought in ``country`` get an
     offer; the others get an empty text. Writes and returns the table ``recommendations``. Reports:
-    ``cleaned_profile``, ``tier_summary``, each tier's five ``top_rules``, and ``chosen_products``.
+    ``cleaned_profile``, ``purchase_fit``, ``spend_fit``, ``tier_summary``, each tier's five
+    ``top_rules``, and ``chosen_products``.
     """
-    cleaned, tier = clean_lines(load(spark, lines)), "cltv_p_segment"
+    census, tier = LineCensus(load(spark, lines, output)), "cltv_p_segment"
     with SideOutputs(spark, output) as side:
-        side.report("cleaned_profile", lambda: profile_table(cleaned))
-        tiered = predicted_tiers(customer_base(cleaned, as_of))
+        side.report("cleaned_profile", census.cleaned_profile)
+        tiered = predicted_tiers(customer_base(census.cleaned, as_of), output=output)
         measures = numeric_columns(tiered.drop("customer_id"))
         side.report("tier_summary", lambda: summarize_segments(tiered, tier, measures))
 
-        strongest = materialize(strongest_rules(label_lines(cleaned, tiered, tier), by=[tier]))
+        # One scan and one join serve all mining steps, and tell who has bought in the market.
+        is_local = (F.col("country") == country).alias("is_local")
+        needed = census.cleaned.select("customer_id", "invoice", "stock_code", "quantity", is_local)
+        labelled = materialize(label_lines(needed, tiered, tier))
+        strongest = materialize(strongest_rules(labelled, by=[tier]))
         picks = best_products(strongest).select(tier, "stock_code")
         side.report("top_rules", lambda: strongest)
-        side.report("chosen_products", lambda: describe_picks(picks, cleaned))
+        side.report("chosen_products", lambda: describe_picks(picks, census.cleaned))
 
-        market = cleaned.where(F.col("country") == country).select("customer_id").distinct()
+        market = labelled.where("is_local").select("customer_id", "is_local").distinct()
         # There is one pick for each of the three tiers at most.
         offers = (
             tiered.join(F.broadcast(picks), tier, "left")
-            .join(market.withColumn("in_market", F.lit(True)), "customer_id", "left")
+            .join(market, "customer_id", "left")
             .selectExpr(
                 "customer_id",
                 "cltv_p",
                 tier,
-                "in_market IS NOT NULL AS in_market",
-                "coalesce(IF(in_market, stock_code, NULL), '') AS recommended_product",
+                "is_local IS NOT NULL AS in_market",
+                "coalesce(IF(is_local, stock_code, NULL), '') AS recommended_product",
             )
         )
         return write_table(offers, output, "recommendations")

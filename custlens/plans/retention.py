@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from custlens.operators import cohorts
 from custlens.operators.customers import repeat_rates
 from custlens.operators.sales import distinct_counts
+from custlens.runtime import materialize
 from custlens.sources.inputs import Source, load_export
 from custlens.sources.outputs import SideOutputs, write_table
 
@@ -19,7 +20,8 @@ def run_cohort_retention(spark: SparkSession, export: Source, output: str) -> Da
     Export: ``retention_matrix``, with a column per period. Reports: ``distinct_counts`` and
     ``repeat_rate``.
     """
-    lines = load_export(spark, export)
+    typed = load_export(spark, export, output)
+    lines = materialize(typed.select("invoice", "stock_code", "invoice_ts", "customer_id"))
     with SideOutputs(spark, output) as side:
         side.report("distinct_counts", lambda: distinct_counts(lines))
         side.report("repeat_rate", lambda: _repeat_rate(lines))

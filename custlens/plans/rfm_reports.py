@@ -30,7 +30,7 @@ def run_rfm_report(
     Table: ``rfm_scores``. Exports: ``loyal_customers``, ``segment_summary`` and
     ``shared_core_products``. Report: ``null_counts`` of the input.
     """
-    raw = load(spark, lines)
+    raw = load(spark, lines, output)
     cleaned = clean_lines(raw, MINIMAL)
     with SideOutputs(spark, output) as side:
         side.report("null_counts", lambda: null_counts(raw))
@@ -59,7 +59,7 @@ def run_segment_profile(spark: SparkSession, lines: Source, output: str) -> Data
     ``null_counts`` after cleaning, ``country_sales``, ``daily_sales``, ``monthly_sales``, and the
     ``best_customers`` (code 555) and ``worst_customers`` (code 111).
     """
-    cleaned = clean_lines(load(spark, lines), KEYED)
+    cleaned = clean_lines(load(spark, lines, output), KEYED)
     with SideOutputs(spark, output) as side:
         side.report("null_counts", lambda: null_counts(cleaned))
         side.report("country_sales", lambda: sales.country_summary(cleaned))
@@ -83,7 +83,8 @@ def run_member_export(
 
     Give ``segment`` or ``code`` to export only those customers.
     """
-    members = rfm.segment_members(scored_customers(load(spark, lines), as_of), segment, code)
+    customers = scored_customers(load(spark, lines, output), as_of)
+    members = rfm.segment_members(customers, segment, code)
     columns = members.select("customer_id", "rfm_segment", "rfm_code", *rfm.MEASURES)
     return write_csv(columns, output, "segment_members", partition_by=["rfm_segment"])
 
@@ -99,7 +100,7 @@ def run_estimated_scoring(
 
     Table: ``estimated_rfm_scores``. Report: the ``score_edges`` that were used.
     """
-    base = customer_base(clean_lines(load(spark, lines), MINIMAL), as_of, frequency="lines")
+    base = customer_base(clean_lines(load(spark, lines, output), MINIMAL), as_of, frequency="lines")
     metrics = rfm.rfm_metrics(base.totals, base.as_of, "lines")
     edges = rfm.estimated_quintile_edges(metrics, rank_error)
     used = local_table(spark, edges.items(), "measure string, edges array<double>")

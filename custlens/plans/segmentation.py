@@ -45,10 +45,12 @@ def customer_base(
     return CustomerBase(totals, as_of or default_as_of(totals))
 
 
-def segments_by_invoices(base: CustomerBase, keep: Sequence[str] = ()) -> DataFrame:
+def segments_by_invoices(
+    base: CustomerBase, keep: Sequence[str] = (), show_rank: bool = False
+) -> DataFrame:
     """Segment the paying customers by recency and by their rank in number of invoices."""
     metrics = rfm.rfm_metrics(base.paying().totals, base.as_of, "invoices", keep)
-    return rfm.name_segments(rfm.score_by_rank(metrics))
+    return rfm.name_segments(rfm.score_by_rank(metrics, show_rank))
 
 
 def segments_by_lines(base: CustomerBase) -> DataFrame:

@@ -11,9 +11,16 @@ from pyspark.sql import functions as F
 
 from custlens.functions.dates import month_start
 from custlens.functions.money import total
-from custlens.operators.cleaning import BASIC, CAPPED, clean_lines
+from custlens.operators.cleaning import (
+    BASIC,
+    CAPPED,
+    CAPPED_COLUMNS,
+    clean_lines,
+    limits_from_frequencies,
+)
+from custlens.operators.quantiles import value_frequencies
 from custlens.operators.rfm_history import metrics_history, segment_history
-from custlens.runtime import concurrently, local_table
+from custlens.runtime import local_table, materialize
 from custlens.sources import filesystem
 from custlens.sources.inputs import Source, load
 
@@ -34,17 +41,16 @@ def run_snapshot_backfill(
     Each month with sales has a snapshot, dated the first of the next month and built from the
     capped lines before then. One scan of the lines serves ``snapshots_per_pass`` snapshots. A
     snapshot is recorded as finished after it is written, and from then on is left alone unless it
-    is listed in ``redo``, so a stopped run resumes with its unfinished pass.
+    is listed in ``redo``, so a stopped run resumes with its unfinished pass. The month of the last
+    sale may still grow, so every run writes it anew until a later month has sales.
     """
-    raw, table = load(spark, lines), filesystem.child(output, TABLE)
-    cleaned, dates = concurrently(
-        spark, lambda: clean_lines(raw, CAPPED), lambda: _snapshot_dates(raw)
-    )
-    ledger = filesystem.child(table, "_finished")
+    table = filesystem.child(output, TABLE)
+    cleaned, dates = _capped_lines_and_dates(load(spark, lines, output))
+    ledger, closed = filesystem.child(table, "_finished"), set(sorted(dates)[:-1])
     finished = set(map(date.fromisoformat, filesystem.list_names(spark, ledger))) - set(redo)
     for pending in batched(sorted(dates - finished), snapshots_per_pass):
         _write_snapshots(cleaned, pending, table)
-        for day in pending:
+        for day in closed.intersection(pending):
             filesystem.create_marker(spark, filesystem.child(ledger, day.isoformat()))
     return (
         read_snapshots(spark, output)
@@ -61,9 +67,14 @@ def read_snapshots(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(_LAYOUT).parquet(table)
 
 
-def _snapshot_dates(raw: DataFrame) -> set[date]:
-    months = clean_lines(raw, BASIC).select(F.add_months(month_start("invoice_ts"), 1)).distinct()
-    return {day for (day,) in months.collect()}
+def _capped_lines_and_dates(raw: DataFrame) -> tuple[DataFrame, set[date]]:
+    """The scan that measures the caps also counts the snapshot dates, as one more measure."""
+    day = F.unix_date(F.add_months(month_start("invoice_ts"), 1))
+    valid = clean_lines(raw, BASIC).withColumn("day", day)
+    frequencies = materialize(value_frequencies(valid, [*CAPPED_COLUMNS, "day"]))
+    days = frequencies.where("measure = 'day'").selectExpr("date_from_unix_date(int(value))")
+    limits = limits_from_frequencies(frequencies.where("measure != 'day'"), CAPPED_COLUMNS)
+    return clean_lines(raw, CAPPED, limits), {day for (day,) in days.collect()}
 
 
 def _write_snapshots(cleaned: DataFrame, days: Sequence[date], table: str) -> None:

@@ -31,7 +31,7 @@ def apply_delivery(spark: SparkSession, lines: Source, output: str, delivery: st
     table = _table(spark, output)
     if table.includes(delivery):
         return False
-    changes = materialize(_delivery_totals(clean_lines(load(spark, lines), BASIC)))
+    changes = materialize(_delivery_totals(clean_lines(load(spark, lines, output), BASIC)))
     if (known := table.read(only=changes)) is not None:
         changes = _combine(known.unionByName(changes))
     table.upsert(changes, table.next_number(), delivery)

@@ -8,7 +8,7 @@ from custlens.operators import baskets as basket_operators
 from custlens.operators import itemsets, rules
 from custlens.operators.cleaning import BASIC, clean_lines
 from custlens.operators.strongest_rules import strongest_rules
-from custlens.plans import basket_rules, recommendations
+from custlens.plans import basket_rules, recommendations, rule_backtests
 from custlens.plans.predicted_value import tiers_from_models
 from custlens.plans.segmentation import label_lines
 from custlens.queries import sql
@@ -16,6 +16,7 @@ from custlens.queries.sales import PRODUCT_DESCRIPTION_SQL
 from custlens.queries.scoring import CLTV_PREDICTED_SQL, lifetime_features
 from custlens.queries.standard import (
     AS_OF,
+    HOLDOUT_CUT,
     STORED_PURCHASE_MODEL,
     STORED_SPEND_MODEL,
     TARGET_MARKET,
@@ -201,13 +202,12 @@ def customer_next_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.next_products(valid, basket_rules.mine_rules(valid))
 
 
-CUSTOMER_NEXT_PRODUCT_SQL = f"""
-WITH owners AS (
-    SELECT customer_id, list(DISTINCT stock_code) AS owned FROM {sql.VALID_LINES} GROUP BY ALL
-),
+def _next_products_sql(lines: str) -> str:
+    return f"""
+WITH owners AS (SELECT customer_id, list(DISTINCT stock_code) AS owned FROM {lines} GROUP BY ALL),
 candidates AS (
     SELECT customer_id, consequent[1] AS stock_code, max(lift) AS lift
-    FROM owners JOIN ({ASSOCIATION_RULES_SQL}) ON list_has_all(owned, antecedent)
+    FROM owners JOIN {_rules_sql("0", lines)} ON list_has_all(owned, antecedent)
     WHERE len(consequent) = 1 AND NOT list_has_any(owned, consequent) GROUP BY ALL
 )
 SELECT customer_id,
@@ -215,3 +215,75 @@ SELECT customer_id,
        stock_code, lift
 FROM candidates QUALIFY place <= 3
 """
+
+
+CUSTOMER_NEXT_PRODUCT_SQL = _next_products_sql(sql.VALID_LINES)
+
+_BEGUN_BY_CUT = "min(invoice_ts) OVER (PARTITION BY invoice) <= TIMESTAMP '2011-09-18'"
+_SPLIT_LINES = f"""earlier AS (SELECT * FROM {sql.VALID_LINES} QUALIFY {_BEGUN_BY_CUT}),
+later AS (SELECT * FROM {sql.VALID_LINES} QUALIFY NOT {_BEGUN_BY_CUT})"""
+
+
+def rule_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules of earlier invoices, with their confidence and lift in the last twelve weeks."""
+    lines, output = read_lines(spark, data_dir), scratch_folder(spark, "rule-holdout")
+    return rule_backtests.run_rule_holdout(spark, lines, output, HOLDOUT_CUT)
+
+
+RULE_HOLDOUT_CHECK_SQL = f"""
+WITH {_SPLIT_LINES},
+unseen AS (SELECT list(stock_code) AS held FROM later GROUP BY invoice),
+counted AS (
+    SELECT antecedent, consequent, n_baskets, support, confidence, lift,
+        (SELECT count(*) FROM unseen WHERE list_has_all(held, antecedent)) AS later_n_antecedent,
+        (SELECT count(*) FROM unseen WHERE list_has_all(held, consequent)) AS later_n_consequent,
+        (SELECT count(*) FROM unseen WHERE list_has_all(held, antecedent || consequent))
+            AS later_n_baskets,
+        (SELECT count(*) FROM unseen) AS m
+    FROM {_rules_sql("0", "earlier")}
+)
+SELECT * EXCLUDE (m), later_n_baskets / nullif(m, 0) AS later_support,
+       later_n_baskets / nullif(later_n_antecedent, 0) AS later_confidence,
+       later_n_baskets * m / nullif(later_n_antecedent * later_n_consequent, 0) AS later_lift
+FROM counted
+"""
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often offers by rules, and offers of best sellers, were bought in the weeks after."""
+    lines, output = read_lines(spark, data_dir), scratch_folder(spark, "offer-backtest")
+    return rule_backtests.run_offer_backtest(spark, lines, output, HOLDOUT_CUT)
+
+
+RECOMMENDATION_BACKTEST_SQL = f"""
+WITH {_SPLIT_LINES},
+judged AS (
+    SELECT customer_id, owned, [code FOR code IN bought IF NOT list_contains(owned, code)] AS fresh
+    FROM (SELECT customer_id, list(DISTINCT stock_code) AS owned FROM earlier GROUP BY ALL)
+    JOIN (SELECT customer_id, list(DISTINCT stock_code) AS bought FROM later GROUP BY ALL)
+    USING (customer_id)
+),
+sellers AS (
+    SELECT stock_code, row_number() OVER (ORDER BY count(DISTINCT invoice) DESC, stock_code) AS pos
+    FROM earlier GROUP BY stock_code
+),
+offers AS (
+    SELECT 'rules' AS method, customer_id, place, stock_code FROM ({_next_products_sql("earlier")})
+    UNION ALL
+    SELECT 'bestsellers', customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY pos),
+           stock_code
+    FROM judged JOIN sellers ON pos <= len(owned) + 3 AND NOT list_contains(owned, stock_code)
+),
+cases AS (SELECT method, unnest([1, 2, 3]) AS k FROM unnest(['rules', 'bestsellers']) t (method)),
+counted AS (
+    SELECT cases.method, k, (SELECT count(*) FROM judged) AS n_customers,
+           count(DISTINCT customer_id) AS n_served, count(stock_code) AS n_offers,
+           count(*) FILTER (list_contains(fresh, stock_code)) AS n_hits,
+           (SELECT coalesce(sum(len(fresh)), 0)::BIGINT FROM judged) AS n_new_products
+    FROM cases LEFT JOIN (offers JOIN judged USING (customer_id))
+      ON cases.method = offers.method AND place <= k
+    GROUP BY cases.method, k
+)
+SELECT *, n_hits / nullif(n_offers, 0) AS hit_rate, n_hits / nullif(n_new_products, 0) AS recall
+FROM counted
+"""

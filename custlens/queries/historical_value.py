@@ -149,3 +149,15 @@ UNION ALL SELECT '{scheme}', 'total', count(DISTINCT customer_id), count(*) FROM
         ("rfm", "rfm_segment", RFM_SEGMENTS_SQL),
     ]
 )
+
+
+def scaled_value_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How scaled historical value spreads, overall and within each fixed tier."""
+    output = scratch_folder(spark, "scaled-spread")
+    return plans.run_scaled_spread(spark, read_lines(spark, data_dir), output)
+
+
+SCALED_VALUE_SPREAD_SQL = sql.spread(
+    f"(SELECT unnest([tier, 'all']) AS tier, scaled_cltv AS x FROM ({CLTV_FIXED_TIERS_SQL}))",
+    "tier",
+)

@@ -151,3 +151,29 @@ PURCHASE_BOX_STATS_SQL = sql.box_stats(
     sql.stacked(_LABELLED_PURCHASES, "attribute, value", "price", "age"),
     "attribute, value, measure",
 )
+
+
+def persona_price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How mean prices spread over the personas: the histogram from which tier edges are chosen."""
+    return persona_tiers.price_distribution(*_purchases_and_users(spark, data_dir))
+
+
+PERSONA_PRICE_DISTRIBUTION_SQL = f"""
+WITH prices AS (SELECT price AS x FROM ({PERSONA_PRICE_TIERS_SQL})),
+bins AS (
+    SELECT unnest(range(1, 11))::INT AS bin, count(*) AS n, avg(x) AS mean, stddev_samp(x) AS std,
+           min(x) AS min_value, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+           quantile_cont(x, 0.75) AS q3, max(x) AS max_value
+    FROM prices HAVING count(*) > 0
+),
+edges AS (
+    SELECT *, IF(min_value = max_value, 0.5, 0) AS pad, (max_value - min_value + 2 * pad) / 10 step,
+           min_value - pad + step * (bin - 1) AS bin_low, min_value - pad + step * bin AS bin_high
+    FROM bins
+)
+SELECT bin, bin_low, bin_high, count(x) AS n_personas, n, mean, std, min_value, q1, median, q3,
+       max_value
+FROM edges LEFT JOIN prices
+  ON round(x, 8) >= round(bin_low, 8) AND (round(x, 8) < round(bin_high, 8) OR bin = 10)
+GROUP BY ALL
+"""

@@ -8,11 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from custlens.operators import forecast
-from custlens.plans import model_fits
+from custlens.plans import model_fits, value_backtests
 from custlens.plans import predicted_value as plans
 from custlens.plans.customer_table import run_customer_360
 from custlens.queries.scoring import lifetime_features
-from custlens.queries.standard import AS_OF, HOLDOUT_CUT, HOME_MARKET, capped_customers
+from custlens.queries.standard import (
+    AS_OF,
+    HOLDOUT_CUT,
+    HOME_MARKET,
+    SIX_MONTHS_EARLIER,
+    capped_customers,
+)
 from custlens.runtime import scratch_folder
 from custlens.sources.tables import read_lines
 
@@ -86,3 +92,27 @@ def country_cltv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_customer_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the home market's predicted six-month value rests on its top fifth."""
     return plans.top_share(plans.country_forecast(read_lines(spark, data_dir), HOME_MARKET))
+
+
+def predicted_value_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box figures and means of the home market's predicted value, by tier and top-fifth flag."""
+    output = scratch_folder(spark, "predicted-spread")
+    return plans.run_predicted_spread(spark, read_lines(spark, data_dir), output, HOME_MARKET)
+
+
+def top_expected_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The home market's ten customers who are expected to buy most often in the coming week."""
+    output = scratch_folder(spark, "top-buyers")
+    return plans.run_top_buyers(spark, read_lines(spark, data_dir), output, HOME_MARKET)
+
+
+def spend_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spend model's order values for the last twelve weeks, against what was then spent."""
+    lines, output = read_lines(spark, data_dir), scratch_folder(spark, "spend-holdout")
+    return value_backtests.run_spend_holdout(spark, lines, output, HOLDOUT_CUT)
+
+
+def cltv_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's segments and predicted value six months back, and what they then spent."""
+    lines, output = read_lines(spark, data_dir), scratch_folder(spark, "value-backtest")
+    return value_backtests.run_value_backtest(spark, lines, output, SIX_MONTHS_EARLIER)

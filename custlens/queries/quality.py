@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.operators import cleaning, profiling
+from custlens.operators import census, cleaning, profiling
 from custlens.operators.cleaning import BASIC, CAPPED, COMPLETE, clean_lines
 from custlens.plans.ingest import run_profile
 from custlens.queries import sql
@@ -129,3 +129,22 @@ SELECT '{column}' AS column_name, count(*) AS n, avg({column}) AS mean,
 FROM invoice_lines WHERE {sql.IS_COMPLETE}"""
     for column in ("quantity", "price", "customer_id")
 )
+
+
+def capping_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity and price before and after capping, with the figures behind their box plots."""
+    return census.capping_effect(read_lines(spark, data_dir))
+
+
+_STAGED_AMOUNTS = f"""(UNPIVOT (
+    SELECT 'before' AS stage, quantity, price FROM {sql.VALID_LINES}
+    UNION ALL SELECT 'after', quantity, price FROM {sql.CAPPED_LINES}
+) ON quantity, price INTO NAME column_name VALUE x)"""
+CAPPING_EFFECT_SQL = f"""
+SELECT * EXCLUDE (ci_low, ci_high)
+       REPLACE (coalesce(n, 0) AS n, coalesce(n_outliers, 0) AS n_outliers)
+FROM (VALUES ('quantity', 'before'), ('quantity', 'after'), ('price', 'before'), ('price', 'after'))
+     AS cases (column_name, stage)
+LEFT JOIN ({sql.spread(_STAGED_AMOUNTS, "column_name, stage", "round({}, 8)")})
+USING (column_name, stage)
+"""

@@ -76,7 +76,7 @@ RFM_METRICS_SQL = _metrics_sql(sql.AS_OF)
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paying customer's segment, from recency quintiles and ranked invoice frequency."""
-    return segmentation.segments_by_invoices(capped_customers(spark, data_dir))
+    return segmentation.segments_by_invoices(capped_customers(spark, data_dir), show_rank=True)
 
 
 RFM_SEGMENTS_SQL = _rank_scored_sql(RFM_METRICS_SQL)
@@ -84,7 +84,7 @@ RFM_SEGMENTS_SQL = _rank_scored_sql(RFM_METRICS_SQL)
 
 def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers are in each segment, and what they spend."""
-    return rfm.segment_spend(rfm_segments(spark, data_dir))
+    return rfm.segment_spend(segmentation.segments_by_invoices(capped_customers(spark, data_dir)))
 
 
 RFM_SEGMENT_SUMMARY_SQL = f"""

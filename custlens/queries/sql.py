@@ -116,3 +116,20 @@ SELECT {keys}, count(*) AS n, a::DOUBLE AS q1, b::DOUBLE AS median, c::DOUBLE AS
        count(*) FILTER (NOT inside) AS n_outliers
 FROM fenced GROUP BY {keys}, a, b, c
 """
+
+
+def spread(measurements: str, keys: str, fence: str = "{}") -> str:
+    """Means, extremes and box figures of a subquery's ``x``; ``fence`` wraps both fences."""
+    low, high = fence.format("q1 - 1.5 * (q3 - q1)"), fence.format("q3 + 1.5 * (q3 - q1)")
+    return f"""
+SELECT {keys}, count(*) AS n, avg(x) AS mean, stddev_samp(x) AS std,
+       mean - 1.96 * std / sqrt(n) AS ci_low, mean + 1.96 * std / sqrt(n) AS ci_high,
+       min(x) AS min_value, q1, median, q3, max(x) AS max_value,
+       min(x) FILTER (x >= {low}) AS whisker_low, max(x) FILTER (x <= {high}) AS whisker_high,
+       count(*) FILTER (x NOT BETWEEN {low} AND {high}) AS n_outliers
+FROM (
+    SELECT *, quantile_cont(x, 0.25) OVER own AS q1, quantile_cont(x, 0.5) OVER own AS median,
+           quantile_cont(x, 0.75) OVER own AS q3
+    FROM {measurements} WHERE x IS NOT NULL WINDOW own AS (PARTITION BY {keys})
+) GROUP BY {keys}, q1, median, q3
+"""

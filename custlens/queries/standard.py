@@ -13,6 +13,7 @@ from custlens.sources.tables import read_lines
 # The sales history ends on 9 December 2011.
 AS_OF = datetime(2011, 12, 11)
 THREE_MONTHS_EARLIER = datetime(2011, 9, 11)
+SIX_MONTHS_EARLIER = datetime(2011, 6, 11)
 HOLDOUT_CUT = datetime(2011, 9, 18)
 
 HOME_MARKET = "United Kingdom"

@@ -6,14 +6,14 @@ import logging
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from custlens.runtime import materialize, spread
-from custlens.schemas import INVOICE_EXPORT, INVOICE_LINES, require_schema
-from custlens.sources import csv_files, workbooks
+from custlens.schemas import INVOICE_LINES, SchemaError, require_schema
+from custlens.sources import headed_csv, workbooks
 from custlens.sources.invoice_export import conform
 from custlens.sources.jdbc import Database
-from custlens.sources.tables import read_parquet
+from custlens.sources.outputs import write_report
+from custlens.sources.tables import TABLE_SCHEMAS, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -29,43 +29,48 @@ class WorkbookSheet:
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """One headed CSV file, or a folder of them, with fields in the declared order."""
+    """One headed CSV file, or a folder of them, whose columns are matched by name."""
 
     path: str
 
 
 @dataclass(frozen=True)
 class DatabaseQuery:
-    """The rows that a SQL query selects, read in portions of the column ``divide_by``."""
+    """The rows that a SQL query selects, read in parallel; see ``Database.read_query``."""
 
     database: Database
     query: str
-    divide_by: str = "invoice_ts"
+    divide_by: str | tuple[str, ...] = ()
 
 
 # A plain string is the path of a Parquet table.
 Source = DataFrame | str | WorkbookSheet | CsvFiles | DatabaseQuery
 
 
-def load(spark: SparkSession, source: Source, schema: StructType = INVOICE_LINES) -> DataFrame:
-    """Read an input and check it against its declared schema.
+def load(
+    spark: SparkSession, source: Source, output: str, table: str = "invoice_lines"
+) -> DataFrame:
+    """Read an input and check it against the declared schema of ``table``.
 
     Jobs scan their input more than once, so anything that has to be parsed or fetched is stored
-    first. Unusable files and lines are counted in a warning; the ingest jobs list them in full.
+    first. Unusable workbooks and CSV records go, with their reasons, to the report
+    ``rejected_<table>`` beneath ``output``. A CSV file with the wrong header stops the job.
     """
+    schema = TABLE_SCHEMAS[table]
     match source:
         case WorkbookSheet(path, sheet, headers):
             files = workbooks.workbook_files(spark, path)
             sheets = materialize(workbooks.read_sheets(files, [sheet], headers))
-            _warn_about(workbooks.rejected_sheets(sheets), "workbooks", path)
+            _report(workbooks.rejected_sheets(sheets), output, table)
             rows = workbooks.sheet_lines(sheets)
         case CsvFiles(path):
-            lines = csv_files.lines_in_folder(spark, path)
-            parsed = materialize(csv_files.parse_lines(lines, schema))
-            _warn_about(csv_files.malformed_lines(parsed), "lines", path)
-            rows = csv_files.good_rows(parsed)
+            records = materialize(headed_csv.read_records(spark, path, schema))
+            rejected = _report(headed_csv.rejected_records(records), output, table)
+            if unread := rejected.where("record IS NULL").first():
+                raise SchemaError(f"Unexpected input in {unread.file_name}: {unread.reason}")
+            rows = headed_csv.good_records(records)
         case DatabaseQuery(database, query, divide_by):
-            rows = materialize(database.read_query(spark, query, divide_by))
+            return materialize(database.read_query(spark, query, divide_by, schema=schema))
         case str():
             return read_parquet(spark, source, schema)
         case _:
@@ -73,13 +78,16 @@ def load(spark: SparkSession, source: Source, schema: StructType = INVOICE_LINES
     return require_schema(rows, schema)
 
 
-def load_export(spark: SparkSession, source: Source) -> DataFrame:
+def load_export(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Read invoice lines that come in the second layout, and give them the standard one."""
     if isinstance(source, WorkbookSheet):
-        return load(spark, replace(source, headers=workbooks.EXPORT_HEADERS))
-    return conform(spread(load(spark, source, INVOICE_EXPORT))).select(*INVOICE_LINES.names)
+        return load(spark, replace(source, headers=workbooks.EXPORT_HEADERS), output)
+    export = load(spark, source, output, "invoice_export")
+    return conform(spread(export)).select(*INVOICE_LINES.names)
 
 
-def _warn_about(unusable: DataFrame, kind: str, path: str) -> None:
-    if count := unusable.count():
-        log.warning("Left out %d unusable %s in %s", count, kind, path)
+def _report(unusable: DataFrame, output: str, table: str) -> DataFrame:
+    report = write_report(unusable, output, f"rejected_{table}")
+    if count := report.count():
+        log.warning("Left out %d files or records; see the report rejected_%s", count, table)
+    return report

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -11,6 +12,10 @@ from pyspark.sql.types import StructType
 
 from custlens.sources.filesystem import child
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+log = logging.getLogger(__name__)
+
 
 def arrivals(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
@@ -32,6 +37,8 @@ def first_sightings(stream: DataFrame, keys: Sequence[str] | None = None) -> Dat
             rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from rows.aggregate([]).cast(batch.schema).to_batches()
 
+    if "HDFSBacked" in stream.sparkSession.conf.get(_STATE_STORE):
+        log.warning("This stream's growing state is on the heap; set %s to RocksDB", _STATE_STORE)
     thinned = stream.mapInArrow(drop_repeats, stream.schema)
     return thinned.dropDuplicates(list(keys or stream.columns))
 

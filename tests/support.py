@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from custlens.runtime import local_table
@@ -99,3 +101,22 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def watching_plans(spark: SparkSession, inspect: Callable[[str], object]) -> Iterator[None]:
+    """Show ``inspect`` the plan of everything that is written, stored or fetched meanwhile."""
+    frame = type(spark.range(0))
+
+    def watched(action: Callable) -> Callable:
+        def run(df: DataFrame, *arguments: Any, **options: Any) -> Any:
+            inspect(physical_plan(df))
+            return action(df, *arguments, **options)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(watched(frame.write.fget)))
+        for name in ("checkpoint", "collect", "count", "isEmpty", "toArrow", "toLocalIterator"):
+            patch.setattr(frame, name, watched(getattr(frame, name)))
+        yield

@@ -37,6 +37,9 @@ def test_sources_are_told_apart_by_their_prefix(tmp_path):
     target = cli.parse_target(f"db:{connection}#customers")
     assert (target.database.url, target.database.options) == ("jdbc:none:shop", {"user": "analyst"})
     assert target.name == "customers"
+    assert cli.parse_source(f"db:{connection}#SELECT 1").divide_by == ()
+    divided = cli.parse_source(f"db:{connection}?divide_by=day,uid#SELECT 1")
+    assert divided.divide_by == ("day", "uid")
 
 
 def test_a_job_takes_its_options(spark, shop, tmp_path, output, capsys):

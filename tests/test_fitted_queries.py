@@ -4,23 +4,26 @@ from __future__ import annotations
 
 from collections import defaultdict
 from datetime import timedelta
-from math import lgamma, log
-from statistics import fmean
+from itertools import product
+from math import ceil, lgamma, log
+from statistics import fmean, quantiles, stdev
 
 import pytest
 
-from custlens.plans import model_fits, predicted_value, recommendations
+from custlens.models.fitting import ALLOW_UNCONVERGED_SETTING, ConvergenceError
+from custlens.plans import model_fits, predicted_value, recommendations, value_backtests
 from custlens.plans.customer_table import run_customer_360
 from custlens.queries import predicted_value as queries
 from custlens.queries.historical_value import CLTV_HISTORICAL_TIERS_SQL
-from custlens.queries.standard import AS_OF, HOLDOUT_CUT
+from custlens.queries.standard import AS_OF, HOLDOUT_CUT, SIX_MONTHS_EARLIER
 from custlens.sources.inputs import WorkbookSheet
 from custlens.sources.outputs import read_report
-from tests import brute_force, sample_data
+from tests import brute_force, sample_data, support
 from tests.support import assert_same_rows, by_key, rows, run_sql
 
 LINES = brute_force.prepared(sample_data.awkward_lines())
 CUSTOMERS = brute_force.repeat_customers(LINES, AS_OF)
+FIT_REPORTS = ("purchase_fit", "spend_fit")
 
 
 def near(expected):
@@ -106,6 +109,7 @@ def test_the_customer_table_replaces_what_a_stopped_run_left(
     }
     for name, size in sizes.items():
         assert read_report(spark, output, f"{name}_profile").first().n_rows == size
+    assert all(read_report(spark, output, name).first().converged for name in FIT_REPORTS)
 
 
 def test_without_dropout_the_forecast_grows_in_step_with_time(spark, awkward_dir):
@@ -229,6 +233,26 @@ def test_country_forecast(spark, awkward_lines, awkward_dir, output):
     leaders = by_key(read_report(spark, output, "top_customers"), "place", "customer_id")
     assert leaders == dict(enumerate(sorted(values, key=values.get, reverse=True)[:20], start=1))
 
+    week = {k: brute_force.expected_purchases(purchases, c, 1) for k, c in market.items()}
+    buyers = rows(queries.top_expected_buyers(spark, awkward_dir))
+    assert [row[1] for row in buyers] == sorted(week, key=lambda key: (-week[key], key))[:10]
+    assert [row[-1] for row in buyers] == near([week[row[1]] for row in buyers])
+
+    groups = defaultdict(list)
+    for row in result:
+        for labels in product([row.tier, "all"], [str(row.top_flag), "all"]):
+            groups[labels].append(row.clv_6_capped)
+    spread = rows(queries.predicted_value_spread(spark, awkward_dir))
+    assert [row[:2] for row in spread] == sorted(groups)
+    for tier, flag, *figures in spread:
+        members = groups[tier, flag]
+        n, mean, std = len(members), fmean(members), stdev(members)
+        q1, median, q3 = quantiles(members, method="inclusive")
+        inside = [x for x in members if q1 - 1.5 * (q3 - q1) <= x <= q3 + 1.5 * (q3 - q1)]
+        interval = mean - 1.96 * std / n**0.5, mean + 1.96 * std / n**0.5
+        box = q1, median, q3, min(inside), max(inside), n - len(inside)
+        assert figures == near([n, mean, std, *interval, *box])
+
 
 def test_recommendations(spark, awkward_lines, output, values):
     tiers = brute_force.tiers(values, "CBA")
@@ -249,3 +273,75 @@ def test_recommendations(spark, awkward_lines, output, values):
     assert read_report(spark, output, "top_rules").count() == 15
     sizes = by_key(read_report(spark, output, "tier_summary"), "cltv_p_segment", "n_customers")
     assert sum(sizes.values()) == len(tiers)
+    assert all(read_report(spark, output, name).first().converged for name in FIT_REPORTS)
+
+
+def test_a_fit_without_an_optimum_publishes_nothing_unless_asked_to(spark, output, configure):
+    """Half of the customers bought all their invoices within one day."""
+    records = [
+        support.line(
+            invoice=f"{key}-{n}",
+            customer_id=key,
+            price=5.0 + key + n,
+            invoice_ts=AS_OF - timedelta(300 - key - (key % 2) * 20 * n),
+        )
+        for key in range(60)
+        for n in range(2 + key % 5)
+    ]
+    lines = support.make_lines(spark, records)
+    spark.range(3).toDF("CustomerID").write.parquet(f"{output}/customers")
+    with pytest.raises(ConvergenceError, match="purchase model did not converge"):
+        run_customer_360(spark, lines, output, AS_OF)
+    assert spark.read.parquet(f"{output}/customers").count() == 3
+    assert [read_report(spark, output, n).first().converged for n in FIT_REPORTS] == [False, True]
+
+    assert not model_fits.run_purchase_fit(spark, lines, output, AS_OF).first().converged
+    with pytest.raises(ConvergenceError, match="fit saved in"):
+        predicted_value.run_scoring(spark, lines, output, output, AS_OF)
+
+    configure(ALLOW_UNCONVERGED_SETTING, "true")
+    assert run_customer_360(spark, lines, output, AS_OF).count() == 60
+
+
+def test_spend_holdout(spark, awkward_dir):
+    earlier = brute_force.repeat_customers(LINES, HOLDOUT_CUT)
+    model = brute_force.minimise(brute_force.spend_objective(earlier.values()), 3)
+    unseen = [line for line in LINES if HOLDOUT_CUT < line.invoice_ts <= AS_OF]
+    compared = defaultdict(list)
+    for key, customer in earlier.items():
+        if own := [line for line in unseen if line.customer_id == key]:
+            actual = sum(x.quantity * x.price for x in own) / len({x.invoice for x in own})
+            predicted = brute_force.expected_order_value(model, customer)
+            errors = abs(predicted - actual), abs(customer[-1] - actual)
+            compared[min(customer.x, 7)].append((actual, predicted, *errors))
+    result = rows(queries.spend_holdout_check(spark, awkward_dir))
+    assert sum(n_customers for _, n_customers, *_ in result) == len(earlier)
+    for group, _, *measures in result:
+        assert measures == near([len(compared[group]), *map(fmean, zip(*compared[group]))])
+
+
+def test_value_backtest(spark, awkward_lines, output):
+    cut = SIX_MONTHS_EARLIER
+    earlier = brute_force.repeat_customers(LINES, cut)
+    purchases = brute_force.minimise(brute_force.purchase_objective(earlier.values()), 4)
+    spend = brute_force.minimise(brute_force.spend_objective(earlier.values()), 3)
+    predicted = {k: brute_force.lifetime_value(purchases, spend, c, 6) for k, c in earlier.items()}
+    realised, invoices = defaultdict(float), defaultdict(set)
+    for line in LINES:
+        if 1 <= (month := ceil((line.invoice_ts - cut).total_seconds() / 2_627_856)) <= 6:
+            realised[line.customer_id] += line.quantity * line.price / 1.01**month
+            invoices[line.customer_id].add(line.invoice)
+
+    result = value_backtests.run_value_backtest(spark, awkward_lines, output, cut).collect()
+    everyone = brute_force.paying_customers(LINES, cut)
+    assert column([row for row in result if row.clv_6 is not None], "clv_6") == near(predicted)
+    assert column(result, "realised_6") == pytest.approx({key: realised[key] for key in everyone})
+    assert column(result, "later_invoices") == {key: len(invoices[key]) for key in everyone}
+
+    errors = [abs(predicted[key] - realised[key]) for key in earlier]
+    totals = sum(predicted.values()), sum(realised[key] for key in earlier)
+    accuracy = read_report(spark, output, "value_accuracy").first()
+    assert tuple(accuracy) == near((len(earlier), *totals, fmean(errors)))
+    outcomes = read_report(spark, output, "segment_outcomes").groupBy("segmentation")
+    sizes = dict(outcomes.sum("n_customers").collect())
+    assert [sizes[s] for s in value_backtests.SEGMENTATIONS] == [len(everyone)] * 2 + [len(earlier)]

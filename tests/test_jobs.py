@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
 from custlens.operators.cleaning import BASIC, clean_lines
 from custlens.operators.customers import customer_totals
+from custlens.operators.rfm import MEASURES, SCORE_COLUMNS
 from custlens.plans import (
     basket_rules,
     concentration,
@@ -147,7 +148,7 @@ def test_the_rule_jobs_take_a_country_and_report_their_steps(spark, shop, output
         assert rows(read_report(spark, folder, "top_rules"), "lift") == [(3.0,)] * 5
 
 
-def test_a_stopped_backfill_resumes_and_redoes_only_what_it_is_told_to(
+def test_a_stopped_backfill_resumes_and_redoes_only_the_open_month_and_what_it_is_told_to(
     spark, awkward_lines, awkward_dir, output, monkeypatch
 ):
     passes = iter([snapshots._write_snapshots, stop])
@@ -165,7 +166,37 @@ def test_a_stopped_backfill_resumes_and_redoes_only_what_it_is_told_to(
 
     redone = snapshots.run_snapshot_backfill(spark, awkward_lines, output, redo=[date(2011, 6, 1)])
     assert_same_table(redone.toArrow(), expected)
-    assert {path.parent.name for path in complete ^ data_files(output)} == {"as_of=2011-06-01"}
+    rewritten = {path.parent.name for path in complete ^ data_files(output)}
+    assert rewritten == {"as_of=2011-06-01", max(path.parent.name for path in complete)}
+
+
+def test_a_backfill_rewrites_the_open_month_once_it_has_grown(spark, awkward_lines, output):
+    so_far = awkward_lines.where("invoice_ts < TIMESTAMP_NTZ '2011-11-10'")
+    november = "as_of = DATE '2011-12-01'"
+    partial = rows(snapshots.run_snapshot_backfill(spark, so_far, output).where(november))
+    rerun = rows(snapshots.run_snapshot_backfill(spark, awkward_lines, output).where(november))
+    fresh = snapshots.run_snapshot_backfill(spark, awkward_lines, f"{output}/fresh")
+    assert partial != rerun == rows(fresh.where(november))
+
+
+def test_estimated_scores_follow_edges_within_the_allowed_error(spark, output):
+    chance, n = random.Random(0), 6000
+    lines = [
+        line(customer_id=key, price=chance.expovariate(0.01), invoice_ts=AS_OF - timedelta(days))
+        for key in range(n)
+        for days in chance.sample(range(1, 3000), chance.randint(1, 9))
+    ]
+    scored = rfm_reports.run_estimated_scoring(spark, make_lines(spark, lines), output, AS_OF)
+    customers = scored.collect()
+    all_edges = by_key(read_report(spark, output, "score_edges"), "measure", "edges")
+    assert len(customers) == n
+    for measure, score in zip(MEASURES, SCORE_COLUMNS):
+        ordered, edges = sorted(row[measure] for row in customers), all_edges[measure]
+        for rank, edge in zip(range(n // 5, n, n // 5), edges, strict=True):
+            assert ordered[rank - n // 200 - 1] <= edge <= ordered[rank + n // 200 - 1]
+        for row in customers:
+            quintile = 1 + sum(edge < row[measure] for edge in edges)
+            assert row[score] == (6 - quintile if measure == "recency" else quintile)
 
 
 def test_deliveries_add_up_to_one_computation_despite_repeats_and_stops(
@@ -215,6 +246,15 @@ def test_a_later_sheet_replaces_whole_invoices_of_its_own_file(spark, output):
     assert merge("old", "new") == expected
 
 
+def test_workbooks_of_one_name_in_two_folders_do_not_replace_each_other(spark, tmp_path, output):
+    for branch, sheet in [("a", "old"), ("b", "new")]:
+        (folder := tmp_path / "books" / branch).mkdir(parents=True)
+        (folder / "sales.xlsx").write_bytes(sample_data.workbook({sheet: [HEADERS, line()]}))
+    pattern = str(tmp_path / "books" / "*" / "sales.xlsx")
+    merged = workbook_flows.run_history_merge(spark, pattern, output, ["old", "new"])
+    assert rows(merged, "file_name", "invoice") == [("a/sales.xlsx", "1"), ("b/sales.xlsx", "1")]
+
+
 def test_a_restart_reuses_landed_lines_unless_the_files_changed(
     spark, awkward_dir, output, monkeypatch
 ):

@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from custlens.operators import quantiles, ranking
-from custlens.operators.value import with_quantile_tiers
+from custlens.operators.cut_points import cut_points
+from custlens.operators.value import flag_top_fraction, with_quantile_tiers
 from custlens.runtime import local_table
 from tests.support import by_key, rows
 
@@ -125,5 +126,16 @@ def test_running_totals_are_exact_in_a_group_that_spans_partitions(spark):
 
 @pytest.mark.parametrize(("n", "flagged"), [(4, []), (14, [1, 3]), (15, [1, 3, 5])])
 def test_the_top_fifth_is_never_more_than_a_fifth(spark, n, flagged):
-    result = ranking.flag_top_fraction(spark.range(n).selectExpr("id", "id % 2 AS x"), "x", "id")
+    result = flag_top_fraction(spark.range(n).selectExpr("id", "id % 2 AS x"), "x", "id")
     assert by_key(result, "id", "top_flag") == {i: int(i in flagged) for i in range(n)}
+
+
+@pytest.mark.parametrize("first_key", [-3000, 2**62], ids=["around zero", "beyond doubles"])
+def test_cut_points_are_the_rows_that_sorting_would_put_there(spark, first_key):
+    records = [(n % 2, n**2 % 7, first_key + n**2 * 7919 + n) for n in range(6000)] + [(2, 5, 0)]
+    table = local_table(spark, records, "g int, x long, id long")
+    expected = {}
+    for group in range(3):
+        ordered = sorted(record[1:] for record in records if record[0] == group)
+        expected[group] = [ordered[0], ordered[len(ordered) // 3], ordered[-1]]
+    assert cut_points(table, "x", "id", ["1L", "n DIV 3 + 1", "n"], "g") == expected

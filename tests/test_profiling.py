@@ -3,7 +3,8 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
-from custlens.operators import profiling
+from custlens.operators import cleaning, profiling
+from custlens.operators.census import LineCensus
 from custlens.plans.ingest import run_profile
 from custlens.queries import sql
 from custlens.queries.sales import approx_distinct_counts
@@ -94,3 +95,10 @@ def test_estimated_distinct_counts_are_close_at_every_level(request, spark, fold
     for row in estimates:
         assert row.n_lines == expected[row[:2]][0]
         assert row[3:] == pytest.approx(expected[row[:2]][1:], rel=0.03, abs=1)
+
+
+def test_one_census_gives_the_caps_and_profiles_of_separate_scans(awkward_lines):
+    census, cleaned = LineCensus(awkward_lines), cleaning.clean_lines(awkward_lines)
+    assert rows(census.cleaned) == rows(cleaned)
+    assert rows(census.raw_profile()) == rows(profiling.profile_table(awkward_lines))
+    assert rows(census.cleaned_profile()) == rows(profiling.profile_table(cleaned))

@@ -10,7 +10,7 @@ import pytest
 from pyspark import inheritable_thread_target
 
 from custlens.queries.catalog import all_queries
-from tests.support import assert_same_table, physical_plan, run_sql
+from tests.support import assert_same_table, run_sql, watching_plans
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -29,19 +29,23 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+def refuse_unscalable(plan: str) -> None:
+    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert unwanted not in plan
+
+
 @pytest.fixture(scope="module")
 def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """The result and plan of each selected case. Small queries mostly wait, so several overlap."""
+    """The result of each selected case. Small queries mostly wait, so several overlap."""
 
     @inheritable_thread_target(spark)
     def run(name: str, data_dir: str):
-        df = QUERIES[name](spark, data_dir)
-        return df.toArrow(), physical_plan(df)
+        return QUERIES[name](spark, data_dir).toArrow()
 
     cases = [
         item.callspec.params for item in request.session.items if item.module is request.module
     ]
-    with ThreadPoolExecutor(6) as pool:
+    with watching_plans(spark, refuse_unscalable), ThreadPoolExecutor(6) as pool:
         yield {
             (case["name"], case["folder"]): pool.submit(
                 run, case["name"], request.getfixturevalue(case["folder"])
@@ -55,15 +59,13 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(request, results, name, folder):
     expected = run_sql(STATEMENTS[name], request.getfixturevalue(folder))
-    actual, plan = results[name, folder].result()
+    actual = results[name, folder].result()
     assert_same_table(actual, expected)
     assert actual.num_rows or folder == "empty_dir"
-    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in plan
 
 
 @pytest.mark.parametrize("folder", ["empty_dir"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
 def test_query_without_sql_survives_empty_tables(results, name, folder):
-    actual, _ = results[name, folder].result()
+    actual = results[name, folder].result()
     assert actual.num_rows == ROWS_WITHOUT_DATA.get(name, 0)

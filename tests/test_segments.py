@@ -8,7 +8,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from custlens.operators import cohorts, customers, pareto, rfm
+from custlens.operators import cohorts, customers, pareto, rfm, rfm_history, sales
 from custlens.operators.cleaning import BASIC, clean_lines
 from custlens.plans import historical_value, segmentation
 from custlens.runtime import local_table
@@ -143,3 +143,26 @@ def test_guests_do_not_form_one_customer(shop):
     assert rows(guest, "order_month", "first_ts", "cohort", "period_number") == [
         (date(2011, 3, 1), None, None, None)
     ]
+
+
+def test_cut_points_and_ranks_give_the_same_scores(awkward_lines):
+    base = segmentation.customer_base(clean_lines(awkward_lines, BASIC))
+    ranked = segmentation.segments_by_invoices(base, show_rank=True)
+    assert rows(segmentation.segments_by_invoices(base)) == rows(ranked.drop("frequency_rank"))
+
+
+def test_customers_move_between_segments_or_come_from_none(valid):
+    moves = rfm_history.segment_migration(valid, datetime(2011, 2, 1), datetime(2011, 3, 22, 10))
+    assert rows(moves) == [
+        ("champions", "at_risk", 1, 10),
+        ("hibernating", "champions", 1, 65),
+        ("none", "about_to_sleep", 1, 20),
+        ("none", "hibernating", 1, 30),
+        ("none", "potential_loyalists", 1, 15),
+    ]
+
+
+def test_lines_of_one_product_and_total_collapse(spark):
+    amounts = [(2.0, 3.0), (2.0, 3.0), (6.0, 1.0), (1.0, 3.0)]
+    lines = clean_lines(make_lines(spark, [line(quantity=q, price=p) for q, p in amounts]), BASIC)
+    assert rows(sales.collapse_lines(lines)) == [("1", "A", 3, 1, 3, 1), ("1", "A", 6, 6, 7, 3)]

@@ -4,16 +4,26 @@ from __future__ import annotations
 
 import random
 from datetime import date, datetime
+from itertools import batched
 
 import pytest
 
 from custlens.plans import ingest
 from custlens.runtime import local_table
-from custlens.schemas import BINARY_FILES, INVOICE_EXPORT, INVOICE_LINES, TEXT_FILES, SchemaError
+from custlens.schemas import (
+    BINARY_FILES,
+    INVOICE_EXPORT,
+    INVOICE_LINES,
+    PURCHASES,
+    TEXT_FILES,
+    SchemaError,
+)
 from custlens.sources import workbooks
+from custlens.sources.inputs import CsvFiles, WorkbookSheet, load
+from custlens.sources.outputs import read_report, write_csv
 from custlens.sources.workbooks import HEADERS
 from tests.sample_data import awkward_lines, workbook
-from tests.support import by_key, in_order, line, rows
+from tests.support import by_key, in_order, line, make_lines, rows
 
 SHEET = "Sales"
 
@@ -152,3 +162,45 @@ def test_a_csv_file_read_by_many_tasks_loses_only_its_header(spark, tmp_path, ou
     path.write_text("date,uid,price\n" + "".join(f"2011-03-07,{uid},9\n" for uid in range(1000)))
     parsed = ingest.run_csv_ingest(spark, str(path), output)
     assert rows(parsed, "uid") == [(uid,) for uid in range(1000)]
+
+
+def test_lines_survive_a_trip_through_csv_files(spark, tmp_path, output):
+    chance = random.Random(0)
+    bits = ['"', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "#", "NULL", "é", "e\u0301", "\0"]
+    texts = ["".join(chance.choices(bits, k=chance.randint(0, 4))) for _ in range(3000)]
+    lines = [*awkward_lines(), line(price=1e-7), line(description="long " * 9000), (None,) * 8]
+    lines += [line(invoice=a, description=b, country=c) for a, b, c in batched(texts, 3)]
+    write_csv(make_lines(spark, lines), str(tmp_path), "export")
+    assert rows(load(spark, CsvFiles(str(tmp_path / "export")), output)) == in_order(lines)
+    assert read_report(spark, output, "rejected_invoice_lines").isEmpty()
+
+
+def test_headed_files_may_differ_in_layout_and_bad_ones_are_set_aside(spark, tmp_path, output):
+    files = {
+        "a/1 + 1.csv": '\ufeff"price",note,date,uid\r\n9,"two\r\nlines",2011-03-07,1\r\n,,,\r\n',
+        "b/1 + 1.csv": "uid,purchase_date,price\n2,,1E2\n3\n4,,1,extra\n5,March,free\n",
+        "narrow.csv": "uid,date\n6,\n",
+        "twice.csv": "uid,uid,date,price\n",
+        "empty.csv": "",
+    }
+    for name, text in files.items():
+        (path := tmp_path / "csv" / name).parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+    for _ in range(2):
+        landed = ingest.run_headed_csv_ingest(spark, str(tmp_path / "csv"), output, PURCHASES)
+    assert rows(landed) == [(None, None, None), (None, 2, 100), (date(2011, 3, 7), 1, 9)]
+    assert rows(spark.read.parquet(f"{output}/quarantine")) == [
+        ("b/1 + 1.csv", "unreadable purchase_date; unreadable price", '["5","March","free"]'),
+        ("b/1 + 1.csv", "wrong number of fields", "3"),
+        ("b/1 + 1.csv", "wrong number of fields", "4,,1,extra"),
+        ("narrow.csv", "column price is missing", None),
+        ("twice.csv", "column uid is named twice", None),
+    ]
+
+
+def test_a_job_reports_the_workbooks_that_it_leaves_out(spark, tmp_path, output):
+    (tmp_path / "good.xlsx").write_bytes(workbook({SHEET: [HEADERS, line()]}))
+    (tmp_path / "other.xlsx").write_bytes(workbook({"Notes": [HEADERS, line()]}))
+    assert rows(load(spark, WorkbookSheet(str(tmp_path / "*.xlsx"), SHEET), output)) == [line()]
+    rejected = read_report(spark, output, "rejected_invoice_lines")
+    assert rows(rejected) == [("other.xlsx", SHEET, "missing sheet")]

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from custlens.plans.customer_table import publish
+from custlens.plans.persona_tiers import run_user_values
 from custlens.runtime import local_table
-from custlens.schemas import SchemaError
+from custlens.schemas import PURCHASES, USERS, SchemaError
+from custlens.sources import versioned
 from custlens.sources.inputs import DatabaseQuery, load
 from custlens.sources.jdbc import Database, DatabaseTable
 from custlens.sources.outputs import SideOutputs, write_csv
@@ -61,7 +64,7 @@ def test_an_unfinished_update_is_invisible_and_a_repeated_one_harmless(spark, ou
     table = VersionedTable(spark, output, ["key"])
     table.upsert(pairs(spark, a=1), 0)
     table.upsert(pairs(spark, a=2, stray=2), 1)
-    Path(output, Version(1, False).folder_name, "_SUCCESS").unlink()
+    next(Path(output).rglob(f"{Version(1, False).folder_name}/_SUCCESS")).unlink()
     assert (rows(table.require()), table.next_number()) == ([("a", 1)], 1)
     for _ in range(2):
         table.upsert(pairs(spark, a=3), 1)
@@ -76,12 +79,31 @@ def test_a_writer_that_starts_counting_afresh_is_refused(spark, output):
         table.upsert(pairs(spark, a=9), 0)
 
 
+def test_an_update_lists_only_the_latest_shelf_of_a_long_history(spark, output, monkeypatch):
+    table = VersionedTable(spark, output, ["key"])
+    table.replace(pairs(spark, a=1), 0, "first")
+    for expired in (Version(number, True) for number in range(1, 1499)):
+        (folder := Path(output, expired.shelf, expired.folder_name)).mkdir(parents=True)
+        (folder / "_SUCCESS").touch()
+    table.replace(pairs(spark, a=2), 1499)
+    listed, list_names = set(), versioned.list_names
+
+    def recording(*arguments):
+        listed.update(names := list_names(*arguments))
+        return names
+
+    monkeypatch.setattr(versioned, "list_names", recording)
+    assert table.includes("first") and not table.includes("second")
+    table.upsert(pairs(spark, b=3), table.next_number(), "second")
+    assert rows(table.require()) == [("a", 2), ("b", 3)] and len(listed) < 130
+
+
 def test_a_label_cannot_lead_out_of_the_table(spark, output):
     with pytest.raises(ValueError):
         VersionedTable(spark, output, ["key"]).upsert(pairs(spark, a=1), 0, "x/../../elsewhere")
 
 
-def test_a_query_is_read_without_loss_in_any_number_of_portions(spark, database):
+def test_a_query_is_read_without_loss_in_any_number_of_portions(spark, database, output):
     lines = [*awkward_lines()[-400:], line(description="é " * 20_000)]
     database.overwrite(make_lines(spark, lines), "sales")
     for column, portions in [("invoice_ts", 7), ("customer_id", 3), ("price", 20), ("price", 1)]:
@@ -90,11 +112,39 @@ def test_a_query_is_read_without_loss_in_any_number_of_portions(spark, database)
         assert (found.rdd.getNumPartitions() > 1) == (portions > 1)
 
     nothing = DatabaseQuery(database, "SELECT * FROM sales WHERE 1 = 0", '"invoice_ts"')
-    assert rows(load(spark, nothing)) == []
+    assert rows(load(spark, nothing, output)) == []
     with pytest.raises(SchemaError, match="invoice is missing"):
         database.read_lines(spark, 'SELECT "price" FROM sales', '"price"')
 
 
+@pytest.mark.parametrize("dominant", [datetime(2011, 5, 5), None])
+def test_portions_are_even_despite_a_stray_date_and_a_dominant_one(spark, database, dominant):
+    times = [datetime(2011, 1, 1) + timedelta(hours=n) if n % 3 else dominant for n in range(3999)]
+    lines = [line(invoice_ts=t, price=n / 7) for n, t in enumerate([*times, datetime(1900, 1, 2)])]
+    database.overwrite(make_lines(spark, lines), "sales")
+    found = database.read_lines(spark, "SELECT * FROM sales")
+    sizes = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and 400 <= min(sizes) <= max(sizes) <= 600
+    assert rows(found) == in_order(lines)
+
+
+def test_users_and_purchases_come_from_queries_and_go_to_a_table(spark, database, output):
+    users = [(1, None, "iOS", "F", "TUR", 25), (2, None, "ios", "F", "TUR", 27), (3, *[None] * 5)]
+    purchases = [(None, 1, 500.0)] * 2 + [(None, 1, 200.0), (None, 2, None), (None, 9, 1.0)]
+    database.overwrite(local_table(spark, users, USERS.toDDL()), "people")
+    database.overwrite(local_table(spark, purchases, PURCHASES.toDDL()), "sales")
+    people, sales = (DatabaseQuery(database, f"SELECT * FROM {t}") for t in ("people", "sales"))
+    for _ in range(2):
+        stored = run_user_values(spark, people, sales, output, DatabaseTable(database, "worth"))
+    assert rows(stored) == [
+        (1, "TUR_IOS_F_25_30", 3, 400.0, 400.0, "C"),
+        (2, "TUR_IOS_F_25_30", 0, None, 400.0, "C"),
+        (3, None, 0, None, None, None),
+    ]
+    with pytest.raises(SchemaError, match="price is missing"):
+        run_user_values(spark, people, people, output)
+
+
 def test_publishing_replaces_a_table_whatever_its_columns(spark, database):
     database.overwrite(pairs(spark, outdated=1), "customers")
     records = [(-5, datetime(2011, 3, 13, 2, 30), 0.1 + 0.2, "A"), (2**40, None, None, None)]

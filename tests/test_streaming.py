@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from custlens import schemas
-from custlens.operators import cohorts, personas, rfm, sales
+from custlens.operators import baskets, cohorts, personas, rfm, sales
 from custlens.operators.cleaning import BASIC, KEYED, with_status
 from custlens.operators.cleaning import clean_lines as clean
 from custlens.operators.joins import BROADCAST_SETTING
@@ -22,6 +22,7 @@ from custlens.streaming import (
     customer_rfm,
     daily_sales,
     persona_value,
+    product_baskets,
     signups,
 )
 from custlens.streaming.common import arrivals, wait_for
@@ -78,6 +79,14 @@ def test_customer_rfm(spark, replay, output, awkward_lines):
     assert rows(customer_rfm.read(spark, output), *expected.columns) == rows(expected)
 
 
+def test_product_baskets(spark, replay, output, awkward_lines):
+    replay(product_baskets.start, TABLES["invoice_lines"], schemas.INVOICE_LINES)
+    stored, valid = product_baskets.read(spark, output), clean(awkward_lines, BASIC)
+    expected = baskets.product_basket_counts(valid).where("NOT is_total").drop("is_total")
+    assert rows(stored.drop("total_baskets")) == rows(expected)
+    assert set(rows(stored, "total_baskets")) == {(baskets.baskets(valid).count(),)}
+
+
 def test_cohort_activity(spark, replay, output, awkward_lines):
     replay(cohort_activity.start, TABLES["invoice_lines"], schemas.INVOICE_LINES)
     expected = cohorts.retention(cohorts.cohort_activity(awkward_lines))
