@@ -25,7 +25,7 @@ class Histogram(NamedTuple):
 
 
 class Packing(NamedTuple):
-    """With items numbered from 1, largest first, those up to ``last_items[i]`` go to ``bins[i]``."""
+    """Items count from 1, largest first, and those up to ``last_items[i]`` go to ``bins[i]``."""
 
     last_items: list[int]
     bins: list[int]

@@ -36,7 +36,7 @@ _CHUNK_BYTES = 2**20
 
 @dataclass(frozen=True)
 class ContextTree:
-    """One language's frozen costs in bits: of each gram it has seen, and of leaving each context."""
+    """One language's frozen costs in bits: of each gram it has seen, and of each escape."""
 
     grams: pd.Index
     gram_bits: np.ndarray

@@ -197,7 +197,8 @@ def _pairs_across_components(texts: DataFrame, rule: Similarity, store: Store) -
     met = strays.alias("a").join(partners.alias("b"), ["value", "stray_tile", "member_tile"])
     overlap = F.least("a.n_remaining", "b.n_remaining")
     sizes = F.col("a.n_shingles") + F.col("b.n_shingles")
-    return _distinct_pairs(met.where("a.component != b.component").where(could_reach(overlap, sizes)))
+    apart = met.where("a.component != b.component")
+    return _distinct_pairs(apart.where(could_reach(overlap, sizes)))
 
 
 def _distinct_pairs(met: DataFrame) -> DataFrame:

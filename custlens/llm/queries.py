@@ -24,7 +24,8 @@ from custlens.llm.tables import (
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, learning from the labels that are not held out."""
-    scored = score_documents(read_text_table(spark, data_dir), read_training_labels(spark, data_dir))
+    docs, labels = read_text_table(spark, data_dir), read_training_labels(spark, data_dir)
+    scored = score_documents(docs, labels)
     return scored.select("doc_id", held_out_for_quality().alias("held_out"), "score", "predicted")
 
 

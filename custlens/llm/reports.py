@@ -18,18 +18,12 @@ def transcript_digests(transcripts: DataFrame) -> DataFrame:
     A SHA-256 cannot be put together from those of parts, so the texts of a conversation with
     several parts are brought together here. All others are digested where they were formatted.
     """
-    turns = chat.read_turns(F.col("formatted"))
-    lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
     n_parts = F.count("*").over(Window.partitionBy("conv_id"))
+    outline = transcripts.select("conv_id", "part", (n_parts == 1).alias("is_whole"))
+    lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
     parts = (
-        transcripts.join(
-            transcripts.select("conv_id", "part", (n_parts == 1).alias("is_whole")).toDF(
-                "its_conv_id", "its_part", "is_whole"
-            ),
-            F.expr("conv_id = its_conv_id AND part = its_part"),
-            "left",
-        )
-        .withColumn("turns", turns)
+        transcripts.join(outline, ["conv_id", "part"], "left")
+        .withColumn("turns", chat.read_turns(F.col("formatted")))
         .withColumn("turns_text", F.array_join(lines, ""))
         .withColumn("loss_text", chat.loss_text(F.col("formatted"), F.col("loss_spans")))
     )

@@ -55,9 +55,9 @@ def replace_spans(docs: DataFrame, spans: Column) -> DataFrame:
         )
         return F.concat(F.array_join(pieces, ""), before(F.size(edit.spans), F.length(edit.data)))
 
-    name = unused_name(docs, "spans")
+    name, data = unused_name(docs, "spans"), F.col("text").cast("binary")
     # Passing the bytes through a lambda makes Spark convert the text once, not once per span.
-    edits = F.array(F.struct(F.col("text").cast("binary").alias("data"), F.col(name).alias("spans")))
+    edits = F.array(F.struct(data.alias("data"), F.col(name).alias("spans")))
     changed = F.size(name) > 0
     edited = docs.withColumn(name, spans).withColumn(
         "text", F.when(changed, F.transform(edits, rewrite)[0]).otherwise(F.col("text"))

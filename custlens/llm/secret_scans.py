@@ -113,7 +113,8 @@ def mask_secrets(
         .agg(F.sort_array(F.collect_list(F.struct("start_byte", "end_byte", "replacement"))))
     )
     name = unused_name(docs, "edits")
-    return replace_spans(with_lookup(docs, _row_key(ownership), edits, name), F.col(name)).drop(name)
+    with_edits = with_lookup(docs, _row_key(ownership), edits, name)
+    return replace_spans(with_edits, F.col(name)).drop(name)
 
 
 def _row_key(ownership: Ownership) -> Column:

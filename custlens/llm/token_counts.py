@@ -97,5 +97,5 @@ class TokenLedger:
         return True
 
     def totals(self) -> DataFrame:
-        """The ``KEYS`` and ``MEASURES`` after the last commit, of which there must have been one."""
+        """The ``KEYS`` and ``MEASURES`` after the last commit; there must have been one."""
         return self._table.require()

@@ -80,7 +80,8 @@ def contamination(texts: Mapping[int, str | None], items: Iterable[tuple]) -> li
 
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assignment = rf"""({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
         ("assign", re.compile(assignment, re.IGNORECASE | re.ASCII), 2, 12),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 18),

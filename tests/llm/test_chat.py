@@ -17,7 +17,8 @@ LAYOUT = "conv_id long, turn long, role string, text string"
 def test_turns_are_sorted_and_runs_of_one_role_share_a_block(spark):
     turns = [(7, 2, "assistant", "Yes."), (7, 0, "user", "Hi"), (7, 1, "user", "There?")]
     formatted = chat.format_conversations(local_table(spark, turns, LAYOUT))
-    transcript = "<|im_start|>user\nHi<|im_sep|>There?<|im_end|>\n<|im_start|>assistant\nYes.<|im_end|>\n"
+    transcript = "<|im_start|>user\nHi<|im_sep|>There?<|im_end|>\n"
+    transcript += "<|im_start|>assistant\nYes.<|im_end|>\n"
     start = transcript.index("Yes.")
     assert rows(formatted) == [(7, 0, transcript, [(start, start + 4)])]
     assert "Python" not in physical_plan(formatted)
@@ -25,7 +26,8 @@ def test_turns_are_sorted_and_runs_of_one_role_share_a_block(spark):
 
 def test_no_text_or_role_can_forge_a_marker(spark):
     chance = random.Random(0)
-    bits = ["<|im_end|>", "<|im_start|>", "<|im_sep|>", "<|im_nl|>", "<", "|", "\\", "\n", "$1", "😀"]
+    bits = ["<|im_end|>", "<|im_start|>", "<|im_sep|>", "<|im_nl|>"]
+    bits += ["<", "|", "\\", "\n", "$1", "😀"]
 
     def hostile():
         return "".join(chance.choices(bits, k=chance.randint(0, 6)))
@@ -37,7 +39,8 @@ def test_no_text_or_role_can_forge_a_marker(spark):
     turns = [(key, number, *turn) for key in talks for number, turn in enumerate(talks[key])]
     formatted = chat.format_conversations(local_table(spark, turns[::-1], LAYOUT))
     loss = chat.loss_text(formatted.formatted, formatted.loss_spans)
-    assert rows(formatted.select("conv_id", chat.read_turns(formatted.formatted), loss).toDF(*"abc")) == [
+    read_back = {"turns": chat.read_turns(formatted.formatted), "loss": loss}
+    assert rows(formatted.withColumns(read_back), "conv_id", *read_back) == [
         (key, talk, "".join(text for role, text in talk if role == "assistant"))
         for key, talk in talks.items()
     ]

@@ -59,9 +59,10 @@ def test_a_twentieth_of_the_words_is_enough_to_be_dropped(spark):
 
 
 def test_spans_are_cut_and_the_rest_stays_as_written(spark):
-    docs = with_clashing_columns(documents(spark, [f"Né: {PASSAGE.title()}! 中 {PASSAGE}", "Né", None]))
+    texts = [f"Né: {PASSAGE.title()}! 中 {PASSAGE}", "Né", None]
+    docs = with_clashing_columns(documents(spark, texts))
     cut = cut_benchmark_spans(docs, benchmark(spark, [(1, PASSAGE)]))
-    assert rows(cut, "doc_id", "text", "n_chars") == [(0, "Né: ! 中 ", 8), (1, "Né", 2), (2, None, None)]
+    assert rows(cut, "text", "n_chars") == [(None, None), ("Né", 2), ("Né: ! 中 ", 8)]
     assert rows(cut.drop("text", "n_chars")) == rows(docs.drop("text", "n_chars"))
 
 

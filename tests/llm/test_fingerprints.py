@@ -35,18 +35,17 @@ def test_a_sketch_is_every_hash_below_the_threshold(spark):
 def test_containment_is_estimated_between_very_unequal_texts(spark):
     book = ODD_TEXTS[-1]
     parts = [book[9000:13_000], book[:2000] + prose(290, "new"), prose(600, "other")]
-    pairs = local_table(spark, enumerate(parts), "n int, part string").withColumn("book", F.lit(book))
-    estimate = containment(sketch("part"), sketch("book"))
+    pairs = local_table(spark, enumerate(parts), "n int, part string")
+    estimate = containment(sketch("part"), sketch(F.lit(book)))
     found = by_key(pairs.withColumn("estimate", estimate), "n", "estimate")
     assert found[0] == 1 and found[1] == pytest.approx(0.5, abs=0.13) and found[2] < 0.03
 
 
 def test_merged_sketches_equal_the_sketch_of_the_union(spark):
     text = prose(800)
-    row = local_table(spark, [(text[:3011], text[3000:], text, "ab", "cd")], "a string, b string, whole string, x string, y string")
-    sketched = row.select(*[sketch(name).alias(name) for name in row.columns])
-    merged, whole, tiny, x, y = sketched.select(merge("a", "b"), "whole", merge("x", "y"), "x", "y").first()
-    assert merged == whole and tiny == min(x, y)
+    start, end, whole, x, y = (sketch(F.lit(t)) for t in (text[:3011], text[3000:], text, "x", "y"))
+    outcome = spark.range(1).select(merge(start, end) == whole, merge(x, y) == F.least(x, y))
+    assert outcome.first() == (True, True)
 
 
 def test_a_text_is_found_in_a_corpus_that_has_it_in_pieces(spark):
@@ -60,6 +59,7 @@ def test_only_equal_odd_texts_share_a_fingerprint(spark):
     docs = fingerprint_documents(with_clashing_columns(documents(spark, ODD_TEXTS * 2)))
     prints = list(by_key(docs.orderBy("doc_id"), "doc_id", "fingerprint").values())
     assert prints[:7] == prints[7:] and prints[:2] == ["", ""] and len(set(prints)) == 6
-    likeness = docs.select(containment("sketch", "sketch"), containment("sketch", sketch(F.lit("?"))))
+    another = sketch(F.lit("?"))
+    likeness = docs.select(containment("sketch", "sketch"), containment("sketch", another))
     assert set(likeness.collect()) == {(1.0, 0.0)}
     assert rows(fingerprint_documents(documents(spark, []))) == []

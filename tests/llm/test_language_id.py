@@ -47,7 +47,7 @@ def plain_code_length(training, text, order):
 def test_code_lengths_are_those_of_plain_ppm(spark, order):
     model = train_language_model(labelled(spark, TRAINING), order)
     texts = ["abracadabra", "", "b", "cadabré😀\0", prose(30, "unseen"), prose(10)]
-    expected = [[plain_code_length(own, text, order) for text in texts] for own in TRAINING.values()]
+    expected = [[plain_code_length(own, t, order) for t in texts] for own in TRAINING.values()]
     assert model.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
 
 

@@ -51,7 +51,7 @@ def test_a_large_group_of_near_copies_beside_much_boilerplate(spark, many_partit
 
     def edited(number):
         changed = set(chance.sample(range(150), chance.randint(1, 5)))
-        return " ".join(f"edit{number}" if n in changed else word for n, word in enumerate(original))
+        return " ".join(f"x{number}" if n in changed else word for n, word in enumerate(original))
 
     texts = [edited(n) for n in range(400)]
     texts += [f"{prose(80, 'footer')} {prose(chance.randint(8, 40), n)}" for n in range(400)]
@@ -61,7 +61,8 @@ def test_a_large_group_of_near_copies_beside_much_boilerplate(spark, many_partit
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(100)
-    records = [(5, text), (5, text), (9, f"{text} end"), (None, text), (1, None), (2, None), (3, "a")]
+    records = [(5, text), (5, text), (9, f"{text} end"), (None, text)]
+    records += [(1, None), (2, None), (3, "a")]
     docs = with_clashing_columns(documents(spark, records))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -23,7 +23,8 @@ def labels(spark, pairs):
 def test_statistics_of_a_short_text(spark):
     (row,) = documents(spark, ["Go go go!\n12345678"]).select(text_statistics("text")).first()
     found = dict(zip(STATISTICS, row))
-    assert np.expm1([found.pop("log_words"), found.pop("log_word_length")]) == pytest.approx([4, 3.75])
+    logarithms = [found.pop("log_words"), found.pop("log_word_length")]
+    assert np.expm1(logarithms) == pytest.approx([4, 3.75])
     per_byte = dict(upper_case=1, digits=8, exclamations=1, white_space=3, line_breaks=1, letters=6)
     per_word = dict(short_words=3, repeated_words=1, top_word=1, stutters=1)
     shares = {name: per_byte.get(name, 0) / 18 + per_word.get(name, 0) / 4 for name in found}
@@ -41,7 +42,8 @@ def test_summed_partitions_give_the_ridge_solution_and_true_left_out_scores(spar
     monkeypatch.setattr(quality, "_EXAMPLES_PER_TASK", 10)
     table = np.random.default_rng(2).normal(size=(40, len(STATISTICS)))
     classes = (table[:, 0] + table[:, 1] > 0).astype(int)
-    measured = local_table(spark, enumerate(table.tolist()), "doc_id long, statistics array<double>")
+    layout = "doc_id long, statistics array<double>"
+    measured = local_table(spark, enumerate(table.tolist()), layout)
     settings = quality.KernelRidge(n_features=24)
     model = quality.fit_classifier(measured, labels(spark, enumerate(classes.tolist())), settings)
     mapped, centred = model.features(table), classes - classes.mean()
@@ -71,7 +73,8 @@ def test_held_out_documents_are_classified_well(spark, text_dir):
 
 def test_odd_rows_are_scored_and_filtered_by_their_text_alone(spark):
     odd = [(100 + n, text, None, None) for n, text in enumerate(ODD_TEXTS)]
-    docs = with_clashing_columns(documents(spark, [*GOOD, *JUNK, *odd, (None, GOOD[0]), (0, GOOD[0])]))
+    odd += [(None, GOOD[0]), (0, GOOD[0])]
+    docs = with_clashing_columns(documents(spark, [*GOOD, *JUNK, *odd]))
     known = labels(spark, [*[(n, int(n < 30)) for n in range(60)], (0, 1), (1, None), (None, 0)])
     scored = quality.score_documents(docs, known).collect()
     assert len(scored) == docs.count() and all(0 <= row.score <= 1 for row in scored)
@@ -79,7 +82,8 @@ def test_odd_rows_are_scored_and_filtered_by_their_text_alone(spark):
     assert [row.score for row in scored if row.doc_id in (100, 101, 102)] == [0.0] * 3
     accepted = {row.doc_id for row in scored if row.predicted}
     assert accepted & set(range(60)) == set(range(30))
-    assert rows(quality.keep_good_documents(docs, known)) == [r for r in rows(docs) if r[0] in accepted]
+    kept = quality.keep_good_documents(docs, known)
+    assert rows(kept) == [row for row in rows(docs) if row[0] in accepted]
 
 
 @pytest.mark.parametrize(("pairs", "score"), [([], 0.5), ([(0, 1)], 1.0), ([(0, 0), (1, 0)], 0.0)])

@@ -61,7 +61,8 @@ def test_ownership_tells_examples_from_live_credentials(spark, configure, broadc
 
 
 def test_masking_changes_only_the_secrets_of_each_row(spark):
-    leaks = [(None, f"é token='x.{HEX}-{ACCESS}' 😀 {HEX}", None, None), (None, f"{HEX}!", None, None)]
+    texts = [f"é token='x.{HEX}-{ACCESS}' 😀 {HEX}", f"{HEX}!"]
+    leaks = [(None, text, None, None) for text in texts]
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, *leaks, leaks[1]]))
     masked = mask_secrets(docs)
     assert masked.columns == docs.columns
@@ -74,4 +75,5 @@ def test_masking_changes_only_the_secrets_of_each_row(spark):
 
 
 def test_no_documents_give_no_rows(spark):
-    assert rows(scan_secrets(documents(spark, []))) == rows(mask_secrets(documents(spark, []))) == []
+    nothing = documents(spark, [])
+    assert rows(scan_secrets(nothing)) == rows(mask_secrets(nothing)) == []

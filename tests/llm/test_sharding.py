@@ -69,7 +69,8 @@ def test_the_tree_of_bins_stays_balanced():
 
 
 def test_the_corpus_fills_eight_even_shards_and_keeps_copies_together(spark, text_dir, corpus):
-    texts, manifest = by_key(corpus, "doc_id", "text"), queries.shard_manifest(spark, text_dir).collect()
+    texts = by_key(corpus, "doc_id", "text")
+    manifest = queries.shard_manifest(spark, text_dir).collect()
     assert sorted(row[:3] for row in manifest) == sorted(
         (key, len(text.encode()) + 1, zlib.crc32(text.encode())) for key, text in texts.items()
     )
@@ -83,7 +84,8 @@ def test_an_enormous_group_gets_one_shard_and_the_rest_stay_even(spark, configur
     docs = documents(spark, [prose(30)] * 300 + [prose(n % 50, n) for n in range(1, 600)])
     manifest = assign_shards(docs, n_shards=8)
     first, *others = shard_sizes(manifest.collect())
-    assert first == 300 * (len(prose(30)) + 1) and len(others) == 7 and max(others) < 1.01 * min(others)
+    assert first == 300 * (len(prose(30)) + 1)
+    assert len(others) == 7 and max(others) < 1.01 * min(others)
     assert rows(assign_shards(docs.repartition(5), n_shards=8)) == rows(manifest)
 
 

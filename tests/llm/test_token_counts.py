@@ -4,7 +4,13 @@ from pathlib import Path
 
 import pytest
 
-from custlens.llm.token_counts import TokenLedger, WhitespaceWords, count_tokens, deletions, revisions
+from custlens.llm.token_counts import (
+    TokenLedger,
+    WhitespaceWords,
+    count_tokens,
+    deletions,
+    revisions,
+)
 from tests.llm.texts import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import rows
 

@@ -13,8 +13,9 @@ from custlens.runtime import local_table
 LAYOUT = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators give to columns of their own.
-CLASHING_NAMES = """row key value id count rank digest finding spans edits set sketch statistics score
-    quality verdict kept size shard slot owner start n gram _salt token_ids n_tokens""".split()
+CLASHING_NAMES = """row key value id count rank digest finding spans edits set sketch statistics
+    score quality verdict kept size shard slot owner start n gram _salt
+    token_ids n_tokens""".split()
 
 
 def words(count: int, seed: object = 0) -> list[str]:
