@@ -104,24 +104,14 @@ def _link_sets(sets: DataFrame, docs: DataFrame, rule: Similarity, store: Store)
     texts = store(listed.withColumnRenamed("doc_id", "id").dropDuplicates(["id", "digest"]))
 
     # The place after the heads needs no partner of its own; a further one marks a long list.
-    typical_first = Window.partitionBy("value").orderBy(
-        (F.col("n_remaining") / F.col("n_values")).desc(), "n_shingles", "id"
-    )
-    leaders = store(
-        lists.withColumn("place", F.row_number().over(typical_first))
-        .where(F.col("place") <= _HEADS_PER_LIST + 2)
-        .select("value", "place", "id", "n_shingles")
-    )
-    overlaps = _pairs_with_heads(lists, leaders.where(F.col("place") <= _HEADS_PER_LIST), rule)
-    components = connected_components(store(_confirm(overlaps, texts, rule)), store)
+    leaders = store(_most_typical(lists, _HEADS_PER_LIST + 2))
+    met = _meet(lists, leaders.where(F.col("place") <= _HEADS_PER_LIST), ["value"])
+    sizes_fit = _could_reach(F.least("a.n_shingles", "b.n_shingles"), _both_sizes(), rule)
+    components = connected_components(store(_confirm(met.where(sizes_fit), texts, rule)), store)
 
     long_lists = leaders.where(F.col("place") == _HEADS_PER_LIST + 2).select("value")
     unsettled = _unsettled_members(lists.join(long_lists, "value"), components, store)
-    if unsettled.isEmpty():
-        return components
-    overlaps = _pairs_across_components(texts.join(unsettled, "id"), rule, store)
-    bridges = store(_confirm(overlaps, texts, rule))
-    if bridges.isEmpty():
+    if unsettled.isEmpty() or (bridges := _bridges(unsettled, texts, rule, store)).isEmpty():
         return components
     return connected_components(components.union(bridges), store)
 
@@ -145,10 +135,13 @@ def _inverted_lists(sets: DataFrame, column: str, share: Fraction, store: Store)
     )
 
 
-def _pairs_with_heads(lists: DataFrame, heads: DataFrame, rule: Similarity) -> DataFrame:
-    sizes = ("a.n_shingles", "b.n_shingles")
-    met = lists.alias("a").join(heads.alias("b"), "value").where("a.id != b.id")
-    return _distinct_pairs(met.where(at_least(F.least(*sizes), rule.threshold, F.greatest(*sizes))))
+def _most_typical(lists: DataFrame, count: int) -> DataFrame:
+    """The members of each list that have the smallest share of rarer values, with their place."""
+    typical_first = Window.partitionBy("value").orderBy(
+        (F.col("n_remaining") / F.col("n_values")).desc(), "n_shingles", "id"
+    )
+    placed = lists.withColumn("place", F.row_number().over(typical_first))
+    return placed.where(F.col("place") <= count)
 
 
 def _unsettled_members(lists: DataFrame, components: DataFrame, store: Store) -> DataFrame:
@@ -159,16 +152,40 @@ def _unsettled_members(lists: DataFrame, components: DataFrame, store: Store) ->
     return store(members.join(mixed, "value").select("id", "component").distinct())
 
 
-def _pairs_across_components(texts: DataFrame, rule: Similarity, store: Store) -> DataFrame:
-    """Every pair from different components that the full sets' inverted lists cannot rule out.
+def _bridges(unsettled: DataFrame, texts: DataFrame, rule: Similarity, store: Store) -> DataFrame:
+    """Enough links to join all components that can be joined, from lists of the full sets.
 
-    Only the strays, which are outside a list's largest component, look for partners. Both sides
-    are cut into tiles, so that a long list is shared among tasks.
+    Full sets show better than sketches which members are typical, so heads are tried once more
+    before anything is searched exhaustively. Those linked by then count as one component.
     """
-    sets = store(
-        texts.select("id", "component", "n_shingles", hashed_set("text", rule).alias("hashes"))
-    )
+
+    def links(met: DataFrame) -> DataFrame:
+        in_reach = _could_reach(F.least("a.n_remaining", "b.n_remaining"), _both_sizes(), rule)
+        return store(_confirm(met.where("a.component != b.component").where(in_reach), texts, rule))
+
+    hashes = hashed_set("text", rule).alias("hashes")
+    sets = store(texts.join(unsettled, "id").select("id", "component", "n_shingles", hashes))
     lists = _inverted_lists(sets, "hashes", rule.threshold, store)
+    to_heads = links(_meet(lists, store(_most_typical(lists, _HEADS_PER_LIST)), ["value"]))
+    moved = store(_largest_neighbours(to_heads, unsettled, store))
+    relabelled = lists.join(moved, "id", "left")
+    remaining = store(relabelled.withColumn("component", F.coalesce("joined", "component")))
+    return to_heads.union(links(_strays_with_everyone(remaining, rule, store)))
+
+
+def _largest_neighbours(links: DataFrame, members: DataFrame, store: Store) -> DataFrame:
+    """For each linked ``id``, the largest component among its own and its partners': ``joined``."""
+    sized = store(members.join(store(members.groupBy("component").count()), "component"))
+    ends = links.selectExpr("stack(4, high, low, low, high, high, high, low, low) AS (own, id)")
+    largest = F.max_by("component", F.struct("count", "component"))
+    return ends.join(sized, "id").groupBy("own").agg(largest).toDF("id", "joined")
+
+
+def _strays_with_everyone(lists: DataFrame, rule: Similarity, store: Store) -> DataFrame:
+    """Let those outside a list's largest component meet all its members that are within reach.
+
+    Both sides are cut into tiles, so that a long list is shared among tasks.
+    """
     outlines = store(
         lists.groupBy("value", "component")
         .agg(F.count("*").alias("n"), F.min("n_shingles").alias("smallest"))
@@ -182,32 +199,32 @@ def _pairs_across_components(texts: DataFrame, rule: Similarity, store: Store) -
         .where("stray_tiles > 0")
     )
 
-    def could_reach(overlap: Column, sizes: Column) -> Column:
-        return at_least(overlap, rule.threshold, sizes - overlap)
-
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         placed = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")))
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
 
     members = lists.join(outlines, "value").where(
-        could_reach(F.col("n_remaining"), F.col("n_shingles") + F.col("smallest"))
+        _could_reach(F.col("n_remaining"), F.col("n_shingles") + F.col("smallest"), rule)
     )
     strays = tiled(members.where("component != largest_component"), "stray_tile", "member_tile")
     partners = tiled(members, "member_tile", "stray_tile")
-    met = strays.alias("a").join(partners.alias("b"), ["value", "stray_tile", "member_tile"])
-    overlap = F.least("a.n_remaining", "b.n_remaining")
-    sizes = F.col("a.n_shingles") + F.col("b.n_shingles")
-    apart = met.where("a.component != b.component")
-    return _distinct_pairs(apart.where(could_reach(overlap, sizes)))
+    return _meet(strays, partners, ["value", "stray_tile", "member_tile"])
+
+
+def _meet(a: DataFrame, b: DataFrame, on: list[str]) -> DataFrame:
+    return a.alias("a").join(b.alias("b"), on).where("a.id != b.id")
+
+
+def _both_sizes() -> Column:
+    return F.col("a.n_shingles") + F.col("b.n_shingles")
 
 
-def _distinct_pairs(met: DataFrame) -> DataFrame:
-    ids = ("a.id", "b.id")
-    return met.select(F.greatest(*ids).alias("high"), F.least(*ids).alias("low")).distinct()
+def _could_reach(overlap: Column, both_sizes: Column, rule: Similarity) -> Column:
+    return at_least(overlap, rule.threshold, both_sizes - overlap)
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
-    """Filter pairs by their sketches, and fetch the texts of only those that pass.
+def _confirm(met: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Filter the pairs that met by their sketches, and verify those that pass on their texts.
 
     Each join has a shuffle of its own on both sides, which lets Spark split a much-used head.
     """
@@ -217,6 +234,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
             rows = rows.join(texts.select("id", column).toDF(side, f"{side}_{column}"), side)
         return rows
 
+    pairs = met.selectExpr("greatest(a.id, b.id) AS high", "least(a.id, b.id) AS low").distinct()
     likely = with_both(pairs, "sketch").where(may_be_alike("low_sketch", "high_sketch", rule))
     alike = with_both(likely, "text").where(are_alike("low_text", "high_text", rule))
     return alike.select("high", "low")

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
+import math
 import random
-from fractions import Fraction
 from itertools import pairwise
 
 import pytest
@@ -79,10 +79,11 @@ def test_a_sketch_is_the_bottom_of_the_set_and_estimates_from_the_union(spark):
     docs = documents(spark, [prose(500)])
     summary, hashes = docs.select(summarize_set("text", rule), hashed_set("text", rule)).first()
     assert summary.sketch == sorted(hashes)[:64] and summary.n_shingles == len(hashes) == 496
-    assert rule.least_estimate == Fraction(29, 64)
-    pairs = [(n, [*range(64)], [*range(n), *range(100, 164 - n)]) for n in (28, 29)]
+    chances = [math.comb(64, shared) * 0.8**shared * 0.2 ** (64 - shared) for shared in range(31)]
+    assert sum(chances[:30]) < rule.miss_chance < sum(chances)
+    pairs = [(n, [*range(64)], [*range(n), *range(100, 164 - n)]) for n in (29, 30)]
     sketches = local_table(spark, pairs, "n int, a array<long>, b array<long>")
-    assert rows(sketches.where(may_be_alike("a", "b", rule)), "n") == [(29,)]
+    assert rows(sketches.where(may_be_alike("a", "b", rule)), "n") == [(30,)]
     with pytest.raises(ValueError, match="larger sketch_size"):
         Similarity(percent=20)
 
