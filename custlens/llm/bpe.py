@@ -69,6 +69,20 @@ class BytePairEncoding:
 
         return F.arrow_udf(bpe_decode, "string")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``token_ids`` and what they are ``decoded`` to.
+
+        It takes one Python worker per task, where encoding and then decoding a column takes two.
+        """
+
+        def bpe_round_trip(texts: pa.Array) -> pa.Array:
+            ids = self.encode_batch(texts)
+            decoded = self.decode_batch(ids)
+            return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+        returns = "struct<token_ids:array<int>,decoded:string>"
+        return text_function(bpe_round_trip, returns, _CHUNK_BYTES)(text)
+
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         """:meth:`encode` for an Arrow array."""
         pieces = cut_pieces(texts, self.classes, self.added_ids)
