@@ -6,16 +6,19 @@ and ``benchmark`` tables. All but the last return the columns that they were giv
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.llm.bpe import encode_documents, load_encoding
+from custlens.llm.bpe import load_encoding
 from custlens.llm.decontamination import drop_contaminated
 from custlens.llm.near_duplicates import drop_near_duplicates
 from custlens.llm.quality import keep_good_documents
 from custlens.llm.secret_scans import mask_secrets
 from custlens.llm.tables import read_text_table, read_training_labels
 from custlens.runtime import scratch_folder
+from custlens.session import build_session
 from custlens.sources.filesystem import child
 
 
@@ -41,9 +44,14 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and whether they decode to the text; null counts as empty."""
-    encoding = load_encoding()
-    is_lossless = encoding.decode("token_ids") == F.coalesce("text", F.lit(""))
-    return encode_documents(docs, encoding).withColumn("round_trip", is_lossless)
+    trip = load_encoding().round_trip("text")
+    return docs.withColumns(
+        {
+            "token_ids": trip.token_ids,
+            "n_tokens": F.size(trip.token_ids).cast("long"),
+            "round_trip": trip.decoded == F.coalesce("text", F.lit("")),
+        }
+    )
 
 
 STAGES = [
@@ -69,3 +77,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         result.write.parquet(path)
         docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or ``spark-submit``, and say what came out."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the stages' tables")
+    options = parser.parse_args()
+    tokens = run(build_session("corpus-pipeline"), options.data, options.output)
+    tokens.selectExpr("count(*) AS n_documents", "sum(n_tokens) AS n_tokens").show()
+
+
+if __name__ == "__main__":
+    main()
