@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.llm import reports
-from custlens.llm.bpe import decode_documents, encode_documents, load_encoding
+from custlens.llm.bpe import load_encoding
 from custlens.llm.decontamination import find_contamination
 from custlens.llm.language_id import identify_languages, train_language_model
 from custlens.llm.near_duplicates import find_near_duplicates
@@ -72,14 +72,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again, and digest both results."""
-    encoding = load_encoding()
-    encoded = encode_documents(read_text_table(spark, data_dir), encoding)
-    return decode_documents(encoded, encoding).select(
-        "doc_id",
-        "n_tokens",
-        reports.token_digest("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    digests = reports.round_trip_digests(load_encoding().round_trip("text")).alias("digests")
+    return read_text_table(spark, data_dir).select("doc_id", digests).select("doc_id", "digests.*")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,11 +66,21 @@ def secret_digests(scanned: DataFrame) -> DataFrame:
     )
 
 
-def token_digest(ids: Column | str) -> Column:
-    """The SHA-256 of token ids as little-endian unsigned 32-bit integers."""
+def round_trip_digests(trip: Column) -> Column:
+    """From ``token_ids`` and their ``decoded`` text, a struct of their number and two digests.
 
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        packed = (row.values.to_numpy().astype("<u4") for row in lists)
-        return pa.array([hashlib.sha256(row).hexdigest() for row in packed], pa.string())
+    The ids are digested as little-endian unsigned 32-bit integers.
+    """
 
-    return F.arrow_udf(ids_sha256, "string")(ids)
+    def digest_round_trip(trips: pa.Array) -> pa.Array:
+        ids, decoded = trips.flatten()
+        contents = [
+            (row.values.to_numpy().astype("<u4") for row in ids),
+            (text.as_py().encode() for text in decoded),
+        ]
+        digests = [pa.array(hashlib.sha256(x).hexdigest() for x in rows) for rows in contents]
+        names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+        return pa.StructArray.from_arrays([ids.value_lengths().cast(pa.int64()), *digests], names)
+
+    returns = "struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>"
+    return F.arrow_udf(digest_round_trip, returns)(trip)

@@ -66,11 +66,13 @@ def test_broken_sequences_decode_as_in_the_library(encoding, library):
 
 def test_the_corpus_is_encoded_once_and_as_in_the_library(spark, text_dir, corpus, library):
     texts, result = by_key(corpus, "doc_id", "text"), queries.bpe_round_trip(spark, text_dir)
-    assert rows(result) == sorted(
-        (key, len(ids), hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), plain.sha256(text))
-        for (key, text), ids in zip(texts.items(), ids_of(library, texts.values()))
-    )
-    assert physical_plan(result).count("bpe_encode") == 1 and "Exchange" not in physical_plan(result)
+    expected = []
+    for (key, text), ids in zip(texts.items(), ids_of(library, texts.values())):
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        expected.append((key, len(ids), hashlib.sha256(packed).hexdigest(), plain.sha256(text)))
+    assert rows(result) == sorted(expected)
+    plan = physical_plan(result)
+    assert plan.count("bpe_round_trip") == 1 and "Exchange" not in plan
 
 
 def test_odd_rows_make_the_round_trip(spark, encoding, library):
