@@ -3,6 +3,7 @@
 A leaf holds a pair's rank and then its position, so the minimum at the root is the leftmost pair
 of lowest rank. A merge changes three leaves, each in logarithmic time, which makes a piece of ``n``
 bytes cost ``n log n``. Pieces of like length take their steps side by side, as NumPy arrays.
+Very long pieces are too rare for that to pay, and take the same steps one piece at a time.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from custlens.llm.batches import offsets_of, places_within
 _EMPTY = -1
 _POSITION_BITS = 32
 _NO_RANK = 2**31 - 1
+_WIDEST_SIDE_BY_SIDE = 4096
 
 
 class MergeTable(NamedTuple):
@@ -75,13 +77,14 @@ def merge_pieces(symbols: np.ndarray, offsets: np.ndarray, table: MergeTable) ->
         target = np.repeat(np.arange(len(pieces)) * width, sizes) + within
         padded = np.full(len(pieces) * width, _EMPTY)
         padded[target] = symbols[source]
-        _merge_in_place(padded, width, table)
+        merge = _merge_side_by_side if width <= _WIDEST_SIDE_BY_SIDE else _merge_one_by_one
+        merge(padded, width, table)
         merged[source] = padded[target]
     remains = merged != _EMPTY
     return pa.ListArray.from_arrays(offsets_of(remains)[offsets], merged[remains])
 
 
-def _merge_in_place(symbols: np.ndarray, width: int, table: MergeTable) -> None:
+def _merge_side_by_side(symbols: np.ndarray, width: int, table: MergeTable) -> None:
     """A merged pair takes the place of its left symbol and leaves that of its right one empty."""
     positions = np.arange(len(symbols))
     following, preceding = np.roll(positions, -1), np.roll(positions, 1)
@@ -103,3 +106,35 @@ def _merge_in_place(symbols: np.ndarray, width: int, table: MergeTable) -> None:
             np.concatenate([leaves(renewed), _NO_RANK << _POSITION_BITS | right]),
         )
         best = trees.roots[left // width]
+
+
+def _merge_one_by_one(symbols: np.ndarray, width: int, table: MergeTable) -> None:
+    ranks = {pair: rank for rank, pair in enumerate(table.pairs.tolist())}
+    for piece in symbols.reshape(-1, width):
+        piece[:] = _merge_piece(piece.tolist(), ranks, table.results.tolist())
+
+
+def _merge_piece(symbols: list[int], ranks: dict[int, int], results: list[int]) -> list[int]:
+    """The tree is one list, in which the children of node ``i`` are ``2 * i`` and ``2 * i + 1``."""
+    width = len(symbols)
+    following, preceding = [*range(1, width), 0], [width - 1, *range(width - 1)]
+
+    def leaf(at: int) -> int:
+        pair = symbols[at] << _POSITION_BITS | symbols[following[at]]
+        return ranks.get(pair, _NO_RANK) << _POSITION_BITS | at
+
+    tree = [0] * width + [leaf(at) for at in range(width)]
+    for node in reversed(range(1, width)):
+        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+    while tree[1] < _NO_RANK << _POSITION_BITS:
+        rank, left = divmod(tree[1], 2**_POSITION_BITS)
+        right = following[left]
+        symbols[left], symbols[right] = results[rank], _EMPTY
+        following[left] = following[right]
+        preceding[following[left]] = left
+        for at in (preceding[left], right, left):
+            node, lowest = width + at, leaf(at)
+            while node and tree[node] != lowest:
+                tree[node] = lowest
+                node, lowest = node >> 1, min(lowest, tree[node ^ 1])
+    return symbols

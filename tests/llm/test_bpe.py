@@ -48,6 +48,12 @@ def test_contractions_spaces_and_special_tokens_are_cut_as_the_library_does(enco
     assert encoding.encode_batch(pa.array(texts)).to_pylist() == ids_of(library, texts)
 
 
+def test_very_long_pieces_merge_as_in_the_library(encoding, library):
+    letters = "".join(random.Random(0).choices("acgtéh", k=20_000))
+    texts = ["a" * 50_001, letters, letters[::-1], "7" * 4095, "7" * 4096, " " * 8191 + "x"]
+    assert encoding.encode_batch(pa.array(texts)).to_pylist() == ids_of(library, texts)
+
+
 @given(st.lists(st.text(), max_size=8))
 @settings(deadline=None, database=None)
 def test_any_text_encodes_as_in_the_library_and_comes_back(encoding, library, texts):
