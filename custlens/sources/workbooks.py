@@ -90,9 +90,11 @@ def read_sheets(
             for file_name, content in zip(batch["file_name"], batch["file_bytes"]):
                 yield from _raw_rows(file_name.as_py(), content.as_py(), sheet_names, headers)
 
-    # Unpacking costs far more than this shuffle, and one row group may hold all the files.
-    n_tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
-    raw = files.repartition(n_tasks, "file_name").mapInArrow(unpack, from_arrow_schema(_RAW_ROWS))
+    # In a small table one row group may hold all the files. A large one is spread well enough.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() <= cores:
+        files = files.repartition(cores, "file_name")
+    raw = files.mapInArrow(unpack, from_arrow_schema(_RAW_ROWS))
     typed = [
         f"{_typed_cell(f'cells[{index}]', field.dataType.typeName())} AS {field.name}"
         for index, field in enumerate(INVOICE_LINES)
