@@ -24,7 +24,6 @@ from custlens.runtime import concurrently, local_table
 SCORES = (1, 2, 3, 4, 5)
 MEASURES = ("recency", "frequency", "monetary")
 SCORE_COLUMNS = ("r_score", "f_score", "m_score")
-CUTS_TYPE = "array<struct<frequency:bigint,customer_id:bigint>>"
 
 # The ten standard segments, by pattern over the recency score followed by the frequency score.
 SEGMENT_GRID = {
@@ -101,8 +100,7 @@ def score_by_rank(metrics: DataFrame, show_rank: bool = False) -> DataFrame:
             ranked = with_rank(metrics, ["frequency", "customer_id"], "frequency_rank")
             f_score = rank_quintile("frequency_rank", f"{ranked.count()}L")
             return ranked.withColumn("f_score", f_score)
-        cuts = [F.struct(*map(F.lit, cut)) for cut in frequency_cuts(metrics)[0]]
-        return metrics.withColumn("f_score", score_by_cuts(F.array(*cuts).cast(CUTS_TYPE)))
+        return metrics.withColumn("f_score", score_by_cuts(frequency_cuts(metrics)[0]))
 
     found, scored = concurrently(
         metrics.sparkSession,
@@ -119,10 +117,13 @@ def frequency_cuts(metrics: DataFrame, by: str | None = None) -> dict[Any, list[
     return cut_points(metrics, "frequency", "customer_id", ranks, by)
 
 
-def score_by_cuts(cuts: Column) -> Column:
-    """A customer's frequency score, given :func:`frequency_cuts` as an array of ``CUTS_TYPE``."""
-    own = F.struct("frequency", "customer_id")
-    return 1 + sum((own > F.get(cuts, step)).cast("int") for step in range(len(SCORES) - 1))
+def score_by_cuts(cuts: Sequence[tuple[int | str, int | str | None]]) -> Column:
+    """A customer's frequency score, given :func:`frequency_cuts` as numbers or SQL expressions."""
+    terms = ["1"]
+    for n, key in cuts:
+        later = "customer_id IS NOT NULL" if key is None else f"customer_id > {key}"
+        terms.append(f"IF(frequency > {n} OR frequency = {n} AND {later}, 1, 0)")
+    return F.expr(" + ".join(terms))
 
 
 def rank_quintile(rank: str, n: str) -> Column:

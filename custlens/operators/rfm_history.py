@@ -12,7 +12,6 @@ from custlens.functions.dates import elapsed_days, time_literal
 from custlens.functions.money import exact_sum
 from custlens.operators.joins import lookup_join
 from custlens.operators.rfm import (
-    CUTS_TYPE,
     SCORES,
     frequency_cuts,
     name_segments,
@@ -84,10 +83,11 @@ def segment_history(history: DataFrame) -> DataFrame:
     r_scores, cuts = concurrently(
         spark, lambda: materialize(_recency_scores(paying)), lambda: frequency_cuts(paying, "as_of")
     )
-    per_moment = local_table(spark, cuts.items(), f"as_of timestamp_ntz, cuts {CUTS_TYPE}")
+    per_moment = local_table(spark, cuts.items(), "as_of timestamp_ntz, cuts array<array<long>>")
     with_cuts = paying.join(F.broadcast(per_moment), "as_of")
     scored = lookup_join(with_cuts, r_scores, ["as_of", "recency"])
-    f_score = score_by_cuts(F.col("cuts")).alias("f_score")
+    own_cuts = [(f"cuts[{step}][0]", f"cuts[{step}][1]") for step in range(len(SCORES) - 1)]
+    f_score = score_by_cuts(own_cuts).alias("f_score")
     return name_segments(scored.select(*history.columns, "r_score", f_score))
 
 

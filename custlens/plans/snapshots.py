@@ -83,6 +83,8 @@ def _write_snapshots(cleaned: DataFrame, days: Sequence[date], table: str) -> No
     (
         segment_history(history)
         .withColumn("as_of", F.to_date("as_of"))
+        # Otherwise every task would write a small file for every month.
+        .hint("rebalance", "as_of")
         .write.partitionBy("as_of")
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
