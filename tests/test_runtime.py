@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from custlens import runtime
 from custlens.models.purchases import PURCHASE_LIKELIHOOD, PurchaseModel
-from custlens.operators.itemsets import basket_bitmaps
+from custlens.operators.strongest_rules import _product_rules
 from custlens.schemas import INVOICE_LINES, SchemaError, require_schema
 from custlens.sources.sheets import Workbook
 from tests.support import rows
@@ -49,7 +49,7 @@ def test_code_for_workers_runs_where_the_package_is_not_installed(tmp_path):
     program = (
         "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'custlens' not in sys.modules"
     )
-    payload = cloudpickle.dumps([Workbook, basket_bitmaps, PURCHASE_LIKELIHOOD, PurchaseModel])
+    payload = cloudpickle.dumps([Workbook, _product_rules, PURCHASE_LIKELIHOOD, PurchaseModel])
     subprocess.run([sys.executable, "-c", program], input=payload, cwd=tmp_path, check=True)
 
 
