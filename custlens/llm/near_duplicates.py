@@ -52,12 +52,17 @@ def find_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
         sets = store(
             sketched.where(linkable)
             .groupBy("digest", "n_shingles")
-            .agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch"))
+            .agg(
+                F.min("doc_id").alias("id"),
+                F.count("*").alias("n_copies"),
+                F.first("sketch").alias("sketch"),
+            )
         )
-        components = _link_sets(sets.drop("digest"), docs, rule, store)
-        by_digest = store(_with_component(sets, components).select("digest", "component"))
+        components = _link_sets(sets.select("id", "n_shingles", "sketch"), docs, rule, store)
+        duplicated = _with_component(sets, components).where("n_copies > 1 OR component != id")
+        by_digest = store(duplicated.select("digest", "component"))
         rows = sketched.select("doc_id", "n_shingles", "digest")
-        component = F.when(linkable, F.col("component")).otherwise(F.col("doc_id"))
+        component = F.coalesce(F.when(linkable, F.col("component")), "doc_id")
         return materialize(
             lookup_join(rows, by_digest, ["digest"], "left").select(
                 "doc_id",
