@@ -16,6 +16,10 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custlens.operators.joins import lookup_join
+from custlens.operators.ranking import running_totals
+from custlens.runtime import materialize
+
 BLOCK_START = "<|im_start|>"
 BLOCK_END = "<|im_end|>\n"
 TURN_BREAK = "<|im_sep|>"
@@ -39,34 +43,43 @@ def format_conversations(
 
     ``loss_spans`` holds the ``start`` and exclusive ``end``, in code points of ``formatted``, of
     each text by ``loss_role``. So that no task gathers an endless conversation, every
-    ``turns_per_part`` turn numbers make a part; the parts in order are the whole transcript.
+    ``turns_per_part`` turns make one of its ``n_parts``. Joined in order, the parts give the same
+    transcript whatever their size. A part that begins within a block names it in ``open_role``.
 
     A null role or text is empty. Turns without a number come first, turns of equal number go by
     role and then text, and a repeated row is a turn of its own. Rows without ``conv_id`` form one
     conversation. Other columns are ignored, and no rows give no rows.
     """
+    if turns_per_part < 1:
+        raise ValueError("A part must hold at least one turn.")
     turn = F.struct(
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    part = F.expr(f"greatest(turn, 0) div {turns_per_part:d}")
+    # Within a struct, a null id joins like any other.
+    keyed = turns.select(F.struct("conv_id").alias("key"), turn.alias("turn"))
+    pieces = _pieces(F.col("blocks"), F.col("role_before"), F.col("role_after"), loss_role)
     return (
-        turns.select("conv_id", part.alias("part"), turn.alias("turn"))
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        .select("conv_id", "part", _pieces(_merge_runs(F.col("turns")), loss_role).alias("pieces"))
+        _parts(keyed, turns_per_part)
+        .withColumn("blocks", _merge_runs(F.col("turns")))
+        .withColumn("pieces", pieces)
         .select(
-            "conv_id",
+            "key.conv_id",
             "part",
             _concatenate(F.col("pieces")).alias("formatted"),
             _loss_spans(F.col("pieces")).alias("loss_spans"),
+            "n_parts",
+            F.expr("IF(role_before = turns[0].role, role_before, NULL) AS open_role"),
         )
     )
 
 
-def read_turns(formatted: Column) -> Column:
-    """Recover the original turns of a transcript, as structs of ``role`` and ``text``."""
+def read_turns(formatted: Column, open_role: Column | None = None) -> Column:
+    """Recover the original turns of a transcript, as structs of ``role`` and ``text``.
+
+    A part of a transcript can be read alone, given its ``open_role``.
+    """
 
     def turns_of(block: Column) -> Column:
         header = F.substr(block[0], F.lit(len(BLOCK_START) + 1))
@@ -76,6 +89,9 @@ def read_turns(formatted: Column) -> Column:
             lambda text: F.struct(role.alias("role"), unescape(text).alias("text")),
         )
 
+    if open_role is not None:
+        reopened = F.concat(_header(open_role), F.substr(formatted, F.lit(len(TURN_BREAK) + 1)))
+        formatted = F.coalesce(reopened, formatted)
     blocks = F.array_remove(F.split(formatted, re.escape(BLOCK_END)), "")
     return F.flatten(F.transform(F.transform(blocks, lambda b: F.split(b, "\n", 2)), turns_of))
 
@@ -89,6 +105,59 @@ def loss_text(formatted: Column, loss_spans: Column) -> Column:
     return F.array_join(texts, "")
 
 
+def _parts(turns: DataFrame, size: int) -> DataFrame:
+    """Each part's sorted ``turns``, with the ``role_before`` and ``role_after`` them, if any."""
+    long_keys = materialize(turns.groupBy("key").count().where(F.col("count") > size).drop("count"))
+    if long_keys.isEmpty():
+        return _in_one_part(turns)
+    short = _in_one_part(lookup_join(turns, long_keys, ["key"], "left_anti"))
+    return short.unionByName(_in_parts(lookup_join(turns, long_keys, ["key"], "left_semi"), size))
+
+
+def _in_one_part(turns: DataFrame) -> DataFrame:
+    whole = turns.groupBy("key").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    return whole.selectExpr(
+        "*", "0L AS part", "1L AS n_parts", "string(NULL) role_before", "string(NULL) role_after"
+    )
+
+
+def _in_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Cut long conversations by the places of their turns, which all tasks share in counting.
+
+    Equal turns travel as one row, which covers the places from ``start`` up to ``stop``. It goes
+    to each part that it lies in or borders on.
+    """
+
+    def role_at(place: Column) -> Column:
+        is_there = (F.col("start") <= place) & (place < F.col("stop"))
+        return F.max(F.when(is_there, F.col("turn.role")))
+
+    def repeated(entry: Column) -> Column:
+        return F.array_repeat(entry.turn, entry.copies)
+
+    first, end = F.col("part") * size, (F.col("part") + 1) * size
+    copies = (F.least("stop", end) - F.greatest("start", first)).cast("int").alias("copies")
+    entries = F.sort_array(F.collect_list(F.struct("turn", copies)))
+    nearby = f"sequence(greatest(start - 1, 0) DIV {size}, least(stop DIV {size}, n_parts - 1))"
+    return (
+        running_totals(turns.groupBy("key", "turn").count(), ["key"], ["turn"], n=F.col("count"))
+        .selectExpr(
+            "key",
+            "turn",
+            "running_n - count AS start",
+            "running_n AS stop",
+            f"(total_n - 1) DIV {size} + 1 AS n_parts",
+        )
+        .withColumn("part", F.explode(F.expr(nearby)))
+        .groupBy("key", "part", "n_parts")
+        .agg(
+            F.flatten(F.transform(entries, repeated)).alias("turns"),
+            role_at(first - 1).alias("role_before"),
+            role_at(end).alias("role_after"),
+        )
+    )
+
+
 def _merge_runs(turns: Column) -> Column:
     """Fold sorted turns into blocks of a ``role`` and its consecutive ``texts``."""
 
@@ -106,18 +175,24 @@ def _merge_runs(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast("array<struct<role:string,texts:array<string>>>"), add)
 
 
-def _pieces(blocks: Column, loss_role: str) -> Column:
+def _header(role: Column) -> Column:
+    name = F.replace(escape(role), F.lit("\n"), F.lit(NEWLINE_IN_ROLE))
+    return F.concat(F.lit(BLOCK_START), name, F.lit("\n"))
+
+
+def _pieces(blocks: Column, role_before: Column, role_after: Column, loss_role: str) -> Column:
     """For each turn, its escaped ``text`` and the markup ``before`` and ``after`` it."""
 
-    def pieces_of(block: Column) -> Column:
-        role = F.replace(escape(block.role), F.lit("\n"), F.lit(NEWLINE_IN_ROLE))
-        header = F.concat(F.lit(BLOCK_START), role, F.lit("\n"))
+    def pieces_of(block: Column, number: Column) -> Column:
+        opens = (number > 0) | ~block.role.eqNullSafe(role_before)
+        closes = (number < F.size(blocks) - 1) | ~block.role.eqNullSafe(role_after)
+        last = F.size(block.texts) - 1
         return F.transform(
             block.texts,
             lambda text, i: F.struct(
-                F.when(i == 0, header).otherwise(TURN_BREAK).alias("before"),
+                F.when((i == 0) & opens, _header(block.role)).otherwise(TURN_BREAK).alias("before"),
                 escape(text).alias("text"),
-                F.when(i == F.size(block.texts) - 1, BLOCK_END).otherwise("").alias("after"),
+                F.when((i == last) & closes, BLOCK_END).otherwise("").alias("after"),
                 (block.role == loss_role).alias("in_loss"),
             ),
         )

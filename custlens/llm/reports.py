@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custlens.llm import chat
@@ -18,18 +18,15 @@ def transcript_digests(transcripts: DataFrame) -> DataFrame:
     A SHA-256 cannot be put together from those of parts, so the texts of a conversation with
     several parts are brought together here. All others are digested where they were formatted.
     """
-    n_parts = F.count("*").over(Window.partitionBy("conv_id"))
-    outline = transcripts.select("conv_id", "part", (n_parts == 1).alias("is_whole"))
     lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
     parts = (
-        transcripts.join(outline, ["conv_id", "part"], "left")
-        .withColumn("turns", chat.read_turns(F.col("formatted")))
+        transcripts.withColumn("turns", chat.read_turns(F.col("formatted"), F.col("open_role")))
         .withColumn("turns_text", F.array_join(lines, ""))
         .withColumn("loss_text", chat.loss_text(F.col("formatted"), F.col("loss_spans")))
     )
 
     def digest(text: str) -> Column:
-        is_whole = F.col("is_whole").eqNullSafe(True)
+        is_whole = F.col("n_parts") == 1
         pieces = F.collect_list(F.when(~is_whole, F.struct("part", F.col(text).alias("text"))))
         joined = F.sha2(F.array_join(F.sort_array(pieces).text, ""), 256)
         return F.coalesce(F.max(F.when(is_whole, F.sha2(text, 256))), joined)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import random
+from itertools import groupby
+
+import pytest
 
 from custlens.llm import chat
 from custlens.llm.reports import transcript_digests
+from custlens.operators.joins import BROADCAST_SETTING
 from custlens.runtime import local_table
 from tests.llm.plain import sha256
 from tests.llm.texts import ODD_TEXTS, with_clashing_columns
@@ -20,7 +24,7 @@ def test_turns_are_sorted_and_runs_of_one_role_share_a_block(spark):
     transcript = "<|im_start|>user\nHi<|im_sep|>There?<|im_end|>\n"
     transcript += "<|im_start|>assistant\nYes.<|im_end|>\n"
     start = transcript.index("Yes.")
-    assert rows(formatted) == [(7, 0, transcript, [(start, start + 4)])]
+    assert rows(formatted) == [(7, 0, transcript, [(start, start + 4)], 1, None)]
     assert "Python" not in physical_plan(formatted)
 
 
@@ -68,3 +72,46 @@ def test_a_long_conversation_is_formatted_in_parts_and_digested_whole(spark):
     assert rows(transcript_digests(formatted).drop("formatted_chars")) == [
         (1, len(turns), sha256(everything), len(loss), sha256(loss))
     ]
+
+
+def plain_transcript(talk):
+    return "".join(
+        f"<|im_start|>{role}\n{'<|im_sep|>'.join(text for _, text in run)}<|im_end|>\n"
+        for role, run in groupby(talk, key=lambda turn: turn[0])
+    )
+
+
+def test_gaps_between_turn_numbers_do_not_break_a_run(spark):
+    turns = [(1, 1_700_000_000 + 5000 * n, "user", str(n)) for n in range(3)]
+    formatted = chat.format_conversations(local_table(spark, turns, LAYOUT))
+    assert rows(formatted, "formatted") == [(plain_transcript(turn[2:] for turn in turns),)]
+
+
+@pytest.mark.parametrize(("size", "broadcast_bytes"), [(1, 2**20), (4, 0)])
+def test_parts_of_any_size_join_into_the_same_transcript(
+    spark, many_partitions, configure, size, broadcast_bytes
+):
+    configure(BROADCAST_SETTING, broadcast_bytes)
+    chance = random.Random(size)
+    options = [(n, role, text) for n in range(4) for role in ("user", "assistant") for text in "ab"]
+    talks = {key: sorted(chance.choices(options, k=key or 50)) for key in (None, *range(1, 30))}
+    turns = [(key, *turn) for key, talk in talks.items() for turn in reversed(talk)]
+    formatted = chat.format_conversations(local_table(spark, turns, LAYOUT), turns_per_part=size)
+    assert "Python" not in physical_plan(formatted)
+    parts = formatted.orderBy("part").collect()
+    digests = {row.conv_id: row for row in transcript_digests(formatted).collect()}
+    for key, talk in talks.items():
+        own = [row for row in parts if row.conv_id == key]
+        assert {row.n_parts for row in own} == {len(own)} == {-(-len(talk) // size)}
+        assert "".join(row.formatted for row in own) == plain_transcript(t[1:] for t in talk)
+        assert digests[key].turns_sha256 == sha256("".join(f"{r}\n{t}\n" for _, r, t in talk))
+        assert digests[key].loss_sha256 == sha256("".join(t for _, r, t in talk if r != "user"))
+
+
+def test_a_flood_of_tied_and_repeated_turns_is_cut_into_full_parts(spark, many_partitions):
+    flood = spark.range(30_000).selectExpr(
+        "1L AS conv_id", "0L AS turn", "'user' AS role", "IF(id < 20000, 'hi', string(id)) AS text"
+    )
+    formatted = chat.format_conversations(flood, turns_per_part=100)
+    read_back = formatted.select(chat.read_turns(formatted.formatted, formatted.open_role))
+    assert [len(turns) for (turns,) in read_back.collect()] == [100] * 300
