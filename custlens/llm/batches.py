@@ -49,7 +49,10 @@ def text_function(
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = chunks(columns[0], chunk_bytes)
-        return pa.concat_arrays([kernel(*(column[rows] for column in columns)) for rows in parts])
+        results = [kernel(*(column[rows] for column in columns)) for rows in parts]
+        # Workers are reused, and Arrow would hold on to its peak through all later stages.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     apply.__name__ = kernel.__name__
     return F.arrow_udf(apply, returns)

@@ -26,8 +26,8 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 
 # The bytes that stand for themselves in a vocabulary file. The others follow from U+0100 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-# Each distinct piece of a chunk is merged once, so larger chunks save work.
-_CHUNK_BYTES = 2 * 2**20
+# Each distinct piece of a chunk is merged once, but a chunk takes forty times its size in memory.
+_CHUNK_BYTES = 2**19
 
 
 @dataclass(frozen=True)

@@ -14,10 +14,10 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str = "documents")
     """Read ``documents``, ``labels``, ``benchmark`` or ``conversations``.
 
     Spark sizes its Arrow batches for short rows, and with documents they take much memory outside
-    the heap. So a session that has no limit of its own gets one of 8 MB.
+    the heap. So a session that has no limit of its own gets one of 4 MB.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "8m")
+        spark.conf.set(_BATCH_BYTES, "4m")
     return spark.read.parquet(child(data_dir, f"{name}.parquet"))
 
 
