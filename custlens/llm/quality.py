@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custlens.llm.text_statistics import STATISTICS, text_statistics
+from custlens.operators.joins import fits_broadcast
 from custlens.runtime import materialize
 
 THRESHOLD = 0.3
@@ -107,7 +108,7 @@ def keep_good_documents(
     settings: KernelRidge = KernelRidge(),
 ) -> DataFrame:
     """The rows that :func:`score_documents` accepts, with all their columns and no shuffle."""
-    model = fit_classifier(_measured(docs), labels, settings)
+    model = fit_classifier(_measured(_possible_examples(docs, labels)), labels, settings)
     return docs.where(model.score(text_statistics("text")) >= threshold)
 
 
@@ -154,6 +155,12 @@ def isotonic_fit(points: list[tuple[float, float, int]]) -> tuple[np.ndarray, np
     return np.array(list(level_at)), np.array(list(level_at.values()))
 
 
+def _possible_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pass over unlabelled texts early, unless that would shuffle texts instead of statistics."""
+    ids = labels.select("doc_id")
+    return docs.join(F.broadcast(ids), "doc_id", "left_semi") if fits_broadcast(ids) else docs
+
+
 def _measured(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", text_statistics("text").alias("statistics"))
 

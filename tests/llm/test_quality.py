@@ -8,6 +8,7 @@ import pytest
 from custlens.llm import quality, queries
 from custlens.llm.tables import read_text_table
 from custlens.llm.text_statistics import STATISTICS, text_statistics
+from custlens.operators.joins import BROADCAST_SETTING
 from custlens.runtime import local_table
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import by_key, rows
@@ -71,7 +72,7 @@ def test_held_out_documents_are_classified_well(spark, text_dir):
         assert fmean(row.predicted == label for row in tested) >= 0.9
 
 
-def test_odd_rows_are_scored_and_filtered_by_their_text_alone(spark):
+def test_odd_rows_are_scored_and_filtered_by_their_text_alone(spark, configure):
     odd = [(100 + n, text, None, None) for n, text in enumerate(ODD_TEXTS)]
     odd += [(None, GOOD[0]), (0, GOOD[0])]
     docs = with_clashing_columns(documents(spark, [*GOOD, *JUNK, *odd]))
@@ -84,6 +85,8 @@ def test_odd_rows_are_scored_and_filtered_by_their_text_alone(spark):
     assert accepted & set(range(60)) == set(range(30))
     kept = quality.keep_good_documents(docs, known)
     assert rows(kept) == [row for row in rows(docs) if row[0] in accepted]
+    configure(BROADCAST_SETTING, 0)
+    assert rows(quality.keep_good_documents(docs, known)) == rows(kept)
 
 
 @pytest.mark.parametrize(("pairs", "score"), [([], 0.5), ([(0, 1)], 1.0), ([(0, 0), (1, 0)], 0.0)])
