@@ -1,119 +1,41 @@
-"""Language identification by prediction by partial matching (PPM).
+"""Language identification: a text goes to the language whose PPM code for it is shortest.
 
-Each language has a tree of byte contexts with the counts of what followed them. A byte is coded
-in the longest context that has seen it, after an escape from each longer one. Escapes count as
-often as their context has distinct followers (method C), and followers that an escape has ruled
-out are excluded from the shorter context. The counts are frozen after training, and a text goes
-to the language under which its code is shortest.
-
-A run of bytes is stored as an integer: a leading 1 and then the bytes, oldest first. So the empty
-context is 1, and the context of a gram is the gram shifted right by a byte.
+The counts are frozen, so what a byte costs depends only on its gram. The costs of the commonest
+grams are broadcast, and added up while the texts are scanned. All other grams are looked up in the
+distributed trees and added afterwards. Texts are never shuffled, and the size of the broadcast
+decides only where a cost is found, never what it is.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custlens.llm.batches import TextBytes, chunks, run_sums, text_bytes, text_function
+from custlens.llm.batches import run_sums, text_bytes, text_function
+from custlens.llm.context_trees import GRAM_CHUNK_BYTES, LanguageModel, longest_grams
+from custlens.operators.joins import lookup_join
 from custlens.runtime import materialize
 
 UNDETERMINED = "und"
+BROADCAST_BYTES = 16 * 2**20
 
-_MAX_ORDER = 6
-_EMPTY_CONTEXT = 1
-# Each distinct gram of a chunk is counted or looked up once, so larger chunks save work.
-_CHUNK_BYTES = 2**20
-
-
-@dataclass(frozen=True)
-class ContextTree:
-    """One language's frozen costs in bits: of each gram it has seen, and of each escape."""
-
-    grams: pd.Index
-    gram_bits: np.ndarray
-    contexts: pd.Index
-    escape_bits: np.ndarray
-
-    @classmethod
-    def freeze(cls, grams: np.ndarray, counts: np.ndarray) -> ContextTree:
-        """Turn counts into costs. Every gram's shorter endings must be among the grams.
-
-        What an escape excludes depends only on the context that is left, so the resulting gain in
-        the shorter context is credited to the escape itself.
-        """
-        index = pd.Index(grams)
-        context_of, contexts = pd.factorize(grams >> 8)
-        followers = np.bincount(context_of)
-        total = np.bincount(context_of, counts) + followers
-
-        has_context = grams >> 8 != _EMPTY_CONTEXT
-        endings = index.get_indexer(_without_oldest(grams[has_context]))
-        share_below = np.full(len(grams), 1 / 256)
-        share_below[has_context] = counts[endings] / total[context_of[endings]]
-        not_excluded = 1 - np.bincount(context_of, share_below)
-        escape_bits = -np.log2(followers / total / not_excluded)
-        return cls(index, -np.log2(counts / total[context_of]), pd.Index(contexts), escape_bits)
-
-    def bits(self, grams: np.ndarray) -> np.ndarray:
-        """The exact code length of the last byte of each gram, given the bytes before it."""
-        bits, pending = np.zeros(len(grams)), np.arange(len(grams))
-        while pending.size:
-            found = self.grams.get_indexer(grams)
-            bits[pending[found >= 0]] += self.gram_bits[found[found >= 0]]
-            pending, grams = pending[found < 0], grams[found < 0]
-            left = self.contexts.get_indexer(grams >> 8)
-            bits[pending[left >= 0]] += self.escape_bits[left[left >= 0]]
-            is_novel = grams >> 8 == _EMPTY_CONTEXT
-            bits[pending[is_novel]] += 8
-            pending, grams = pending[~is_novel], _without_oldest(grams[~is_novel])
-        return bits
-
-
-@dataclass(frozen=True)
-class LanguageModel:
-    """The context trees of the languages, in order of name, with contexts of up to ``order``."""
-
-    order: int
-    trees: dict[str, ContextTree]
-
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits that each whole text takes, with a row per language and a column per text."""
-        laid_out = text_bytes(texts)
-        gram_at, grams = pd.factorize(_longest_grams(laid_out, self.order))
-        costs = (tree.bits(grams).take(gram_at) for tree in self.trees.values())
-        return np.array([run_sums(bits, laid_out.offsets) for bits in costs])
-
+_SCAN_TYPES = {
+    "n_bytes": "long",
+    "has_letter": "boolean",
+    "bits": "array<double>",
+    "rare": "array<struct<gram:long,n:long>>",
+}
 
-def train_language_model(
-    docs: DataFrame, order: int = 4, max_grams: int = 2_000_000
-) -> LanguageModel:
-    """Count the contexts of up to ``order`` bytes in every ``text`` that has a ``lang``.
 
-    The model holds at most ``max_grams``, shared equally among the languages. Beyond its share, a
-    language's tree is pruned from the rarest grams up, so it stays deep only where it has much
-    evidence. Rows with a null or empty text teach nothing, and a repeated row counts each time.
-    """
-    if not 0 <= order <= _MAX_ORDER:
-        raise ValueError(f"The order must be from 0 to {_MAX_ORDER}.")
-    counts = materialize(_gram_counts(docs.where("lang IS NOT NULL").select("lang", "text"), order))
-    grams = _pruned(counts, max_grams).toArrow().sort_by("gram").to_pandas()
-    trees = {
-        lang: ContextTree.freeze(own["gram"].to_numpy(), own["n"].to_numpy())
-        for lang, own in grams.groupby("lang")
-    }
-    return LanguageModel(order, trees)
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Give each row its ``doc_id, lang_pred, score, bits_per_byte``, from the text alone.
 
     ``score`` is the language's probability if all are equally likely beforehand, and ties go to the
@@ -121,80 +43,76 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     null or has no letter is ``und`` with score 0, and so is every text under an empty model.
     Repeated rows stay repeated, other columns are ignored, and no rows give no rows.
     """
+    coded = code_lengths(docs, model, broadcast_bytes)
+    names = F.lit(model.languages).cast("array<string>")
+    winner = F.get(names, F.array_position("bits", F.col("least")).cast("int") - 1)
+    odds = F.expr("aggregate(bits, 0D, (total, own) -> total + pow(2, least - own))")
+    return coded.withColumn("least", F.when(F.col("has_letter"), F.array_min("bits"))).select(
+        "doc_id",
+        F.coalesce(winner, F.lit(UNDETERMINED)).alias("lang_pred"),
+        F.when(F.col("least").isNull(), 0.0).otherwise(1 / odds).alias("score"),
+        F.try_divide("least", "n_bytes").alias("bits_per_byte"),
+    )
 
-    def shortest_code(texts: pa.Array) -> pa.Array:
-        bits = model.code_lengths(texts) if model.trees else np.zeros((1, len(texts)))
-        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
-        known = has_letter.to_numpy(zero_copy_only=False) & bool(model.trees)
-        names = pa.array([*model.trees, UNDETERMINED])
-        n_bytes = np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), 1)
-        columns = [
-            names.take(np.where(known, bits.argmin(axis=0), len(model.trees))),
-            pa.array(known / np.exp2(bits.min(axis=0) - bits).sum(axis=0)),
-            pa.array(bits.min(axis=0) / n_bytes, mask=~known),
-        ]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
-
-    returns = "struct<lang_pred:string,score:double,bits_per_byte:double>"
-    verdict = text_function(shortest_code, returns, _CHUNK_BYTES)("text")
-    return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
-
-
-def _longest_grams(texts: TextBytes, order: int) -> np.ndarray:
-    """For each byte, the gram of it and as many of the ``order`` bytes before as its text has."""
-    padded = np.concatenate([np.zeros(order, np.uint8), texts.data])
-    grams = np.ones(len(texts.data), np.int64)
-    for step in range(order + 1):
-        grams <<= 8
-        grams |= padded[step : step + len(grams)]
-    for place in range(order):
-        at = texts.offsets[:-1][np.diff(texts.offsets) > place] + place
-        lead = 256 ** (place + 1)
-        grams[at] = grams[at] % lead + lead
-    return grams
-
-
-def _without_oldest(grams: np.ndarray) -> np.ndarray:
-    leads = 256 ** np.arange(_MAX_ORDER + 2)
-    lead = leads[np.searchsorted(leads, grams, "right") - 2]
-    return grams & (lead - 1) | lead
-
-
-def _gram_counts(docs: DataFrame, order: int) -> DataFrame:
-    """``lang, gram, n`` for all lengths. Shorter grams are summed from the longest ones."""
-
-    def count_longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang in batch["lang"].unique():
-                texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                for rows in chunks(texts, _CHUNK_BYTES):
-                    grams, n = np.unique_counts(_longest_grams(text_bytes(texts[rows]), order))
-                    yield pa.record_batch({"lang": pa.repeat(lang, len(n)), "gram": grams, "n": n})
-
-    def added_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-
-    leads = F.array(*[F.lit(256**length).cast("long") for length in range(1, order + 2)])
-    return added_up(
-        added_up(docs.mapInArrow(count_longest, "lang string, gram long, n long"))
-        .withColumn("lead", F.explode(leads))
-        .where("lead <= gram")
-        .withColumn("gram", F.col("gram") % F.col("lead") + F.col("lead"))
+
+def code_lengths(
+    docs: DataFrame, model: LanguageModel, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Give each row its ``doc_id, n_bytes, has_letter`` and its whole text's ``bits`` by language.
+
+    A null text is an empty one, and takes no bits.
+    """
+    scan = _scanner(model, broadcast_bytes)("text").alias("scan")
+    # Rows are numbered before the checkpoint, so that no retried task can number them anew.
+    row = F.monotonically_increasing_id().alias("row")
+    scanned = materialize(docs.select("doc_id", scan).select("doc_id", "scan.*", row))
+
+    rare = scanned.select("row", F.inline("rare"))
+    costs = materialize(model.costs(rare.select("gram").distinct()))
+    sums = [F.sum(F.col("n") * F.col("bits")[place]) for place in range(len(model.languages))]
+    rare_bits = F.array(*sums).cast("array<double>").alias("rare_bits")
+    remainders = lookup_join(rare, costs, ["gram"]).groupBy("row").agg(rare_bits)
+    both = F.zip_with("bits", "rare_bits", lambda common, rest: common + rest)
+    return scanned.join(remainders, "row", "left").select(
+        "doc_id", "n_bytes", "has_letter", F.coalesce(both, "bits").alias("bits")
     )
 
 
-def _pruned(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Keep each language's most frequent grams. A gram's endings are never rarer than itself."""
-    graded = counts.withColumn("grade", F.floor(4 * F.log2("n")))
-    histogram = sorted(graded.groupBy("grade", "lang").count().collect(), reverse=True)
-    share = max_grams // max(len({lang for _, lang, _ in histogram}), 1)
-    n_grams, lowest_grade = Counter(), {}
-    for grade, lang, count in histogram:
-        n_grams[lang] += count
-        if n_grams[lang] <= share:
-            lowest_grade[lang] = grade
-    if len(lowest_grade) < len(n_grams):
-        raise ValueError(f"{max_grams} grams are too few for {len(n_grams)} languages.")
-    limits = F.create_map(*[F.lit(part) for entry in lowest_grade.items() for part in entry])
-    is_kept = F.col("grade") >= limits.cast("map<string,long>")[F.col("lang")]
-    return graded.where(is_kept).drop("grade")
+def _scanner(model: LanguageModel, broadcast_bytes: int) -> Callable[..., Column]:
+    """A function of a text: the ``bits`` of its common grams, and the list of its ``rare`` ones."""
+    order, n_languages = model.order, len(model.languages)
+    common = model.costs(model.commonest_grams(broadcast_bytes // (8 + 8 * n_languages))).toArrow()
+    costs = pc.list_flatten(common["bits"]).to_numpy().reshape(len(common), n_languages)
+    # A gram that is not found has place -1, where it costs nothing for now.
+    padded = np.pad(costs, [(0, 1), (0, 0)]).T.copy()
+    context = model.counts.sparkSession.sparkContext
+    shared = context.broadcast((pd.Index(common["gram"].to_numpy()), padded))
+
+    def add_common_costs(texts: pa.Array) -> pa.Array:
+        index, by_language = shared.value
+        laid_out = text_bytes(texts)
+        gram_at, grams = pd.factorize(longest_grams(laid_out, order))
+        places = index.get_indexer(grams)
+        bits = [run_sums(own.take(places).take(gram_at), laid_out.offsets) for own in by_language]
+        columns = [
+            pa.array(np.diff(laid_out.offsets)),
+            pc.match_substring_regex(texts, r"\pL").fill_null(False),
+            pa.ListArray.from_arrays(np.arange(len(texts) + 1) * n_languages, np.ravel(bits, "F")),
+            _counted_by_text(grams, gram_at, places < 0, laid_out.offsets),
+        ]
+        return pa.StructArray.from_arrays(columns, list(_SCAN_TYPES))
+
+    returns = ",".join(f"{name}:{kind}" for name, kind in _SCAN_TYPES.items())
+    return text_function(add_common_costs, f"struct<{returns}>", GRAM_CHUNK_BYTES)
+
+
+def _counted_by_text(
+    grams: np.ndarray, gram_at: np.ndarray, is_wanted: np.ndarray, offsets: np.ndarray
+) -> pa.Array:
+    """For each text, the wanted ones among ``grams`` that it holds, and how often."""
+    positions = np.flatnonzero(is_wanted.take(gram_at))
+    text_at = np.searchsorted(offsets, positions, "right") - 1
+    pairs, counts = np.unique_counts(text_at * len(grams) + gram_at[positions])
+    texts, numbers = np.divmod(pairs, len(grams))
+    entries = pa.StructArray.from_arrays([grams[numbers], counts], ["gram", "n"])
+    return pa.ListArray.from_arrays(np.searchsorted(texts, np.arange(len(offsets))), entries)

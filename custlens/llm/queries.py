@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from custlens.llm import reports
 from custlens.llm.bpe import load_encoding
+from custlens.llm.context_trees import train_language_model
 from custlens.llm.decontamination import find_contamination
-from custlens.llm.language_id import identify_languages, train_language_model
+from custlens.llm.language_id import identify_languages
 from custlens.llm.near_duplicates import find_near_duplicates
 from custlens.llm.quality import score_documents
 from custlens.llm.secret_scans import scan_secrets

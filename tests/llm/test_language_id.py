@@ -2,18 +2,20 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
 from statistics import fmean
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from custlens.llm import queries
-from custlens.llm.language_id import identify_languages, train_language_model
+from custlens.llm.context_trees import train_language_model
+from custlens.llm.language_id import code_lengths, identify_languages
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import by_key, rows
 
 TRAINING = {"aa": ["abracadabra", "a", "cabaré é", "abracadabra"], "bb": [prose(200), "zz"]}
+TEXTS = ["abracadabra", "", "b", "cadabré😀\0", prose(30, "unseen"), prose(10), "q" * 500]
 
 
 def labelled(spark, texts_by_language):
@@ -43,21 +45,33 @@ def plain_code_length(training, text, order):
     return bits
 
 
+def bits_of(spark, model, **options):
+    coded = code_lengths(documents(spark, TEXTS), model, **options)
+    return np.array([row.bits for row in sorted(coded.collect())])
+
+
 @pytest.mark.parametrize("order", [0, 2, 6])
 def test_code_lengths_are_those_of_plain_ppm(spark, order):
     model = train_language_model(labelled(spark, TRAINING), order)
-    texts = ["abracadabra", "", "b", "cadabré😀\0", prose(30, "unseen"), prose(10)]
-    expected = [[plain_code_length(own, t, order) for t in texts] for own in TRAINING.values()]
-    assert model.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
-
-
-def test_a_pruned_tree_is_bounded_and_still_a_distribution(spark):
-    model = train_language_model(labelled(spark, TRAINING), max_grams=400)
-    for tree in model.trees.values():
-        assert 10 < len(tree.grams) <= 200
-        for context in (b"", b"abra", b"a ba", b"?!"):
-            grams = np.array([int.from_bytes(b"\1" + context + bytes([n])) for n in range(256)])
-            assert np.exp2(-tree.bits(grams)).sum() == pytest.approx(1)
+    expected = [[plain_code_length(own, t, order) for own in TRAINING.values()] for t in TEXTS]
+    assert bits_of(spark, model) == pytest.approx(np.array(expected))
+
+
+def test_neither_broadcast_size_nor_slices_change_a_code_length(spark, many_partitions):
+    model = train_language_model(labelled(spark, TRAINING))
+    assert 0 < model.commonest_grams(100).count() <= 100 < model.commonest_grams(10**6).count()
+    expected = bits_of(spark, model).tolist()
+    assert bits_of(spark, replace(model, n_slices=3), broadcast_bytes=2400).tolist() == expected
+    assert bits_of(spark, replace(model, n_slices=16), broadcast_bytes=0).tolist() == expected
+
+
+def test_every_context_gives_a_distribution(spark):
+    model = train_language_model(labelled(spark, TRAINING))
+    contexts = [int.from_bytes(b"\1" + context) for context in (b"", b"abra", b"a ba", b"?!")]
+    grams = [(context << 8 | byte,) for context in contexts for byte in range(256)]
+    costs = sorted(model.costs(spark.createDataFrame(grams, "gram long")).collect())
+    chances = np.exp2(-np.array([row.bits for row in costs])).reshape(len(contexts), 256, -1)
+    assert chances.sum(axis=1) == pytest.approx(1)
 
 
 def test_held_out_documents_get_their_language(spark, text_dir, corpus):
