@@ -22,21 +22,20 @@ from custlens.runtime import materialize
 def assign_shards(
     docs: DataFrame, *, capacity: int | None = None, n_shards: int | None = None
 ) -> DataFrame:
-    """Give each row its ``doc_id, size, text_crc32, shard, slot``: the manifest of the shards.
+    """Give each row its ``doc_id, size, text_crc32, shard, slot, digest``: the shards' manifest.
 
     Name either a ``capacity`` in bytes, or ``n_shards`` to get the tightest capacity for that many,
     which fills them about equally. A group above the capacity gets a shard to itself. ``size`` is
     the text's UTF-8 bytes plus one for a separator. Slots count from 0 without gaps, in an order
     that looks random but depends on the texts and ids alone; equal groups are placed in it too.
+    ``digest`` is the text's SHA-256, as bytes.
 
     A null text is an empty one. Rows that repeat or have no id get slots like any other. Other
     columns are ignored, and no rows give no rows.
     """
     if (capacity is None) == (n_shards is None) or (capacity or n_shards or 0) < 1:
         raise ValueError("Give either a positive capacity or a positive number of shards.")
-    members = materialize(
-        docs.select("doc_id", *_checksums(), F.unhex(F.sha2(_text_bytes(), 256)).alias("digest"))
-    )
+    members = materialize(docs.select("doc_id", *_checksums(), _digest()))
     sized = members.groupBy("digest").agg(F.sum("size").alias("bytes"))
     groups = with_rank(sized, [F.desc("bytes"), "digest"])
     sizes = groups.groupBy("bytes").count().toArrow().sort_by([("bytes", "descending")])
@@ -47,7 +46,7 @@ def assign_shards(
     ranked = with_rank(lookup_join(members, homes, ["digest"]), ["shard", "digest", "doc_id"])
     starts = materialize(ranked.groupBy("shard").agg(F.min("rank").alias("first_rank")))
     return lookup_join(ranked, starts, ["shard"]).selectExpr(
-        "doc_id", "size", "text_crc32", "shard", "rank - first_rank AS slot"
+        "doc_id", "size", "text_crc32", "shard", "rank - first_rank AS slot", "digest"
     )
 
 
@@ -58,8 +57,8 @@ def write_shards(docs: DataFrame, manifest: DataFrame, path: str) -> None:
     Rows that agree in id and text are taken for copies of each other.
     """
     docs = docs.drop("shard", "slot")
-    rows = docs.select(F.struct("doc_id", *_checksums()).alias("key"), F.struct("*").alias("row"))
-    places = manifest.select(F.struct("doc_id", "size", "text_crc32").alias("key"), "shard", "slot")
+    rows = docs.select(F.struct("doc_id", _digest()).alias("key"), F.struct("*").alias("row"))
+    places = manifest.select(F.struct("doc_id", "digest").alias("key"), "shard", "slot")
     placed = places.join(rows.dropDuplicates(["key"]), "key").select("row.*", "shard", "slot")
     in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)
@@ -69,6 +68,10 @@ def _text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(_text_bytes(), 256)).alias("digest")
+
+
 def _checksums() -> list[Column]:
     size = F.length(_text_bytes()).cast("long") + 1
     return [size.alias("size"), F.crc32(_text_bytes()).alias("text_crc32")]

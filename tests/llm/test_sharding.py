@@ -99,6 +99,13 @@ def test_odd_rows_are_written_once_each_within_the_capacity(spark, output):
     assert rows(written, "shard", "slot", "doc_id") == rows(manifest, "shard", "slot", "doc_id")
 
 
+def test_texts_of_equal_size_and_checksum_are_both_written(spark, output):
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    docs = documents(spark, [(None, "plumless"), (None, "buckeroo")])
+    write_shards(docs, assign_shards(docs, n_shards=2), output)
+    assert rows(spark.read.parquet(output), "text") == [("buckeroo",), ("plumless",)]
+
+
 def test_no_documents_give_no_shards_and_one_limit_must_be_named(spark):
     assert rows(assign_shards(documents(spark, []), n_shards=8)) == []
     for limits in [{}, {"capacity": 5, "n_shards": 2}, {"n_shards": 0}]:
