@@ -26,6 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A whole job generates more than the 100 classes that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A class loader per session serves applications with several users, and slows down compiling.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
