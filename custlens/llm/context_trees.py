@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custlens.llm.batches import TextBytes, chunks, text_bytes
@@ -84,13 +84,13 @@ class LanguageModel:
     """The ``lang, gram, n`` of all contexts of up to ``order`` bytes.
 
     ``roots`` repeats the counts of the empty context, at most 256 for each language. The contexts
-    that end in one byte form a branch, which the byte before divides into ``n_slices``.
+    that end in byte ``b`` form a branch, which the byte before divides into ``n_slices[b]``.
     """
 
     order: int
     counts: DataFrame
     roots: pa.Table
-    n_slices: int
+    n_slices: list[int]
 
     @property
     def languages(self) -> list[str]:
@@ -115,10 +115,11 @@ class LanguageModel:
             lists = pa.ListArray.from_arrays(np.arange(len(wanted) + 1) * len(languages), rounded)
             return pa.table({"gram": wanted["gram"], "bits": lists})
 
-        branch = F.expr("shiftright(gram, 8) & 255 AS branch")
-        own_slice = F.expr(f"int((shiftright(gram, 16) & 255) % {self.n_slices})")
+        branch = _context_byte(1).alias("branch")
+        n_slices = F.expr(f"array({', '.join(map(str, self.n_slices))})")[_context_byte(1)]
+        own_slice = _context_byte(2) % n_slices
         tops_branch = F.shiftright("gram", 16) == _EMPTY_CONTEXT
-        every_slice = F.sequence(F.lit(0), F.lit(self.n_slices - 1))
+        every_slice = F.sequence(F.lit(0), n_slices - 1)
         slices = F.explode(F.when(tops_branch, every_slice).otherwise(F.array(own_slice)))
         asked = grams.select("gram", branch, own_slice.alias("slice"))
         sliced = self.counts.where(F.shiftright("gram", 8) != _EMPTY_CONTEXT).select(
@@ -146,8 +147,7 @@ def train_language_model(docs: DataFrame, order: int = 4) -> LanguageModel:
         raise ValueError(f"The order must be from 0 to {_MAX_ORDER}.")
     counts = materialize(_gram_counts(docs.where("lang IS NOT NULL").select("lang", "text"), order))
     roots = counts.where(F.shiftright("gram", 8) == _EMPTY_CONTEXT).select("lang", "gram", "n")
-    n_slices = min(max(math.ceil(counts.count() / _COUNTS_PER_SLICE), 1), 256)
-    return LanguageModel(order, counts, roots.toArrow(), n_slices)
+    return LanguageModel(order, counts, roots.toArrow(), _slices_by_branch(counts))
 
 
 def longest_grams(texts: TextBytes, order: int) -> np.ndarray:
@@ -170,6 +170,19 @@ def _without_oldest(grams: np.ndarray) -> np.ndarray:
     return grams & (lead - 1) | lead
 
 
+def _context_byte(age: int) -> Column:
+    """The byte that comes ``age`` places before the last one of ``gram``."""
+    return F.shiftright("gram", 8 * age).bitwiseAND(255).cast("int")
+
+
+def _slices_by_branch(counts: DataFrame) -> list[int]:
+    """Divide each branch in step with its size; that of the space is far larger than the rest."""
+    sizes = dict(counts.groupBy(_context_byte(1)).count().collect())
+    n_tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_slice = min(sum(sizes.values()) // n_tasks + 1, _COUNTS_PER_SLICE)
+    return [min(math.ceil(sizes.get(byte, 1) / per_slice), 256) for byte in range(256)]
+
+
 def _gram_counts(docs: DataFrame, order: int) -> DataFrame:
     """``lang, gram, n`` for all lengths, summed from each gram's ``n_longest`` uses in full."""
 

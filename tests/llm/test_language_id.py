@@ -61,8 +61,16 @@ def test_neither_broadcast_size_nor_slices_change_a_code_length(spark, many_part
     model = train_language_model(labelled(spark, TRAINING))
     assert 0 < model.commonest_grams(100).count() <= 100 < model.commonest_grams(10**6).count()
     expected = bits_of(spark, model).tolist()
-    assert bits_of(spark, replace(model, n_slices=3), broadcast_bytes=2400).tolist() == expected
-    assert bits_of(spark, replace(model, n_slices=16), broadcast_bytes=0).tolist() == expected
+    for n_slices, limit in ((1, 2400), (16, 0)):
+        sliced = replace(model, n_slices=[n_slices] * 256)
+        assert bits_of(spark, sliced, broadcast_bytes=limit).tolist() == expected
+
+
+def test_a_large_branch_is_divided(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    spaced = " ".join(f"{one} {other}" for one in letters for other in letters)
+    n_slices = train_language_model(labelled(spark, {"aa": [spaced]}), order=2).n_slices
+    assert n_slices[ord(" ")] > 4 and n_slices[ord("a")] == 1
 
 
 def test_every_context_gives_a_distribution(spark):
