@@ -41,16 +41,23 @@ def transcript_digests(transcripts: DataFrame) -> DataFrame:
 
 
 def secret_digests(scanned: DataFrame) -> DataFrame:
-    """Count each document's secrets by conclusive kind and by verdict, and list their spans."""
+    """Count each document's secrets by conclusive kind and by verdict, and list their spans.
+
+    A span is a whole match. Spans are listed by their start, and then by kind.
+    """
     conclusive = [kind.name for kind in KINDS if kind.conclusive]
+    kinds = F.lit([kind.name for kind in KINDS])
 
     def count(field: str, value: str) -> Column:
         found = F.filter("secrets", lambda secret: secret[field] == value)
         return F.size(found).cast("long").alias(f"n_{value}")
 
+    def span(secret: Column) -> Column:
+        text = F.concat_ws(":", secret.kind, secret.match_start, secret.end).alias("text")
+        return F.struct(secret.match_start, F.array_position(kinds, secret.kind), text)
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, span)).text, ",")
 
     base = F.filter("secrets", lambda secret: secret.kind.isin(conclusive))
     return scanned.select(

@@ -79,7 +79,7 @@ def contamination(texts: Mapping[int, str | None], items: Iterable[tuple]) -> li
     return results
 
 
-def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
+def secret_spans(text: str | None, whole_match: bool = False) -> list[tuple[str, int, int]]:
     names = "password|passwd|secret|token|api_?key"
     assignment = rf"""({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
@@ -88,7 +88,7 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", re.compile("[0-9a-f]+"), 0, 16),
     ]
     found = [
-        (name, *match.span(group))
+        (name, *match.span(0 if whole_match else group))
         for name, pattern, group, shortest in kinds
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from custlens.llm import queries
+from custlens.llm import queries, reports
 from custlens.llm.secret_scans import Ownership, mask_secrets, scan_secrets
 from custlens.operators.joins import BROADCAST_SETTING
 from tests.llm import plain
@@ -23,12 +23,21 @@ def test_the_corpus_agrees_with_plain_patterns(spark, text_dir, corpus):
     found = result.collect()
     assert len(found) == len(texts) and any(row.spans for row in found)
     for row in found:
-        spans = plain.secret_spans(texts[row.doc_id])
+        spans = plain.secret_spans(texts[row.doc_id], whole_match=True)
         assert row[1:4] == tuple(sum(s[0] == k for s in spans) for k in ("assign", "access", "hex"))
         assert row.base_sha256 == plain.sha256(",".join("%s:%d:%d" % span for span in spans))
     assert "Python" not in physical_plan(result)
 
 
+def test_the_span_of_an_assignment_is_its_whole_match(spark):
+    docs = documents(spark, [f"😀 Token = '{HEX}'", f"{ACCESS}TOKEN={ACCESS}", "token=short"])
+    spans = ["assign:2:27,hex:11:27", "access:0:25,assign:20:46,access:26:46", ""]
+    digests = reports.secret_digests(scan_secrets(docs))
+    assert rows(digests, "doc_id", "spans", "base_sha256") == [
+        (number, listed, plain.sha256(listed)) for number, listed in enumerate(spans)
+    ]
+
+
 def test_odd_texts_agree_with_plain_patterns(spark):
     chance = random.Random(0)
     bits = ["Token", "API_key", "ſecret", "passwd", "=", ": ", "'", " ", "😀é", "\n", "AKIA", "ab12"]
