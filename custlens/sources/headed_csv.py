@@ -41,17 +41,16 @@ def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFram
     A file that lacks a column gives one row that says so, and a malformed record one of its own.
     Neither stops the job. Files are read once for each number of columns that occurs among them.
     """
-    files = materialize(_headers(spark, path, schema))
+    file_name = relative_name(spark, path, decoded_path("path"))
+    files = materialize(_headers(spark, path, schema).withColumn("file_name", file_name))
     usable = files.where("reason IS NULL").drop("reason")
     nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    refused = files.where("reason IS NOT NULL")
-    parts = [refused.select("path", *nothing, "reason", F.lit(None).cast("string").alias("record"))]
+    refused = files.where("reason IS NOT NULL").withColumn("record", F.lit(None).cast("string"))
+    parts = [refused.select("file_name", *nothing, "reason", "record")]
     for (width,) in usable.select("width").distinct().collect():
         its_files = usable.where(F.col("width") == width)
         parts.append(_typed(lookup_join(_fields(spark, path, width), its_files, ["path"]), schema))
-    file_name = relative_name(spark, path, decoded_path("path"))
-    records = reduce(DataFrame.union, parts)
-    return records.select(file_name.alias("file_name"), *schema.names, "reason", "record")
+    return reduce(DataFrame.union, parts)
 
 
 def good_records(records: DataFrame) -> DataFrame:
@@ -68,7 +67,10 @@ def _headers(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Each file's ``width``, the ``places`` of the declared columns, or the ``reason`` it fails."""
     lines = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
     numbered = lines.selectExpr(
-        "_metadata.file_path AS path", "value", "monotonically_increasing_id() AS position"
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS start",
+        "value",
+        "monotonically_increasing_id() AS position",
     )
     header = F.concat(F.min_by("value", "position"), F.lit(","))
     names = F.transform(F.regexp_extract_all(header, F.lit(f"{FIELD},")), unquote)
@@ -83,9 +85,11 @@ def _headers(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         )
         for name in schema.names
     ]
+    # With a collecting aggregate beside it, Spark finds the first line without sorting them all.
     return (
         numbered.groupBy("path")
-        .agg(names.alias("names"))
+        .agg(names.alias("names"), F.collect_set("start").alias("starts"))
+        .where("array_contains(starts, 0)")
         .select(
             "path",
             F.size("names").alias("width"),
@@ -106,15 +110,21 @@ def _fields(spark: SparkSession, path: str, width: int) -> DataFrame:
 
 
 def _typed(records: DataFrame, schema: StructType) -> DataFrame:
-    texts = {name: F.expr(f"fields[places[{index}]]") for index, name in enumerate(schema.names)}
+    """Convert the fields, and put together a ``reason`` and ``record`` only where that fails.
+
+    The reason comes from a lambda, which makes Spark generate the conversions as several small
+    methods. In one piece they pass the size up to which the JVM compiles, and run far slower.
+    """
+    texts = {name: F.get("fields", F.get("places", i)) for i, name in enumerate(schema.names)}
     values = records.withColumns({f.name: _value(texts[f.name], f.dataType) for f in schema})
-    unreadable = [
-        F.when(F.col(name).isNull() & (text != ""), f"unreadable {name}")
-        for name, text in texts.items()
-    ]
-    reason = F.when(F.isnotnull("misfit"), "wrong number of fields").otherwise(_listed(unreadable))
+    unreadable = F.array(*[F.isnull(name) & (text != "") for name, text in texts.items()])
+    faults = F.lit([f"unreadable {name}" for name in schema.names])
+    reason = F.when(F.isnotnull("misfit"), "wrong number of fields").when(
+        F.array_contains(unreadable, True),
+        F.array_join(F.filter(faults, lambda _, i: F.get(unreadable, i)), "; "),
+    )
     record = F.when(F.isnotnull("reason"), F.coalesce("misfit", F.to_json("fields")))
-    return values.withColumn("reason", reason).select("path", *schema.names, "reason", record)
+    return values.withColumn("reason", reason).select("file_name", *schema.names, "reason", record)
 
 
 def _value(text: Column, data_type: DataType) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import date, datetime
 from itertools import batched
 
@@ -18,12 +19,12 @@ from custlens.schemas import (
     TEXT_FILES,
     SchemaError,
 )
-from custlens.sources import workbooks
+from custlens.sources import headed_csv, workbooks
 from custlens.sources.inputs import CsvFiles, WorkbookSheet, load
 from custlens.sources.outputs import read_report, write_csv
 from custlens.sources.workbooks import HEADERS
 from tests.sample_data import awkward_lines, workbook
-from tests.support import by_key, in_order, line, make_lines, rows
+from tests.support import by_key, in_order, line, make_lines, rows, watching_plans
 
 SHEET = "Sales"
 
@@ -198,6 +199,22 @@ def test_headed_files_may_differ_in_layout_and_bad_ones_are_set_aside(spark, tmp
     ]
 
 
+def test_headed_files_are_read_unsorted_by_code_that_compiles(
+    spark, shop, output, configure, capsys
+):
+    configure("spark.sql.adaptive.enabled", "false")
+    write_csv(shop, output, "lines")
+    plans = []
+    with watching_plans(spark, plans.append):
+        records = headed_csv.read_records(spark, output, INVOICE_LINES)
+        assert rows(headed_csv.good_records(records)) == rows(shop)
+    assert not any("Sort" in plan for plan in plans)
+    records.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only ever interprets a method of more than 8,000 bytes.
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_a_job_reports_the_workbooks_that_it_leaves_out(spark, tmp_path, output):
     (tmp_path / "good.xlsx").write_bytes(workbook({SHEET: [HEADERS, line()]}))
     (tmp_path / "other.xlsx").write_bytes(workbook({"Notes": [HEADERS, line()]}))
