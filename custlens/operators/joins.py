@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custlens.runtime import materialize
@@ -13,16 +13,22 @@ BROADCAST_SETTING = "spark.custlens.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 _MAX_HOT_KEYS = 100_000
+_ROWS_PER_SALT = 1_000_000
 _STREAM_SALTS = 16
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure whether ``df``, held as a hash table, stays within the session's broadcast limit."""
-    limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    row_overhead = 8 * (len(df.columns) + 3)
-    row_bytes = F.expr(f"octet_length(CAST(struct(*) AS STRING)) + {row_overhead}")
-    (size,) = df.select(F.sum(row_bytes)).first()
-    return (size or 0) <= limit
+    (size,) = df.select(F.sum(_row_bytes(df))).first()
+    return (size or 0) <= _broadcast_limit(df)
+
+
+def _broadcast_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    return F.octet_length(F.struct(df["*"]).cast("string")) + 8 * (len(df.columns) + 3)
 
 
 def lookup_join(
@@ -39,12 +45,52 @@ def lookup_join(
     return salted_join(facts, lookup, on, how)
 
 
+def split_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A :func:`lookup_join` for facts that are cheaper to read again than to shuffle.
+
+    Of a lookup that is too large to broadcast, the most used keys still are, as many as fit. Their
+    facts stay where they are, and only those of the rarely used keys are shuffled. ``how`` is
+    ``inner`` or ``left``. Reads ``lookup`` twice, and ``facts`` up to four times.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"how must be inner or left, not {how}")
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), key, how)
+    keyed = facts.where(F.isnotnull(key))
+    uses = keyed.groupBy(key).agg(F.count("*").alias("_uses"))
+    used = materialize(uses.join(lookup.withColumn("_found", F.lit(True)), key, "left"))
+    most_rare_uses = _most_uses_beyond_broadcast(used)
+    is_common = F.col("_uses") > most_rare_uses
+    common, rare = used.where(is_common), used.where(~is_common & F.col("_found"))
+
+    if how == "left":
+        in_place = facts.join(F.broadcast(common), key, how).where(is_common | F.isnull(key))
+    else:
+        in_place = facts.join(F.broadcast(common.where("_found")), key)
+    others = keyed.join(F.broadcast(common.select(key)), key, "left_anti")
+    join = salted_join if most_rare_uses > _ROWS_PER_SALT else DataFrame.join
+    return in_place.unionByName(join(others, rare, [key], how)).drop("_uses", "_found")
+
+
+def _most_uses_beyond_broadcast(used: DataFrame) -> int:
+    """The smallest number such that the rows with more ``_uses`` than it fit a broadcast.
+
+    ``n`` facts give fewer than ``sqrt(2 * n)`` different numbers of uses, so these are few.
+    """
+    sizes = used.groupBy("_uses").agg(F.sum(_row_bytes(used.drop("_uses", "_found"))))
+    room = _broadcast_limit(used)
+    for uses, size in sorted(sizes.collect(), reverse=True):
+        if (room := room - size) < 0:
+            return uses
+    return 0
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    rows_per_salt: int = 1_000_000,
+    rows_per_salt: int = _ROWS_PER_SALT,
 ) -> DataFrame:
     """A shuffle join that spreads each hot key, null included, over tasks in step with its size.
 

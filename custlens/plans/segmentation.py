@@ -15,7 +15,7 @@ from custlens.operators.customers import (
     default_as_of,
     lines_until,
 )
-from custlens.operators.joins import lookup_join
+from custlens.operators.joins import split_join
 from custlens.runtime import materialize
 
 
@@ -64,4 +64,4 @@ def label_lines(
 ) -> DataFrame:
     """Give each line its customer's ``label``. With ``how="left"``, unlabelled lines stay."""
     labels = customers.select("customer_id", label).dropna()
-    return lookup_join(lines, labels, ["customer_id"], how).select(*lines.columns, label)
+    return split_join(lines, labels, "customer_id", how).select(*lines.columns, label)

@@ -3,7 +3,14 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from custlens.operators.joins import BROADCAST_SETTING, fits_broadcast, lookup_join, salted_join
+from custlens.operators.joins import (
+    BROADCAST_SETTING,
+    fits_broadcast,
+    lookup_join,
+    salted_join,
+    split_join,
+)
+from custlens.plans.segmentation import label_lines
 from tests.support import physical_plan, rows
 
 
@@ -41,3 +48,25 @@ def test_the_size_check_counts_bytes_rather_than_rows(spark, configure):
     configure(BROADCAST_SETTING, 5000)
     assert fits_broadcast(spark.range(10).selectExpr("array('x') AS codes"))
     assert not fits_broadcast(spark.range(10).selectExpr("array(repeat('x', 1000)) AS codes"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000, 15_000])
+def test_splitting_does_not_change_the_result(spark, tables, configure, how, broadcast_bytes):
+    configure(BROADCAST_SETTING, broadcast_bytes)
+    facts = tables[0].union(spark.range(500).selectExpr("-1L"))
+    lookup = tables[1].union(spark.sql("VALUES (0L, NULL), (2L, 'again'), (NULL, 'no key')"))
+    assert rows(split_join(facts, lookup, "key", how)) == rows(facts.join(lookup, "key", how))
+
+
+def test_lines_of_frequent_customers_are_labelled_where_they_are(spark, configure):
+    configure(BROADCAST_SETTING, 1000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    lines = spark.range(0, 400, numPartitions=4).selectExpr(
+        "IF(id % 2 = 0, id % 10, id) AS customer_id", "id DIV 100 AS origin"
+    )
+    customers = spark.range(1, 400).selectExpr("id AS customer_id", "string(id % 3) AS tier")
+    labelled = label_lines(lines, customers, "tier").withColumn("task", F.spark_partition_id())
+    placed = labelled.collect()
+    assert len(placed) == 360 and all(row.tier == str(row.customer_id % 3) for row in placed)
+    assert all(row.task == row.origin for row in placed if row.customer_id % 2 == 0)
