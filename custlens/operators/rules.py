@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from custlens.functions.fractions import fraction_sort_key
 from custlens.operators.baskets import basket_items
-from custlens.operators.joins import lookup_join
+from custlens.operators.joins import lookup_join, split_join
 from custlens.operators.ranking import first_rows, with_rank
 from custlens.runtime import materialize
 
@@ -144,18 +144,19 @@ def next_products(lines: DataFrame, rules: DataFrame, count: int = 3) -> DataFra
 def next_bestsellers(lines: DataFrame, count: int = 3) -> DataFrame:
     """Suggest to each customer the ``count`` products in most baskets that they never bought.
 
-    In the list of best sellers, those lie within ``count`` places of its top or of something that
-    the customer owns. So only these are tried, and nobody is paired with the whole range.
+    Going down the list of best sellers, a customer's ``k``-th offer stands at place ``k`` plus the
+    number of their own products before it. So nobody is paired with the whole range.
     """
-    sales = basket_items(lines).groupBy("stock_code").count()
+    sales = materialize(basket_items(lines).groupBy("stock_code").count())
     ranks = with_rank(sales, [F.desc("count"), "stock_code"]).select("stock_code", "rank")
     purchases = lines.where("customer_id IS NOT NULL").select("customer_id", "stock_code")
-    owned = materialize(
-        lookup_join(purchases, ranks, ["stock_code"])
-        .selectExpr("customer_id", "explode(array(0L, rank)) AS rank")
-        .distinct()
-    )
-    nearby = owned.selectExpr("customer_id", f"explode(sequence(rank + 1, rank + {count})) AS rank")
-    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("rank"))
-    best = nearby.subtract(owned).withColumn("place", place).where(F.col("place") <= count)
-    return lookup_join(best, ranks, ["rank"]).select("customer_id", "place", "stock_code")
+    owned = split_join(purchases, ranks, "stock_code").select("customer_id", "rank").distinct()
+    n_owned = F.row_number().over(Window.partitionBy("customer_id").orderBy("rank"))
+    offered = [k + F.count_if(F.col("unowned_before") < k) for k in range(1, count + 1)]
+    best = materialize(
+        owned.withColumn("unowned_before", F.col("rank") - n_owned)
+        .groupBy("customer_id")
+        .agg(F.array(*offered).alias("offered"))
+    ).select("customer_id", F.posexplode("offered").alias("index", "rank"))
+    named = split_join(best, ranks, "rank")
+    return named.selectExpr("customer_id", "index + 1 AS place", "stock_code")

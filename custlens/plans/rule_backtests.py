@@ -21,18 +21,17 @@ OFFERS = 3
 
 
 def split_baskets(lines: DataFrame, cut: datetime) -> DataFrame:
-    """Store each invoice's customers and products, and whether it ``is_later`` than ``cut``.
+    """Each valid line's invoice, customer, product and quantity, and whether it ``is_later``.
 
-    An invoice goes by its earliest valid line, so that no basket is split.
+    An invoice goes by its earliest valid line, so that no basket is split. Only the invoices with
+    lines on both sides of ``cut`` need looking up for that; any other line tells by its own time.
     """
-    items = materialize(
-        clean_lines(lines, BASIC)
-        .groupBy("invoice", "customer_id", "stock_code")
-        .agg(F.sum("quantity").alias("quantity"), F.min("invoice_ts").alias("first_ts"))
-    )
-    is_later = (F.min("first_ts") > time_literal(cut)).alias("is_later")
-    sides = materialize(items.groupBy("invoice").agg(is_later))
-    return materialize(lookup_join(items.drop("first_ts"), sides, ["invoice"]))
+    valid = clean_lines(lines, BASIC).withColumn("is_past", F.col("invoice_ts") > time_literal(cut))
+    spans_cut = F.expr("bool_or(is_past) AND NOT bool_and(is_past) AS spans_cut")
+    spanning = materialize(valid.groupBy("invoice").agg(spans_cut).where("spans_cut"))
+    is_later = F.expr("is_past AND spans_cut IS NULL AS is_later")
+    marked = lookup_join(valid, spanning, ["invoice"], "left")
+    return marked.select("invoice", "customer_id", "stock_code", "quantity", is_later)
 
 
 def run_rule_holdout(
