@@ -26,6 +26,8 @@ DEFAULT_SUPPORT = 0.01
 
 GROUP_FIGURES = ("total_baskets", "min_count")
 
+_LINES_PER_TASK = 250_000
+
 
 def frequent_itemsets(
     lines: DataFrame,
@@ -47,7 +49,11 @@ def frequent_itemsets(
 def eligible_items(
     lines: DataFrame, min_support: float, by: Sequence[str], min_baskets: int
 ) -> DataFrame:
-    """The basket items of possibly frequent products, each with its ``GROUP_FIGURES``."""
+    """The basket items of possibly frequent products, each with its ``GROUP_FIGURES``.
+
+    Nearly every line is an item of its own, so combining lines ahead of the shuffle would only
+    fill memory. Invoices are dealt out first, to a number of tasks that grows with the lines.
+    """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}")
     group = list(by) or ["_group"]
@@ -56,8 +62,10 @@ def eligible_items(
     )
     tallies = materialize(_tallies(lines, group))
     eligible = _eligible_products(tallies, group, min_support, min_baskets)
-    relevant = lookup_join(lines, eligible.drop("_group"), [*by, "stock_code"])
-    return basket_items(relevant, [*by, *GROUP_FIGURES])
+    relevant = lookup_join(lines, eligible.drop("_group", "n_lines"), [*by, "stock_code"])
+    (n_lines,) = eligible.selectExpr("coalesce(sum(n_lines), 0)").first()
+    n_tasks = max(lines.sparkSession.sparkContext.defaultParallelism, n_lines // _LINES_PER_TASK)
+    return basket_items(relevant.repartition(n_tasks, "invoice"), [*by, *GROUP_FIGURES])
 
 
 def mine_items(items: DataFrame, by: Sequence[str], max_size: int | None = None) -> DataFrame:
@@ -145,8 +153,7 @@ def _eligible_products(
         *group, "total_baskets", f"greatest({rounded_up}, {min_baskets}) AS min_count"
     )
     products = tallies.where("stock_code IS NOT NULL").drop("total_baskets")
-    eligible = lookup_join(products, groups, group).where("n_lines >= min_count")
-    return materialize(eligible.drop("n_lines"))
+    return materialize(lookup_join(products, groups, group).where("n_lines >= min_count"))
 
 
 def with_support(itemsets: DataFrame) -> DataFrame:

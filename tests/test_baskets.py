@@ -219,3 +219,11 @@ def test_offers_combine_a_customers_invoices_and_skip_what_they_own(spark, shop_
     lines = [each for key in owned for each in basket_lines(owned[key], customer_id=key)]
     offers = rules.next_products(make_lines(spark, lines), shop_rules)
     assert rows(offers) == [(2, 1, "B", 2.0), (3, 1, "D", 4 / 3), (3, 2, "A", 1.2)]
+
+
+def test_more_lines_make_more_basket_tasks_rather_than_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("custlens.operators.itemsets._LINES_PER_TASK", 100, raising=False)
+    lines = make_lines(spark, basket_lines(["AB"] * 2000))
+    items = eligible_items(lines, 0.01, ["country"], 1).selectExpr("spark_partition_id() AS task")
+    sizes = [size for _, size in rows(items.groupBy("task").count())]
+    assert sum(sizes) == 4000 and max(sizes) <= 200
