@@ -6,10 +6,11 @@ import re
 
 import pytest
 
+from custlens.operators.strongest_rules import strongest_rules
 from custlens.queries.catalog import all_queries
 from custlens.runtime import materialize
 from custlens.sources.outputs import write_table
-from tests.support import watching_plans
+from tests.support import line, make_lines, rows, watching_plans
 
 
 def test_stored_and_written_steps_are_watched(spark, output):
@@ -35,3 +36,13 @@ def test_a_whole_job_scans_its_lines_sparingly(spark, small_dir, configure, name
     with watching_plans(spark, plans.append):
         all_queries()[name](spark, small_dir).collect()
     assert len(re.findall(r"FileScan .*/invoice_\w+\.parquet", "\n".join(plans))) == scans
+
+
+def test_the_search_for_the_strongest_rule_sizes_its_tasks_by_the_lines(spark, monkeypatch):
+    monkeypatch.setattr("custlens.operators.itemsets._LINES_PER_TASK", 2, raising=False)
+    n_baskets, plans = 3 * spark.sparkContext.defaultParallelism, []
+    lines = [line(invoice=str(n), stock_code=code) for n in range(n_baskets) for code in "AB"]
+    with watching_plans(spark, plans.append):
+        best = strongest_rules(make_lines(spark, lines), 1, ["country"])
+    assert rows(best, "antecedent", "consequent", "n_baskets") == [(["A"], ["B"], n_baskets)]
+    assert re.search(rf"hashpartitioning\(invoice#\d+, {n_baskets}\)", "\n".join(plans))
