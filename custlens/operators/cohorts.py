@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from custlens.functions.dates import month_start, months_apart
 from custlens.functions.money import total
-from custlens.operators.joins import lookup_join
+from custlens.operators.joins import split_join
 from custlens.runtime import materialize
 
 _ATTRIBUTABLE = "customer_id IS NOT NULL AND invoice_ts IS NOT NULL"
@@ -22,7 +22,7 @@ def assign_cohorts(lines: DataFrame) -> DataFrame:
         lines.where(_ATTRIBUTABLE).groupBy("customer_id").agg(F.min("invoice_ts").alias("first_ts"))
     )
     order_month, cohort = month_start("invoice_ts"), month_start("first_ts")
-    return lookup_join(lines, first_purchases, ["customer_id"], "left").select(
+    return split_join(lines, first_purchases, "customer_id", "left").select(
         *lines.columns,
         order_month.alias("order_month"),
         "first_ts",

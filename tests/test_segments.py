@@ -166,3 +166,22 @@ def test_lines_of_one_product_and_total_collapse(spark):
     amounts = [(2.0, 3.0), (2.0, 3.0), (6.0, 1.0), (1.0, 3.0)]
     lines = clean_lines(make_lines(spark, [line(quantity=q, price=p) for q, p in amounts]), BASIC)
     assert rows(sales.collapse_lines(lines)) == [("1", "A", 3, 1, 3, 1), ("1", "A", 6, 6, 7, 3)]
+
+
+def test_guests_and_frequent_customers_get_their_cohort_where_they_are(spark, configure):
+    configure("spark.custlens.broadcastBytes", 1000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    lines = spark.range(0, 400, numPartitions=4).selectExpr(
+        "IF(id % 2 = 0, nullif(id % 10, 0), id) AS customer_id",
+        "make_timestamp_ntz(2011, int(id DIV 100) + 1, 5, 0, 0, 0) AS invoice_ts",
+    )
+    placed = cohorts.assign_cohorts(lines).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len(placed) == 400
+    for row in placed:
+        origin = row.order_month.month - 1
+        if row.customer_id is None:
+            assert (row.task, row.period_number) == (origin, None)
+        elif row.customer_id % 2 == 0:
+            assert (row.task, row.period_number) == (origin, origin)
+        else:
+            assert row.period_number == 0
