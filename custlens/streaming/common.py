@@ -3,17 +3,30 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from custlens.session import DEFAULT_SETTINGS
 from custlens.sources.filesystem import child
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
+_STATE_ON_DISK = {
+    _STATE_STORE: DEFAULT_SETTINGS[_STATE_STORE],
+    # All stores of an executor share one memory budget, however many partitions there are.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Counting the stored rows costs a further lookup for each one written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_settings_lock = threading.Lock()
+
 log = logging.getLogger(__name__)
 
 
@@ -37,7 +50,7 @@ def first_sightings(stream: DataFrame, keys: Sequence[str] | None = None) -> Dat
             rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from rows.aggregate([]).cast(batch.schema).to_batches()
 
-    if "HDFSBacked" in stream.sparkSession.conf.get(_STATE_STORE):
+    if "HDFSBacked" in stream.sparkSession.conf.get(_STATE_STORE, ""):
         log.warning("This stream's growing state is on the heap; set %s to RocksDB", _STATE_STORE)
     thinned = stream.mapInArrow(drop_repeats, stream.schema)
     return thinned.dropDuplicates(list(keys or stream.columns))
@@ -46,7 +59,7 @@ def first_sightings(stream: DataFrame, keys: Sequence[str] | None = None) -> Dat
 def append_to(rows: DataFrame, output: str, table: str, interval: str | None) -> StreamingQuery:
     """Append a stream to a Parquet table. The table's own log makes each row count exactly once."""
     writer = rows.writeStream.format("parquet").option("path", child(output, table))
-    return _start(writer, output, table, interval)
+    return _start(rows.sparkSession, writer, output, table, interval)
 
 
 def update_with(
@@ -61,16 +74,36 @@ def update_with(
     The batch that a stop interrupted is passed again, so ``apply`` must be safe to repeat.
     """
     writer = changes.writeStream.outputMode("update").foreachBatch(apply)
-    return _start(writer, output, table, interval)
+    return _start(changes.sparkSession, writer, output, table, interval)
 
 
 def _start(
-    writer: DataStreamWriter, output: str, table: str, interval: str | None
+    spark: SparkSession, writer: DataStreamWriter, output: str, table: str, interval: str | None
 ) -> StreamingQuery:
     """Run every ``interval``, or if none is given, catch up with the source and then stop."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     progress = child(output, "_progress", table)
-    return writer.trigger(**trigger).option("checkpointLocation", progress).start()
+    with _state_on_disk(spark):
+        return writer.trigger(**trigger).option("checkpointLocation", progress).start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Keep the state of streams started meanwhile in RocksDB, unless the session names a store.
+
+    Spark's default store holds every key ever seen on the heap. A stream copies the session's
+    settings as it starts, so the session is left as it was.
+    """
+    with _settings_lock:
+        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+        changed = unset if _STATE_STORE in unset else []
+        try:
+            for name in changed:
+                spark.conf.set(name, _STATE_ON_DISK[name])
+            yield
+        finally:
+            for name in changed:
+                spark.conf.unset(name)
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:

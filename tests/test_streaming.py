@@ -87,6 +87,19 @@ def test_product_baskets(spark, replay, output, awkward_lines):
     assert set(rows(stored, "total_baskets")) == {(baskets.baskets(valid).count(),)}
 
 
+def test_state_stays_off_the_heap_in_a_session_that_names_no_store(spark, tmp_path, output):
+    session, setting = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    session.conf.unset(setting)
+    for batch, records in enumerate([[line()], [line(), line(invoice="2")]]):
+        sample_data.write_rows(tmp_path / f"inbox/{batch}.parquet", records, schemas.INVOICE_LINES)
+        feed = arrivals(session, str(tmp_path / "inbox"), schemas.INVOICE_LINES)
+        wait_for(queries := product_baskets.start(feed, output))
+        stores = queries[0].lastProgress.stateOperators
+        assert ["rocksdbSstFileSize" in store.customMetrics for store in stores] == [True, True]
+    assert rows(product_baskets.read(session, output)) == [("A", 2, 2, 1)]
+    assert session.conf.get(setting, None) is None
+
+
 def test_cohort_activity(spark, replay, output, awkward_lines):
     replay(cohort_activity.start, TABLES["invoice_lines"], schemas.INVOICE_LINES)
     expected = cohorts.retention(cohorts.cohort_activity(awkward_lines))
