@@ -43,7 +43,7 @@ def frequent_itemsets(
     every basket is frequent; ``min_baskets`` and ``max_size`` narrow the question for such groups.
     Reads ``lines`` twice.
     """
-    return mine_items(eligible_items(lines, min_support, by, min_baskets), by, max_size)
+    return mine_baskets(eligible_baskets(lines, min_support, by, min_baskets), by, max_size)
 
 
 def eligible_items(
@@ -68,8 +68,19 @@ def eligible_items(
     return basket_items(relevant.repartition(n_tasks, "invoice"), [*by, *GROUP_FIGURES])
 
 
-def mine_items(items: DataFrame, by: Sequence[str], max_size: int | None = None) -> DataFrame:
-    """:func:`frequent_itemsets` of :func:`eligible_items`, whose codes may be of any type."""
+def eligible_baskets(
+    lines: DataFrame, min_support: float, by: Sequence[str], min_baskets: int
+) -> DataFrame:
+    """Each distinct basket of :func:`eligible_items` as the sorted list ``rest``, with ``copies``.
+
+    Baskets are gathered in the tasks to which their invoices were dealt, and the result is stored.
+    """
+    items = eligible_items(lines, min_support, by, min_baskets)
+    return _distinct_baskets(items, [*by, *GROUP_FIGURES])
+
+
+def mine_baskets(baskets: DataFrame, by: Sequence[str], max_size: int | None = None) -> DataFrame:
+    """:func:`frequent_itemsets` of :func:`eligible_baskets`."""
     labels = [*by, *GROUP_FIGURES]
 
     def frequent(holders: DataFrame) -> DataFrame:
@@ -77,7 +88,7 @@ def mine_items(items: DataFrame, by: Sequence[str], max_size: int | None = None)
         kept = counts.where("n_baskets >= min_count")
         return kept.select(*by, "products", "n_baskets", "total_baskets")
 
-    holders = _grow(_distinct_baskets(items, labels))
+    holders = _grow(baskets)
     levels = [frequent(holders)]
     while len(levels) != max_size:
         holders = _grow(holders)

@@ -15,6 +15,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _MAX_HOT_KEYS = 100_000
 _ROWS_PER_SALT = 1_000_000
 _STREAM_SALTS = 16
+_FACTS_PER_TASK = 2_000_000
+_LOOKUP_BYTES_PER_TASK = 16 * 2**20
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -68,8 +70,22 @@ def split_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     else:
         in_place = facts.join(F.broadcast(common.where("_found")), key)
     others = keyed.join(F.broadcast(common.select(key)), key, "left_anti")
-    join = salted_join if most_rare_uses > _ROWS_PER_SALT else DataFrame.join
-    return in_place.unionByName(join(others, rare, [key], how)).drop("_uses", "_found")
+    if most_rare_uses > _ROWS_PER_SALT:
+        moved = salted_join(others, rare, [key], how)
+    else:
+        # Sorting would hold a task's facts in memory. This way they stream past a small table.
+        n_tasks = _join_tasks(used.where(~is_common))
+        shares = rare.repartition(n_tasks, key).hint("shuffle_hash")
+        moved = others.repartition(n_tasks, key).join(shares, key, how)
+    return in_place.unionByName(moved).drop("_uses", "_found")
+
+
+def _join_tasks(used: DataFrame) -> int:
+    """Enough tasks that each gets a bounded share of these lookup rows and of their facts."""
+    row_bytes = _row_bytes(used.drop("_uses", "_found"))
+    n_facts, size = used.select(F.sum("_uses"), F.sum(row_bytes)).first()
+    cores = used.sparkSession.sparkContext.defaultParallelism
+    return max(cores, (n_facts or 0) // _FACTS_PER_TASK, (size or 0) // _LOOKUP_BYTES_PER_TASK)
 
 
 def _most_uses_beyond_broadcast(used: DataFrame) -> int:

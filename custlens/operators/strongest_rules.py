@@ -16,7 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from custlens.operators.itemsets import DEFAULT_SUPPORT, eligible_items, mine_items
+from custlens.operators.itemsets import (
+    DEFAULT_SUPPORT,
+    GROUP_FIGURES,
+    eligible_baskets,
+    mine_baskets,
+)
 from custlens.operators.joins import lookup_join
 from custlens.operators.rules import measure_splits, splits, strongest_first, top_rules
 from custlens.runtime import materialize
@@ -37,8 +42,10 @@ def strongest_rules(
 
     Reads ``lines`` twice.
     """
-    items = materialize(eligible_items(lines, min_support, by, min_baskets))
-    bundle_sets = materialize(mine_items(_bundled(items, by), by))
+    baskets = eligible_baskets(lines, min_support, by, min_baskets)
+    bundles = materialize(_bundles(baskets, by))
+    first_sets = mine_baskets(_first_products(baskets, bundles, by), by)
+    bundle_sets = materialize(_whole_bundles(first_sets, bundles, by))
     rules = measure_splits(_bundle_splits(bundle_sets), bundle_sets, by)
     # Each rule between bundles stands for at least one between products, and products break ties.
     standing = F.rank().over(Window.partitionBy(*by).orderBy(*strongest_first()))
@@ -47,23 +54,46 @@ def strongest_rules(
     return top_rules(spelled.withColumns({s: F.col("sides")[s] for s in _SIDES.names}), count, by)
 
 
-def _bundled(items: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Basket items whose ``stock_code`` is the list of all products with the same baskets.
+def _bundles(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each ``bundle``, the list of all products with the same baskets, and its ``n_baskets``.
 
-    Sets of baskets are compared by their size and a 128-bit signature.
+    Sets of baskets are compared by their size and a 128-bit signature of the distinct ones.
     """
-    halves = ["first_half", "second_half"]
-    signature = [F.bit_xor(F.xxhash64(F.lit(half), "invoice")).alias(half) for half in halves]
-    bundles = materialize(
-        items.groupBy(*by, "min_count", "stock_code")
-        .agg(F.count("*").alias("n_baskets"), *signature)
-        .where("n_baskets >= min_count")
-        .groupBy(*by, "n_baskets", *halves)
+    labels, halves = [*by, *GROUP_FIGURES], ["first_half", "second_half"]
+    return (
+        baskets.withColumns({half: F.xxhash64(F.lit(half), "rest") for half in halves})
+        .withColumn("stock_code", F.explode("rest"))
+        .groupBy(*labels, "stock_code")
+        .agg(F.sum("copies").alias("n_baskets"), *[F.bit_xor(half).alias(half) for half in halves])
+        .groupBy(*labels, "n_baskets", *halves)
         .agg(F.sort_array(F.collect_list("stock_code")).alias("bundle"))
-        .selectExpr(*by, "bundle[0] AS stock_code", "bundle")
+        .drop(*halves)
+    )
+
+
+def _first_products(baskets: DataFrame, bundles: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Keep in each basket the first product of every frequent bundle, which stands for the rest.
+
+    A group has no more eligible products than its mean lines per basket divided by the minimum
+    support, so those to leave out fit in one list, and no basket has to be gathered again.
+    """
+    labels = [*by, *GROUP_FIGURES]
+    spare = F.expr("IF(n_baskets >= min_count, slice(bundle, 2, size(bundle)), bundle)")
+    spares = bundles.groupBy(*labels).agg(F.flatten(F.collect_list(spare)).alias("spare"))
+    marked = lookup_join(baskets, spares, labels)
+    return marked.withColumn("rest", F.array_except("rest", "spare")).drop("spare")
+
+
+def _whole_bundles(first_sets: DataFrame, bundles: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Replace each of a set's ``products`` with the bundle that it stands for."""
+    firsts = bundles.selectExpr(*by, "bundle[0] AS stock_code", "bundle")
+    members = first_sets.withColumn("stock_code", F.explode("products"))
+    return (
+        lookup_join(members, firsts, [*by, "stock_code"])
+        .groupBy(*first_sets.columns)
+        .agg(F.sort_array(F.collect_list("bundle")).alias("bundles"))
+        .selectExpr(*by, "bundles AS products", "n_baskets", "total_baskets")
     )
-    firsts = lookup_join(items, bundles, [*by, "stock_code"])
-    return firsts.drop("stock_code").withColumnRenamed("bundle", "stock_code")
 
 
 def _bundle_splits(bundle_sets: DataFrame) -> DataFrame:

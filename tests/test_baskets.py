@@ -227,3 +227,12 @@ def test_more_lines_make_more_basket_tasks_rather_than_larger_ones(spark, monkey
     items = eligible_items(lines, 0.01, ["country"], 1).selectExpr("spark_partition_id() AS task")
     sizes = [size for _, size in rows(items.groupBy("task").count())]
     assert sum(sizes) == 4000 and max(sizes) <= 200
+
+
+def test_copies_of_a_basket_count_towards_a_bundle_but_repeated_lines_do_not(spark):
+    contents = ["ABC"] * 4 + ["AB"] * 2 + ["DE"] * 6 + ["C" + "XY" * 20, "Z" * 20]
+    found = strongest_rules(make_lines(spark, basket_lines(contents)), 20, min_support=0.25)
+    assert rows(found, "place", "antecedent", "consequent", "n_baskets") == [
+        (place, *rule)
+        for place, rule in enumerate(brute_force.ranked_rules(contents, Fraction(1, 4)), 1)
+    ]

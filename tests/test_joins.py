@@ -70,3 +70,20 @@ def test_lines_of_frequent_customers_are_labelled_where_they_are(spark, configur
     placed = labelled.collect()
     assert len(placed) == 360 and all(row.tier == str(row.customer_id % 3) for row in placed)
     assert all(row.task == row.origin for row in placed if row.customer_id % 2 == 0)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize(
+    ("limit", "value"), [("_FACTS_PER_TASK", 100), ("_LOOKUP_BYTES_PER_TASK", 5000)]
+)
+def test_more_rare_keys_make_more_join_tasks_and_none_sorts_its_facts(
+    spark, configure, monkeypatch, how, limit, value
+):
+    configure(BROADCAST_SETTING, 1000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(f"custlens.operators.joins.{limit}", value, raising=False)
+    facts = spark.range(4000).toDF("key")
+    joined = split_join(facts, facts.selectExpr("key", "string(key) AS label"), "key", how)
+    sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 4000 and max(sizes) <= 200
+    assert "Sort" not in physical_plan(joined)

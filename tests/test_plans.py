@@ -46,3 +46,13 @@ def test_the_search_for_the_strongest_rule_sizes_its_tasks_by_the_lines(spark, m
         best = strongest_rules(make_lines(spark, lines), 1, ["country"])
     assert rows(best, "antecedent", "consequent", "n_baskets") == [(["A"], ["B"], n_baskets)]
     assert re.search(rf"hashpartitioning\(invoice#\d+, {n_baskets}\)", "\n".join(plans))
+
+
+def test_the_search_for_the_strongest_rule_gathers_baskets_where_they_were_dealt(spark):
+    lines = [line(invoice=str(n), stock_code=code) for n in range(20) for code in "AB"]
+    plans = []
+    with watching_plans(spark, plans.append):
+        best = strongest_rules(make_lines(spark, lines), 1, ["country"])
+    assert rows(best, "antecedent", "consequent", "n_baskets") == [(["A"], ["B"], 20)]
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)\), ENSURE_REQ", "\n".join(plans))
+    assert shuffles and not [keys for keys in shuffles if "min_count" in keys and "invoice" in keys]
