recommendation_backtest: share split lines and purchases between steps

Symptom: The offer backtest read, cleaned and split the invoice lines anew for every step, and worked out who bought what three times.
Evidence: On 8M lines it made 7 scans of the input (56M rows read), ran 108 stages, shuffled 400 MB and took 109 CPU seconds.
Fix: Store four columns of the split lines once, give both offer methods the stored customer and product pairs so that neither deduplicates in a shuffle of its own, and count the hits of both in one join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1479 -> 1550 s, shuffle 4.24 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 1.41 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 638 -> 673 MB; at 6 GB of input CPU 7073 -> 6198 s, shuffle 26.56 -> 20.97 GB, spill 0.12 -> 0.68 GB, read 37.84 -> 8.41 GB, longest task 24 -> 31 s, peak JVM execution memory of a task 889 -> 1023 MB; with hot keys, at 1 GB of input CPU 1847 -> 1404 s, shuffle 3.64 -> 2.84 GB, spill 0.04 -> 1.24 GB, read 5.02 -> 1.43 GB, longest task 26 -> 37 s, peak JVM execution memory of a task 1948 -> 3024 MB.

@@ -125,9 +125,8 @@ def next_products(lines: DataFrame, rules: DataFrame, count: int = 3) -> DataFra
     purchases = lines.where("customer_id IS NOT NULL").select("customer_id", "stock_code")
     owned = (
         lookup_join(purchases, materialize(in_rules.distinct()), ["stock_code"], "left_semi")
-        .distinct()
         .groupBy("customer_id")
-        .agg(F.collect_list("stock_code").alias("owned"))
+        .agg(F.collect_set("stock_code").alias("owned"))
     )
     candidates = (
         lookup_join(owned.withColumn("cue", F.explode("owned")), offers, ["cue"])
@@ -141,20 +140,23 @@ def next_products(lines: DataFrame, rules: DataFrame, count: int = 3) -> DataFra
     return placed.where(F.col("place") <= count)
 
 
-def next_bestsellers(lines: DataFrame, count: int = 3) -> DataFrame:
+def next_bestsellers(lines: DataFrame, count: int = 3, owned: DataFrame | None = None) -> DataFrame:
     """Suggest to each customer the ``count`` products in most baskets that they never bought.
 
     Going down the list of best sellers, a customer's ``k``-th offer stands at place ``k`` plus the
-    number of their own products before it. So nobody is paired with the whole range.
+    number of their own products before it. So nobody is paired with the whole range. Pass the
+    distinct ``customer_id`` and ``stock_code`` of ``lines`` as ``owned``, if they are at hand.
     """
     sales = materialize(basket_items(lines).groupBy("stock_code").count())
     ranks = with_rank(sales, [F.desc("count"), "stock_code"]).select("stock_code", "rank")
-    purchases = lines.where("customer_id IS NOT NULL").select("customer_id", "stock_code")
-    owned = split_join(purchases, ranks, "stock_code").select("customer_id", "rank").distinct()
+    if owned is None:
+        owned = lines.select("customer_id", "stock_code").distinct()
+    purchases = owned.where("customer_id IS NOT NULL").select("customer_id", "stock_code")
+    owned_ranks = split_join(purchases, ranks, "stock_code").select("customer_id", "rank")
     n_owned = F.row_number().over(Window.partitionBy("customer_id").orderBy("rank"))
     offered = [k + F.count_if(F.col("unowned_before") < k) for k in range(1, count + 1)]
     best = materialize(
-        owned.withColumn("unowned_before", F.col("rank") - n_owned)
+        owned_ranks.withColumn("unowned_before", F.col("rank") - n_owned)
         .groupBy("customer_id")
         .agg(F.array(*offered).alias("offered"))
     ).select("customer_id", F.posexplode("offered").alias("index", "rank"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,10 +87,12 @@ def run_offer_backtest(
     """Offer products by rules and by best sellers as of ``cut``, and count which were then bought.
 
     Everyone with baskets on both sides of the cut is judged. Writes and returns the table
-    ``offer_backtest``, with a row for each method's first one, two and three offers.
+    ``offer_backtest``, with a row for each method's first one, two and three offers. Both methods
+    share the split lines and the table of who bought what, and are judged in one pass.
     """
-    items = split_baskets(load(spark, lines, output), cut)
-    earlier = items.where("NOT is_later")
+    # A valid line's quantity is positive, which is all that a basket needs to know of it.
+    items = materialize(split_baskets(load(spark, lines, output), cut).drop("quantity"))
+    earlier = items.where("NOT is_later").withColumn("quantity", F.lit(1))
     bought = materialize(
         items.groupBy("customer_id", "stock_code").agg(
             F.bool_and("is_later").alias("is_new"), F.bool_or("is_later").alias("is_later")
@@ -102,18 +106,14 @@ def run_offer_backtest(
         )
         .where("on_both_sides")
     )
-
-    def outcome(offers: DataFrame) -> list[tuple[int, int, int]]:
-        to_judged = offers.join(judged, "customer_id", "left_semi")
-        marked = to_judged.join(bought.where("is_new"), ["customer_id", "stock_code"], "left")
-        return marked.groupBy("place").agg(F.count("*"), F.count("is_new")).collect()
-
+    owned, new = bought.where("NOT is_new"), bought.where("is_new")
     by_rules, by_sales, (n_customers, n_new) = concurrently(
         spark,
-        lambda: outcome(next_products(earlier, mine_rules(earlier, min_support), OFFERS)),
-        lambda: outcome(next_bestsellers(earlier, OFFERS)),
+        lambda: next_products(owned, mine_rules(earlier, min_support), OFFERS),
+        lambda: next_bestsellers(earlier, OFFERS, owned),
         lambda: judged.selectExpr("count(*)", "coalesce(sum(n_new), 0)").first(),
     )
+    outcomes = _outcomes({"rules": by_rules, "bestsellers": by_sales}, judged, new)
     rows = [
         (
             method,
@@ -124,7 +124,7 @@ def run_offer_backtest(
             sum(hits for place, _, hits in places if place <= k),
             n_new,
         )
-        for method, places in {"rules": by_rules, "bestsellers": by_sales}.items()
+        for method, places in outcomes.items()
         for k in range(1, OFFERS + 1)
     ]
     layout = """method string, k int, n_customers bigint, n_served bigint, n_offers bigint,
@@ -135,3 +135,17 @@ def run_offer_backtest(
         "try_divide(n_hits, n_new_products) AS recall",
     )
     return write_table(summary, output, "offer_backtest")
+
+
+def _outcomes(
+    offers: Mapping[str, DataFrame], judged: DataFrame, new: DataFrame
+) -> dict[str, list[tuple[int, int, int]]]:
+    """For each method and place, the number of offers to judged customers and of their hits."""
+    labelled = [
+        made.select(F.lit(method).alias("method"), "customer_id", "place", "stock_code")
+        for method, made in offers.items()
+    ]
+    to_judged = reduce(DataFrame.union, labelled).join(judged, "customer_id", "left_semi")
+    marked = to_judged.join(new, ["customer_id", "stock_code"], "left")
+    counts = marked.groupBy("method", "place").agg(F.count("*"), F.count("is_new")).collect()
+    return {method: [row[1:] for row in counts if row.method == method] for method in offers}

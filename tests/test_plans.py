@@ -26,6 +26,7 @@ def test_stored_and_written_steps_are_watched(spark, output):
     [
         ("customer_360", 2),
         ("recommend_products", 4),
+        ("recommendation_backtest", 2),
         ("rfm_snapshot_backfill", 2),
         ("cohort_retention", 1),
     ],

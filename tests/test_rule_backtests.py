@@ -6,7 +6,7 @@ import pytest
 
 from custlens.operators.joins import BROADCAST_SETTING
 from custlens.operators.rules import next_bestsellers
-from custlens.plans.rule_backtests import split_baskets
+from custlens.plans.rule_backtests import run_offer_backtest, split_baskets
 from tests.support import line, make_lines, physical_plan, rows
 
 
@@ -36,3 +36,29 @@ def test_best_sellers_fill_the_gaps_between_owned_products(spark, configure, bro
         for customer, offers in enumerate(["", "F", "BEF", "ADE"])
         for place, code in enumerate(offers, 1)
     ]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 100])
+def test_repeated_and_incomplete_lines_change_no_offer_or_hit(
+    spark, output, configure, broadcast_bytes
+):
+    configure(BROADCAST_SETTING, broadcast_bytes)
+    cut, after = datetime(2011, 6, 1), datetime(2011, 6, 2)
+    baskets = [(1, "AB", cut), (2, "AB", cut), (3, "A", cut), (3, "A", cut), (4, "C", cut)]
+    baskets += [(2, "A", after), (3, "ABD", after), (4, "B", after), (5, "A", after)]
+    baskets += [(None, "AC", cut), (None, "B", after), (3, [None], after), (1, "C", None)]
+    lines = [
+        line(invoice=str(number), customer_id=customer, stock_code=code, invoice_ts=time)
+        for number, (customer, codes, time) in enumerate(baskets)
+        for code in codes
+    ]
+    lines.append(line(invoice=None, customer_id=3, stock_code="B"))
+    for quantity in (0.0, -1.0, None, float("nan")):
+        lines.append(line(invoice="2", customer_id=3, stock_code="B", quantity=quantity))
+    summary = run_offer_backtest(spark, make_lines(spark, lines * 2), output, cut)
+    assert rows(summary.drop("hit_rate", "recall")) == [
+        ("bestsellers", 1, 3, 3, 3, 1, 3),
+        ("bestsellers", 2, 3, 3, 5, 2, 3),
+        ("bestsellers", 3, 3, 3, 5, 2, 3),
+        *[("rules", k, 3, 1, 1, 1, 3) for k in (1, 2, 3)],
+    ]
