@@ -16,9 +16,9 @@ from pyspark.sql.types import DataType, StructType
 
 from custlens.functions import parsing
 from custlens.operators.joins import lookup_join
-from custlens.runtime import materialize
+from custlens.runtime import local_table, materialize
 from custlens.sources.csv_files import FIELD, parse_field, unquote
-from custlens.sources.filesystem import decoded_path, relative_name
+from custlens.sources.filesystem import decoded_path, first_lines, relative_name
 
 # Other names under which a column is accepted.
 ALIASES = {"purchase_date": ("date",)}
@@ -34,12 +34,16 @@ _OPTIONS = {
 }
 _NUMBER = parsing.DECIMAL_NUMBER + r"(?:[eE][+-]?\d+)?"
 
+# The most files that are opened or skipped one by one. Any others are left to distributed scans.
+_MAX_LISTED_FILES = 10_000
+
 
 def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a file, or all files beneath a folder. Split the result with the two functions below.
 
     A file that lacks a column gives one row that says so, and a malformed record one of its own.
-    Neither stops the job. Files are read once for each number of columns that occurs among them.
+    Neither stops the job. Files with the same number of columns share a scan, which skips up to
+    10,000 of the other files unread.
     """
     file_name = relative_name(spark, path, decoded_path("path"))
     files = materialize(_headers(spark, path, schema).withColumn("file_name", file_name))
@@ -49,7 +53,9 @@ def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFram
     parts = [refused.select("file_name", *nothing, "reason", "record")]
     for (width,) in usable.select("width").distinct().collect():
         its_files = usable.where(F.col("width") == width)
-        parts.append(_typed(lookup_join(_fields(spark, path, width), its_files, ["path"]), schema))
+        others = files.where(f"reason IS NOT NULL OR width != {width}").take(_MAX_LISTED_FILES)
+        fields = _fields(spark, path, width).where(~F.col("path").isin([f.path for f in others]))
+        parts.append(_typed(lookup_join(fields, its_files, ["path"]), schema))
     return reduce(DataFrame.union, parts)
 
 
@@ -65,14 +71,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 def _headers(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Each file's ``width``, the ``places`` of the declared columns, or the ``reason`` it fails."""
-    lines = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
-    numbered = lines.selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS start",
-        "value",
-        "monotonically_increasing_id() AS position",
-    )
-    header = F.concat(F.min_by("value", "position"), F.lit(","))
+    header = F.concat("line", F.lit(","))
     names = F.transform(F.regexp_extract_all(header, F.lit(f"{FIELD},")), unquote)
 
     def places_of(column: str) -> Column:
@@ -85,11 +84,9 @@ def _headers(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         )
         for name in schema.names
     ]
-    # With a collecting aggregate beside it, Spark finds the first line without sorting them all.
     return (
-        numbered.groupBy("path")
-        .agg(names.alias("names"), F.collect_set("start").alias("starts"))
-        .where("array_contains(starts, 0)")
+        _header_lines(spark, path)
+        .withColumn("names", names)
         .select(
             "path",
             F.size("names").alias("width"),
@@ -99,6 +96,39 @@ def _headers(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
+def _header_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's ``path`` and first ``line``.
+
+    A scan cannot stop after a file's first line, so the largest files are opened for it instead.
+    Only those that this leaves without a line are scanned.
+    """
+    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    by_size = listing.select("_metadata.file_path", "length").orderBy(F.desc("length"))
+    largest = [file.file_path for file in by_size.take(_MAX_LISTED_FILES + 1)]
+    found = first_lines(spark, largest[:_MAX_LISTED_FILES])
+    opened = local_table(spark, found.items(), "path string, line string").coalesce(1)
+    if len(found) == len(largest):
+        return opened
+    return opened.union(_scanned_header_lines(spark, path, skip=list(found)))
+
+
+def _scanned_header_lines(spark: SparkSession, path: str, skip: list[str]) -> DataFrame:
+    lines = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    numbered = lines.where(~F.col("_metadata.file_path").isin(skip)).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS start",
+        "value",
+        "monotonically_increasing_id() AS position",
+    )
+    # With a collecting aggregate beside it, Spark finds the first line without sorting them all.
+    return (
+        numbered.groupBy("path")
+        .agg(F.min_by("value", "position").alias("line"), F.collect_set("start").alias("starts"))
+        .where("array_contains(starts, 0)")
+        .drop("starts")
+    )
+
+
 def _fields(spark: SparkSession, path: str, width: int) -> DataFrame:
     """Records as ``fields`` of text. One of another ``width`` is also kept as a ``misfit``."""
     columns = [f"field_{index}" for index in range(width)]

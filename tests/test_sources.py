@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 import re
 from datetime import date, datetime
@@ -199,6 +200,52 @@ def test_headed_files_may_differ_in_layout_and_bad_ones_are_set_aside(spark, tmp
     ]
 
 
+def test_headed_files_of_several_widths_are_each_read_once(spark, tmp_path):
+    for width in (4, 5, 6):
+        header = ",".join(["date", "uid", "price", "a", "b", "c"][:width])
+        record = ",".join(["2011-03-07", "1", "9", "note " * 200, "", ""][:width])
+        (tmp_path / f"{width} wide+.csv").write_text("\n".join([header, *[record] * 2000]))
+    size = sum(path.stat().st_size for path in tmp_path.iterdir())
+
+    def bytes_read() -> int:
+        stores = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(store.getBytesRead() for store in stores)
+
+    before = bytes_read()
+    records = headed_csv.read_records(spark, str(tmp_path), PURCHASES)
+    assert rows(headed_csv.good_records(records)) == [(date(2011, 3, 7), 1, 9)] * 6000
+    assert size <= bytes_read() - before < 1.2 * size
+
+
+@pytest.mark.parametrize("listed_files", [0, 3, 100])
+def test_odd_headers_read_alike_whether_opened_or_scanned(
+    spark, tmp_path, monkeypatch, configure, listed_files
+):
+    monkeypatch.setattr(headed_csv, "_MAX_LISTED_FILES", listed_files, raising=False)
+    configure("spark.sql.files.maxPartitionBytes", 2000)
+    configure("spark.sql.files.ignoreCorruptFiles", "true")
+    files = {
+        "100% é+.csv": b"\xef\xbb\xbfuid,date,price\r\n1,,\r\n1,,\r\n,,\r\n",
+        "returns.csv": b"uid,date,price\r2,,\r",
+        "packed.csv.gz": gzip.compress(b"price,date,uid\n,,3\n"),
+        "long.csv": b"x" * 5000 + b",uid,date,price\n,4,,\n",
+        "latin.csv": b"caf\xe9,uid,date,price\n,5,,\n",
+        "late.csv": b"\nuid,date,price\n6,,\n",
+        "unended.csv": b"uid,date",
+        "mark.csv": b"\xef\xbb\xbf",
+        "empty.csv": b"",
+        "damaged.csv.gz": b"uid,date,price\n7,,\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    records = headed_csv.read_records(spark, str(tmp_path), PURCHASES)
+    assert rows(headed_csv.good_records(records), "uid") == [(n,) for n in (None, 1, 1, 2, 3, 4, 5)]
+    assert rows(headed_csv.rejected_records(records)) == [
+        ("late.csv", "; ".join(f"column {name} is missing" for name in PURCHASES.names), None),
+        ("unended.csv", "column price is missing", None),
+    ]
+
+
 def test_headed_files_are_read_unsorted_by_code_that_compiles(
     spark, shop, output, configure, capsys
 ):
