shared_core_revenue: label lines using the line counts already known

Symptom: Once the customers' segments were too many to broadcast, cost grew faster than the number of lines.
Evidence: The label join scanned and shuffled the lines again to count them per customer. On 8M lines with the broadcast limit at a tenth, to reach that path: 4 scans (32M rows), 100 MB shuffled (growth power 1.14) and 28 CPU seconds (power 1.03).
Fix: Join only the lines up to the as-of time, whose counts the customer totals already hold, and pass those counts to the join; lines that move no longer carry their time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 542 -> 497 s, shuffle 0.99 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.06 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 126 -> 124 MB; at 6 GB of input CPU 2060 -> 1639 s, shuffle 8.39 -> 6.74 GB, spill 0.00 -> 0.00 GB, read 16.31 -> 12.23 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 571 -> 634 s, shuffle 0.88 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.09 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 126 -> 124 MB.

@@ -47,20 +47,29 @@ def lookup_join(
     return salted_join(facts, lookup, on, how)
 
 
-def split_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def split_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", n_facts: str | None = None
+) -> DataFrame:
     """A :func:`lookup_join` for facts that are cheaper to read again than to shuffle.
 
     Of a lookup that is too large to broadcast, the most used keys still are, as many as fit. Their
     facts stay where they are, and only those of the rarely used keys are shuffled. ``how`` is
     ``inner`` or ``left``. Reads ``lookup`` twice, and ``facts`` up to four times.
+
+    If a column of ``lookup`` already holds each key's number of facts, name it as ``n_facts``.
+    That saves reading and shuffling the facts to count them. The result lacks that column.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be inner or left, not {how}")
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), key, how)
-    keyed = facts.where(F.isnotnull(key))
-    uses = keyed.groupBy(key).agg(F.count("*").alias("_uses"))
-    used = materialize(uses.join(lookup.withColumn("_found", F.lit(True)), key, "left"))
+    values = lookup.drop(n_facts) if n_facts else lookup
+    if fits_broadcast(values):
+        return facts.join(F.broadcast(values), key, how)
+    keyed, found = facts.where(F.isnotnull(key)), lookup.withColumn("_found", F.lit(True))
+    if n_facts:
+        used = materialize(found.withColumnRenamed(n_facts, "_uses"))
+    else:
+        uses = keyed.groupBy(key).agg(F.count("*").alias("_uses"))
+        used = materialize(uses.join(found, key, "left"))
     most_rare_uses = _most_uses_beyond_broadcast(used)
     is_common = F.col("_uses") > most_rare_uses
     common, rare = used.where(is_common), used.where(~is_common & F.col("_found"))

@@ -24,22 +24,26 @@ KEY_SEGMENTS = {
 
 
 def rank_segment_products(
-    cleaned: DataFrame, segmented: DataFrame, as_of: datetime | None
+    cleaned: DataFrame, segmented: DataFrame, as_of: datetime | None, n_lines: str | None = None
 ) -> DataFrame:
     """Rank products within each segment and, in scope ``all``, over all lines, in one scan.
 
     A segment describes a customer at ``as_of``, so later lines count only towards ``all``.
+    ``n_lines`` may name a column of ``segmented`` that counts each customer's lines until then.
     """
-    labelled = label_lines(cleaned, segmented, "rfm_segment", "left")
-    scope = F.when(F.col("invoice_ts") <= time_literal(as_of), F.col("rfm_segment"))
-    return pareto.pareto(pareto.with_overall_scope(pareto.product_revenue(labelled, scope)))
+    # Without a customer, later lines stay out of any shuffle, and the others need not carry a time.
+    customer = F.when(F.col("invoice_ts") <= time_literal(as_of), F.col("customer_id"))
+    lines = cleaned.withColumn("customer_id", customer)
+    labelled = label_lines(lines, segmented, "rfm_segment", "left", n_lines)
+    products = pareto.product_revenue(labelled, F.col("rfm_segment"))
+    return pareto.pareto(pareto.with_overall_scope(products))
 
 
 def segment_products(lines: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """:func:`rank_segment_products` from raw lines, with returns netted and nothing capped."""
     cleaned = clean_lines(lines, MINIMAL)
     base = customer_base(cleaned, as_of, frequency="lines")
-    return rank_segment_products(cleaned, segments_by_lines(base), base.as_of)
+    return rank_segment_products(cleaned, segments_by_lines(base), base.as_of, n_lines="frequency")
 
 
 def run_shared_core(

@@ -60,8 +60,16 @@ def segments_by_lines(base: CustomerBase) -> DataFrame:
 
 
 def label_lines(
-    lines: DataFrame, customers: DataFrame, label: str, how: str = "inner"
+    lines: DataFrame,
+    customers: DataFrame,
+    label: str,
+    how: str = "inner",
+    n_lines: str | None = None,
 ) -> DataFrame:
-    """Give each line its customer's ``label``. With ``how="left"``, unlabelled lines stay."""
-    labels = customers.select("customer_id", label).dropna()
-    return split_join(lines, labels, "customer_id", how).select(*lines.columns, label)
+    """Give each line its customer's ``label``. With ``how="left"``, unlabelled lines stay.
+
+    ``n_lines`` may name a column of ``customers`` that counts their lines, to save doing so again.
+    """
+    counts = [n_lines] if n_lines else []
+    labels = customers.select("customer_id", label, *counts).dropna()
+    return split_join(lines, labels, "customer_id", how, n_lines).select(*lines.columns, label)

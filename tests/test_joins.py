@@ -59,6 +59,19 @@ def test_splitting_does_not_change_the_result(spark, tables, configure, how, bro
     assert rows(split_join(facts, lookup, "key", how)) == rows(facts.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000, 10**6])
+def test_known_numbers_of_facts_do_not_change_the_result(
+    spark, tables, configure, how, broadcast_bytes
+):
+    configure(BROADCAST_SETTING, broadcast_bytes)
+    facts = tables[0]
+    lookup = tables[1].union(spark.sql("VALUES (0L, NULL), (2L, 'again'), (NULL, 'no key')"))
+    counted = lookup.join(facts.groupBy("key").count(), "key", "left").fillna(0, "count")
+    joined = split_join(facts, counted, "key", how, n_facts="count")
+    assert rows(joined) == rows(facts.join(lookup, "key", how))
+
+
 def test_lines_of_frequent_customers_are_labelled_where_they_are(spark, configure):
     configure(BROADCAST_SETTING, 1000)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
